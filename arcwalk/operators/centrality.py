@@ -1,0 +1,107 @@
+"""Exact centralities that rest on shortest paths. Repeated edges count once and self-loops not at all."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arcwalk.operators.edges import simple_edges, transposed, vertices
+from arcwalk.operators.search import search
+from arcwalk.plans.adjacency import adjacency
+from arcwalk.plans.joins import fan_out, gather, lookup
+from arcwalk.plans.scratch import Sized, Stored, materialize
+
+_LEVELS_PER_JOB = 4
+
+
+def closeness_centrality(edges: DataFrame) -> DataFrame:
+    """How near each vertex is to those it reaches; all measures are 0 if it reaches nobody.
+
+    ``reached`` counts them, ``eccentricity`` is the greatest distance, ``closeness`` the inverse of the mean
+    distance and ``harmonic`` the sum of inverse distances.
+    """
+    # Searching against the edges turns "whom do I reach" into "who arrives here", a count of bits.
+    reach = search(transposed(materialize(simple_edges(edges))))
+    counts = reach.arrivals.selectExpr("id", "distance", "bigint(bit_count(mask)) AS targets")
+    return (
+        counts.union(vertices(edges).selectExpr("id", "0", "0"))
+        .groupBy("id")
+        .agg(
+            F.sum("targets").alias("reached"),
+            F.max("distance").alias("eccentricity"),
+            F.expr("coalesce(try_divide(sum(targets), sum(targets * distance)), 0) AS closeness"),
+            F.expr("coalesce(sum(try_divide(targets, distance)), 0) AS harmonic"),
+        )
+    )
+
+
+def betweenness_centrality(edges: DataFrame) -> DataFrame:
+    """For each vertex, the sum over all other ordered pairs of the share of their shortest paths through it."""
+    graph = materialize(simple_edges(edges))
+    shares = dependencies(graph, graph.frame).union(vertices(edges).selectExpr("id", "0D"))
+    return shares.groupBy("id").agg(F.sum("dependency").alias("betweenness"))
+
+
+def dependencies(graph: Sized, first_edges: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``dependency`` that sum to the betweenness owed to some sources (Brandes, 2001).
+
+    ``first_edges`` are all out-edges of those sources in the simple ``graph``. Paths are counted outwards from
+    all sources at once, and shares are then handed back level by level.
+    """
+    visits = _count_paths(graph, first_edges)
+    onward = fan_out(visits, graph.select("src AS id", "dst AS child"), ["id"])
+    children = visits.where("level > 1").selectExpr(
+        "source", "id AS child", "level - 1 AS level", "paths AS child_paths"
+    )
+    on_shortest_paths = onward.join(children, ["source", "child", "level"]).selectExpr(
+        "source", "id", "child", "level", "paths / child_paths AS share"
+    )
+    steps = materialize(on_shortest_paths.sortWithinPartitions("level"), deepest=F.max("level"))
+    return _hand_back(steps, _LEVELS_PER_JOB if graph.fits_broadcast else 1).select("id", "dependency")
+
+
+def _count_paths(graph: Sized, first_edges: DataFrame) -> DataFrame:
+    """The distance, as ``level``, and the number of shortest ``paths`` from each ``source`` to each ``id``."""
+    layers = [first_edges.selectExpr("src AS source", "dst AS id", "1 AS level", "1D AS paths", "true AS fresh")]
+    merge = [
+        F.expr("min(level + int(moved)) AS level"),
+        F.expr("coalesce(sum(IF(moved, NULL, paths)), sum(paths)) AS paths"),
+        F.expr("bool_and(moved) AS fresh"),
+        F.expr("bool_or(stored AND NOT moved) AS stored"),
+    ]
+    frontier = graph.rows
+    with adjacency(graph, crowded=True) as forward:
+        while frontier:
+            earlier = [layer.withColumn("fresh", F.lit(False)) for layer in layers[:-1]]
+            state = reduce(DataFrame.union, [*earlier, layers[-1]]).withColumn("stored", F.lit(True))
+            if earlier:
+                searching = Sized(layers[-1].where("fresh").select("source").distinct(), frontier)
+                state = lookup(state, searching, ["source"], "semi")
+            state = gather(state, ["source"], graph, work=100 * frontier)
+            for _ in range(forward.steps_per_job):
+                moves = forward.spread(state, F.col("fresh")).where("id <> source")
+                state = moves.groupBy("source", "id").agg(*merge)
+            layer = materialize(state.where("NOT stored").drop("stored"), frontier=F.count_if("fresh"))
+            layers.append(layer.frame)
+            frontier = layer.metrics["frontier"]
+    return reduce(DataFrame.union, layers).drop("fresh")
+
+
+def _hand_back(steps: Stored, levels_per_job: int) -> DataFrame:
+    """The ``dependency`` of each ``source`` on each ``id``, from the deepest level up."""
+    below = steps.frame.selectExpr("source", "id", "level", "share AS dependency").limit(0)
+    done = [below]
+    gathered = F.expr("sum(share * (1 + coalesce(dependency, 0))) AS dependency")
+    for deepest in range(steps.metrics["deepest"] or 0, 0, -levels_per_job):
+        levels = range(deepest, max(deepest - levels_per_job, 0), -1)
+        results = []
+        for level in levels:
+            children = below.selectExpr("source", "id AS child", "dependency")
+            owed = steps.frame.where(F.col("level") == level).join(children, ["source", "child"], "left")
+            below = owed.groupBy("source", "id", "level").agg(gathered)
+            results.append(below)
+        done.append(materialize(reduce(DataFrame.union, results)).frame)
+        below = done[-1].where(F.col("level") == levels[-1])
+    return reduce(DataFrame.union, done)
