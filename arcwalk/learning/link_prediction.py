@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.operators.edges import distinct_edges, links
+from arcwalk.operators.edges import distinct_edges, link_ends, links
 from arcwalk.plans.joins import fan_out, gather, lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
@@ -83,8 +83,7 @@ def pair_features(edges: DataFrame, pairs: DataFrame) -> Stored:
     Go-betweens are looked for among the neighbours of the quieter end, so a proposed hub costs nothing extra.
     """
     joined = materialize(links(edges).where("src <> dst"))
-    turns = "stack(2, src, dst, forward, backward, dst, src, backward, forward) AS (id, other, leaves, enters)"
-    around = Sized(joined.frame.selectExpr(turns), 2 * joined.rows)
+    around = Sized(link_ends(joined.frame), 2 * joined.rows)
     degrees = around.frame.groupBy("id").agg(
         F.count_if("enters").alias("in_degree"), F.count_if("leaves").alias("out_degree")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.operators.edges import links
+from arcwalk.operators.edges import link_ends, links
 from arcwalk.operators.wedges import outranks
 from arcwalk.plans.joins import fan_out, gather, lookup, with_ends
 from arcwalk.plans.scratch import materialize
@@ -13,10 +13,11 @@ from arcwalk.plans.scratch import materialize
 
 def reciprocity(edges: DataFrame) -> DataFrame:
     """Each vertex's ``out_degree``, how many of those edges are ``mutual``, and their share (null for none)."""
-    ends = links(edges).selectExpr(
-        "stack(2, src, forward, dst, backward) AS (id, leaves)", "forward AND backward AS returned"
+    counts = (
+        link_ends(links(edges))
+        .groupBy("id")
+        .agg(F.expr("count_if(leaves) AS out_degree"), F.expr("count_if(leaves AND enters) AS mutual"))
     )
-    counts = ends.groupBy("id").agg(F.count_if("leaves").alias("out_degree"), F.count_if("returned").alias("mutual"))
     return counts.withColumn("reciprocity", F.try_divide("mutual", "out_degree"))
 
 
@@ -27,8 +28,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     neighbours of a hub are never paired up.
     """
     pairs = materialize(links(edges)).frame
-    ends = pairs.selectExpr("explode(array(src, dst)) AS id", "src <> dst AS proper")
-    degrees = materialize(ends.groupBy("id").agg(F.count_if("proper").alias("degree")))
+    degrees = materialize(link_ends(pairs).groupBy("id").agg(F.expr("count_if(id <> other) AS degree")))
     downhill = F.when(outranks("src", "dst"), F.array("src", "dst")).otherwise(F.array("dst", "src"))
     ranked = materialize(
         with_ends(pairs.where("src <> dst"), degrees).select(downhill[0].alias("high"), downhill[1].alias("low"))

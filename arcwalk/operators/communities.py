@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import uniform
 from arcwalk.operators.edges import both_ways, links
-from arcwalk.plans.adjacency import adjacency
+from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
@@ -28,10 +28,10 @@ def label_communities(edges: DataFrame, steps: int = 10) -> DataFrame:
     friends = both_ways(materialize(links(edges).where("forward AND backward").select("src", "dst")))
     start = friends.frame.selectExpr("src AS id").distinct().withColumn("community", F.col("id"))
     winner = F.expr("min(struct(-count, community)).community AS community")
-    with adjacency(friends) as graph:
+    with Adjacency.of(friends) as graph:
 
         def vote(state: DataFrame) -> DataFrame:
-            return graph.spread(state, F.lit(True)).groupBy("id", "community").count().groupBy("id").agg(winner)
+            return graph.spread(state).groupBy("id", "community").count().groupBy("id").agg(winner)
 
         members = materialize(graph.repeat(start, vote, steps))
     sizes = members.frame.groupBy("community").agg(F.count("*").alias("community_size"))
@@ -137,11 +137,11 @@ class _Level:
         ]
         goes = (F.col("best.size") > F.col("size")) | (uniform("id", "sweep", "strength", seed=seed) < 0.5)
         community = F.when(goes, F.col("best.community")).otherwise(F.col("community")).alias("community")
-        with adjacency(turns.derive(offers)) as graph:
+        with Adjacency.of(turns.derive(offers)) as graph:
 
             def sweep(state: DataFrame) -> DataFrame:
                 sized = graph.with_totals(state, ["community"], size=F.sum("strength"))
-                options = graph.spread(sized, F.lit(True)).groupBy("id", "community").agg(*per_option)
+                options = graph.spread(sized).groupBy("id", "community").agg(*per_option)
                 return options.groupBy("id").agg(*per_node).select("id", "strength", community, "sweep")
 
             return materialize(graph.repeat(start.withColumn("sweep", F.lit(0)), sweep, sweeps).select("id", "community"))

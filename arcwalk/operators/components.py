@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import scramble
 from arcwalk.operators.degrees import degree_table
-from arcwalk.operators.edges import both_ways, links, simple_edges, transposed, vertices
+from arcwalk.operators.edges import both_ways, simple_edges, transposed, undirected_edges, vertices
 from arcwalk.operators.search import Seating, search, search_both_ways
-from arcwalk.plans.adjacency import adjacency
+from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.joins import lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
@@ -28,12 +28,12 @@ def weak_components(edges: DataFrame) -> DataFrame:
     each label into one. The graph shrinks by a constant factor per phase, so even a long chain needs only a
     logarithmic number of them (Boegeholz, Brand and Todor, ICDE 2020).
     """
-    graph = materialize(_undirected(edges))
+    graph = materialize(undirected_edges(edges))
     phases: list[Stored] = []
     while graph.rows:
         phases.append(_least_label_nearby(graph, seed=len(phases)))
         merged = with_ends(graph.frame, phases[-1]).selectExpr("src_label AS src", "dst_label AS dst")
-        graph = materialize(_undirected(merged))
+        graph = materialize(undirected_edges(merged))
     # Labels of different phases may coincide, so a group is its label and the phase that gave it.
     groups = vertices(edges).selectExpr("id", "bigint(id) AS label", "0 AS phase")
     for phase, labels in enumerate(phases):
@@ -153,19 +153,15 @@ class Core:
         return self.distances.frame.dropna()
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return links(edges).where("src <> dst").select("src", "dst")
-
-
 def _least_label_nearby(graph: Sized, seed: int) -> Stored:
     """``id`` and the least random ``label`` within a few hops, for an undirected graph."""
     turns = both_ways(graph)
     nearest = F.min(F.least(scramble("src", seed), scramble("dst", seed))).alias("label")
     start = turns.frame.groupBy(F.col("src").alias("id")).agg(nearest)
-    with adjacency(turns) as neighbors:
+    with Adjacency.of(turns) as neighbors:
 
         def widen(state: DataFrame) -> DataFrame:
-            return neighbors.spread(state, F.lit(True)).groupBy("id").agg(F.min("label").alias("label"))
+            return neighbors.spread(state).groupBy("id").agg(F.min("label").alias("label"))
 
         return materialize(neighbors.repeat(start, widen, _STEPS_BETWEEN_CONTRACTIONS - 1))
 
@@ -211,11 +207,11 @@ def _extreme_labels(graph: Sized, degrees: Stored, seed: int) -> Sized:
         F.expr("min(IF(moved OR went_on, NULL, ancestor)) AS old_ancestor"),
         F.expr("min(IF(moved OR went_on, NULL, descendant)) AS old_descendant"),
     ]
-    with adjacency(graph) as forward, adjacency(transposed(graph)) as backward:
+    with Adjacency.of(graph) as forward, Adjacency.of(transposed(graph)) as backward:
 
         def pass_labels(state: DataFrame) -> DataFrame:
-            ahead = forward.spread(state, F.col("new_ancestor")).withColumnRenamed("moved", "went_on")
-            merged = backward.spread(ahead, F.expr("new_descendant AND NOT went_on")).groupBy("id").agg(*merge)
+            ahead = forward.spread(state, "new_ancestor").withColumnRenamed("moved", "went_on")
+            merged = backward.spread(ahead, "new_descendant AND NOT went_on").groupBy("id").agg(*merge)
             return merged.where("old_ancestor IS NOT NULL").selectExpr(
                 "id",
                 "ancestor",
@@ -224,7 +220,7 @@ def _extreme_labels(graph: Sized, degrees: Stored, seed: int) -> Sized:
                 "descendant < old_descendant AS new_descendant",
             )
 
-        settled = forward.converge(start, pass_labels, F.expr("new_ancestor OR new_descendant"))
+        settled = forward.converge(start, pass_labels, "new_ancestor OR new_descendant")
     return settled.select("id", "ancestor", "descendant")
 
 

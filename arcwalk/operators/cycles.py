@@ -12,7 +12,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.operators.edges import links
+from arcwalk.functions.rows import unfold
+from arcwalk.operators.edges import link_ends, links
 from arcwalk.operators.two_sided import close_cycles
 from arcwalk.operators.wedges import SPAN, first_legs, outranks, ranked_links, second_legs, spans, wedges
 from arcwalk.plans.joins import fan_out, gather, lookup
@@ -61,16 +62,12 @@ def shortest_cycle_per_vertex(edges: DataFrame) -> DataFrame:
     A vertex in a mutual pair is settled at once. The others search outwards and inwards until the two meet.
     """
     pairs = materialize(links(edges))
-    turns = pairs.frame.selectExpr(
-        "stack(2, src, dst, forward, dst, src, backward) AS (src, dst, present)", "forward AND backward AS mutual"
-    )
-    known = materialize(turns.groupBy("src").agg(F.bool_or("mutual").alias("mutual")))
-    graph = Sized(turns.where("present").select("src", "dst"), 2 * pairs.rows)
-    first_edges = lookup(graph.frame, known.where("NOT mutual").select("src"), ["src"], "semi")
-    found = close_cycles(graph, first_edges).select("src", "distance")
-    return known.frame.join(found.hinted, "src", "left").selectExpr(
-        "src AS id", "IF(mutual, 2, distance) AS cycle_length"
-    )
+    ends = link_ends(pairs.frame)
+    known = materialize(ends.groupBy("id").agg(F.expr("bool_or(leaves AND enters) AS mutual")))
+    graph = Sized(ends.where("leaves").selectExpr("id AS src", "other AS dst"), 2 * pairs.rows)
+    first_edges = lookup(graph.frame, known.where("NOT mutual").select("id AS src"), ["src"], "semi")
+    found = close_cycles(graph, first_edges).select("src AS id", "distance")
+    return known.frame.join(found.hinted, "id", "left").selectExpr("id", "IF(mutual, 2, distance) AS cycle_length")
 
 
 def triangles_closed_by(added: Sized, edges: DataFrame) -> DataFrame:
@@ -78,8 +75,8 @@ def triangles_closed_by(added: Sized, edges: DataFrame) -> DataFrame:
 
     Each added edge looks around its quieter end, so an edge at a hub costs no more than any other.
     """
-    ends = Sized(added.frame.selectExpr("stack(2, dst, true, src, false) AS (id, ahead)").distinct(), 2 * added.rows)
-    every_turn = edges.selectExpr("stack(2, src, true, dst, dst, false, src) AS (id, ahead, third)")
+    ends = Sized(added.frame.selectExpr(unfold(id=("dst", "src"), ahead=(True, False))).distinct(), 2 * added.rows)
+    every_turn = edges.selectExpr(unfold(id=("src", "dst"), ahead=(True, False), third=("dst", "src")))
     nearby = materialize(lookup(every_turn, ends, ["id", "ahead"], "semi"))
     counts = Sized(nearby.frame.groupBy("id", "ahead").count(), ends.rows)
     measured = lookup(added.frame, counts.where("ahead").select("id AS dst", "count AS ways_on"), ["dst"])
@@ -106,16 +103,12 @@ def _half_cycles(ranked: Sized, max_length: int) -> DataFrame:
     An ``outward`` path leads away from the anchor and the others back to it. ``via`` lists the inner vertices
     from the anchor's side. A cycle is an outward half and a homeward half of the same length or one less.
     """
-    legs = second_legs(ranked)
-    steps = legs.frame.selectExpr(
-        "middle", "far", "far_degree", "stack(2, true, second_out, false, second_back) AS (outward, present)"
-    )
-    steps = Sized(steps.where("present").drop("present"), 2 * legs.rows)
-    starts = ranked.frame.selectExpr(
-        "high AS anchor", "high_degree AS anchor_degree", "low AS far", "stack(2, true, down, false, up) AS (outward, present)"
-    )
-    starts = gather(starts.where("present").drop("present"), ["anchor"], steps, work=4**max_length * ranked.rows // 16)
-    paths = [starts.withColumn("via", F.array().cast("array<bigint>"))]
+    second = second_legs(ranked)
+    turns = second.frame.selectExpr("*", unfold(outward=(True, False), present=("second_out", "second_back")))
+    steps = Sized(turns.where("present").select("middle", "outward", "far", "far_degree"), 2 * second.rows)
+    starts = first_legs(ranked).selectExpr("*", unfold(outward=(True, False), present=("first_out", "first_back")))
+    no_one = "CAST(array() AS ARRAY<BIGINT>) AS via"
+    paths = [starts.where("present").selectExpr("anchor", "anchor_degree", "middle AS far", "outward", no_one)]
     for length in range(2, (max_length + 1) // 2 + 1):
         shorter = paths[-1] if length <= max_length // 2 else paths[-1].where("outward")
         longer = fan_out(shorter.withColumnRenamed("far", "middle"), steps, ["middle", "outward"])

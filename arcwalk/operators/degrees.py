@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import valid_edges
 from arcwalk.plans.ordering import top_per_group
 
@@ -17,7 +18,7 @@ SIDES = ("in_degree", "out_degree")
 
 def degree_table(edges: DataFrame) -> DataFrame:
     """Both degrees of every vertex, from one scan and one shuffle. A missing side is 0."""
-    ends = valid_edges(edges).selectExpr("stack(2, dst, true, src, false) AS (id, inward)")
+    ends = valid_edges(edges).selectExpr(unfold(id=("dst", "src"), inward=(True, False)))
     inward = F.col("inward")
     return ends.groupBy("id").agg(F.count_if(inward).alias("in_degree"), F.count_if(~inward).alias("out_degree"))
 
@@ -39,8 +40,8 @@ def with_total_degree(degrees: DataFrame) -> DataFrame:
 
 def by_metric(degrees: DataFrame, *metrics: str) -> DataFrame:
     """The long form of a degree table: ``id``, ``metric`` and ``degree``, by default for the two sides."""
-    entries = ", ".join(f"'{metric}', {metric}" for metric in metrics or SIDES)
-    return degrees.selectExpr("id", f"stack({len(metrics or SIDES)}, {entries}) AS (metric, degree)")
+    columns = metrics or SIDES
+    return degrees.selectExpr("id", unfold(metric=[f"'{name}'" for name in columns], degree=columns))
 
 
 def graph_totals(degrees: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import uniform
+from arcwalk.functions.rows import unfold
 from arcwalk.plans.joins import fan_out, lookup
 from arcwalk.plans.ordering import with_offset
 from arcwalk.plans.scratch import Sized, materialize
@@ -47,7 +48,7 @@ def transposed(edges: Sized) -> Sized:
 def both_ways(edges: Sized) -> Sized:
     """Each edge of known size together with its reverse. Further columns are copied."""
     others = [name for name in edges.frame.columns if name not in ("src", "dst")]
-    turns = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
+    turns = unfold(src=("src", "dst"), dst=("dst", "src"))
     return Sized(edges.frame.selectExpr(turns, *others), 2 * edges.rows, 2 * edges.payload)
 
 
@@ -71,6 +72,18 @@ def links(edges: DataFrame) -> DataFrame:
     )
 
 
+def link_ends(joined: DataFrame) -> DataFrame:
+    """Each row of :func:`links` seen from both ends: an edge ``leaves`` ``id`` for ``other``, or ``enters`` it."""
+    return joined.selectExpr(
+        unfold(id=("src", "dst"), other=("dst", "src"), leaves=("forward", "backward"), enters=("backward", "forward"))
+    )
+
+
+def undirected_edges(edges: DataFrame) -> DataFrame:
+    """Each pair of different joined vertices once, with ``src < dst``."""
+    return drop_self_pairs(links(edges)).select("src", "dst")
+
+
 def subgraph_below(edges: DataFrame, cap: int | None) -> DataFrame:
     """The edges with both ids strictly below ``cap``; all rows if there is no cap."""
     return edges if cap is None else edges.where((F.col("src") < cap) & (F.col("dst") < cap))
@@ -136,7 +149,7 @@ def sample_subgraph(edges: DataFrame, fraction: float, seed: int = 0) -> DataFra
     ends = (
         valid_edges(edges)
         .select("src", "dst", inner_target.alias("neighbor"))
-        .selectExpr("stack(2, src, neighbor, dst, NULL) AS (id, neighbor)")
+        .selectExpr(unfold(id=("src", "dst"), neighbor=("neighbor", "NULL")))
     )
     neighbors = F.sort_array(F.collect_list("neighbor")).alias("neighbors")
     return ends.where(drawn("id")).distinct().groupBy("id").agg(neighbors)

@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType
 
 from arcwalk.operators.edges import drop_self_pairs, simple_edges, valid_edges, vertices
 from arcwalk.operators.search import Reach, Seating, search
-from arcwalk.plans.joins import fan_out, gather, with_ends
+from arcwalk.plans.adjacency import Adjacency
+from arcwalk.plans.joins import gather, with_ends
 from arcwalk.plans.scratch import Sized, materialize
 
 
@@ -104,10 +105,9 @@ def min_distance(candidates: DataFrame) -> DataFrame:
 def distance_candidates(distances: DataFrame, edges: DataFrame, edge_weight: int = 1) -> DataFrame:
     """The known pairs, each once, together with their extensions by one edge of the simple graph."""
     graph = materialize(simple_edges(edges))
-    known = materialize(min_distance(drop_self_pairs(distances)))
-    ends = gather(known.frame.withColumnRenamed("dst", "via"), ["src"], graph, work=known.rows + graph.rows)
-    extended = fan_out(ends, graph.select("src AS via", "dst"), ["via"])
-    return known.frame.union(extended.select("src", "dst", F.col("distance") + edge_weight))
+    known = min_distance(drop_self_pairs(distances)).withColumnRenamed("dst", "id")
+    ends = Adjacency.of(graph, crowded=True).spread(gather(known, ["src"], graph, work=8 * graph.rows))
+    return ends.selectExpr("src", "id AS dst", f"distance + IF(moved, {edge_weight}, 0) AS distance")
 
 
 def relax_distances(distances: DataFrame, edges: DataFrame, edge_weight: int = 1) -> DataFrame:

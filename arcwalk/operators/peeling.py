@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.operators.degrees import degree_table
-from arcwalk.operators.edges import both_ways, distinct_edges, links, transposed
-from arcwalk.plans.adjacency import adjacency
+from arcwalk.operators.edges import both_ways, distinct_edges, transposed, undirected_edges
+from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.joins import lookup
 from arcwalk.plans.scratch import Sized, materialize
 
@@ -23,7 +23,7 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    undirected = materialize(links(edges).where("src <> dst").select("src", "dst"))
+    undirected = materialize(undirected_edges(edges))
     return _peel(both_ways(undirected), k).frame.withColumnRenamed("support", "core_degree")
 
 
@@ -37,10 +37,10 @@ def prune_to_fixpoint(edges: DataFrame) -> DataFrame:
 def _peel(edges: Sized, least: int) -> Sized:
     """The vertices left, and their ``support``, once each has ``least`` in-edges from vertices that are left."""
     start = degree_table(edges.frame).selectExpr("id", "in_degree AS support")
-    doomed = F.col("support") < least
+    doomed = f"support < {least}"
     # A removed vertex has no row that stays, so the losses that still reach it sum to less than zero.
-    remaining = F.sum(F.when(F.col("moved") | doomed, -1).otherwise(F.col("support"))).alias("support")
-    with adjacency(edges) as graph:
+    remaining = F.expr(f"sum(IF(moved OR {doomed}, -1, support)) AS support")
+    with Adjacency.of(edges) as graph:
 
         def remove_doomed(state: DataFrame) -> DataFrame:
             return graph.spread(state, doomed).groupBy("id").agg(remaining).where("support >= 0")

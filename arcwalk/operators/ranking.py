@@ -1,30 +1,34 @@
-"""PageRank by power iteration, run until a bound on the error is met.
+"""PageRank by power iteration, run until a proven bound on the error is met.
 
 Repeated edges count once and self-loops not at all. The score of vertices without out-edges is handed out in
 the same way as the restart, and the scores sum to 1.
+
+The iteration is ``score = base + damping * inflow``, with ``base`` a multiple of the restart weights. Whatever the
+multiple, the fixed point is a multiple of the true scores, so a step needs no sum over all vertices. Steps run in
+blocks, and only between blocks is the error measured and ``base`` readjusted.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import distinct_edges
-from arcwalk.plans.adjacency import adjacency, replace
+from arcwalk.plans.adjacency import Adjacency, supersede
 from arcwalk.plans.scratch import Sized, materialize
 
-# Takes the measures of the latest job and the factor by which a job shrinks the total change.
-ErrorBound = Callable[[Mapping[str, float], float], float]
+# A multiple of 2 and 3, so that score circling in short closed loops is in the same phase after every block.
+_BLOCK = 6
 
 
 def pagerank(edges: DataFrame, *, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``id`` and ``score``, each score within the share ``tolerance`` of its true value."""
     graph = materialize(distinct_edges(edges))
     start = _out_degrees(graph).withColumn("restart", F.lit(1.0))
-    return _iterate(graph, start, damping, tolerance, _relative_error)
+    return _iterate(graph, start, damping, tolerance, per_vertex=True)
 
 
 def personalized_pagerank(
@@ -37,62 +41,52 @@ def personalized_pagerank(
     graph = materialize(distinct_edges(edges))
     restarts = seeds.select("id").distinct().withColumn("restart", F.lit(1.0))
     start = _out_degrees(graph).join(restarts, "id", "left").fillna({"restart": 0.0})
-    return _iterate(graph, start, damping, tolerance, _total_error)
+    return _iterate(graph, start, damping, tolerance, per_vertex=False)
 
 
 def _out_degrees(graph: Sized) -> DataFrame:
-    ends = graph.frame.selectExpr("stack(2, src, src <> dst, dst, false) AS (id, leaves)")
+    ends = graph.frame.selectExpr(unfold(id=("src", "dst"), leaves=("src <> dst", False)))
     return ends.groupBy("id").agg(F.count_if("leaves").alias("out_degree"))
 
 
-def _iterate(graph: Sized, start: DataFrame, damping: float, tolerance: float, error: ErrorBound) -> DataFrame:
-    """Iterate ``score = base + damping * inflow``.
-
-    Whatever the size of ``base``, the fixed point is a multiple of the true scores. So a step needs no sum over
-    all vertices; ``base`` is only readjusted between jobs, which speeds up convergence.
-    """
+def _iterate(graph: Sized, start: DataFrame, damping: float, tolerance: float, per_vertex: bool) -> DataFrame:
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    change = F.abs(F.col("score") - F.col("before"))
-    totals = {"mass": F.sum("score"), "stuck": F.sum(F.expr("IF(out_degree = 0, score, 0)"))}
+    shrink = damping**_BLOCK
+    totals = {"mass": F.sum("score"), "stuck": F.expr("sum(IF(out_degree = 0, score, 0))"), "seeds": F.sum("restart")}
+    # A block that moves no score by more than a share of what one block makes from nothing (``first``) started
+    # within that share of the fixed point, at every vertex.
     changes = {
-        "change": F.sum(change),
-        "relative_change": F.max(F.try_divide(change, F.col("score"))),
-        "least": F.min("score"),
+        "change": F.expr("sum(abs(score - before))"),
+        "worst": F.expr("max(try_divide(abs(score - before), base * first))"),
     }
-    stored = materialize(start.withColumn("score", F.col("restart")), **totals)
-    restarts = stored.metrics["mass"]
-    if not restarts:
-        return stored.frame.select("id", "score").limit(0)
-
-    constants = ["out_degree", "restart", "base", "before"]
-    merge = [F.expr(f"max(IF(moved, NULL, {name})) AS {name}") for name in constants]
+    merge = [F.expr(f"max(IF(moved, NULL, {name})) AS {name}") for name in ("out_degree", "base")]
     merge.append(F.expr(f"sum(IF(moved, {damping}D * score / out_degree, base)) AS score"))
-    with adjacency(graph.where("src <> dst")) as links:
+
+    with Adjacency.of(graph.where("src <> dst")) as links:
 
         def flow(state: DataFrame) -> DataFrame:
-            return links.spread(state, F.col("score") > 0).groupBy("id").agg(*merge)
-
-        while True:
-            mass, stuck = stored.metrics["mass"], stored.metrics["stuck"]
-            base = F.col("restart") * (((1 - damping) * mass + damping * stuck) / restarts)
-            state = stored.frame.withColumns({"base": base, "before": F.col("score")})
-            stored = replace(stored, links.advance(state, flow, links.steps_per_job), **totals, **changes)
-            if error(stored.metrics, damping**links.steps_per_job) <= tolerance:
-                return stored.frame.select("id", (F.col("score") / stored.metrics["mass"]).alias("score"))
-
-
-def _total_error(measures: Mapping[str, float], shrink: float) -> float:
-    """All later changes form a geometric series; rescaling to a sum of 1 can double the error."""
-    return 2 * measures["change"] / measures["mass"] * shrink / (1 - shrink)
-
-
-def _relative_error(measures: Mapping[str, float], shrink: float) -> float:
-    """No later job moves a score by a greater share than the last did, nor by more than the total change."""
-    step = measures["relative_change"]
-    if not step:
-        return 0.0
-    total_over_least = measures["change"] / measures["least"]
-    full_steps = max(0, math.floor(math.log(step / total_over_least, shrink)))
-    tail = total_over_least * shrink ** (full_steps + 1) / (1 - shrink)
-    return full_steps * step + tail + _total_error(measures, shrink)
+            return links.spread(state, "score > 0").groupBy("id").agg(*merge)
+
+        opening = links.repeat(start.selectExpr("*", "restart AS base", "restart AS score"), flow, _BLOCK - 1)
+        stored = materialize(opening.selectExpr("*", "base AS restart", "score AS first"), **totals)
+        if not stored.metrics["seeds"]:
+            return stored.frame.select("id", "score").limit(0)
+        for blocks_done in count(1):
+            mass, stuck, seeds = (stored.metrics[name] for name in totals)
+            base = F.col("restart") * (((1 - damping) * mass + damping * stuck) / seeds)
+            score = F.col("score")
+            if blocks_done == 2:
+                # Cancel the slowest part of the error, which is known to shrink by exactly ``shrink`` per block
+                # (power extrapolation, Haveliwala et al., 2003).
+                score = F.greatest((score - shrink * F.col("before")) / (1 - shrink), F.lit(0.0))
+            state = stored.frame.withColumns({"base": base, "score": score})
+            after = links.repeat(state, flow, _BLOCK).join(
+                state.selectExpr("id", "restart", "first", "score AS before"), "id"
+            )
+            stored = supersede(stored, after, **totals, **changes)
+            # All later changes form a geometric series, and rescaling to a sum of 1 can double the error.
+            error = 2 * stored.metrics["change"] / stored.metrics["mass"] * shrink / (1 - shrink)
+            if error + (stored.metrics["worst"] if per_vertex else 0) <= tolerance:
+                break
+    return stored.frame.select("id", (F.col("score") / stored.metrics["mass"]).alias("score"))

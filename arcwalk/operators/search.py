@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import scramble
+from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import transposed
-from arcwalk.plans.adjacency import Adjacency, Step, adjacency
+from arcwalk.plans.adjacency import Adjacency, Step
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import gather, lookup
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
-_NEIGHBORHOOD_HOPS = 3
+_NEIGHBORHOOD_HOPS = 5
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,10 @@ class Seating:
         out-edge is one.
         """
         start = edges.frame.selectExpr("src AS id").distinct().select("id", scramble("id").alias("minhash"))
-        with adjacency(transposed(edges)) as backward:
+        with Adjacency.of(transposed(edges)) as backward:
 
             def widen(state: DataFrame) -> DataFrame:
-                return backward.spread(state, F.lit(True)).groupBy("id").agg(F.min("minhash").alias("minhash"))
+                return backward.spread(state).groupBy("id").agg(F.min("minhash").alias("minhash"))
 
             hashed = backward.repeat(start, widen, _NEIGHBORHOOD_HOPS)
             return cls.of(hashed if sources is None else hashed.join(sources.hinted, "id"), "minhash")
@@ -130,16 +131,17 @@ def waves(
     To pick up an earlier search, pass all its pairs up to the distance ``depth`` as ``known``.
     """
     state = _starting_state(seating, known, depth)
-    with adjacency(edges, crowded=seating.batches > 1) as graph:
+    with Adjacency.of(edges, crowded=seating.batches > 1) as graph:
+        steps = [_hop(graph, done) for done in range(graph.steps_per_job)]
         while max_hops is None or depth < max_hops:
             hops = graph.steps_per_job if max_hops is None else min(graph.steps_per_job, max_hops - depth)
             depth += hops
             # The column new_k holds the sources that arrived k hops before the end of the job.
             masks = {depth - age: f"new_{age}" for age in range(hops)}
             state = gather(state, ["batch"], edges, work=seating.batches * edges.rows)
-            for done in range(hops):
-                state = _hop(graph, done)(state)
-            stored = materialize(state, **{mask: F.sum(F.bit_count(mask)) for mask in masks.values()})
+            for step in steps[:hops]:
+                state = step(state)
+            stored = materialize(state, **{mask: F.expr(f"sum(bit_count({mask}))") for mask in masks.values()})
             wave = _wave(seating, stored, masks)
             yield wave
             if wave.exhausted:
@@ -160,23 +162,16 @@ def _starting_state(seating: Seating, known: DataFrame | None, depth: int) -> Da
 
 def _hop(graph: Adjacency, done: int) -> Step:
     """The step that follows ``done`` earlier hops of a job, whose masks it ages by one."""
-    aged = [f"new_{age + 1}" for age in range(done)]
     merge = [
-        "bit_or(IF(moved, new_0, 0)) AS arrived",
-        "bit_or(IF(moved, 0, seen)) AS seen",
-        *(f"bit_or(IF(moved, 0, new_{age})) AS new_{age + 1}" for age in range(done)),
+        F.expr("bit_or(IF(moved, 0, seen)) | bit_or(IF(moved, new_0, 0)) AS seen"),
+        F.expr("~bit_or(IF(moved, 0, seen)) & bit_or(IF(moved, new_0, 0)) AS new_0"),
+        *(F.expr(f"bit_or(IF(moved, 0, new_{age})) AS new_{age + 1}") for age in range(done)),
     ]
-
-    def step(state: DataFrame) -> DataFrame:
-        merged = graph.spread(state, F.expr("new_0 <> 0")).groupBy("batch", "id").agg(*map(F.expr, merge))
-        return merged.selectExpr("batch", "id", "seen | arrived AS seen", "arrived & ~seen AS new_0", *aged)
-
-    return step
+    return lambda state: graph.spread(state, "new_0 <> 0").groupBy("batch", "id").agg(*merge)
 
 
 def _wave(seating: Seating, stored: Stored, masks: dict[int, str]) -> Reach:
-    layers = ", ".join(f"{distance}, {mask}" for distance, mask in masks.items())
-    arrivals = stored.frame.selectExpr("batch", "id", f"stack({len(masks)}, {layers}) AS (distance, mask)")
+    arrivals = stored.frame.selectExpr("batch", "id", unfold(distance=list(masks), mask=list(masks.values())))
     counts = {distance: stored.metrics[mask] for distance, mask in masks.items() if stored.metrics[mask]}
     return Reach(seating, arrivals.where("mask <> 0"), counts, exhausted=not stored.metrics["new_0"])
 

@@ -13,15 +13,15 @@ The state has a row per pair and visited ``id``, and for each side these columns
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import uniform
+from arcwalk.functions.rows import unfold
 from arcwalk.operators.degrees import degree_table
-from arcwalk.plans.adjacency import Adjacency, adjacency
+from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import gather, lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
@@ -41,7 +41,7 @@ def connect(graph: Sized, pairs: DataFrame, *, max_hops: int | None = None, rout
     ``graph`` is simple, and ``pairs`` are distinct with different ends. A route is drawn evenly from all
     shortest paths of its pair, the same one in every run.
     """
-    ends = pairs.selectExpr(*PAIR, "stack(2, src, 0, NULL, dst, NULL, 0) AS (id, head_hops, tail_hops)")
+    ends = pairs.selectExpr(*PAIR, unfold(id=PAIR, head_hops=(0, "NULL"), tail_hops=("NULL", 0)))
     return _run(graph, ends, max_hops, routes)
 
 
@@ -71,17 +71,23 @@ def _run(graph: Sized, ends: DataFrame, max_hops: int | None, routes: bool) -> S
     )
     along = edges.select("src", "dst", "dst_out_degree AS head_onward")
     against = edges.select("dst AS src", "src AS dst", "src_in_degree AS tail_onward")
-    with adjacency(along, crowded=True) as forward, adjacency(against, crowded=True) as backward:
+    with Adjacency.of(along, crowded=True) as forward, Adjacency.of(against, crowded=True) as backward:
         return _Search(forward, backward, start, max_hops, routes).run()
 
 
-@dataclass(frozen=True)
 class _Search:
-    forward: Adjacency
-    backward: Adjacency
-    start: Stored
-    max_hops: int | None
-    routes: bool
+    def __init__(
+        self, forward: Adjacency, backward: Adjacency, start: Stored, max_hops: int | None, routes: bool
+    ) -> None:
+        self.forward = forward
+        self.backward = backward
+        self.start = start
+        self.max_hops = max_hops
+        self.routes = routes
+        self.merge = [*self._merged("head"), *self._merged("tail")]
+        self.totals = {"distance": F.expr("min(head_hops + tail_hops)")}
+        for side in _SIDES:
+            self.totals |= {f"{side}_cost": F.sum(f"{side}_fanout"), f"{side}_radius": F.max(f"{side}_hops")}
 
     def run(self) -> Stored:
         """Hop until every pair has met or run dry, and return a row for each pair that met."""
@@ -105,10 +111,10 @@ class _Search:
 
     def _hop(self, state: DataFrame) -> DataFrame:
         """Move the sides marked ``head_go`` or ``tail_go`` on by one edge."""
-        ahead = self.forward.spread(state, F.col("head_go")).withColumnRenamed("moved", "head_moved")
-        both = self.backward.spread(ahead, F.expr("tail_go AND NOT head_moved"))
+        ahead = self.forward.spread(state, "head_go").withColumnRenamed("moved", "head_moved")
+        both = self.backward.spread(ahead, "tail_go AND NOT head_moved")
         visits = both.selectExpr("*", "moved AS tail_moved", "NOT (moved OR head_moved) AS stayed")
-        return visits.groupBy(*PAIR, "id").agg(*self._merged("head"), *self._merged("tail"))
+        return visits.groupBy(*PAIR, "id").agg(*self.merge)
 
     def _merged(self, side: str) -> list[Column]:
         """One side's columns after a hop: those of an earlier visit if there was one, else the arrivals'."""
@@ -140,11 +146,8 @@ class _Search:
             affordable = f"{hops_left} > 1 AND {side}_cost <= greatest({_CHEAP_HOP}, 2 * {other}_cost)"
             return f"distance IS NULL AND {side}_fanout > 0 AND ({cheaper} OR {affordable}) AS {side}_go"
 
-        totals = {"distance": F.min(F.col("head_hops") + F.col("tail_hops"))}
-        for side in _SIDES:
-            totals |= {f"{side}_cost": F.sum(f"{side}_fanout"), f"{side}_radius": F.max(f"{side}_hops")}
         return (
-            self.forward.with_totals(state, PAIR, **totals)
+            self.forward.with_totals(state, PAIR, **self.totals)
             .where(f"IF(distance IS NULL, {hopeful}, head_hops + tail_hops = distance)")
             .selectExpr(
                 *state.columns,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.formats import cycle_report_text
+from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import distinct_edges, prune_dead_ends, transposed
 from arcwalk.operators.wedges import SPAN, first_legs, ranked_links, second_legs, spans, wedges
 from arcwalk.plans.joins import fan_out, gather, lookup
@@ -105,11 +106,11 @@ def _short_returns(edges: DataFrame) -> DataFrame:
 
 
 def _mutual_returns(ranked: Sized) -> DataFrame:
-    turns = "high, high_loop, low, low_loop, low, low_loop, high, high_loop"
-    mutual = ranked.frame.where("down AND up").selectExpr(f"stack(2, {turns}) AS (id, loop, partner, partner_loop)")
+    turns = unfold(id=("high", "low"), partner=("low", "high"), partner_loop=("low_loop", "high_loop"))
+    mutual = ranked.frame.where("down AND up").selectExpr(turns, "high_loop OR low_loop AS any_loop")
     partners = Sized(mutual.groupBy("partner").agg(F.count("*").alias("partners")), 2 * ranked.rows)
     return lookup(mutual, partners, ["partner"]).selectExpr(
-        "id", "true AS at_2", "loop OR partner_loop AS at_3", "partner_loop OR partners > 1 AS at_4"
+        "id", "true AS at_2", "any_loop AS at_3", "partner_loop OR partners > 1 AS at_4"
     )
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.operators.edges import links
+from arcwalk.functions.rows import unfold
+from arcwalk.operators.edges import link_ends, links
 from arcwalk.plans.joins import fan_out, gather, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
@@ -29,28 +30,18 @@ def ranked_links(edges: DataFrame) -> Stored:
     ``down`` and ``up`` for the edge from high to low and the edge back.
     """
     pairs = materialize(links(edges)).frame
-    ends = pairs.selectExpr(
-        "stack(2, src, forward, backward, dst, backward, forward) AS (id, leaves, enters)", "src = dst AS loop"
-    )
-    passable = (
-        ends.groupBy("id")
-        .agg(
-            F.count("*").alias("degree"),
-            F.bool_or("loop").alias("loop"),
-            (F.bool_or("leaves") & F.bool_or("enters")).alias("passable"),
+    facts = [F.expr("count(*) AS degree"), F.expr("bool_or(id = other) AS loop")]
+    passable = F.expr("bool_or(leaves) AND bool_or(enters) AS passable")
+    described = link_ends(pairs).groupBy("id").agg(*facts, passable).where("passable").drop("passable")
+    ends = with_ends(pairs.where("src <> dst"), materialize(described))
+    return materialize(
+        ends.withColumn("upright", outranks("src", "dst")).selectExpr(
+            *(f"IF(upright, src{fact}, dst{fact}) AS high{fact}" for fact in ("", "_degree", "_loop")),
+            *(f"IF(upright, dst{fact}, src{fact}) AS low{fact}" for fact in ("", "_degree", "_loop")),
+            "IF(upright, forward, backward) AS down",
+            "IF(upright, backward, forward) AS up",
         )
-        .where("passable")
-        .drop("passable")
     )
-    described = with_ends(pairs.where("src <> dst"), materialize(passable))
-    src_is_high = outranks("src", "dst")
-    roles = [("high", "low", "src", "dst"), ("down", "up", "forward", "backward")]
-    roles += [(f"high_{fact}", f"low_{fact}", f"src_{fact}", f"dst_{fact}") for fact in ("degree", "loop")]
-    columns = []
-    for upper, lower, of_src, of_dst in roles:
-        columns.append(F.when(src_is_high, F.col(of_src)).otherwise(F.col(of_dst)).alias(upper))
-        columns.append(F.when(src_is_high, F.col(of_dst)).otherwise(F.col(of_src)).alias(lower))
-    return materialize(described.select(*columns))
 
 
 def first_legs(ranked: Sized) -> DataFrame:
@@ -68,9 +59,15 @@ def first_legs(ranked: Sized) -> DataFrame:
 
 def second_legs(ranked: Sized) -> Sized:
     """The links as the second half of a wedge, from ``middle`` to ``far``, in both directions."""
-    turns = "high, low, low_degree, down, up, low_loop, low, high, high_degree, up, down, high_loop"
-    names = "middle, far, far_degree, second_out, second_back, far_loop"
-    return Sized(ranked.frame.selectExpr(f"stack(2, {turns}) AS ({names})"), 2 * ranked.rows)
+    turns = unfold(
+        middle=("high", "low"),
+        far=("low", "high"),
+        far_degree=("low_degree", "high_degree"),
+        far_loop=("low_loop", "high_loop"),
+        second_out=("down", "up"),
+        second_back=("up", "down"),
+    )
+    return Sized(ranked.frame.selectExpr(turns), 2 * ranked.rows)
 
 
 def wedges(first: DataFrame, second: Sized, *extra_keys: str) -> DataFrame:

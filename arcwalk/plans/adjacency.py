@@ -1,4 +1,4 @@
-"""An edge table prepared for being joined many times, and the loops that run on it.
+"""An edge table prepared for being followed, and the loops that run on it.
 
 The state of a loop is a DataFrame with a column ``id``. One step moves copies of some rows along the edges that
 leave ``id`` and then aggregates what arrives with what stayed.
@@ -7,8 +7,8 @@ leave ``id`` and then aggregates what arrives with what stayed.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,16 +21,29 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class Adjacency(ABC):
-    """Edges ready to be followed. Get one from :func:`adjacency`."""
+    """Edges ready to be followed. Run a loop inside ``with``, which keeps large edges cached until it ends."""
 
     steps_per_job: int
 
     def __init__(self, edges: Sized) -> None:
         self.edges = edges
-        self._keyed = edges.frame.withColumnsRenamed({"src": "id", "dst": "_next"})
+
+    @staticmethod
+    def of(edges: Sized, *, crowded: bool = False) -> Adjacency:
+        """Broadcast ``edges`` if they fit, else partition them.
+
+        ``crowded`` says that many state rows may share one ``id``, so that each step must look for hot ones.
+        """
+        return _BroadcastAdjacency(edges) if edges.fits_broadcast else _PartitionedAdjacency(edges, crowded)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        return None
 
     @abstractmethod
-    def spread(self, state: DataFrame, active: Column) -> DataFrame:
+    def spread(self, state: DataFrame, active: str = "true") -> DataFrame:
         """All rows of ``state``, plus a copy of each ``active`` row at every out-neighbour of its ``id``.
 
         The new column ``moved`` marks the copies. Further columns of the edges come along with them.
@@ -52,15 +65,15 @@ class Adjacency(ABC):
         """Apply ``step`` a fixed number of times, cutting the lineage between jobs."""
         stored = None
         while times > self.steps_per_job:
-            stored = replace(stored, self.advance(state, step, self.steps_per_job))
+            stored = supersede(stored, self.advance(state, step, self.steps_per_job))
             state, times = stored.frame, times - self.steps_per_job
         return self.advance(state, step, times)
 
-    def converge(self, state: DataFrame, step: Step, active: Column) -> Stored:
+    def converge(self, state: DataFrame, step: Step, active: str) -> Stored:
         """Apply ``step`` until no row is ``active``, however many steps that takes."""
         stored = None
         while stored is None or stored.metrics["active"]:
-            stored = replace(stored, self.advance(state, step, self.steps_per_job), active=F.count_if(active))
+            stored = supersede(stored, self.advance(state, step, self.steps_per_job), active=F.count_if(F.expr(active)))
             state = stored.frame
         return stored
 
@@ -68,18 +81,19 @@ class Adjacency(ABC):
 class _BroadcastAdjacency(Adjacency):
     """Edges small enough for every task to hold. A step reads its state once, so steps chain freely."""
 
-    steps_per_job = 5
+    steps_per_job = 6
 
-    def spread(self, state: DataFrame, active: Column) -> DataFrame:
-        moved = F.col("moved")
-        roles = F.when(active, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
-        edges = F.broadcast(self._keyed.withColumnRenamed("id", "_from"))
+    def __init__(self, edges: Sized) -> None:
+        super().__init__(edges)
+        self._table = F.broadcast(edges.frame.withColumnsRenamed({"src": "_from", "dst": "_to"}))
+        self._leaves = F.expr("IF(moved, id, NULL) = _from")
+
+    def spread(self, state: DataFrame, active: str = "true") -> DataFrame:
         return (
-            state.select("*", F.explode(roles).alias("moved"))
-            .join(edges, F.expr("IF(moved, id, NULL) = _from"), "left")
-            .where(~moved | F.col("_next").isNotNull())
-            .withColumn("id", F.expr("coalesce(_next, id)"))
-            .drop("_from", "_next")
+            state.selectExpr("*", f"explode(IF({active}, array(false, true), array(false))) AS moved")
+            .join(self._table, self._leaves, "left")
+            .where("NOT moved OR _to IS NOT NULL")
+            .selectExpr("coalesce(_to, id) AS id", "* EXCEPT (id, _from, _to)")
         )
 
     def with_totals(self, state: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
@@ -94,22 +108,30 @@ class _PartitionedAdjacency(Adjacency):
 
     def __init__(self, edges: Sized, crowded: bool) -> None:
         super().__init__(edges)
+        keyed = edges.frame.withColumnsRenamed({"src": "id", "dst": "_to"})
         self._crowded = crowded
-        self._hubs = HotKeys.find(self._keyed, ["id"], salt="_hub_piece")
+        self._hubs = HotKeys.find(keyed, ["id"], salt="_hub_piece")
         keys = ["id", *self._hubs.salts]
         partitions = shuffle_partitions(edges.frame.sparkSession)
-        self.table = self._hubs.split(self._keyed).repartition(partitions, *keys).sortWithinPartitions(*keys)
+        self._table = self._hubs.split(keyed).repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+    def __enter__(self) -> Self:
+        self._table.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._table.unpersist()
 
-    def spread(self, state: DataFrame, active: Column) -> DataFrame:
-        leaving, edges, salts = state.where(active), self.table, self._hubs.salts
+    def spread(self, state: DataFrame, active: str = "true") -> DataFrame:
+        leaving, edges, salts = state.where(active), self._table, self._hubs.salts
         if self._crowded:
             crowds = HotKeys.find(leaving, ["id"], partners=edges)
             leaving, edges, salts = crowds.split(leaving), crowds.replicate(edges), salts + crowds.salts
         arrived = (
             self._hubs.replicate(leaving)
             .join(edges, ["id", *salts])
-            .withColumns({"id": F.col("_next"), "moved": F.lit(True)})
-            .drop("_next", *salts)
+            .withColumns({"id": F.col("_to"), "moved": F.lit(True)})
+            .drop("_to", *salts)
         )
         return state.withColumn("moved", F.lit(False)).unionByName(arrived, allowMissingColumns=True)
 
@@ -119,24 +141,7 @@ class _PartitionedAdjacency(Adjacency):
         return lookup(rows, groups, by)
 
 
-@contextmanager
-def adjacency(edges: Sized, *, crowded: bool = False) -> Iterator[Adjacency]:
-    """Prepare ``edges`` for a loop: broadcast if they fit, else partitioned and cached for the block.
-
-    ``crowded`` says that many state rows may share one ``id``, so that each step must look for hot ones.
-    """
-    if edges.fits_broadcast:
-        yield _BroadcastAdjacency(edges)
-        return
-    partitioned = _PartitionedAdjacency(edges, crowded)
-    partitioned.table.persist()
-    try:
-        yield partitioned
-    finally:
-        partitioned.table.unpersist()
-
-
-def replace(previous: Stored | None, state: DataFrame, **metrics: Column) -> Stored:
+def supersede(previous: Stored | None, state: DataFrame, **metrics: Column) -> Stored:
     """Store the next state of a loop and free the one before it."""
     stored = materialize(state, **metrics)
     if previous is not None:

@@ -23,6 +23,8 @@ from arcwalk import filesystem
 from arcwalk.plans.settings import may_broadcast
 
 _WORD = 8
+# Scratch tables are read once or twice by the application that wrote them, so write speed matters most.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _CLEANUPS: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
 
@@ -74,8 +76,9 @@ def materialize(frame: DataFrame, *, read_in: SparkSession | None = None, **metr
     spark = read_in or frame.sparkSession
     path = scratch_path(spark, "table")
     observation = Observation()
-    measures = {"_rows": F.count("*"), "_payload": F.sum(_payload_bytes(frame)), **metrics}
-    frame.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
+    measures = {"_rows": F.expr("count(*)"), "_payload": F.expr(f"sum({_payload_bytes(frame)})"), **metrics}
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed.write.options(**_WRITE_OPTIONS).parquet(path)
     measured = observation.get
 
     def discard() -> None:
@@ -119,12 +122,12 @@ def _run_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def _payload_bytes(frame: DataFrame) -> Column:
-    """Bytes per row in strings, binaries and arrays of numbers, padding and array headers included."""
-    total = F.lit(0).cast("long")
+def _payload_bytes(frame: DataFrame) -> str:
+    """SQL for a row's bytes in strings, binaries and arrays of numbers, padding and array headers included."""
+    terms = ["0L"]
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            total += F.coalesce(F.octet_length(field.name), F.lit(0)) + _WORD
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0L) + {_WORD}")
         elif isinstance(field.dataType, ArrayType):
-            total += (F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") + 2) * _WORD
-    return total
+            terms.append(f"(coalesce(array_size(`{field.name}`), 0L) + 2) * {_WORD}")
+    return " + ".join(terms)

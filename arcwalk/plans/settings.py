@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.arcwalk.broadcastBytes"
 HOT_KEY_ROWS = "spark.arcwalk.hotKeyRows"
+GROUP_ROWS = "spark.arcwalk.groupRows"
 
-_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 500_000}
+_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 500_000, GROUP_ROWS: 100_000}
 _FEWEST_ROWS_PER_TASK = 100_000
 _MOST_ROWS_PER_TASK = 4_000_000
 
@@ -29,6 +30,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return _setting(spark, HOT_KEY_ROWS)
 
 
+def group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that may be handed to NumPy in a task; larger groups are worked by joins."""
+    return _setting(spark, GROUP_ROWS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
