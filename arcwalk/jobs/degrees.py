@@ -1,4 +1,4 @@
-"""The degree job."""
+"""The degree jobs."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arcwalk.operators.degree_statistics import degree_histogram, degree_profile, degree_series
 from arcwalk.operators.degrees import degree_table, graph_totals
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.scratch import materialize
 from arcwalk.sources.degree_files import read_degree_csv, write_degree_csv, write_one_sided_csv
 from arcwalk.sources.edge_files import parse_packed_edges, read_lines
-from arcwalk.sources.sinks import refuse_existing, write_number
+from arcwalk.sources.sinks import refuse_existing, write_number, write_parquet
 
 # The output folders below "stats", and what each holds.
 TOTAL_FOLDERS = {
@@ -48,3 +49,19 @@ def write_graph_stats(
         writes.append(partial(write_number, spark, totals[total], paths[folder], overwrite=overwrite))
     concurrently(spark, *writes)
     return read_degree_csv(spark, paths[TABLE_FOLDER])
+
+
+def write_degree_report(spark: SparkSession, input_path: str, output_dir: str, *, overwrite: bool = False) -> DataFrame:
+    """Describe a degree table saved as CSV in the Parquet tables ``profile``, ``histogram`` and ``series``.
+
+    The last two are the data for charts. Returns the profile as written.
+    """
+    reports = {"profile": degree_profile, "histogram": degree_histogram, "series": degree_series}
+    refuse_existing(spark, *(f"{output_dir}/{name}" for name in reports), overwrite=overwrite)
+    degrees = materialize(read_degree_csv(spark, input_path)).frame
+
+    def write(name: str) -> None:
+        write_parquet(reports[name](degrees), f"{output_dir}/{name}", overwrite=overwrite)
+
+    concurrently(spark, *(partial(write, name) for name in reports))
+    return spark.read.parquet(f"{output_dir}/profile")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.operators.degrees import degree_table
-from arcwalk.operators.edges import ego_networks, subgraph_up_to
+from arcwalk.operators.edges import adjacency_to_edges, ego_networks, subgraph_up_to
 from arcwalk.plans.scratch import materialize
 from arcwalk.sources.edge_files import read_edges
 from arcwalk.sources.gexf import write_gexf
@@ -40,11 +40,25 @@ def write_gexf_graph(
     return read_document(spark, path)
 
 
+def write_gexf_edges(
+    spark: SparkSession, input_path: str, output_dir: str, *, single_file: bool = False, overwrite: bool = False
+) -> DataFrame:
+    """Write ``gexf``: a document with edges only, from a Parquet table of ``src`` and ``neighbors``.
+
+    Returns the numbered lines as written.
+    """
+    path = f"{output_dir}/gexf"
+    lists = spark.read.schema("src BIGINT, neighbors ARRAY<BIGINT>").parquet(input_path)
+    write_gexf(adjacency_to_edges(lists), path, single_file=single_file, overwrite=overwrite)
+    return read_document(spark, path)
+
+
 def write_ego_networks(edges: DataFrame, landmarks: DataFrame, path: str, *, overwrite: bool = False) -> DataFrame:
     """Write the neighbourhood of each ``id`` in ``landmarks`` to the Parquet folder ``landmark=<id>``.
 
     Returns ``landmark``, ``src`` and ``dst`` as written.
     """
+    refuse_existing(edges.sparkSession, path, overwrite=overwrite)
     networks = ego_networks(edges, landmarks).withColumnRenamed("center", "landmark")
     write_parquet(networks, path, "landmark", overwrite=overwrite)
     return edges.sparkSession.read.schema(f"landmark BIGINT, {EDGES}").parquet(path).select(*networks.columns)

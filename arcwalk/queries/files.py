@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arcwalk.jobs.export import write_ego_networks, write_gexf_graph
+from arcwalk.jobs.export import write_ego_networks, write_gexf_edges, write_gexf_graph
 from arcwalk.jobs.ingest import audit_dump, ingest_dump
-from arcwalk.operators.edges import adjacency_to_edges
 from arcwalk.plans.scratch import scratch_path
 from arcwalk.queries import common
 from arcwalk.queries.common import follows, landmark_ids, text_files
 from arcwalk.sources.edge_files import parse_packed_edges, read_edges, read_lines
-from arcwalk.sources.gexf import write_gexf
-from arcwalk.sources.sinks import read_document
-from arcwalk.sources.tables import read_table
+from arcwalk.sources.tables import read_table, table_path
 
 _DUMP = f"WITH {common.tokens('dump_lines')}, {common.PARSED}"
 
@@ -104,9 +101,7 @@ GEXF_EDGES_SQL = f"""
 
 def gexf_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the crawled friend lists as a GEXF document with edges only, and return its lines."""
-    path = scratch_path(spark, "gexf")
-    write_gexf(adjacency_to_edges(read_table(spark, data_dir, "friend_lists")), path)
-    return read_document(spark, path)
+    return write_gexf_edges(spark, table_path(data_dir, "friend_lists"), scratch_path(spark, "export"))
 
 
 EGO_NETWORKS_SQL = f"""

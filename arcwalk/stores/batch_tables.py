@@ -32,7 +32,9 @@ class _Batch(NamedTuple):
     path: str
 
 
-class _BatchTable:
+class BatchTable:
+    """The list of batches that both kinds of table keep."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
@@ -71,7 +73,7 @@ class _BatchTable:
         return self.spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))
 
 
-class AppendTable(_BatchTable):
+class AppendTable(BatchTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, batch_name: str) -> bool:
@@ -88,7 +90,7 @@ class AppendTable(_BatchTable):
         return rows.frame.join(rows.derive(self.read().join(rows.hinted, columns, "semi")).hinted, columns, "anti")
 
 
-class UpsertTable(_BatchTable):
+class UpsertTable(BatchTable):
     """A table with one row per key, where a later batch replaces the rows of earlier ones.
 
     It is a snapshot plus the changes since, which are folded into a new snapshot every ``compact_after`` batches.
