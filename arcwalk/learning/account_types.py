@@ -42,7 +42,7 @@ def _fit(points: Sized, k: int, restarts: int, seed: int) -> list[Point]:
     features = points.frame.select(array_to_vector("point").alias("features"), "count")
 
     def run(run_seed: int) -> KMeansModel | None:
-        model = KMeans(k=k, weightCol="count", maxIter=200, tol=0.005, seed=run_seed).fit(features)
+        model = KMeans(k=k, weightCol="count", maxIter=200, tol=1e-6, seed=run_seed).fit(features)
         return model if sum(size > 0 for size in model.summary.clusterSizes) == k else None
 
     models: list[KMeansModel] = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arcwalk.operators.edges import link_ends, links
 from arcwalk.operators.wedges import outranks
-from arcwalk.plans.joins import fan_out, gather, lookup, with_ends
+from arcwalk.plans.joins import fan_out, gather, with_ends
 from arcwalk.plans.scratch import materialize
 
 
@@ -35,7 +35,8 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     )
     first = gather(ranked.frame.toDF("top", "middle"), ["top", "middle"], ranked, work=4 * ranked.rows)
     paths = fan_out(first, ranked.select("high AS middle", "low AS bottom"), ["middle"])
-    triangles = lookup(paths, ranked.select("high AS top", "low AS bottom"), ["top", "bottom"], "semi")
+    # No key is hot here: every middle outranks the bottom, and at most sqrt(2m) of its neighbours can.
+    triangles = paths.join(ranked.select("high AS top", "low AS bottom").hinted, ["top", "bottom"], "semi")
     corners = triangles.selectExpr("explode(array(top, middle, bottom)) AS id").groupBy("id").count()
     return degrees.frame.join(corners, "id", "left").selectExpr(
         "id",

@@ -34,23 +34,18 @@ def weak_components(edges: DataFrame) -> DataFrame:
         phases.append(_least_label_nearby(graph, seed=len(phases)))
         merged = with_ends(graph.frame, phases[-1]).selectExpr("src_label AS src", "dst_label AS dst")
         graph = materialize(undirected_edges(merged))
-    # Labels of different phases may coincide, so a group is its label and the phase that gave it.
-    groups = vertices(edges).selectExpr("id", "bigint(id) AS label", "0 AS phase")
-    for phase, labels in enumerate(phases):
-        renamed = lookup(groups, labels.select("id AS label", "label AS next"), ["label"], "left")
-        goes_on = f"phase = {phase} AND next IS NOT NULL"
-        groups = renamed.selectExpr("id", f"IF({goes_on}, next, label) AS label", f"phase + int({goes_on}) AS phase")
-        if not labels.fits_broadcast:
-            groups = materialize(groups).frame
-    return _name_groups(materialize(groups), "label", "phase")
+    # Trace the merges back from the last phase. Labels of different phases may coincide, so a group is both.
+    groups = Sized(graph.frame.selectExpr("src AS id", "src AS root", "0 AS phase"), 0)
+    for phase, labels in reversed(list(enumerate(phases))):
+        later = lookup(labels.frame, groups.select("id AS label", "root", "phase"), ["label"], "left")
+        traced = later.selectExpr("id", "coalesce(root, label) AS root", f"coalesce(phase, {phase}) AS phase")
+        groups = materialize(traced) if phase == 0 else labels.derive(traced)
+    return _with_singletons(edges, _name_groups(groups))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``id``, ``component`` and ``component_size`` of every vertex, for groups that all reach each other."""
-    cyclic = _cyclic_components(materialize(simple_edges(edges)))
-    return vertices(edges).join(cyclic.hinted, "id", "left").selectExpr(
-        "id", "coalesce(component, id) AS component", "coalesce(component_size, 1) AS component_size"
-    )
+    return _with_singletons(edges, _cyclic_components(materialize(simple_edges(edges))))
 
 
 def component_diameters(edges: DataFrame) -> DataFrame:
@@ -173,7 +168,7 @@ def _cyclic_components(graph: Stored) -> Sized:
     the two agree the vertex is in that label's component. An edge whose ends differ in either label lies on
     no cycle and is dropped, which splits the rest of the graph for the next phase.
     """
-    found = [graph.frame.selectExpr("src AS id", "src AS label", "0 AS phase").limit(0)]
+    found = [graph.frame.selectExpr("src AS id", "src AS root", "0 AS phase").limit(0)]
     bound = 0
     for phase in count():
         degrees = _degrees_with_pivot(graph) if graph.rows else None
@@ -185,8 +180,7 @@ def _cyclic_components(graph: Stored) -> Sized:
         alike = "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
         undecided = labels.where("ancestor <> descendant")
         graph = materialize(with_ends(graph.frame, undecided).where(alike).select("src", "dst"))
-    named = _name_groups(Sized(reduce(DataFrame.union, found), bound), "label", "phase")
-    return Sized(named.where("component_size > 1"), bound)
+    return _name_groups(Sized(reduce(DataFrame.union, found), bound)).where("component_size > 1")
 
 
 def _degrees_with_pivot(graph: Sized) -> Stored:
@@ -224,6 +218,16 @@ def _extreme_labels(graph: Sized, degrees: Stored, seed: int) -> Sized:
     return settled.select("id", "ancestor", "descendant")
 
 
-def _name_groups(members: Sized, *group: str) -> DataFrame:
+def _name_groups(members: Sized) -> Sized:
+    """``id``, ``component`` and ``component_size`` of vertices grouped by ``root`` and ``phase``."""
+    group = ["root", "phase"]
     names = members.frame.groupBy(*group).agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return lookup(members.frame, Sized(names, members.rows), group).select("id", "component", "component_size")
+    return members.derive(lookup(members.frame, members.derive(names), group).drop(*group))
+
+
+def _with_singletons(edges: DataFrame, members: Sized) -> DataFrame:
+    """Add every other vertex as a component of its own."""
+    everyone = vertices(edges).join(members.hinted, "id", "left")
+    return everyone.selectExpr(
+        "id", "coalesce(component, id) AS component", "coalesce(component_size, 1) AS component_size"
+    )

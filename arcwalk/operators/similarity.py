@@ -36,11 +36,12 @@ def similar_accounts(edges: DataFrame, min_jaccard: float = 0.5, min_shared: int
             f"{rarity} + pmod(xxhash64(src), {_HASH_CLASSES}) AS class",
         )
     )
-    candidates = _candidates(follows, min_jaccard, min_shared)
+    found = materialize(_candidates(follows, min_jaccard, min_shared), checks=F.sum("smaller_size"))
     members = follows.select("account", "follower")
-    of_smaller = fan_out(candidates, members.select("account AS smaller", "follower"), ["smaller"])
+    candidates = gather(found.frame, ["smaller", "larger"], members, work=found.metrics["checks"] or 0)
     return (
-        lookup(of_smaller, members.select("account AS larger", "follower"), ["larger", "follower"], "semi")
+        fan_out(candidates, members.select("account AS smaller", "follower"), ["smaller"])
+        .join(members.select("account AS larger", "follower").hinted, ["larger", "follower"], "semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_followers"))
         .selectExpr(

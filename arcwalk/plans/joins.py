@@ -63,10 +63,14 @@ class HotKeys:
         return [] if self.pieces is None else [self.salt]
 
     def split(self, frame: DataFrame) -> DataFrame:
-        """Put each row in one piece of its key, by its content so that a retried task does the same."""
+        """Put each row in one piece of its key, in a way that a retried task repeats exactly.
+
+        Hence the piece follows from the row's content, leaving out doubles, whose last bits may differ.
+        """
         if self.pieces is None:
             return frame
-        piece = F.pmod(F.xxhash64(*frame.columns), F.col("_pieces"))
+        exact = [name for name, kind in frame.dtypes if "double" not in kind]
+        piece = F.pmod(F.xxhash64(*exact), F.col("_pieces"))
         return self._with_pieces(frame).select(*frame.columns, piece.alias(self.salt))
 
     def replicate(self, frame: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ STREAM_EDGE_INGEST_SQL = f"WITH {common.tokens('dump_lines')}, {common.PARSED} S
 
 def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dump in as text files, and return the table of its distinct edges."""
-    lines = read_table(spark, data_dir, "dump_lines").select("line_text")
+    lines = read_table(spark, data_dir, "dump_lines")
     return replay(EdgeIngestStream(spark, scratch_path(spark, "edge-ingest")), lines)
 
 

@@ -118,7 +118,7 @@ class UpsertTable(BatchTable):
         """Add to the counts in all other columns, starting new keys at 0. ``amounts`` may repeat keys."""
         stored = self.rows_for(amounts.derive(amounts.frame.select(*self.keys).distinct()))
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        return self.upsert(stored.frame.unionByName(amounts.frame).groupBy(*self.keys).agg(*sums), batch_name)
+        return self.upsert(stored.unionByName(amounts.frame).groupBy(*self.keys).agg(*sums), batch_name)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -131,9 +131,9 @@ class UpsertTable(BatchTable):
         untouched = self._scan(snapshot).join(self._scan(changes), self.keys, "anti")
         return untouched.unionByName(latest).select(*self.schema.names)
 
-    def rows_for(self, keys: Sized) -> Sized:
+    def rows_for(self, keys: Sized) -> DataFrame:
         """The current rows of some distinct keys. Few keys are broadcast, which spares the table a shuffle."""
-        return Sized(self.read().join(keys.select(*self.keys).hinted, self.keys, "semi"), keys.rows)
+        return self.read().join(keys.select(*self.keys).hinted, self.keys, "semi")
 
     def _current(self) -> tuple[list[_Batch], list[_Batch]]:
         """The latest snapshot, if any, and the changes after it."""

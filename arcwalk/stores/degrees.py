@@ -28,7 +28,7 @@ class DegreeStore:
             first = degree_table(edges).withColumns({"inserted_in": F.lit(number), "updated_in": F.lit(number)})
             return self._table.load(first, batch_name)
         added = materialize(degree_table(edges))
-        stored = self._table.rows_for(added).frame.toDF("id", "old_in", "old_out", "inserted_in", "updated_in")
+        stored = self._table.rows_for(added).toDF("id", "old_in", "old_out", "inserted_in", "updated_in")
         sums = added.frame.join(stored, "id", "left").selectExpr(
             "id",
             "in_degree + coalesce(old_in, 0) AS in_degree",

@@ -51,7 +51,7 @@ class FollowStore:
         verdict = F.struct("event_time", "event_id", (F.col("event_kind") == FOLLOW).alias("present"))
         latest = events.where(is_valid_event()).groupBy(*_EDGE).agg(F.max(verdict).alias("latest"))
         offered = materialize(latest.select(*_EDGE, "latest.*"))
-        stored = self._edges.rows_for(offered).frame.selectExpr(
+        stored = self._edges.rows_for(offered).selectExpr(
             *_EDGE, "present AS was_present", "struct(event_time, event_id) AS decided_by"
         )
         return (

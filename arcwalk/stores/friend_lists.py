@@ -35,7 +35,7 @@ class FriendListStore:
         if not earlier:
             return self._table.load(latest, batch_name)
         offered = materialize(latest)
-        stored = self._table.rows_for(offered).frame.select("src", F.struct("fetched_at", "fetch_id").alias("stored"))
+        stored = self._table.rows_for(offered).select("src", F.struct("fetched_at", "fetch_id").alias("stored"))
         newer = F.col("stored").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("stored"))
         return self._table.upsert(offered.frame.join(stored, "src", "left").where(newer), batch_name)
 

@@ -29,17 +29,17 @@ class EdgeIngestStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._edges = AppendTable(spark, f"{folder}/edges", EDGES)
-        self._quarantine = AppendTable(spark, f"{folder}/quarantine", "file_name STRING, line_text STRING")
+        self._quarantine = AppendTable(spark, f"{folder}/quarantine", "file_path STRING, line_text STRING")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return sift_lines(stream.selectExpr("_metadata.file_name", "value AS line_text"))
+        return sift_lines(stream.selectExpr("_metadata.file_path AS file_name", "value AS line_text"))
 
     def apply(self, batch: Stored, batch_name: str) -> None:
         edges, malformed = split_sifted(batch.frame)
         unseen = self._edges.unseen(batch.derive(distinct_edges(edges)))
         concurrently(
             self.spark,
-            lambda: self._quarantine.append(malformed, batch_name),
+            lambda: self._quarantine.append(malformed.toDF("file_path", "line_text"), batch_name),
             lambda: self._edges.append(unseen, batch_name),
         )
 
@@ -47,7 +47,7 @@ class EdgeIngestStream(StreamJob):
         return self._edges.read()
 
     def quarantined(self) -> DataFrame:
-        """The malformed lines, with the names of their files."""
+        """The malformed lines, with the paths of their files."""
         return self._quarantine.read()
 
 

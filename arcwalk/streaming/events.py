@@ -124,7 +124,7 @@ class FollowBackStream(StreamJob):
 
     def _match(self, new: Sized) -> DataFrame:
         """The matches with at least one new event. Two new events are matched from the earlier one."""
-        period = f"floor(at / {self._within})"
+        period = f"at DIV {self._within}"
         slot = ["src", "dst", "period"]
         probes = new.frame.selectExpr("*", f"explode(sequence({period} - 1, {period} + 1)) AS period")
         every_follow = self._follows.read().selectExpr("*", "true AS old").union(new.frame.selectExpr("*", "false"))

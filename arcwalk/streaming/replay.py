@@ -26,12 +26,19 @@ def delivery_number(table: DataFrame, deliveries: int, arrival: str | None = Non
 
 
 def replay(job: StreamJob, table: DataFrame, *, deliveries: int = 3, arrival: str | None = None) -> DataFrame:
-    """Stream all of ``table`` through a job that has not run yet, and return the job's result."""
+    """Stream all of ``table`` through a job that has not run yet, and return the job's result.
+
+    A job that reads text is given a table of ``file_name`` and ``line_text``, and gets the files in parts.
+    """
     spark = job.spark
     staged, landing = scratch_path(spark, "staged"), scratch_path(spark, "landing")
     numbered = table.withColumn("delivery", delivery_number(table, deliveries, arrival))
-    numbered.write.partitionBy("delivery").format(job.input_format).save(staged)
-    for delivery in sorted(filesystem.folders_holding(spark, staged, "part-*"), key=lambda name: (len(name), name)):
-        filesystem.rename(spark, f"{staged}/{delivery}", f"{landing}/{delivery}")
-        job.catch_up(job.watch(landing))
+    if job.input_format == "text":
+        numbered.select("delivery", "file_name", "line_text").write.partitionBy("delivery", "file_name").text(staged)
+    else:
+        numbered.write.partitionBy("delivery").parquet(staged)
+    for folder in (f"delivery={number}" for number in range(deliveries)):
+        if filesystem.exists(spark, f"{staged}/{folder}"):
+            filesystem.rename(spark, f"{staged}/{folder}", f"{landing}/{folder}")
+            job.catch_up(job.watch(landing))
     return job.result()

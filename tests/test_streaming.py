@@ -111,5 +111,5 @@ def test_a_stream_from_the_command_line_takes_a_file_per_batch(spark, tmp_path):
     assert main(["stream", "edge-ingest", landing, str(tmp_path / "job"), "--max-files-per-batch", "1"]) == 0
     job = EdgeIngestStream(spark, str(tmp_path / "job"))
     assert_rows(job.result(), parse("1>0 1>1 1>2"))
-    assert_rows(job.quarantined(), [(f"{number}.txt.gz", "x") for number in range(3)])
+    assert_rows(job.quarantined(), [(f"file:{landing}/{number}.txt.gz", "x") for number in range(3)])
     assert len(list(tmp_path.glob("job/edges/*"))) == 3
