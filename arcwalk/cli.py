@@ -158,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **options)
                 continue
             if isinstance(parameter.default, bool):
-                options |= {"action": argparse.BooleanOptionalAction, "help": f"{options['help']} (default: %(default)s)"}
+                options["action"] = argparse.BooleanOptionalAction
+                options["help"] += " (default: %(default)s)"
             command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **options)
     return parser
 

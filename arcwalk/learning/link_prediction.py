@@ -11,8 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.operators.edges import distinct_edges, link_ends, links
-from arcwalk.plans.joins import fan_out, gather, lookup, with_ends
+from arcwalk.operators.edges import PAIR, distinct_edges, link_ends, links
+from arcwalk.plans.joins import colocate, fan_out, lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
 _LOG = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ _GO_BETWEENS = {
     "follow_both": "src_enters AND dst_enters",
 }
 _COUNTS = ("src_in_degree", "src_out_degree", "dst_in_degree", "dst_out_degree", *_GO_BETWEENS)
+_FLAGS = ("follows", "followed_by", *(f"{name} > 0" for name in _GO_BETWEENS))
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,14 @@ def predict_links(edges: DataFrame, suggestions: DataFrame, hold_out_every: int
     A suggestion is answered if ``accepted`` is 0 or 1. Those with an id divisible by ``hold_out_every`` are held
     out: they are scored and measure the quality, but their answers influence no score.
     """
-    proposed = suggestions.dropna(subset=["src", "dst"]).selectExpr(
+    proposed = suggestions.dropna(subset=PAIR).selectExpr(
         "suggestion_id",
         "src",
         "dst",
         "IF(accepted IN (0, 1), double(accepted), NULL) AS label",
         f"coalesce(accepted IN (0, 1), false) AND suggestion_id % {hold_out_every} <> 0 AS training",
     )
-    described = lookup(proposed, pair_features(edges, proposed), ["src", "dst"])
+    described = lookup(proposed, pair_features(edges, proposed), PAIR)
     examples = materialize(described.drop("src", "dst"), rate=F.expr("avg(IF(training, label, NULL))"))
     rate = examples.metrics["rate"]
     baseline = 0.5 if rate is None else rate
@@ -78,39 +79,33 @@ def predict_links(edges: DataFrame, suggestions: DataFrame, hold_out_every: int
 
 
 def pair_features(edges: DataFrame, pairs: DataFrame) -> Stored:
-    """``features`` of each distinct ``src`` and ``dst``: their degrees, the edges and the go-betweens of the two.
-
-    Go-betweens are looked for among the neighbours of the quieter end, so a proposed hub costs nothing extra.
-    """
+    """``features`` of each distinct ``src`` and ``dst``: their degrees, the edges and the go-betweens of the two."""
     joined = materialize(links(edges).where("src <> dst"))
     around = Sized(link_ends(joined.frame), 2 * joined.rows)
     degrees = around.frame.groupBy("id").agg(
         F.count_if("enters").alias("in_degree"), F.count_if("leaves").alias("out_degree")
     )
     asked = materialize(with_ends(distinct_edges(pairs), materialize(degrees), "left").fillna(0))
-
-    src_is_quiet = "src_in_degree + src_out_degree <= dst_in_degree + dst_out_degree"
-    probes = asked.frame.selectExpr("src", "dst", f"{src_is_quiet} AS from_src").selectExpr(
-        "*", "IF(from_src, src, dst) AS id"
+    direct = around.select("id AS src", "other AS dst", "leaves AS follows", "enters AS followed_by")
+    complete = asked.frame.join(_go_betweens(asked, around), PAIR, "left").join(direct.hinted, PAIR, "left")
+    features = [f"log1p(coalesce({count}, 0))" for count in _COUNTS] + [f"IF({flag}, 1D, 0D)" for flag in _FLAGS]
+    return materialize(complete.select(*PAIR, F.array(*map(F.expr, features)).alias("features")))
+
+
+def _go_betweens(pairs: Sized, around: Sized) -> DataFrame:
+    """Count each kind among the neighbours of the pair's quieter end, so that a proposed hub costs nothing extra."""
+    src_is_quieter = F.expr("src_in_degree + src_out_degree <= dst_in_degree + dst_out_degree")
+    probes = pairs.frame.withColumn("at_src", src_is_quieter).selectExpr(*PAIR, "at_src", "IF(at_src, src, dst) AS id")
+    neighbors = fan_out(colocate(probes, PAIR, around, work=16 * pairs.rows), around, ["id"])
+    at_other_end = neighbors.selectExpr(
+        *PAIR, "at_src", "IF(at_src, dst, src) AS id", "other", "leaves AS quiet_leaves", "enters AS quiet_enters"
     )
-    near = fan_out(gather(probes, ["src", "dst"], around, work=16 * asked.rows), around, ["id"]).selectExpr(
-        "src", "dst", "from_src", "IF(from_src, dst, src) AS id", "other", "leaves AS near_leaves", "enters AS near_enters"
-    )
-    thirds = lookup(near, around, ["id", "other"]).selectExpr(
-        "src",
-        "dst",
-        *(f"IF(from_src, near_{way}, {way}) AS src_{way}" for way in ("leaves", "enters")),
-        *(f"IF(from_src, {way}, near_{way}) AS dst_{way}" for way in ("leaves", "enters")),
+    shared = lookup(at_other_end, around, ["id", "other"]).selectExpr(
+        *PAIR,
+        *(f"IF(at_src, quiet_{way}, {way}) AS src_{way}" for way in ("leaves", "enters")),
+        *(f"IF(at_src, {way}, quiet_{way}) AS dst_{way}" for way in ("leaves", "enters")),
     )
-    counts = thirds.groupBy("src", "dst").agg(*(F.expr(f"count_if({how}) AS {name}") for name, how in _GO_BETWEENS.items()))
-
-    direct = around.select("id AS src", "other AS dst", "leaves", "enters")
-    features = [
-        *(f"log1p(coalesce({name}, 0))" for name in _COUNTS),
-        *(f"IF({flag}, 1D, 0D)" for flag in ("leaves", "enters", *(f"{name} > 0" for name in _GO_BETWEENS))),
-    ]
-    complete = asked.frame.join(counts, ["src", "dst"], "left").join(direct.hinted, ["src", "dst"], "left")
-    return materialize(complete.selectExpr("src", "dst", f"array({', '.join(features)}) AS features"))
+    return shared.groupBy(*PAIR).agg(*(F.count_if(F.expr(how)).alias(name) for name, how in _GO_BETWEENS.items()))
 
 
 def _fit(training: DataFrame) -> Column:

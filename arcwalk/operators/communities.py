@@ -1,5 +1,7 @@
-"""Divisions of a graph into communities. Votes are counted per label before they are compared, so that a hub's
-many neighbours never meet in one task."""
+"""Divisions of a graph into communities.
+
+Votes are counted per label before they are compared, so that a hub's many neighbours never meet in one task.
+"""
 
 from __future__ import annotations
 
@@ -51,7 +53,7 @@ def modularity_communities(edges: DataFrame, *, min_gain: float = 0.05, seed: in
     level, members, gain = finest, finest.nodes.select("id", "id AS community"), min_gain
     while level.links.rows and gain >= min_gain and gain > 0:
         moves = level.settle(level.nodes.frame.withColumn("community", F.col("id")), _SWEEPS_PER_LEVEL, seed)
-        coarser = level.contract(moves)
+        coarser = level.coarsen(moves)
         gain = coarser.modularity - level.modularity
         if gain > 0:
             renamed = lookup(members.frame, moves.select("id AS community", "community AS next"), ["community"])
@@ -144,9 +146,10 @@ class _Level:
                 options = graph.spread(sized).groupBy("id", "community").agg(*per_option)
                 return options.groupBy("id").agg(*per_node).select("id", "strength", community, "sweep")
 
-            return materialize(graph.repeat(start.withColumn("sweep", F.lit(0)), sweep, sweeps).select("id", "community"))
+            settled = graph.repeat(start.withColumn("sweep", F.lit(0)), sweep, sweeps)
+            return materialize(settled.select("id", "community"))
 
-    def contract(self, moves: Sized) -> _Level:
+    def coarsen(self, moves: Sized) -> _Level:
         """The next level, with one node per community."""
         between = (
             with_ends(self.links.frame, moves)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import link_ends, links
-from arcwalk.operators.two_sided import close_cycles
+from arcwalk.operators.two_sided import PairSearch
 from arcwalk.operators.wedges import SPAN, first_legs, outranks, ranked_links, second_legs, spans, wedges
-from arcwalk.plans.joins import fan_out, gather, lookup
+from arcwalk.plans.joins import fan_out, lookup
 from arcwalk.plans.scratch import Sized, materialize
 
 
@@ -31,7 +31,7 @@ def cycle_counts(edges: DataFrame, max_length: int = 4) -> DataFrame:
         totals = spans(wedges(first_legs(ranked), second_legs(ranked)), ranked).selectExpr(
             "coalesce(sum(triangles), 0) AS triangles", "coalesce(sum(squares), 0) AS squares"
         )
-        counts = counts.union(totals.selectExpr("stack(2, 3, triangles, 4, squares)"))
+        counts = counts.union(totals.selectExpr(unfold(cycle_length=(3, 4), cycles=("triangles", "squares"))))
     return counts.where(F.col("cycle_length") <= max_length)
 
 
@@ -66,7 +66,7 @@ def shortest_cycle_per_vertex(edges: DataFrame) -> DataFrame:
     known = materialize(ends.groupBy("id").agg(F.expr("bool_or(leaves AND enters) AS mutual")))
     graph = Sized(ends.where("leaves").selectExpr("id AS src", "other AS dst"), 2 * pairs.rows)
     first_edges = lookup(graph.frame, known.where("NOT mutual").select("id AS src"), ["src"], "semi")
-    found = close_cycles(graph, first_edges).select("src AS id", "distance")
+    found = PairSearch(graph).close_cycles(first_edges).select("src AS id", "distance")
     return known.frame.join(found.hinted, "id", "left").selectExpr("id", "IF(mutual, 2, distance) AS cycle_length")
 
 

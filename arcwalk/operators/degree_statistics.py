@@ -13,8 +13,16 @@ from arcwalk.operators.degrees import SIDES, by_metric, degree_table, with_total
 from arcwalk.operators.edges import simple_edges
 from arcwalk.plans.joins import with_ends
 from arcwalk.plans.ordering import top_per_group, with_offset
-from arcwalk.plans.scratch import materialize
-
+from arcwalk.plans.scratch import Sized, materialize
+
+_TOTALS = (
+    "count(*) AS n",
+    "avg(degree) AS mean",
+    "stddev_samp(degree) AS std_dev",
+    "min(degree) AS min_value",
+    "max(degree) AS max_value",
+    "sum(IF(metric = 'id', NULL, degree)) AS degree_sum",
+)
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _DEGREES_PER_BLOCK = 1024
 
@@ -26,23 +34,13 @@ def degree_profile(degrees: DataFrame) -> DataFrame:
     would gather every id in one task.
     """
     metrics = ("id", *SIDES)
+    totals = by_metric(degrees, *metrics).groupBy("metric").agg(*map(F.expr, _TOTALS))
     runs = with_offset(_vertices_per_degree(degrees, *metrics), ["degree"], by=["metric"], weight="vertices")
-    weighted = F.col("degree").cast("decimal(19,0)") * F.col("vertices").cast("decimal(18,0)")
-    totals = runs.groupBy("metric").agg(F.sum("vertices").alias("n"), F.sum(weighted).alias("total"))
-    mean = F.col("total").cast("double") / F.col("n")
-    deviation = (F.col("degree").cast("decimal(19,0)") * F.col("n") - F.col("total")).cast("double") / F.col("n")
     profile = (
-        runs.join(F.broadcast(totals), "metric")
-        .groupBy("metric", "n", "total")
-        .agg(
-            mean.alias("mean"),
-            F.sqrt(F.try_divide(F.sum(deviation**2 * F.col("vertices")), F.col("n") - 1)).alias("std_dev"),
-            F.min("degree").alias("min_value"),
-            *(_quantile_of_runs(share).alias(name) for name, share in _QUARTILES.items()),
-            F.max("degree").alias("max_value"),
-            F.when(F.col("metric") != "id", F.col("total").cast("long")).alias("degree_sum"),
-        )
-        .drop("total")
+        runs.join(Sized(totals, len(metrics)).hinted, "metric")
+        .groupBy(*totals.columns)
+        .agg(*(_quantile_of_runs(share).alias(name) for name, share in _QUARTILES.items()))
+        .select("metric", "n", "mean", "std_dev", "min_value", *_QUARTILES, "max_value", "degree_sum")
     )
     every_metric = degrees.sparkSession.tvf.explode(F.lit(list(metrics))).toDF("metric")
     return every_metric.join(profile, "metric", "left").fillna({"n": 0})

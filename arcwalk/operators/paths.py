@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 from arcwalk.operators.edges import drop_self_pairs, simple_edges, valid_edges, vertices
 from arcwalk.operators.search import Reach, Seating, search
 from arcwalk.plans.adjacency import Adjacency
-from arcwalk.plans.joins import gather, with_ends
+from arcwalk.plans.joins import colocate, with_ends
 from arcwalk.plans.scratch import Sized, materialize
 
 
@@ -106,7 +106,7 @@ def distance_candidates(distances: DataFrame, edges: DataFrame, edge_weight: int
     """The known pairs, each once, together with their extensions by one edge of the simple graph."""
     graph = materialize(simple_edges(edges))
     known = min_distance(drop_self_pairs(distances)).withColumnRenamed("dst", "id")
-    ends = Adjacency.of(graph, crowded=True).spread(gather(known, ["src"], graph, work=8 * graph.rows))
+    ends = Adjacency.of(graph, crowded=True).spread(colocate(known, ["src"], graph, work=8 * graph.rows))
     return ends.selectExpr("src", "id AS dst", f"distance + IF(moved, {edge_weight}, 0) AS distance")
 
 

@@ -9,23 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.operators.edges import simple_edges
+from arcwalk.operators.edges import PAIR, simple_edges
 from arcwalk.operators.search import Reach, Seating, search_both_ways
-from arcwalk.operators.two_sided import PAIR, connect
+from arcwalk.operators.two_sided import PairSearch
 from arcwalk.plans.joins import fan_out, lookup
 from arcwalk.plans.scratch import Sized, materialize
 
 
 def pair_distances(edges: DataFrame, requests: DataFrame, *, max_hops: int | None = None) -> DataFrame:
     """Add the ``distance``, if it is at most ``max_hops``."""
-    graph = materialize(simple_edges(edges))
-    return _answer(requests, connect(graph, simple_edges(requests), max_hops=max_hops))
+    search = PairSearch(materialize(simple_edges(edges)))
+    return _answer(requests, search.connect(simple_edges(requests), max_hops=max_hops))
 
 
 def shortest_routes(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the ``distance`` and a ``route``: the vertices of one shortest path, ``src`` first."""
-    graph = materialize(simple_edges(edges))
-    return _answer(requests, connect(graph, simple_edges(requests), routes=True))
+    search = PairSearch(materialize(simple_edges(edges)))
+    return _answer(requests, search.connect(simple_edges(requests), routes=True))
 
 
 def landmark_distance_bounds(edges: DataFrame, requests: DataFrame, landmarks: DataFrame) -> DataFrame:

@@ -22,8 +22,11 @@ from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import transposed
 from arcwalk.plans.adjacency import Adjacency, Step
 from arcwalk.plans.concurrency import concurrently
-from arcwalk.plans.joins import gather, lookup
+from arcwalk.plans.joins import colocate, lookup
 from arcwalk.plans.scratch import Sized, Stored, materialize
+from arcwalk.plans.settings import task_count
+
+BATCH_SIZE = 64
 
 _NEIGHBORHOOD_HOPS = 5
 
@@ -33,13 +36,17 @@ class Seating:
     """The sources of a search: ``table`` gives each ``id`` its ``batch`` and, in ``bit``, its one-bit mask."""
 
     table: Stored
+    batches: int
 
     @classmethod
     def of(cls, sources: DataFrame, *order: str) -> Seating:
         """Seat distinct ids side by side in the given order."""
         numbered = sources.orderBy(*order, "id").select("id", F.monotonically_increasing_id().alias("seat"))
-        seats = numbered.selectExpr("id", "seat DIV 64 AS batch", "shiftleft(1L, int(seat % 64)) AS bit")
-        return cls(materialize(seats, batches=F.count_if(F.col("bit") == 1)))
+        seats = numbered.selectExpr(
+            "id", f"seat DIV {BATCH_SIZE} AS batch", f"shiftleft(1L, int(seat % {BATCH_SIZE})) AS bit"
+        )
+        table = materialize(seats, batches=F.expr("count_if(bit = 1)"))
+        return cls(table, table.metrics["batches"])
 
     @classmethod
     def by_neighborhood(cls, edges: Sized, sources: Sized | None = None) -> Seating:
@@ -57,10 +64,10 @@ class Seating:
             hashed = backward.repeat(start, widen, _NEIGHBORHOOD_HOPS)
             return cls.of(hashed if sources is None else hashed.join(sources.hinted, "id"), "minhash")
 
-    @property
-    def batches(self) -> int:
-        """The number of batches."""
-        return self.table.metrics["batches"]
+    @classmethod
+    def sharing_bits(cls, sources: DataFrame) -> Seating:
+        """Hash distinct ids to the bits of one batch. The masks of such a search cannot be spelled out as pairs."""
+        return cls(materialize(sources.selectExpr("id", "0L AS batch", "shiftleft(1L, hash(id)) AS bit")), 1)
 
 
 @dataclass(frozen=True)
@@ -87,6 +94,7 @@ class Reach:
     def pairs(self, min_distance: int = 1) -> DataFrame:
         """Spell the masks out as rows of ``src``, ``dst`` and ``distance``."""
         seats = self.seating.table
+        # The last seat's bit is the sign bit, so it would otherwise sort first.
         rosters = seats.frame.groupBy("batch").agg(
             F.expr("sort_array(collect_list(struct(bit < 0, bit, id))).id").alias("roster")
         )
@@ -138,7 +146,7 @@ def waves(
             depth += hops
             # The column new_k holds the sources that arrived k hops before the end of the job.
             masks = {depth - age: f"new_{age}" for age in range(hops)}
-            state = gather(state, ["batch"], edges, work=seating.batches * edges.rows)
+            state = colocate(state, ["batch"], edges, work=seating.batches * edges.rows)
             for step in steps[:hops]:
                 state = step(state)
             stored = materialize(state, **{mask: F.expr(f"sum(bit_count({mask}))") for mask in masks.values()})
@@ -177,9 +185,10 @@ def _wave(seating: Seating, stored: Stored, masks: dict[int, str]) -> Reach:
 
 
 def _unfinished(stored: Stored, seating: Seating) -> DataFrame:
-    """The state to go on with. Once the frontier is small, finished batches are left behind."""
+    """The state to go on with. Once the frontier is small next to a sizeable state, finished batches stay behind."""
     state = stored.frame.select("batch", "id", "seen", "new_0")
-    if seating.batches == 1 or stored.metrics["new_0"] > stored.rows:
+    sizeable = seating.batches > 1 and task_count(state.sparkSession, stored.rows) > 1
+    if not sizeable or stored.metrics["new_0"] > stored.rows:
         return state
     searching = Sized(state.where("new_0 <> 0").select("batch").distinct(), seating.batches)
     return lookup(state, searching, ["batch"], "semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arcwalk.operators.degrees import degree_table
 from arcwalk.operators.edges import simple_edges
-from arcwalk.plans.joins import fan_out, gather, lookup, with_ends
+from arcwalk.plans.joins import colocate, fan_out, lookup, with_ends
 from arcwalk.plans.scratch import Sized, materialize
 
 # Followers are ordered in classes: four per doubling of their out-degree, each cut further by a hash.
@@ -38,7 +38,7 @@ def similar_accounts(edges: DataFrame, min_jaccard: float = 0.5, min_shared: int
     )
     found = materialize(_candidates(follows, min_jaccard, min_shared), checks=F.sum("smaller_size"))
     members = follows.select("account", "follower")
-    candidates = gather(found.frame, ["smaller", "larger"], members, work=found.metrics["checks"] or 0)
+    candidates = colocate(found.frame, ["smaller", "larger"], members, work=found.metrics["checks"] or 0)
     return (
         fan_out(candidates, members.select("account AS smaller", "follower"), ["smaller"])
         .join(members.select("account AS larger", "follower").hinted, ["larger", "follower"], "semi")
@@ -78,8 +78,8 @@ def _candidates(follows: Sized, min_jaccard: float, min_shared: int) -> DataFram
     larger = prefixes.frame.selectExpr("follower", "account AS larger", "size AS larger_size", "left AS larger_left")
     overlap = needed(share_of_both * (F.col("smaller_size") + F.col("larger_size")))
     return (
-        fan_out(gather(larger, ["larger"], smaller, work=16 * prefixes.rows), smaller, ["follower"])
-        .where("smaller_size < larger_size OR smaller_size = larger_size AND smaller < larger")
+        fan_out(colocate(larger, ["larger"], smaller, work=16 * prefixes.rows), smaller, ["follower"])
+        .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
         .where(F.least("smaller_left", "larger_left") >= overlap)
         .select("smaller", "larger", "smaller_size", "larger_size")
         .distinct()

@@ -8,6 +8,7 @@ The state has a row per pair and visited ``id``, and for each side these columns
 
 * ``hops``: the distance from that end, null if the side has not been here;
 * ``fanout``: the edges that the side has yet to follow from here, 0 behind its frontier;
+* ``go``: whether it follows them in the next step;
 * ``paths`` and ``route``, if routes are wanted: the number of shortest ways here, and one of them.
 """
 
@@ -21,148 +22,147 @@ from pyspark.sql import functions as F
 from arcwalk.functions.hashing import uniform
 from arcwalk.functions.rows import unfold
 from arcwalk.operators.degrees import degree_table
+from arcwalk.operators.edges import PAIR
+from arcwalk.operators.reachability import ReachabilityFilter
 from arcwalk.plans.adjacency import Adjacency
-from arcwalk.plans.concurrency import concurrently
-from arcwalk.plans.joins import gather, lookup, with_ends
+from arcwalk.plans.joins import colocate, lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
-PAIR = ["src", "dst"]
-
 _SIDES = ("head", "tail")
 # A side hops if that follows at most this many edges, or at most twice as many as the other side would.
 _CHEAP_HOP = 64
-_EXPECTED_VISITS_PER_START = 100
-_STEPS_PER_JOB = 4
-
-
-def connect(graph: Sized, pairs: DataFrame, *, max_hops: int | None = None, routes: bool = False) -> Stored:
-    """The ``distance``, and the ``route`` if asked for, of each pair that a path of ``max_hops`` joins.
-
-    ``graph`` is simple, and ``pairs`` are distinct with different ends. A route is drawn evenly from all
-    shortest paths of its pair, the same one in every run.
-    """
-    ends = pairs.selectExpr(*PAIR, unfold(id=PAIR, head_hops=(0, "NULL"), tail_hops=("NULL", 0)))
-    return _run(graph, ends, max_hops, routes)
+_EXPECTED_VISITS_PER_END = 100
+_MOST_STEPS_PER_JOB = 4
+# What building the reachability filter costs, counted in hops of this search.
+_FILTER_COST_PER_EDGE = 2
+_FILTER_FIXED_COST = 500_000
+
+
+class PairSearch:
+    """A simple graph, prepared for any number of searches between pairs."""
+
+    def __init__(self, graph: Sized) -> None:
+        self._graph = graph
+        self._degrees = materialize(degree_table(graph.frame))
+        edges = materialize(with_ends(graph.frame, self._degrees).select(*PAIR, "dst_out_degree", "src_in_degree"))
+        along = edges.select("src", "dst", "dst_out_degree AS head_onward")
+        against = edges.select("dst AS src", "src AS dst", "src_in_degree AS tail_onward")
+        self._forward = Adjacency.of(along, crowded=True)
+        self._backward = Adjacency.of(against, crowded=True)
+        self._filter: ReachabilityFilter | None = None
+
+    def connect(self, pairs: DataFrame, *, max_hops: int | None = None, routes: bool = False) -> Stored:
+        """The ``distance``, and the ``route`` if asked for, of each pair that a path of ``max_hops`` joins.
+
+        The pairs are distinct and have different ends. A route is drawn evenly from all shortest paths of its
+        pair, the same one in every run.
+        """
+        ends = pairs.selectExpr(*PAIR, unfold(id=PAIR, head_hops=(0, "NULL"), tail_hops=("NULL", 0)))
+        return self._run(ends, max_hops, routes)
+
+    def close_cycles(self, first_edges: DataFrame) -> Stored:
+        """For each ``src`` on a cycle that starts with one of its ``first_edges``, the least such ``distance``."""
+        heads = first_edges.selectExpr("src", "src AS dst", "dst AS id", "1 AS head_hops", "int(NULL) AS tail_hops")
+        tails = first_edges.select("src").distinct().selectExpr("src", "src", "src", "NULL", "0")
+        return self._run(heads.union(tails), max_hops=None, routes=False)
+
+    def _run(self, ends: DataFrame, max_hops: int | None, routes: bool) -> Stored:
+        """Hop until every pair has met or run dry, and return a row for each pair that met."""
+        start = materialize(self._screened(_first_visits(ends, self._degrees, routes)))
+        steps = _Steps(self._forward, self._backward, max_hops, routes)
+        with self._forward, self._backward:
+            state = colocate(start.frame, PAIR, self._forward.edges, start.rows * _EXPECTED_VISITS_PER_END)
+            jobs = [steps.take(steps.review(state), _MOST_STEPS_PER_JOB)]
+            while cost := jobs[-1].metrics["next_hops"]:
+                state = jobs[-1].frame.where("distance IS NULL")
+                # Ends in two large regions with no path between them would each explore a whole region. Once a
+                # step costs as much as building the filter, it pays to build it and to go on step by step.
+                costly = cost > _FILTER_COST_PER_EDGE * self._graph.rows + _FILTER_FIXED_COST
+                if costly and max_hops is None:
+                    self._filter = self._filter or ReachabilityFilter(self._graph, near=state)
+                    state = self._screened(state)
+                state = colocate(state, PAIR, self._forward.edges, jobs[-1].rows + cost)
+                jobs.append(steps.take(state, 1 if costly else _MOST_STEPS_PER_JOB))
+        meetings = reduce(DataFrame.union, (job.frame for job in jobs)).where("distance IS NOT NULL")
+        answers = materialize(_one_route_each(meetings) if routes else meetings.select(*PAIR, "distance").distinct())
+        for job in jobs:
+            job.discard()
+        return answers
 
+    def _screened(self, visits: DataFrame) -> DataFrame:
+        return visits if self._filter is None else self._filter.on_the_way(visits)
 
-def close_cycles(graph: Sized, first_edges: DataFrame) -> Stored:
-    """For each ``src`` on a cycle that starts with one of its ``first_edges``, the least such ``distance``."""
-    heads = first_edges.selectExpr("src", "src AS dst", "dst AS id", "1 AS head_hops", "int(NULL) AS tail_hops")
-    tails = first_edges.select("src").distinct().selectExpr("src", "src", "src", "NULL", "0")
-    return _run(graph, heads.union(tails), None, False)
 
+class _Steps:
+    """The step of one search."""
 
-def _run(graph: Sized, ends: DataFrame, max_hops: int | None, routes: bool) -> Stored:
-    degrees = materialize(degree_table(graph.frame))
-    visits = lookup(ends, degrees, ["id"]).selectExpr(
-        *ends.columns,
-        "IF(head_hops IS NULL, 0, out_degree) AS head_fanout",
-        "IF(tail_hops IS NULL, 0, in_degree) AS tail_fanout",
-    )
-    for side in _SIDES if routes else ():
-        here = f"{side}_hops IS NOT NULL"
-        visits = visits.selectExpr(
-            "*", f"IF({here}, 1D, NULL) AS {side}_paths", f"IF({here}, array(id), NULL) AS {side}_route"
-        )
-    edges, start = concurrently(
-        ends.sparkSession,
-        lambda: materialize(with_ends(graph.frame, degrees).select(*PAIR, "dst_out_degree", "src_in_degree")),
-        lambda: materialize(visits),
-    )
-    along = edges.select("src", "dst", "dst_out_degree AS head_onward")
-    against = edges.select("dst AS src", "src AS dst", "src_in_degree AS tail_onward")
-    with Adjacency.of(along, crowded=True) as forward, Adjacency.of(against, crowded=True) as backward:
-        return _Search(forward, backward, start, max_hops, routes).run()
-
-
-class _Search:
-    def __init__(
-        self, forward: Adjacency, backward: Adjacency, start: Stored, max_hops: int | None, routes: bool
-    ) -> None:
-        self.forward = forward
-        self.backward = backward
-        self.start = start
-        self.max_hops = max_hops
-        self.routes = routes
-        self.merge = [*self._merged("head"), *self._merged("tail")]
-        self.totals = {"distance": F.expr("min(head_hops + tail_hops)")}
+    def __init__(self, forward: Adjacency, backward: Adjacency, max_hops: int | None, routes: bool) -> None:
+        self._forward = forward
+        self._backward = backward
+        self._hops_left = "2" if max_hops is None else f"{max_hops} - head_radius - tail_radius"
+        self._per_visit = [column for side in _SIDES for column in _merged_visits(side, routes)]
+        self._per_pair = {"distance": F.expr("min(head_hops + tail_hops)")}
         for side in _SIDES:
-            self.totals |= {f"{side}_cost": F.sum(f"{side}_fanout"), f"{side}_radius": F.max(f"{side}_hops")}
+            self._per_pair |= {f"{side}_cost": F.sum(f"{side}_fanout"), f"{side}_radius": F.max(f"{side}_hops")}
 
-    def run(self) -> Stored:
-        """Hop until every pair has met or run dry, and return a row for each pair that met."""
-        steps = min(self.forward.steps_per_job, _STEPS_PER_JOB)
-        searching = F.col("distance").isNull()
-        state, rows, jobs = self.start.frame, self.start.rows, []
-        while not jobs or rows:
-            work = min(rows, self.start.rows) * _EXPECTED_VISITS_PER_START
-            state = gather(state, PAIR, self.forward.edges, work)
-            if not jobs:
-                state = self._review(state)
-            for _ in range(steps):
-                state = self._review(self._hop(state))
-            jobs.append(materialize(state, searching=F.count_if(searching)))
-            state, rows = jobs[-1].frame.where(searching), jobs[-1].metrics["searching"]
-        meetings = reduce(DataFrame.union, (job.frame for job in jobs)).where(~searching)
-        answers = materialize(self._answers(meetings))
-        for job in jobs:
-            job.discard()
-        return answers
+    def take(self, state: DataFrame, most: int) -> Stored:
+        """Take up to ``most`` steps in one job, and count in ``next_hops`` the edges that the next would follow."""
+        for _ in range(min(self._forward.steps_per_job, most)):
+            ahead = self._forward.spread(state, "head_go").withColumnRenamed("moved", "head_moved")
+            both = self._backward.spread(ahead, "tail_go AND NOT head_moved").withColumnRenamed("moved", "tail_moved")
+            state = self.review(both.groupBy(*PAIR, "id").agg(*self._per_visit))
+        return materialize(state, next_hops=F.expr("sum(IF(head_go, head_fanout, 0) + IF(tail_go, tail_fanout, 0))"))
 
-    def _hop(self, state: DataFrame) -> DataFrame:
-        """Move the sides marked ``head_go`` or ``tail_go`` on by one edge."""
-        ahead = self.forward.spread(state, "head_go").withColumnRenamed("moved", "head_moved")
-        both = self.backward.spread(ahead, "tail_go AND NOT head_moved")
-        visits = both.selectExpr("*", "moved AS tail_moved", "NOT (moved OR head_moved) AS stayed")
-        return visits.groupBy(*PAIR, "id").agg(*self.merge)
-
-    def _merged(self, side: str) -> list[Column]:
-        """One side's columns after a hop: those of an earlier visit if there was one, else the arrivals'."""
-        old, new = f"stayed AND {side}_hops IS NOT NULL", f"{side}_moved"
-        waiting = f"IF({side}_go, 0, {side}_fanout)"
-        merged = [
-            F.expr(f"min(CASE WHEN {old} THEN {side}_hops WHEN {new} THEN {side}_hops + 1 END) AS {side}_hops"),
-            F.expr(f"coalesce(max(IF({old}, {waiting}, NULL)), max({side}_onward), 0) AS {side}_fanout"),
-        ]
-        if not self.routes:
-            return merged
-        paths, route = F.col(f"{side}_paths"), F.col(f"{side}_route")
-        was_here, arrives = F.expr(old), F.col(new)
-        draw = F.when(was_here, 0.0).when(arrives, _race(paths, "id", F.element_at(route, -1)))
-        return [
-            *merged,
-            F.coalesce(F.sum(F.when(was_here, paths)), F.sum(F.when(arrives, paths))).alias(f"{side}_paths"),
-            F.min_by(F.when(arrives, F.array_append(route, F.col("id"))).otherwise(route), draw).alias(
-                f"{side}_route"
-            ),
-        ]
-
-    def _review(self, state: DataFrame) -> DataFrame:
-        """Cut pairs that met down to their meeting points, drop hopeless ones, and pick the sides to hop."""
-        hops_left = "2" if self.max_hops is None else f"{self.max_hops} - head_radius - tail_radius"
-        hopeful = f"head_cost > 0 AND tail_cost > 0 AND {hops_left} > 0"
-
-        def goes(side: str, other: str, cheaper: str) -> str:
-            affordable = f"{hops_left} > 1 AND {side}_cost <= greatest({_CHEAP_HOP}, 2 * {other}_cost)"
-            return f"distance IS NULL AND {side}_fanout > 0 AND ({cheaper} OR {affordable}) AS {side}_go"
+    def review(self, state: DataFrame) -> DataFrame:
+        """Cut pairs that met down to their meeting points, drop hopeless ones, and pick the sides to ``go``."""
+        hopeful = f"head_cost > 0 AND tail_cost > 0 AND {self._hops_left} > 0"
+
+        def goes(side: str, other: str, is_cheaper: str) -> str:
+            affordable = f"{self._hops_left} > 1 AND {side}_cost <= greatest({_CHEAP_HOP}, 2 * {other}_cost)"
+            return f"distance IS NULL AND {side}_fanout > 0 AND ({is_cheaper} OR {affordable}) AS {side}_go"
 
         return (
-            self.forward.with_totals(state, PAIR, **self.totals)
+            self._forward.with_totals(state, PAIR, **self._per_pair)
             .where(f"IF(distance IS NULL, {hopeful}, head_hops + tail_hops = distance)")
             .selectExpr(
-                *state.columns,
-                "distance",
+                "* EXCEPT (head_cost, tail_cost, head_radius, tail_radius)",
                 goes("head", "tail", "head_cost <= tail_cost"),
                 goes("tail", "head", "tail_cost < head_cost"),
             )
         )
 
-    def _answers(self, meetings: DataFrame) -> DataFrame:
-        if not self.routes:
-            return meetings.select(*PAIR, "distance").distinct()
-        route = F.expr("concat(head_route, reverse(slice(tail_route, 1, tail_hops)))")
-        draw = _race(F.col("head_paths") * F.col("tail_paths"), "id")
-        return meetings.groupBy(*PAIR, "distance").agg(F.min_by(route, draw).alias("route"))
+
+def _first_visits(ends: DataFrame, degrees: Sized, routes: bool) -> DataFrame:
+    columns = list(ends.columns)
+    for side, degree in zip(_SIDES, ("out_degree", "in_degree"), strict=True):
+        here = f"{side}_hops IS NOT NULL"
+        columns.append(f"IF({here}, {degree}, 0) AS {side}_fanout")
+        if routes:
+            columns += [f"IF({here}, 1D, NULL) AS {side}_paths", f"IF({here}, array(id), NULL) AS {side}_route"]
+    return lookup(ends, degrees, ["id"]).selectExpr(*columns)
+
+
+def _merged_visits(side: str, routes: bool) -> list[Column]:
+    """One side's columns after a hop: those of an earlier visit if there was one, else those of the arrivals."""
+    was_here = F.expr(f"{side}_hops IS NOT NULL AND NOT (head_moved OR tail_moved)")
+    arrives = F.col(f"{side}_moved")
+    hops, paths, route = (F.col(f"{side}_{name}") for name in ("hops", "paths", "route"))
+    still_waiting = F.when(was_here, F.expr(f"IF({side}_go, 0, {side}_fanout)"))
+    merged = {
+        "hops": F.min(F.when(was_here, hops).when(arrives, hops + 1)),
+        "fanout": F.coalesce(F.max(still_waiting), F.max(f"{side}_onward"), F.lit(0)),
+    }
+    if routes:
+        draw = F.when(was_here, 0.0).when(arrives, _race(paths, "id", F.element_at(route, -1)))
+        merged["paths"] = F.coalesce(F.sum(F.when(was_here, paths)), F.sum(F.when(arrives, paths)))
+        merged["route"] = F.min_by(F.when(arrives, F.array_append(route, F.col("id"))).otherwise(route), draw)
+    return [column.alias(f"{side}_{name}") for name, column in merged.items()]
+
+
+def _one_route_each(meetings: DataFrame) -> DataFrame:
+    route = F.expr("concat(head_route, reverse(slice(tail_route, 1, tail_hops)))")
+    draw = _race(F.col("head_paths") * F.col("tail_paths"), "id")
+    return meetings.groupBy(*PAIR, "distance").agg(F.min_by(route, draw).alias("route"))
 
 
 def _race(weight: Column, *identity: Column | str) -> Column:

@@ -7,14 +7,16 @@ not, and a walk may open with a self-loop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.formats import cycle_report_text
 from arcwalk.functions.rows import unfold
-from arcwalk.operators.edges import distinct_edges, prune_dead_ends, transposed
+from arcwalk.operators.edges import PAIR, distinct_edges, prune_dead_ends, transposed
 from arcwalk.operators.wedges import SPAN, first_legs, ranked_links, second_legs, spans, wedges
-from arcwalk.plans.joins import fan_out, gather, lookup
+from arcwalk.plans.joins import colocate, fan_out, lookup
 from arcwalk.plans.scratch import Sized, materialize
 
 
@@ -23,7 +25,7 @@ def k_hop_pairs(edges: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     graph = materialize(distinct_edges(edges))
-    ends = gather(graph.frame, ["src"], graph, work=graph.rows * 3**k)
+    ends = colocate(graph.frame, ["src"], graph, work=graph.rows * 3**k)
     for taken in range(1, k):
         ends = _extend(ends, graph, taken)
         if not graph.fits_broadcast:
@@ -35,18 +37,10 @@ def returning_vertices(edges: DataFrame, max_length: int = 4) -> DataFrame:
     """For each ``walk_length`` from 2 to ``max_length``, the number of ``vertices`` that a walk leads back to."""
     if max_length < 2:
         raise ValueError("max_length must be at least 2")
-    counts = _short_returns(edges).selectExpr(*(f"count_if(at_{n}) AS at_{n}" for n in (2, 3, 4)))
-    counts = counts.selectExpr("stack(3, 2, at_2, 3, at_3, 4, at_4) AS (walk_length, vertices)")
-    if max_length <= 4:
-        return counts.where(F.col("walk_length") <= max_length)
-    graph = materialize(prune_dead_ends(edges))
-    ends = graph.frame
-    for taken in range(2, max_length):
-        ends = materialize(_extend(ends, graph, taken - 1)).frame
-        if taken >= 4:
-            closing = ends.where("src <> dst").join(transposed(graph).hinted, ["src", "dst"], "semi")
-            counts = counts.union(closing.select(F.lit(taken + 1), F.count_distinct("src")))
-    return counts
+    short = range(2, min(max_length, 4) + 1)
+    totals = _short_returns(edges).selectExpr(*(f"count_if(at_{n}) AS at_{n}" for n in short))
+    counts = totals.selectExpr(unfold(walk_length=short, vertices=totals.columns))
+    return counts if max_length <= 4 else counts.union(_long_returns(edges, max_length))
 
 
 def cycle_summary(returning: DataFrame, cycle_length: int = 4) -> DataFrame:
@@ -71,6 +65,18 @@ def _extend(ends: DataFrame, graph: Sized, taken: int) -> DataFrame:
     return onward.select("src", "dst").distinct()
 
 
+def _long_returns(edges: DataFrame, max_length: int) -> DataFrame:
+    """The counts for lengths from 5 on, by walking. The last step only looks for an edge back to the start."""
+    graph = materialize(prune_dead_ends(edges))
+    ends, counts = graph.frame, []
+    for taken in range(2, max_length):
+        ends = materialize(_extend(ends, graph, taken - 1)).frame
+        if taken >= 4:
+            closing = ends.where("src <> dst").join(transposed(graph).hinted, PAIR, "semi")
+            counts.append(closing.selectExpr(f"{taken + 1} AS walk_length", "count(DISTINCT src) AS vertices"))
+    return reduce(DataFrame.union, counts)
+
+
 def _short_returns(edges: DataFrame) -> DataFrame:
     """``id`` with ``at_2``, ``at_3`` and ``at_4``, read off the shapes that such short walks can take.
 
@@ -88,21 +94,25 @@ def _short_returns(edges: DataFrame) -> DataFrame:
         "outward_paths",
         "homeward_paths",
         "squares > 0 AS square",
-        "up AND outward_paths > 0 OR down AND homeward_paths > 0 AS triangle",
-        "up AND outward_looped OR down AND homeward_looped AS looped_triangle",
+        "(up AND outward_paths > 0) OR (down AND homeward_paths > 0) AS triangle",
+        "(up AND outward_looped) OR (down AND homeward_looped) AS looped_triangle",
     )
     closing = materialize(closing.where("square OR triangle"))
     loops = edges.where("src = dst").selectExpr("src AS id", "true AS at_2", "false AS at_3", "false AS at_4")
-    span_ends = closing.frame.selectExpr("explode(array(anchor, far))", "false", "triangle", "square OR looped_triangle")
+    span_ends = closing.frame.selectExpr(
+        "explode(array(anchor, far)) AS id", "false AS at_2", "triangle AS at_3", "square OR looped_triangle AS at_4"
+    )
     settled = materialize(_any_per_vertex(loops.union(_mutual_returns(ranked)).union(span_ends)))
 
     # What is left are vertices that lie on 4-cycles only between the anchor and the far end.
-    open_legs = lookup(first_legs(ranked), settled.where("at_4").select("id AS middle"), ["middle"], "anti")
+    open_legs = lookup(second.frame, settled.where("at_4").select("id AS middle"), ["middle"], "anti")
     squares = closing.where("square").select(*SPAN, "outward_paths", "homeward_paths")
-    middles = lookup(wedges(open_legs, second), squares, SPAN).where(
-        "outward AND homeward_paths > int(homeward) OR homeward AND outward_paths > int(outward)"
+    middles = (
+        lookup(wedges(first_legs(ranked), second.derive(open_legs)), squares, SPAN)
+        .where("(outward AND homeward_paths > int(homeward)) OR (homeward AND outward_paths > int(outward))")
+        .selectExpr("middle AS id", "false AS at_2", "false AS at_3", "true AS at_4")
     )
-    return _any_per_vertex(settled.frame.union(middles.selectExpr("middle", "false", "false", "true")))
+    return _any_per_vertex(settled.frame.union(middles))
 
 
 def _mutual_returns(ranked: Sized) -> DataFrame:

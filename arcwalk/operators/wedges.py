@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import link_ends, links
-from arcwalk.plans.joins import fan_out, gather, with_ends
+from arcwalk.plans.joins import colocate, fan_out, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
 SPAN = ["anchor", "far"]
@@ -20,7 +20,7 @@ SPAN = ["anchor", "far"]
 
 def outranks(first: str, second: str) -> Column:
     """Whether the vertex in column ``first`` ranks above that in ``second``, by ``<column>_degree`` and id."""
-    return F.expr(f"{first}_degree > {second}_degree OR {first}_degree = {second}_degree AND {first} > {second}")
+    return F.expr(f"IF({first}_degree = {second}_degree, {first} > {second}, {first}_degree > {second}_degree)")
 
 
 def ranked_links(edges: DataFrame) -> Stored:
@@ -54,7 +54,7 @@ def first_legs(ranked: Sized) -> DataFrame:
         "up AS first_back",
         "high_loop OR low_loop AS first_loop",
     )
-    return gather(legs, ["anchor"], ranked, work=8 * ranked.rows)
+    return colocate(legs, ["anchor"], ranked, work=8 * ranked.rows)
 
 
 def second_legs(ranked: Sized) -> Sized:

@@ -121,12 +121,13 @@ def with_ends(edges: DataFrame, vertices: Sized, how: str = "inner") -> DataFram
     return joined
 
 
-def gather(rows: DataFrame, by: Sequence[str], before: Sized, work: int) -> DataFrame:
-    """Partition ``rows`` so that joins with ``before`` and groupings within ``by`` need no further shuffle.
+def colocate(rows: DataFrame, by: Sequence[str], table: Sized, work: int) -> DataFrame:
+    """Partition ``rows`` once, so that joining them to ``table`` and grouping within ``by`` needs no shuffle.
 
-    That holds only if ``before`` is broadcast, and only then is each group bounded, so otherwise the rows
-    stay as they are. ``work`` estimates the rows that the joins will make.
+    This is done only if ``table`` passes the broadcast check, which also bounds what one group can grow to.
+    Otherwise a group could be of any size, so the rows are left to the salted joins and to groupings by their
+    full key. ``work`` estimates the rows that the joins will make.
     """
-    if not before.fits_broadcast:
+    if not table.fits_broadcast:
         return rows
     return rows.repartition(task_count(rows.sparkSession, work), *by)

@@ -25,7 +25,8 @@ _WALKS = f"""
         LEFT JOIN (FROM walks WHERE src = dst) ON steps = walk_length GROUP BY 1)"""
 
 _SUMMARY = f"""
-    SELECT {WALK_LENGTH} AS cycle_length, coalesce(arg_max(vertices, walk_length) // {WALK_LENGTH}, 0) AS total_cycles,
+    SELECT {WALK_LENGTH} AS cycle_length,
+        coalesce(arg_max(vertices, walk_length) // {WALK_LENGTH}, 0) AS total_cycles,
         coalesce(max(walk_length), 0) AS max_cycle_size,
         'Total Cycles with length {WALK_LENGTH} is: ' || total_cycles || chr(10)
             || 'Max Cycle Size is: ' || max_cycle_size AS report
@@ -44,7 +45,8 @@ def _rings(table: str, longest: int) -> str:
     rings AS (SELECT ring FROM trails JOIN e ON last = src AND first = dst),
     counts AS (
         SELECT cycle_length::INT AS cycle_length, count(ring) AS cycles
-        FROM generate_series(2, {longest}) lengths(cycle_length) LEFT JOIN rings ON len(ring) = cycle_length GROUP BY 1)"""
+        FROM generate_series(2, {longest}) lengths(cycle_length)
+        LEFT JOIN rings ON len(ring) = cycle_length GROUP BY 1)"""
 
 
 CYCLE_REPORT_SQL = f"""
@@ -74,7 +76,8 @@ def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 K_HOP_PAIRS_SQL = f"""
-    WITH RECURSIVE {common.all_edges("circle_edges")}, {_WALKS} SELECT src, dst FROM walks WHERE steps = {WALK_LENGTH}"""
+    WITH RECURSIVE {common.all_edges("circle_edges")}, {_WALKS}
+    SELECT src, dst FROM walks WHERE steps = {WALK_LENGTH}"""
 
 
 def k_hop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ def max_vertex_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEGREE_COUNTS_SQL = f"""
-    {FOLLOW_DEGREES} SELECT count(id) AS ids, count(in_degree) AS in_degrees, count(out_degree) AS out_degrees FROM deg"""
+    {FOLLOW_DEGREES}
+    SELECT count(id) AS ids, count(in_degree) AS in_degrees, count(out_degree) AS out_degrees FROM deg"""
 
 
 def degree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,8 @@ def degree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.agg(*(F.count(column).alias(f"{column}s") for column in table.columns))
 
 
-DEGREE_SUMS_SQL = f"{FOLLOW_DEGREES} SELECT nullif(count(*), 0) AS in_degree_sum, in_degree_sum AS out_degree_sum FROM e"
+DEGREE_SUMS_SQL = f"""
+    {FOLLOW_DEGREES} SELECT nullif(count(*), 0) AS in_degree_sum, in_degree_sum AS out_degree_sum FROM e"""
 
 
 def degree_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ CRAWL_BATCHES = 3
 _VALID_EVENTS = """
     valid AS (
         SELECT DISTINCT * FROM follow_events
-        WHERE src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL AND event_kind IN ('follow', 'unfollow'))"""
+        WHERE src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL
+            AND event_kind IN ('follow', 'unfollow'))"""
 
 _NEW_DISTANCES = f"WITH RECURSIVE {common.simple_graph(ALL_CIRCLE_EDGES)}, {common.distances()}"
 
@@ -135,7 +136,8 @@ def stream_daily_followers(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FOLLOW_BACKS_SQL = f"""
     WITH {_VALID_EVENTS},
     f AS (SELECT *, epoch_us(event_time) AS micros FROM valid WHERE event_kind = 'follow' AND src <> dst)
-    SELECT f.event_id, back.event_id AS back_event_id, f.src, f.dst, (back.micros - f.micros) // 1000000 AS delay_seconds
+    SELECT f.event_id, back.event_id AS back_event_id, f.src, f.dst,
+        (back.micros - f.micros) // 1000000 AS delay_seconds
     FROM f JOIN f back ON back.src = f.dst AND back.dst = f.src
     WHERE back.micros > f.micros AND back.micros - f.micros <= epoch_us(INTERVAL 168 HOURS)"""
 

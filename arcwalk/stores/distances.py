@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arcwalk.operators.edges import simple_edges
+from arcwalk.operators.edges import PAIR, simple_edges
 from arcwalk.operators.paths import changed_distances
 from arcwalk.operators.search import Seating, search
 from arcwalk.plans.concurrency import concurrently
@@ -14,7 +14,6 @@ from arcwalk.sources.tables import EDGES
 from arcwalk.stores.batch_tables import AppendTable, UpsertTable
 
 _FIRST_BATCH = "graph"
-_PAIR = ["src", "dst"]
 
 
 class DistanceStore:
@@ -22,7 +21,7 @@ class DistanceStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._edges = AppendTable(spark, f"{path}/edges", EDGES)
-        self._distances = UpsertTable(spark, f"{path}/distances", f"{EDGES}, distance INT", _PAIR)
+        self._distances = UpsertTable(spark, f"{path}/distances", f"{EDGES}, distance INT", PAIR)
 
     def load_graph(self, edges: DataFrame) -> None:
         """Store the starting graph and its distances, unless that was done before."""
@@ -46,7 +45,7 @@ class DistanceStore:
         """
         known, old = self._edges.read(), self.read()
         offered = additions.limit(0) if self._edges.has(batch_name) else additions
-        added = materialize(simple_edges(offered).join(known, _PAIR, "anti"))
+        added = materialize(simple_edges(offered).join(known, PAIR, "anti"))
         if not added.rows:
             return materialize(changed_distances(old, old).limit(0))
         graph, affected = concurrently(
@@ -72,10 +71,10 @@ def _sources_with_shortcut(distances: DataFrame, added: Sized) -> DataFrame:
     targets = Sized(added.frame.select("dst").distinct(), added.rows)
     sooner = (
         over_new_edge.where("src <> dst")
-        .groupBy(*_PAIR)
+        .groupBy(*PAIR)
         .min("lead")
-        .toDF(*_PAIR, "lead")
-        .join(lookup(distances, targets, ["dst"], "semi"), _PAIR, "left")
+        .toDF(*PAIR, "lead")
+        .join(lookup(distances, targets, ["dst"], "semi"), PAIR, "left")
         .where("distance IS NULL OR lead + 1 < distance")
     )
     return sooner.select("src").union(added.frame.select("src")).distinct().toDF("id")

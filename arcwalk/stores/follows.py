@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwalk.functions.events import FOLLOW, is_valid_event
-from arcwalk.operators.edges import distinct_edges
+from arcwalk.operators.edges import PAIR, distinct_edges
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.scratch import materialize
 from arcwalk.sources.tables import EVENTS
@@ -15,7 +15,6 @@ from arcwalk.stores.batch_tables import UpsertTable
 SNAPSHOT_BATCH = "snapshot"
 
 _SCHEMA = "src BIGINT, dst BIGINT, present BOOLEAN, event_time TIMESTAMP, event_id BIGINT"
-_EDGE = ["src", "dst"]
 
 
 class FollowStore:
@@ -26,7 +25,7 @@ class FollowStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._edges = UpsertTable(spark, f"{path}/edges", _SCHEMA, _EDGE)
+        self._edges = UpsertTable(spark, f"{path}/edges", _SCHEMA, PAIR)
         self._quarantine = UpsertTable(spark, f"{path}/quarantine", EVENTS, ["event_id"])
 
     def load_snapshot(self, edges: DataFrame) -> bool:
@@ -49,13 +48,13 @@ class FollowStore:
     def changes(self, events: DataFrame) -> DataFrame:
         """The rows that the events would write, each with ``was_present``, the edge's state before."""
         verdict = F.struct("event_time", "event_id", (F.col("event_kind") == FOLLOW).alias("present"))
-        latest = events.where(is_valid_event()).groupBy(*_EDGE).agg(F.max(verdict).alias("latest"))
-        offered = materialize(latest.select(*_EDGE, "latest.*"))
+        latest = events.where(is_valid_event()).groupBy(*PAIR).agg(F.max(verdict).alias("latest"))
+        offered = materialize(latest.select(*PAIR, "latest.*"))
         stored = self._edges.rows_for(offered).selectExpr(
-            *_EDGE, "present AS was_present", "struct(event_time, event_id) AS decided_by"
+            *PAIR, "present AS was_present", "struct(event_time, event_id) AS decided_by"
         )
         return (
-            offered.frame.join(stored, _EDGE, "left")
+            offered.frame.join(stored, PAIR, "left")
             .where("decided_by.event_id IS NULL OR struct(event_time, event_id) > decided_by")
             .fillna({"was_present": False})
             .drop("decided_by")
@@ -71,7 +70,7 @@ class FollowStore:
 
     def read(self) -> DataFrame:
         """The present edges. ``followed_at`` is the time of the deciding event, null for snapshot edges."""
-        return self._edges.read().where("present").selectExpr(*_EDGE, "event_time AS followed_at")
+        return self._edges.read().where("present").selectExpr(*PAIR, "event_time AS followed_at")
 
     def quarantined(self) -> DataFrame:
         """The invalid events, each once."""

@@ -80,12 +80,9 @@ def test_the_power_law_fit_agrees_with_trying_every_start_when_tails_span_severa
 
 def test_assortativity_is_the_correlation_over_edges(table, both_plan_forms):
     graph = sorted(naive.simple(TANGLE))
-    sides = {vertex: dict(zip(degrees.SIDES, both)) for vertex, *both in naive.degrees(graph)}
-    expected = [
-        (first, second, np.corrcoef([(sides[src][first], sides[dst][second]) for src, dst in graph], rowvar=False)[0, 1])
-        for first in degrees.SIDES
-        for second in degrees.SIDES
-    ]
+    table_by_id = pd.DataFrame(naive.degrees(graph), columns=["id", *degrees.SIDES]).set_index("id")
+    at_src, at_dst = (table_by_id.loc[list(ends)] for ends in zip(*graph))
+    expected = [(a, b, np.corrcoef(at_src[a], at_dst[b])[0, 1]) for a in degrees.SIDES for b in degrees.SIDES]
     assert_rows(degree_statistics.degree_assortativity(table(TANGLE)), expected)
 
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arcwalk.learning.account_types import degree_clusters
 from arcwalk.learning.embeddings import distance_embeddings
@@ -31,7 +32,8 @@ def test_label_propagation(table, both_plan_forms):
         votes = {vertex: Counter(labels[voter] for voter in friends[vertex] | {vertex}) for vertex in labels}
         labels = {vertex: max(sorted(tally), key=tally.get) for vertex, tally in votes.items()}
     sizes = Counter(labels.values())
-    assert_rows(communities.label_communities(table(TANGLE), 3), [(v, label, sizes[label]) for v, label in labels.items()])
+    expected = [(vertex, label, sizes[label]) for vertex, label in labels.items()]
+    assert_rows(communities.label_communities(table(TANGLE), 3), expected)
 
 
 def test_planted_communities_are_found(table, both_plan_forms):
@@ -95,7 +97,7 @@ def test_pair_features(table, both_plan_forms):
 
 def test_link_prediction_beats_the_base_rate_without_seeing_held_out_answers(spark, medium_data):
     suggestions = read_table(spark, medium_data, "suggestions")
-    flipped = suggestions.selectExpr("* EXCEPT (accepted)", "IF(suggestion_id % 5 = 0, 1 - accepted, accepted) AS accepted")
+    flipped = suggestions.withColumn("accepted", F.expr("IF(suggestion_id % 5 = 0, 1 - accepted, accepted)"))
     honest, misled = (predict_links(follows(spark, medium_data), rows) for rows in (suggestions, flipped))
     assert honest.quality.area_under_roc > 0.65
     assert honest.quality.mean_squared_error < honest.quality.baseline_error
@@ -117,7 +119,8 @@ def test_embeddings_predict_the_distance_of_random_pairs(table, follow_rows):
     fitted, known = distance_embeddings(table(follow_rows)), naive.distances(follow_rows)
     draw, everyone = random.Random(0), naive.vertices(follow_rows)
     pairs = table([tuple(draw.sample(everyone, 2)) for _ in range(3000)])
-    truth, guess = np.transpose([(known.get(row[:2], fitted.horizon), row[2]) for row in rows_of(fitted.predict(pairs))])
+    predictions = rows_of(fitted.predict(pairs))
+    truth, guess = np.transpose([(known.get((src, dst), fitted.horizon), hops) for src, dst, hops in predictions])
     joined = truth < fitted.horizon
     assert fitted.vectors.count() == len(everyone) and fitted.held_out_error < 1
     assert np.abs(guess - truth).mean() < 0.3 * np.abs(np.median(truth) - truth).mean()

@@ -1,7 +1,8 @@
 """Shortest paths, routes and the centralities that rest on them."""
 
 from collections import Counter
-from itertools import pairwise, product
+from itertools import pairwise, permutations, product
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,14 @@ from arcwalk.operators import paths, routes
 from arcwalk.operators.betweenness import betweenness_centrality
 from arcwalk.operators.closeness import closeness_centrality
 from arcwalk.operators.paths import AllPairs
+from arcwalk.operators.reachability import ReachabilityFilter
+from arcwalk.plans.scratch import materialize
 from arcwalk.plans.settings import GROUP_ROWS
 from arcwalk.queries import paths as path_queries
 from arcwalk.sources.tables import table_path
 from tests import naive
 from tests.compare import assert_rows, rows_of
-from tests.graphs import TANGLE, TWO_PIECES, chain, parse, random_edges, side_by_side
+from tests.graphs import TANGLE, TWO_PIECES, chain, clique, parse, random_edges, side_by_side
 
 REQUESTS = "request_id BIGINT, src BIGINT, dst BIGINT"
 
@@ -116,6 +119,28 @@ def test_routes_when_one_side_has_to_wait_at_a_hub(table):
     assert_shortest_routes(rows_of(answers), graph)
 
 
+def test_the_reachability_filter_keeps_every_vertex_on_a_path_and_few_others(table, both_plan_forms):
+    graph = side_by_side([clique(4), clique(4), clique(3)]) + parse("1>101 102>50 60>200")
+    reach = {*naive.distances(graph), *((vertex, vertex) for vertex in naive.vertices(graph))}
+    questions = list(product(naive.vertices(graph), repeat=3))
+    on_a_path = {(src, via, dst) for src, via, dst in questions if {(src, via), (via, dst)} <= reach}
+    rows = table(questions, "src BIGINT, id BIGINT, dst BIGINT")
+    kept = set(rows_of(ReachabilityFilter(materialize(table(graph)), near=rows).on_the_way(rows)))
+    assert on_a_path <= kept and len(kept - on_a_path) < 0.05 * len(questions)
+
+
+def test_routes_stay_right_when_searches_grow_large_enough_to_be_screened(table, monkeypatch):
+    build_filter = Mock(wraps=ReachabilityFilter)
+    monkeypatch.setattr("arcwalk.operators.two_sided.ReachabilityFilter", build_filter)
+    graph = [(src + 1000 * n, dst + 1000 * n) for n in range(3) for src, dst in random_edges(400, 1600, n)]
+    graph += chain([1, *range(5000, 5006), 1001])
+    ends = [1000 * region + vertex for region in range(3) for vertex in range(20)]
+    requests = [(number, *pair) for number, pair in enumerate(permutations(ends, 2))]
+    answers = routes.shortest_routes(table(graph), table(requests, REQUESTS)).drop("request_id")
+    assert_shortest_routes(rows_of(answers), graph)
+    build_filter.assert_called_once()
+
+
 def test_every_shortest_route_is_equally_likely(table):
     # Three routes lead from 0 to 9, two of them over vertex 4.
     graph = side_by_side([parse("0>1 0>2 0>3 1>4 2>4 3>5 4>6 5>6 6>7 7>8 8>9")] * 900)
@@ -139,7 +164,8 @@ def test_landmark_bounds(table, both_plan_forms):
     known = naive.distances(graph) | {(landmark, landmark): 0 for landmark in landmarks}
     expected = []
     for number, src, dst in every_request(graph):
-        detours = [(known[src, via] + known[via, dst], via) for via in landmarks if {(src, via), (via, dst)} <= known.keys()]
+        on_the_way = [via for via in landmarks if (src, via) in known and (via, dst) in known]
+        detours = [(known[src, via] + known[via, dst], via) for via in on_the_way]
         expected.append((number, src, dst, *(min(detours) if detours and src != dst else (None, None))))
     listed = table([(landmark,) for landmark in (*landmarks, 1, None)], "id BIGINT")
     assert_rows(routes.landmark_distance_bounds(table(graph), table(every_request(graph), REQUESTS), listed), expected)

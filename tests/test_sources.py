@@ -105,6 +105,7 @@ def test_output_is_replaced_only_on_request_and_the_old_one_is_kept(spark, tmp_p
 
 def test_a_failed_overwrite_leaves_the_old_output_in_place(spark, tmp_path):
     sinks.write_number(spark, 1, str(tmp_path / "number"))
+    failing = spark.range(1).selectExpr("string(raise_error('x'))")
     with pytest.raises(SPARK_ERRORS):
-        sinks.write_text(spark.range(1).selectExpr("string(raise_error('x'))"), str(tmp_path / "number"), overwrite=True)
+        sinks.write_text(failing, str(tmp_path / "number"), overwrite=True)
     assert text_of(tmp_path / "number") == "1\n"
