@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arcwalk.jobs.cycles import write_cycle_report
 from arcwalk.jobs.degrees import write_degree_report, write_graph_stats
 from arcwalk.jobs.export import write_gexf_edges, write_gexf_graph
-from arcwalk.jobs.ingest import ingest_dump
+from arcwalk.jobs.ingest import ingest_dump, write_audit
 from arcwalk.jobs.paths import write_diameter_pair, write_labelled_paths, write_shortest_paths
 from arcwalk.jobs.resumable import ResumablePaths
 from arcwalk.queries.catalog import QUERIES
@@ -87,6 +87,7 @@ def run_query(
 
 
 COMMANDS: dict[str, Callable[..., object]] = {
+    "audit": write_audit,
     "ingest": ingest_dump,
     "graph-stats": write_graph_stats,
     "degree-report": write_degree_report,

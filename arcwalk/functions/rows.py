@@ -1,8 +1,11 @@
-"""Expressions that turn one row into several."""
+"""Turning one row into several, and several frames into one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 
 def unfold(**columns: Sequence[object]) -> str:
@@ -16,3 +19,8 @@ def unfold(**columns: Sequence[object]) -> str:
         for values in zip(*columns.values(), strict=True)
     )
     return f"inline(array({', '.join(f'named_struct({row})' for row in rows)}))"
+
+
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name, with null where a frame lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

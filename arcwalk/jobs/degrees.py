@@ -11,8 +11,9 @@ from arcwalk.operators.degrees import degree_table, graph_totals
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.scratch import materialize
 from arcwalk.sources.degree_files import read_degree_csv, write_degree_csv, write_one_sided_csv
-from arcwalk.sources.edge_files import parse_packed_edges, read_lines
+from arcwalk.sources.edge_files import parse_packed_edges
 from arcwalk.sources.sinks import refuse_existing, write_number, write_parquet
+from arcwalk.sources.text_lines import read_lines
 
 # The output folders below "stats", and what each holds.
 TOTAL_FOLDERS = {

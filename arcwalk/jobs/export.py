@@ -9,8 +9,9 @@ from arcwalk.operators.edges import adjacency_to_edges, ego_networks, subgraph_u
 from arcwalk.plans.scratch import materialize
 from arcwalk.sources.edge_files import read_edges
 from arcwalk.sources.gexf import write_gexf
-from arcwalk.sources.sinks import read_document, refuse_existing, write_parquet
+from arcwalk.sources.sinks import refuse_existing, write_parquet
 from arcwalk.sources.tables import EDGES
+from arcwalk.sources.text_lines import read_document
 
 
 def write_gexf_graph(

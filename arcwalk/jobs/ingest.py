@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwalk.functions.parsing import NUMBERS, line_class
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.scratch import materialize
-from arcwalk.sources.edge_files import read_lines, sift_lines, split_sifted
+from arcwalk.sources.edge_files import sift_lines, split_sifted
 from arcwalk.sources.sinks import refuse_existing, write_parquet
+from arcwalk.sources.text_lines import read_lines, read_numbered_lines
 
 _LOG = logging.getLogger(__name__)
+_BAD_KINDS = ("blank", "short", "bad_id")
 
 
 def ingest_dump(
@@ -39,6 +41,17 @@ def ingest_dump(
     return spark.read.schema(edges.schema).parquet(edges_path)
 
 
+def write_audit(spark: SparkSession, input_path: str, output_dir: str, *, overwrite: bool = False) -> DataFrame:
+    """Check each text or gzip file of a dump, and write a row for each to the Parquet table ``audit``.
+
+    :func:`audit_dump` explains the columns. Returns the table as written.
+    """
+    path = f"{output_dir}/audit"
+    refuse_existing(spark, path, overwrite=overwrite)
+    write_parquet(audit_dump(read_numbered_lines(spark, input_path)), path, overwrite=overwrite)
+    return spark.read.parquet(path)
+
+
 def audit_dump(lines: DataFrame) -> DataFrame:
     """Check each file of a table of ``file_name``, ``line_no`` and ``line_text`` before graph jobs run on it.
 
@@ -61,16 +74,16 @@ def audit_dump(lines: DataFrame) -> DataFrame:
         .selectExpr("file_name", "'debut' AS kind", "1 AS lines")
     )
 
-    def total(condition: str) -> str:
-        return f"sum(IF({condition}, lines, 0))"
+    def lines_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
-    of_kind = {name: total(f"kind = '{name}'") for name in ("comment", "blank", "short", "bad_id", "edge")}
-    measures = {f"{name}_lines": count for name, count in of_kind.items()}
-    measures["self_loops"] = total("src = dst")
-    measures["repeated_edges"] = of_kind["edge"] + " - " + total("kind = 'debut'")
-    measures["first_bad_line"] = "min(IF(kind IN ('blank', 'short', 'bad_id'), first_line, NULL))"
     return (
         alike.unionByName(debuts, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
+        .agg(
+            *(lines_with(kind == name).alias(f"{name}_lines") for name in ("comment", *_BAD_KINDS, "edge")),
+            lines_with(F.col("src") == F.col("dst")).alias("self_loops"),
+            (lines_with(kind == "edge") - lines_with(kind == "debut")).alias("repeated_edges"),
+            F.min(F.when(kind.isin(*_BAD_KINDS), F.col("first_line"))).alias("first_bad_line"),
+        )
     )

@@ -96,7 +96,7 @@ def _go_betweens(pairs: Sized, around: Sized) -> DataFrame:
     """Count each kind among the neighbours of the pair's quieter end, so that a proposed hub costs nothing extra."""
     src_is_quieter = F.expr("src_in_degree + src_out_degree <= dst_in_degree + dst_out_degree")
     probes = pairs.frame.withColumn("at_src", src_is_quieter).selectExpr(*PAIR, "at_src", "IF(at_src, src, dst) AS id")
-    neighbors = fan_out(colocate(probes, PAIR, around, work=16 * pairs.rows), around, ["id"])
+    neighbors = fan_out(colocate(pairs.derive(probes), PAIR, around), around, ["id"])
     at_other_end = neighbors.selectExpr(
         *PAIR, "at_src", "IF(at_src, dst, src) AS id", "other", "leaves AS quiet_leaves", "enters AS quiet_enters"
     )

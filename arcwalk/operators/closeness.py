@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcwalk.functions.rows import stacked
 from arcwalk.operators.edges import simple_edges, transposed, vertices
 from arcwalk.operators.search import search
 from arcwalk.plans.scratch import materialize
@@ -20,7 +21,7 @@ def closeness_centrality(edges: DataFrame) -> DataFrame:
     reach = search(transposed(materialize(simple_edges(edges))))
     counts = reach.arrivals.selectExpr("id", "distance", "bigint(bit_count(mask)) AS targets")
     return (
-        counts.union(vertices(edges).selectExpr("id", "0", "0"))
+        stacked(counts, vertices(edges).selectExpr("id", "0 AS distance", "0 AS targets"))
         .groupBy("id")
         .agg(
             F.sum("targets").alias("reached"),

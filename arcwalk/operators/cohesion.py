@@ -33,7 +33,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     ranked = materialize(
         with_ends(pairs.where("src <> dst"), degrees).select(downhill[0].alias("high"), downhill[1].alias("low"))
     )
-    first = colocate(ranked.frame.toDF("top", "middle"), ["top", "middle"], ranked, work=4 * ranked.rows)
+    first = colocate(ranked.select("high AS top", "low AS middle"), ["middle"], ranked)
     paths = fan_out(first, ranked.select("high AS middle", "low AS bottom"), ["middle"])
     # No key is hot here: every middle outranks the bottom, and at most sqrt(2m) of its neighbours can.
     triangles = paths.join(ranked.select("high AS top", "low AS bottom").hinted, ["top", "bottom"], "semi")

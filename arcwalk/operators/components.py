@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import scramble
+from arcwalk.functions.rows import stacked
 from arcwalk.operators.degrees import degree_table
 from arcwalk.operators.edges import both_ways, simple_edges, transposed, undirected_edges, vertices
 from arcwalk.operators.search import Seating, search, search_both_ways
@@ -35,7 +35,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
         merged = with_ends(graph.frame, phases[-1]).selectExpr("src_label AS src", "dst_label AS dst")
         graph = materialize(undirected_edges(merged))
     # Trace the merges back from the last phase. Labels of different phases may coincide, so a group is both.
-    groups = Sized(graph.frame.selectExpr("src AS id", "src AS root", "0 AS phase"), 0)
+    groups = _no_groups(graph)
     for phase, labels in reversed(list(enumerate(phases))):
         later = lookup(labels.frame, groups.select("id AS label", "root", "phase"), ["label"], "left")
         traced = later.selectExpr("id", "coalesce(root, label) AS root", f"coalesce(phase, {phase}) AS phase")
@@ -79,19 +79,20 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     if not everyone.rows:
         return everyone.frame.withColumn("region", F.lit("core"))
     core = Core.find(graph) or Core.around(graph, everyone.metrics["first"])
-    placed = core.distances.select(
-        "id", "CASE WHEN to_pivot IS NULL THEN 2 WHEN from_pivot IS NULL THEN 1 ELSE 0 END AS place"
-    )
-    # With all placed vertices merged into the pivot, the tendrils are what hangs together with the pivot.
-    fringe = with_ends(graph.frame, placed, "left").selectExpr(
-        *(f"IF({end}_place IS NULL, {end}, {core.pivot}L) AS {end}" for end in ("src", "dst"))
-    )
-    pieces = weak_components(materialize(simple_edges(fringe)).frame)
+    # With the core and all before and behind it merged into the pivot, tendrils are what hangs on the pivot.
+    merged = with_ends(graph.frame, core.distances.select("id", f"{core.pivot}L AS pivot"), "left")
+    fringe = simple_edges(merged.selectExpr("coalesce(src_pivot, src) AS src", "coalesce(dst_pivot, dst) AS dst"))
+    pieces = weak_components(materialize(fringe).frame)
     own_piece = Sized(pieces.where(F.col("id") == core.pivot).select("component"), 1)
-    tendrils = lookup(pieces, own_piece, ["component"], "semi").selectExpr("id", "3")
-    places = placed.frame.union(tendrils).union(everyone.frame.selectExpr("id", "4"))
-    regions = F.lit(["core", "in", "out", "tendril", "disconnected"])
-    return places.groupBy("id").agg(regions[F.min("place")].alias("region"))
+    attached = lookup(pieces, own_piece, ["component"], "semi")
+    region = (
+        F.when((F.count("to_pivot") > 0) & (F.count("from_pivot") > 0), "core")
+        .when(F.count("to_pivot") > 0, "in")
+        .when(F.count("from_pivot") > 0, "out")
+        .when(F.count("component") > 0, "tendril")
+        .otherwise("disconnected")
+    )
+    return stacked(everyone.frame, core.distances.frame, attached).groupBy("id").agg(region.alias("region"))
 
 
 @dataclass(frozen=True)
@@ -111,10 +112,10 @@ class Core:
         """The component of ``pivot`` in a simple graph."""
         source = graph.frame.sparkSession.range(1, numPartitions=1).select(F.lit(pivot).cast("long").alias("id"))
         outbound, inbound = search_both_ways(graph, Seating.of(source))
-        sightings = (
-            source.selectExpr("id", "0 AS from_pivot", "0 AS to_pivot")
-            .union(outbound.arrivals.selectExpr("id", "distance", "NULL"))
-            .union(inbound.arrivals.selectExpr("id", "NULL", "distance"))
+        sightings = stacked(
+            source.selectExpr("id", "0 AS from_pivot", "0 AS to_pivot"),
+            outbound.arrivals.selectExpr("id", "distance AS from_pivot"),
+            inbound.arrivals.selectExpr("id", "distance AS to_pivot"),
         )
         distances = sightings.groupBy("id").agg(*(F.min(way).alias(way) for way in ("from_pivot", "to_pivot")))
         return cls(pivot, materialize(distances, reached=F.count("from_pivot"), reaching=F.count("to_pivot")))
@@ -168,19 +169,17 @@ def _cyclic_components(graph: Stored) -> Sized:
     the two agree the vertex is in that label's component. An edge whose ends differ in either label lies on
     no cycle and is dropped, which splits the rest of the graph for the next phase.
     """
-    found = [graph.frame.selectExpr("src AS id", "src AS root", "0 AS phase").limit(0)]
-    bound = 0
+    members = _no_groups(graph)
     for phase in count():
-        degrees = _degrees_with_pivot(graph) if graph.rows else None
-        if degrees is None or not degrees.metrics["passable"]:
+        if not graph.rows or not (degrees := _degrees_with_pivot(graph)).metrics["passable"]:
             break
         labels = _extreme_labels(graph, degrees, seed=phase)
-        bound = max(bound, labels.rows)
-        found.append(labels.frame.where("ancestor = descendant").selectExpr("id", "ancestor", str(phase)))
+        found = labels.frame.where("ancestor = descendant").selectExpr("id", "ancestor AS root", f"{phase} AS phase")
+        members = Sized(stacked(members.frame, found), max(members.rows, labels.rows))
         alike = "src_ancestor = dst_ancestor AND src_descendant = dst_descendant"
         undecided = labels.where("ancestor <> descendant")
         graph = materialize(with_ends(graph.frame, undecided).where(alike).select("src", "dst"))
-    return _name_groups(Sized(reduce(DataFrame.union, found), bound)).where("component_size > 1")
+    return _name_groups(members).where("component_size > 1")
 
 
 def _degrees_with_pivot(graph: Sized) -> Stored:
@@ -195,6 +194,7 @@ def _extreme_labels(graph: Sized, degrees: Stored, seed: int) -> Sized:
     label = scramble("id", seed).bitwiseXOR(scramble(pivot, seed)).bitwiseXOR(F.lit(_SMALLEST_LONG))
     start = degrees.frame.where("in_degree > 0 AND out_degree > 0").select("id", label.alias("ancestor"))
     start = start.selectExpr("*", "ancestor AS descendant", "true AS new_ancestor", "true AS new_descendant")
+    # A row that went on along an edge offers its ancestor, one that moved against an edge its descendant.
     merge = [
         F.expr("min(IF(moved, NULL, ancestor)) AS ancestor"),
         F.expr("min(IF(went_on, NULL, descendant)) AS descendant"),
@@ -218,6 +218,10 @@ def _extreme_labels(graph: Sized, degrees: Stored, seed: int) -> Sized:
     return settled.select("id", "ancestor", "descendant")
 
 
+def _no_groups(graph: Sized) -> Sized:
+    return Sized(graph.frame.selectExpr("src AS id", "src AS root", "0 AS phase").limit(0), 0)
+
+
 def _name_groups(members: Sized) -> Sized:
     """``id``, ``component`` and ``component_size`` of vertices grouped by ``root`` and ``phase``."""
     group = ["root", "phase"]

@@ -6,13 +6,12 @@ Repeated edges and self-loops play no part.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.functions.rows import unfold
+from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.edges import link_ends, links
 from arcwalk.operators.two_sided import PairSearch
 from arcwalk.operators.wedges import SPAN, first_legs, outranks, ranked_links, second_legs, spans, wedges
@@ -114,7 +113,7 @@ def _half_cycles(ranked: Sized, max_length: int) -> DataFrame:
         longer = fan_out(shorter.withColumnRenamed("far", "middle"), steps, ["middle", "outward"])
         longer = longer.where(outranks("anchor", "far") & ~F.array_contains("via", F.col("far")))
         paths.append(longer.withColumn("via", F.array_append("via", F.col("middle"))).drop("middle", "far_degree"))
-    return reduce(DataFrame.unionByName, paths).selectExpr(*SPAN, "outward", "via", "size(via) + 1 AS length")
+    return stacked(*paths).selectExpr(*SPAN, "outward", "via", "size(via) + 1 AS length")
 
 
 def _counts_from_halves(ranked: Sized, max_length: int) -> DataFrame:

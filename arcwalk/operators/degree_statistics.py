@@ -104,20 +104,7 @@ def degree_power_law(degrees: DataFrame, min_tail: int = 50, min_distinct: int =
     ``min_degree``. The fit with the smallest Kolmogorov-Smirnov distance wins. A candidate meets its tail in
     blocks of degrees, and the comparisons of all candidates together number no more than the edges.
     """
-    tail = Window.partitionBy("metric").orderBy(F.desc("degree"))
-    tails = (
-        _vertices_per_degree(degrees)
-        .where("degree > 0")
-        .select(
-            "metric",
-            "degree",
-            F.row_number().over(tail).alias("distinct_degrees"),
-            F.sum("vertices").over(tail).alias("tail_vertices"),
-            F.sum(F.col("vertices") * F.log("degree")).over(tail).alias("log_sum"),
-        )
-        .withColumn("block", F.expr(f"(distinct_degrees - 1) DIV {_DEGREES_PER_BLOCK}"))
-    )
-    tails = materialize(tails).frame
+    tails = materialize(_tails(degrees)).frame
     blocks = tails.groupBy("metric", "block").agg(
         F.collect_list(F.struct("degree", "tail_vertices")).alias("points")
     )
@@ -165,6 +152,23 @@ def _vertices_per_degree(degrees: DataFrame, *metrics: str) -> DataFrame:
     return by_metric(degrees, *metrics).groupBy("metric", "degree").agg(F.count("*").alias("vertices"))
 
 
+def _tails(degrees: DataFrame) -> DataFrame:
+    """For each positive degree, sums over the tail that starts there, and its ``block``, counted from the top."""
+    tail = Window.partitionBy("metric").orderBy(F.desc("degree"))
+    return (
+        _vertices_per_degree(degrees)
+        .where("degree > 0")
+        .select(
+            "metric",
+            "degree",
+            F.row_number().over(tail).alias("distinct_degrees"),
+            F.sum("vertices").over(tail).alias("tail_vertices"),
+            F.sum(F.col("vertices") * F.log("degree")).over(tail).alias("log_sum"),
+        )
+        .withColumn("block", F.expr(f"(distinct_degrees - 1) DIV {_DEGREES_PER_BLOCK}"))
+    )
+
+
 def _quantile_of_runs(share: float) -> Column:
     """Aggregate over runs of equal values, each covering the sorted positions from ``offset`` on."""
     position = (F.col("n") - 1) * share

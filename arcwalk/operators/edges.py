@@ -12,7 +12,7 @@ from arcwalk.functions.hashing import uniform
 from arcwalk.functions.rows import unfold
 from arcwalk.plans.joins import fan_out, lookup
 from arcwalk.plans.ordering import with_offset
-from arcwalk.plans.scratch import Sized, materialize
+from arcwalk.plans.scratch import Sized, materialize, materialize_all
 
 PAIR = ["src", "dst"]
 
@@ -159,8 +159,7 @@ def sample_subgraph(edges: DataFrame, fraction: float, seed: int = 0) -> DataFra
 
 def ego_networks(edges: DataFrame, centers: DataFrame) -> DataFrame:
     """For each ``id`` in ``centers``, named ``center``, the edges among it and its neighbours either way."""
-    graph = materialize(simple_edges(edges))
-    listed = materialize(centers.selectExpr("id AS center").dropna().distinct())
+    graph, listed = materialize_all(simple_edges(edges), centers.selectExpr("id AS center").dropna().distinct())
     around = lookup(both_ways(graph).frame.toDF("center", "id"), listed, ["center"], "semi")
     members = materialize(around.selectExpr("center", "explode(array(center, id)) AS id").distinct())
     leaving = fan_out(graph.frame, members.select("center", "id AS src"), ["src"])

@@ -16,7 +16,7 @@ from arcwalk.operators.edges import drop_self_pairs, simple_edges, valid_edges,
 from arcwalk.operators.search import Reach, Seating, search
 from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.joins import colocate, with_ends
-from arcwalk.plans.scratch import Sized, materialize
+from arcwalk.plans.scratch import Sized, materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,9 @@ def min_distance(candidates: DataFrame) -> DataFrame:
 
 def distance_candidates(distances: DataFrame, edges: DataFrame, edge_weight: int = 1) -> DataFrame:
     """The known pairs, each once, together with their extensions by one edge of the simple graph."""
-    graph = materialize(simple_edges(edges))
-    known = min_distance(drop_self_pairs(distances)).withColumnRenamed("dst", "id")
-    ends = Adjacency.of(graph, crowded=True).spread(colocate(known, ["src"], graph, work=8 * graph.rows))
+    graph, known = materialize_all(simple_edges(edges), min_distance(drop_self_pairs(distances)))
+    tips = colocate(known.select("src", "dst AS id", "distance"), ["src"], graph)
+    ends = Adjacency.of(graph, crowded=True).spread(tips)
     return ends.selectExpr("src", "id AS dst", f"distance + IF(moved, {edge_weight}, 0) AS distance")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import scramble
+from arcwalk.functions.rows import stacked
 from arcwalk.operators.search import Seating, search_both_ways
 from arcwalk.plans.joins import lookup, with_ends
 from arcwalk.plans.scratch import Sized, materialize
@@ -24,13 +25,13 @@ class ReachabilityFilter:
     def __init__(self, graph: Sized, near: DataFrame) -> None:
         seating = Seating.sharing_bits(near.select("id").distinct().orderBy(scramble("id")).limit(_WITNESSES))
         downstream, upstream = search_both_ways(graph, seating)
-        self._marks = materialize(
-            seating.table.frame.selectExpr("id", "bit AS above", "bit AS below")
-            .union(downstream.arrivals.selectExpr("id", "mask", "0"))
-            .union(upstream.arrivals.selectExpr("id", "0", "mask"))
-            .groupBy("id")
-            .agg(F.bit_or("above").alias("above"), F.bit_or("below").alias("below"))
+        sightings = stacked(
+            seating.table.frame.selectExpr("id", "bit AS above", "bit AS below"),
+            downstream.arrivals.selectExpr("id", "mask AS above"),
+            upstream.arrivals.selectExpr("id", "mask AS below"),
         )
+        marks = sightings.groupBy("id").agg(F.bit_or("above").alias("above"), F.bit_or("below").alias("below"))
+        self._marks = materialize(marks)
 
     def on_the_way(self, rows: DataFrame) -> DataFrame:
         """All rows whose ``id`` lies on a path from their ``src`` to their ``dst``, and few of the others."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcwalk.functions.rows import stacked
 from arcwalk.operators.edges import PAIR, simple_edges
 from arcwalk.operators.search import Reach, Seating, search_both_ways
 from arcwalk.operators.two_sided import PairSearch
 from arcwalk.plans.joins import fan_out, lookup
-from arcwalk.plans.scratch import Sized, materialize
+from arcwalk.plans.scratch import Sized, materialize, materialize_all
 
 
 def pair_distances(edges: DataFrame, requests: DataFrame, *, max_hops: int | None = None) -> DataFrame:
@@ -33,13 +34,13 @@ def landmark_distance_bounds(edges: DataFrame, requests: DataFrame, landmarks: D
 
     Two searches from the landmarks serve any number of requests. Ties go to the smallest landmark.
     """
-    graph = materialize(simple_edges(edges))
-    pairs = materialize(simple_edges(requests))
+    graph, pairs = materialize_all(simple_edges(edges), simple_edges(requests))
     outbound, inbound = search_both_ways(graph, Seating.of(landmarks.select("id").dropna().distinct()))
 
     def legs(reach: Reach, end: str) -> Sized:
         seats = reach.seating.table
-        found = reach.pairs().union(seats.frame.selectExpr("id", "id", "0")).toDF("landmark", end, f"{end}_leg")
+        staying = seats.frame.selectExpr("id AS src", "id AS dst", "0 AS distance")
+        found = stacked(reach.pairs(), staying).toDF("landmark", end, f"{end}_leg")
         asked = Sized(pairs.frame.select(end).distinct(), pairs.rows)
         return Sized(lookup(found, asked, [end], "semi"), pairs.rows * seats.rows)
 

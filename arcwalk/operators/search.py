@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import scramble
-from arcwalk.functions.rows import unfold
+from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.edges import transposed
 from arcwalk.plans.adjacency import Adjacency, Step
 from arcwalk.plans.concurrency import concurrently
@@ -144,28 +144,38 @@ def waves(
         while max_hops is None or depth < max_hops:
             hops = graph.steps_per_job if max_hops is None else min(graph.steps_per_job, max_hops - depth)
             depth += hops
+            moved = _arranged(state, seating, edges)
+            for step in steps[:hops]:
+                moved = step(moved)
             # The column new_k holds the sources that arrived k hops before the end of the job.
             masks = {depth - age: f"new_{age}" for age in range(hops)}
-            state = colocate(state, ["batch"], edges, work=seating.batches * edges.rows)
-            for step in steps[:hops]:
-                state = step(state)
-            stored = materialize(state, **{mask: F.expr(f"sum(bit_count({mask}))") for mask in masks.values()})
+            stored = materialize(moved, **{mask: F.expr(f"sum(bit_count({mask}))") for mask in masks.values()})
             wave = _wave(seating, stored, masks)
             yield wave
             if wave.exhausted:
                 return
-            state = _unfinished(stored, seating)
+            state = stored.derive(_unfinished(stored, seating))
 
 
-def _starting_state(seating: Seating, known: DataFrame | None, depth: int) -> DataFrame:
-    own = seating.table.frame
+def _starting_state(seating: Seating, known: DataFrame | None, depth: int) -> Sized:
+    """``batch``, ``id``, the sources that have ``seen`` it, and in ``new_0`` those that only just have."""
+    seats = seating.table
     if known is None:
-        return own.selectExpr("batch", "id", "bit AS seen", "bit AS new_0")
-    seated = lookup(known, seating.table.select("id AS src", "batch", "bit"), ["src"])
-    visits = seated.selectExpr("batch", "dst AS id", "bit", "distance")
-    visits = visits.union(own.selectExpr("batch", "id", "bit", "0"))
+        return seats.select("batch", "id", "bit AS seen", "bit AS new_0")
+    visits = stacked(
+        lookup(known, seats.select("id AS src", "batch", "bit"), ["src"]).withColumnRenamed("dst", "id"),
+        seats.frame.withColumn("distance", F.lit(0)),
+    )
     latest = F.when(F.col("distance") == depth, F.col("bit")).otherwise(0)
-    return visits.groupBy("batch", "id").agg(F.bit_or("bit").alias("seen"), F.bit_or(latest).alias("new_0"))
+    masks = [F.bit_or("bit").alias("seen"), F.bit_or(latest).alias("new_0")]
+    return materialize(visits.groupBy("batch", "id").agg(*masks))
+
+
+def _arranged(state: Sized, seating: Seating, edges: Sized) -> DataFrame:
+    """Keep each batch in one task, which makes hops free of shuffles, if there are batches enough to go around."""
+    if seating.batches < task_count(state.frame.sparkSession, edges.rows):
+        return state.frame
+    return colocate(state, ["batch"], edges, work=seating.batches * edges.rows)
 
 
 def _hop(graph: Adjacency, done: int) -> Step:

@@ -38,7 +38,7 @@ def similar_accounts(edges: DataFrame, min_jaccard: float = 0.5, min_shared: int
     )
     found = materialize(_candidates(follows, min_jaccard, min_shared), checks=F.sum("smaller_size"))
     members = follows.select("account", "follower")
-    candidates = colocate(found.frame, ["smaller", "larger"], members, work=found.metrics["checks"] or 0)
+    candidates = colocate(found, ["smaller", "larger"], members, work=found.metrics["checks"] or 0)
     return (
         fan_out(candidates, members.select("account AS smaller", "follower"), ["smaller"])
         .join(members.select("account AS larger", "follower").hinted, ["larger", "follower"], "semi")
@@ -57,7 +57,7 @@ def similar_accounts(edges: DataFrame, min_jaccard: float = 0.5, min_shared: int
 def _candidates(follows: Sized, min_jaccard: float, min_shared: int) -> DataFrame:
     """Pairs of a ``smaller`` and a ``larger`` set that share a follower early enough to still overlap enough.
 
-    ``left`` is the number of a set's followers from a class on. Counting by class bounds the rows per window,
+    ``remaining`` is the number of a set's followers from a class on. Counting by class bounds the rows per window,
     however many followers an account has.
     """
 
@@ -66,21 +66,20 @@ def _candidates(follows: Sized, min_jaccard: float, min_shared: int) -> DataFram
 
     later_classes = Window.partitionBy("account").orderBy(F.desc("class"))
     classes = follows.frame.groupBy("account", "size", "class").count()
-    early = classes.select("account", "size", "class", F.sum("count").over(later_classes).alias("left")).where(
-        F.col("left") >= needed(min_jaccard * F.col("size"))
-    )
-    prefixes = materialize(lookup(follows.frame, Sized(early.drop("size"), follows.rows), ["account", "class"]))
+    classes = classes.withColumn("remaining", F.sum("count").over(later_classes))
+    early = classes.where(F.col("remaining") >= needed(min_jaccard * F.col("size"))).drop("size", "count")
+    prefixes = materialize(lookup(follows.frame, follows.derive(early), ["account", "class"]))
 
     share_of_both = min_jaccard / (1 + min_jaccard)
-    smaller = prefixes.where(F.col("left") >= needed(2 * share_of_both * F.col("size"))).select(
-        "follower", "account AS smaller", "size AS smaller_size", "left AS smaller_left"
+    smaller = prefixes.where(F.col("remaining") >= needed(2 * share_of_both * F.col("size"))).select(
+        "follower", "account AS smaller", "size AS smaller_size", "remaining AS smaller_remaining"
     )
-    larger = prefixes.frame.selectExpr("follower", "account AS larger", "size AS larger_size", "left AS larger_left")
+    larger = prefixes.select("follower", "account AS larger", "size AS larger_size", "remaining AS larger_remaining")
     overlap = needed(share_of_both * (F.col("smaller_size") + F.col("larger_size")))
     return (
-        fan_out(colocate(larger, ["larger"], smaller, work=16 * prefixes.rows), smaller, ["follower"])
+        fan_out(colocate(larger, ["larger"], smaller), smaller, ["follower"])
         .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
-        .where(F.least("smaller_left", "larger_left") >= overlap)
+        .where(F.least("smaller_remaining", "larger_remaining") >= overlap)
         .select("smaller", "larger", "smaller_size", "larger_size")
         .distinct()
     )

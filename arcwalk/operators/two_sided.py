@@ -14,13 +14,11 @@ The state has a row per pair and visited ``id``, and for each side these columns
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import uniform
-from arcwalk.functions.rows import unfold
+from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.degrees import degree_table
 from arcwalk.operators.edges import PAIR
 from arcwalk.operators.reachability import ReachabilityFilter
@@ -62,16 +60,16 @@ class PairSearch:
 
     def close_cycles(self, first_edges: DataFrame) -> Stored:
         """For each ``src`` on a cycle that starts with one of its ``first_edges``, the least such ``distance``."""
-        heads = first_edges.selectExpr("src", "src AS dst", "dst AS id", "1 AS head_hops", "int(NULL) AS tail_hops")
-        tails = first_edges.select("src").distinct().selectExpr("src", "src", "src", "NULL", "0")
-        return self._run(heads.union(tails), max_hops=None, routes=False)
+        heads = first_edges.selectExpr("src", "src AS dst", "dst AS id", "1 AS head_hops")
+        tails = first_edges.select("src").distinct().selectExpr("src", "src AS dst", "src AS id", "0 AS tail_hops")
+        return self._run(stacked(heads, tails), max_hops=None, routes=False)
 
     def _run(self, ends: DataFrame, max_hops: int | None, routes: bool) -> Stored:
         """Hop until every pair has met or run dry, and return a row for each pair that met."""
         start = materialize(self._screened(_first_visits(ends, self._degrees, routes)))
         steps = _Steps(self._forward, self._backward, max_hops, routes)
         with self._forward, self._backward:
-            state = colocate(start.frame, PAIR, self._forward.edges, start.rows * _EXPECTED_VISITS_PER_END)
+            state = colocate(start, PAIR, self._forward.edges, start.rows * _EXPECTED_VISITS_PER_END)
             jobs = [steps.take(steps.review(state), _MOST_STEPS_PER_JOB)]
             while cost := jobs[-1].metrics["next_hops"]:
                 state = jobs[-1].frame.where("distance IS NULL")
@@ -81,9 +79,9 @@ class PairSearch:
                 if costly and max_hops is None:
                     self._filter = self._filter or ReachabilityFilter(self._graph, near=state)
                     state = self._screened(state)
-                state = colocate(state, PAIR, self._forward.edges, jobs[-1].rows + cost)
+                state = colocate(jobs[-1].derive(state), PAIR, self._forward.edges, jobs[-1].rows + cost)
                 jobs.append(steps.take(state, 1 if costly else _MOST_STEPS_PER_JOB))
-        meetings = reduce(DataFrame.union, (job.frame for job in jobs)).where("distance IS NOT NULL")
+        meetings = stacked(*(job.frame for job in jobs)).where("distance IS NOT NULL")
         answers = materialize(_one_route_each(meetings) if routes else meetings.select(*PAIR, "distance").distinct())
         for job in jobs:
             job.discard()

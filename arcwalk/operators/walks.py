@@ -7,13 +7,11 @@ not, and a walk may open with a self-loop.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.formats import cycle_report_text
-from arcwalk.functions.rows import unfold
+from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.edges import PAIR, distinct_edges, prune_dead_ends, transposed
 from arcwalk.operators.wedges import SPAN, first_legs, ranked_links, second_legs, spans, wedges
 from arcwalk.plans.joins import colocate, fan_out, lookup
@@ -25,7 +23,7 @@ def k_hop_pairs(edges: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     graph = materialize(distinct_edges(edges))
-    ends = colocate(graph.frame, ["src"], graph, work=graph.rows * 3**k)
+    ends = colocate(graph, ["src"], graph, work=graph.rows * 3**k)
     for taken in range(1, k):
         ends = _extend(ends, graph, taken)
         if not graph.fits_broadcast:
@@ -74,7 +72,7 @@ def _long_returns(edges: DataFrame, max_length: int) -> DataFrame:
         if taken >= 4:
             closing = ends.where("src <> dst").join(transposed(graph).hinted, PAIR, "semi")
             counts.append(closing.selectExpr(f"{taken + 1} AS walk_length", "count(DISTINCT src) AS vertices"))
-    return reduce(DataFrame.union, counts)
+    return stacked(*counts)
 
 
 def _short_returns(edges: DataFrame) -> DataFrame:
@@ -98,11 +96,11 @@ def _short_returns(edges: DataFrame) -> DataFrame:
         "(up AND outward_looped) OR (down AND homeward_looped) AS looped_triangle",
     )
     closing = materialize(closing.where("square OR triangle"))
-    loops = edges.where("src = dst").selectExpr("src AS id", "true AS at_2", "false AS at_3", "false AS at_4")
+    loops = edges.where("src = dst").selectExpr("src AS id", "true AS at_2")
     span_ends = closing.frame.selectExpr(
-        "explode(array(anchor, far)) AS id", "false AS at_2", "triangle AS at_3", "square OR looped_triangle AS at_4"
+        "explode(array(anchor, far)) AS id", "triangle AS at_3", "square OR looped_triangle AS at_4"
     )
-    settled = materialize(_any_per_vertex(loops.union(_mutual_returns(ranked)).union(span_ends)))
+    settled = materialize(_any_per_vertex(stacked(loops, _mutual_returns(ranked), span_ends)))
 
     # What is left are vertices that lie on 4-cycles only between the anchor and the far end.
     open_legs = lookup(second.frame, settled.where("at_4").select("id AS middle"), ["middle"], "anti")
@@ -110,9 +108,9 @@ def _short_returns(edges: DataFrame) -> DataFrame:
     middles = (
         lookup(wedges(first_legs(ranked), second.derive(open_legs)), squares, SPAN)
         .where("(outward AND homeward_paths > int(homeward)) OR (homeward AND outward_paths > int(outward))")
-        .selectExpr("middle AS id", "false AS at_2", "false AS at_3", "true AS at_4")
+        .selectExpr("middle AS id", "true AS at_4")
     )
-    return _any_per_vertex(settled.frame.union(middles))
+    return _any_per_vertex(stacked(settled.frame, middles))
 
 
 def _mutual_returns(ranked: Sized) -> DataFrame:

@@ -46,7 +46,7 @@ def ranked_links(edges: DataFrame) -> Stored:
 
 def first_legs(ranked: Sized) -> DataFrame:
     """The links as the first half of a wedge, from ``anchor`` down to ``middle``."""
-    legs = ranked.frame.selectExpr(
+    legs = ranked.select(
         "high AS anchor",
         "high_degree AS anchor_degree",
         "low AS middle",
@@ -54,7 +54,7 @@ def first_legs(ranked: Sized) -> DataFrame:
         "up AS first_back",
         "high_loop OR low_loop AS first_loop",
     )
-    return colocate(legs, ["anchor"], ranked, work=8 * ranked.rows)
+    return colocate(legs, ["anchor"], ranked)
 
 
 def second_legs(ranked: Sized) -> Sized:

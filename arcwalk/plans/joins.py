@@ -14,14 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.plans.scratch import Sized, materialize
+from arcwalk.plans.scratch import Sized
 from arcwalk.plans.settings import hot_key_rows, shuffle_partitions, task_count
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 0.001% of the work.
-_MOST_HOT_KEYS = 100_000
+# Bounds the broadcast list of hot keys. A key that misses the list holds under 0.01% of the work.
+_MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 5_000
 # Making an output row costs a task about this many times less than fetching and sorting an input row.
 _OUTPUT_DISCOUNT = 16
+_TYPICAL_FAN_OUT = 8
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,11 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         keys = frame.select(*on, F.lit(True).alias("_own"))
         if partners is not None:
-            keys = keys.union(partners.select(*on, F.lit(False)))
+            keys = keys.union(partners.select(*on, F.lit(False).alias("_own")))
         rows = F.count_if("_own") / fraction
         matches = F.least(F.count_if(~F.col("_own")) / fraction, F.lit(limit))
         work = rows * F.greatest(matches / _OUTPUT_DISCOUNT, F.lit(1))
-        hot = materialize(
+        hot = (
             keys.sample(fraction, seed=0)
             .groupBy(*on)
             .agg(F.ceil(work / limit).alias("_pieces"))
@@ -54,8 +55,9 @@ class HotKeys:
             .orderBy(F.desc("_pieces"))
             .limit(_MOST_HOT_KEYS)
             .withColumn("_pieces", F.least("_pieces", F.lit(4 * shuffle_partitions(spark))))
+            .toArrow()
         )
-        return cls(on, hot.frame if hot.rows else None, salt)
+        return cls(on, spark.createDataFrame(hot) if hot.num_rows else None, salt)
 
     @property
     def salts(self) -> list[str]:
@@ -121,13 +123,17 @@ def with_ends(edges: DataFrame, vertices: Sized, how: str = "inner") -> DataFram
     return joined
 
 
-def colocate(rows: DataFrame, by: Sequence[str], table: Sized, work: int) -> DataFrame:
+def colocate(rows: Sized, by: Sequence[str], table: Sized, work: int | None = None) -> DataFrame:
     """Partition ``rows`` once, so that joining them to ``table`` and grouping within ``by`` needs no shuffle.
 
-    This is done only if ``table`` passes the broadcast check, which also bounds what one group can grow to.
-    Otherwise a group could be of any size, so the rows are left to the salted joins and to groupings by their
-    full key. ``work`` estimates the rows that the joins will make.
+    This is done only if ``table`` passes the broadcast check, which also bounds what one group can grow to. A hot
+    group is split all the same, at the price of that shuffle. ``work`` estimates the rows that the joins make.
     """
     if not table.fits_broadcast:
-        return rows
-    return rows.repartition(task_count(rows.sparkSession, work), *by)
+        return rows.frame
+    spark = rows.frame.sparkSession
+    tasks = task_count(spark, _TYPICAL_FAN_OUT * rows.rows if work is None else work)
+    if rows.rows <= hot_key_rows(spark):
+        return rows.frame.repartition(tasks, *by)
+    hot = HotKeys.find(rows.frame, by)
+    return hot.split(rows.frame).repartition(tasks, *by, *hot.salts).drop(*hot.salts)

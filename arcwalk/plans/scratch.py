@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from arcwalk import filesystem
+from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.settings import may_broadcast
 
 _WORD = 8
@@ -91,6 +92,11 @@ def materialize(frame: DataFrame, *, read_in: SparkSession | None = None, **metr
     return Stored(table, measured["_rows"], measured["_payload"] or 0, metrics=measured, discard=discard)
 
 
+def materialize_all(*frames: DataFrame) -> list[Stored]:
+    """Materialize independent frames side by side."""
+    return concurrently(frames[0].sparkSession, *(functools.partial(materialize, frame) for frame in frames))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free every table materialized inside the block when it ends, so a long-lived application stays small."""

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.plans.scratch import scratch_path
-from arcwalk.sources.edge_files import unpack_lines
 from arcwalk.sources.tables import read_table
+from arcwalk.sources.text_lines import unpack_lines
 
 
 def follows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,9 @@ def tokens(table: str) -> str:
 IS_EDGE_LINE = "regexp_full_match(token[1], '[0-9]{1,18}') AND regexp_full_match(token[2], '[0-9]{1,18}')"
 
 PARSED = f"""
-    parsed AS (SELECT file_name, token[1]::BIGINT AS src, token[2]::BIGINT AS dst FROM tokens WHERE {IS_EDGE_LINE})"""
+    parsed AS (
+        SELECT file_name, try_cast(token[1] AS BIGINT) AS src, try_cast(token[2] AS BIGINT) AS dst
+        FROM tokens WHERE {IS_EDGE_LINE})"""
 
 PACKED_TOKENS = """
     tokens AS (

@@ -11,7 +11,7 @@ from arcwalk.operators.edges import valid_edges
 from arcwalk.plans.scratch import scratch_path
 from arcwalk.queries import common
 from arcwalk.queries.common import FOLLOW_DEGREES, follows, text_files
-from arcwalk.sources import degree_files, sinks
+from arcwalk.sources import degree_files, sinks, text_lines
 
 TOP_ACCOUNTS = 100
 
@@ -171,7 +171,7 @@ def in_degree_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the in-degrees as CSV in id order, and return the numbered lines of the files."""
     path = scratch_path(spark, "in-degree-csv")
     degree_files.write_one_sided_csv(in_degree(spark, data_dir), "in_degree", path)
-    return sinks.read_document(spark, path)
+    return text_lines.read_document(spark, path)
 
 
 DEGREE_PROFILE_SQL = f"""

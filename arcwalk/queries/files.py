@@ -9,8 +9,9 @@ from arcwalk.jobs.ingest import audit_dump, ingest_dump
 from arcwalk.plans.scratch import scratch_path
 from arcwalk.queries import common
 from arcwalk.queries.common import follows, landmark_ids, text_files
-from arcwalk.sources.edge_files import parse_packed_edges, read_edges, read_lines
+from arcwalk.sources.edge_files import parse_packed_edges, read_edges
 from arcwalk.sources.tables import read_table, table_path
+from arcwalk.sources.text_lines import read_lines
 
 _DUMP = f"WITH {common.tokens('dump_lines')}, {common.PARSED}"
 

@@ -1,8 +1,4 @@
-"""Edge lists as text files, plain or compressed.
-
-A large file may be kept in parts, as a folder named ``file_name=<name>``. The readers treat such a folder as
-one file of that name, which lets many tasks write and read it even when it is compressed with gzip.
-"""
+"""Edge lists in text files."""
 
 from __future__ import annotations
 
@@ -10,28 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwalk.functions.parsing import NUMBERS, LineFormat
-
-MALFORMED_INPUT = "malformed edge in "
+from arcwalk.sources.text_lines import read_lines
 
 _PACKED_RECORD = LineFormat(separator="\t")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 lines of a file, folder or glob, as ``file_name`` (without folder) and ``line_text``."""
-    lines = spark.read.text(path)
-    if "file_name" in lines.columns:
-        lines = spark.read.schema("value STRING, file_name STRING").text(path)
-    else:
-        escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        lines = lines.withColumn("file_name", F.url_decode(escaped))
-    return lines.select("file_name", F.col("value").alias("line_text"))
-
-
-def unpack_lines(lines: DataFrame, path: str, *, compression: str = "none") -> None:
-    """Write a table of ``file_name`` and ``line_text`` out as text files in parts, in no particular order."""
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(path, compression=compression)
-
-
 def parse_edges(lines: DataFrame, line_format: LineFormat = NUMBERS, *, strict: bool = True) -> DataFrame:
     """One row of ``file_name``, ``src`` and ``dst`` per edge line.
 
@@ -86,4 +65,4 @@ def _parse(lines: DataFrame, line_format: LineFormat, harmless: Column, strict:
 
 
 def _refusal() -> Column:
-    return F.raise_error(F.concat(F.lit(MALFORMED_INPUT), "file_name", F.lit(": "), "line_text"))
+    return F.raise_error(F.concat(F.lit("malformed edge in "), "file_name", F.lit(": "), "line_text"))

@@ -1,16 +1,18 @@
 """Parquet tables that take changes one named batch at a time, each batch exactly once.
 
-A batch is one folder, ``<serial>.<kind>.<name>.<attempt>``, and counts from the moment Spark has put
-``_SUCCESS`` in it. Folders are never changed or removed. So a stopped write leaves the table as it was, readers
-are never disturbed, and a batch costs a write of its own rows and not of the table. A table has one writer.
+A batch is one folder, ``<serial>.<level>.<name>.<attempt>``, and counts from the moment Spark has put ``_SUCCESS``
+in it. Folders are never changed or removed. So a stopped write leaves the table as it was, readers are never
+disturbed, and a batch costs a write of its own rows and not of the table. A table has one writer.
+
+To keep the folders that a reader needs few, every 16 of one level are folded into one of the next.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,56 +20,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arcwalk import filesystem
+from arcwalk.functions.rows import stacked
 from arcwalk.plans.scratch import Sized
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_COMPACTED = "compacted"
+# A snapshot has the top level: like any folded batch, it stands for all earlier ones of a lower level.
+_SNAPSHOT_LEVEL = 99
+_FOLDED = "folded"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
 
 class _Batch(NamedTuple):
     serial: int
-    kind: str
+    level: int
     name: str
     path: str
 
 
-class BatchTable:
+class BatchTable(ABC):
     """The list of batches that both kinds of table keep."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, *, fold_every: int = 16) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._fold_every = fold_every
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it is now. Later batches do not change the returned frame."""
 
     def batch_names(self) -> list[str]:
         """The names of the batches taken so far, oldest first."""
-        return [batch.name for batch in self._batches() if batch.name != _COMPACTED]
+        return [batch.name for batch in self._batches() if batch.name != _FOLDED]
 
     def has(self, batch_name: str) -> bool:
         """Whether a batch of that name has been taken."""
         return batch_name in self.batch_names()
 
+    @abstractmethod
+    def _combined(self, batches: Sequence[_Batch]) -> DataFrame:
+        """The rows of one batch that has the same effect as these in turn."""
+
     def _batches(self) -> list[_Batch]:
         batches = []
         for folder in filesystem.folders_holding(self.spark, self.path, "_SUCCESS"):
-            serial, kind, name, _attempt = folder.split(".")
-            batches.append(_Batch(int(serial), kind, name, f"{self.path}/{folder}"))
+            serial, level, name, _attempt = folder.split(".")
+            batches.append(_Batch(int(serial), int(level), name, f"{self.path}/{folder}"))
         return sorted(batches)
 
-    def _take(self, rows: DataFrame, kind: str, name: str) -> bool:
-        if name == _COMPACTED or not _BATCH_NAME.fullmatch(name):
-            raise ValueError(f"a batch name has only letters, digits, - and _, and is not {_COMPACTED!r}: {name!r}")
-        batches = self._batches()
-        if any(batch.name == name for batch in batches):
+    def _live(self) -> list[_Batch]:
+        """The batches that no later one stands for, oldest first."""
+        live: list[_Batch] = []
+        for batch in self._batches():
+            live = [earlier for earlier in live if earlier.level >= batch.level] + [batch]
+        return live
+
+    def _take(self, rows: DataFrame, name: str, level: int = 0) -> bool:
+        if name == _FOLDED or not _BATCH_NAME.fullmatch(name):
+            raise ValueError(f"a batch name has only letters, digits, - and _, and is not {_FOLDED!r}: {name!r}")
+        if self.has(name):
             return False
-        self._write(rows, kind, name, batches)
+        self._write(rows, name, level)
+        while len(peers := [batch for batch in self._live() if batch.level == level]) >= self._fold_every:
+            level += 1
+            self._write(self._combined(peers), _FOLDED, level)
         return True
 
-    def _write(self, rows: DataFrame, kind: str, name: str, after: Sequence[_Batch]) -> None:
-        serial = after[-1].serial + 1 if after else 0
+    def _write(self, rows: DataFrame, name: str, level: int) -> None:
+        folder = f"{len(self._batches()):08d}.{level}.{name}.{uuid.uuid4().hex[:12]}"
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{serial:08d}.{kind}.{name}.{uuid.uuid4().hex[:12]}")
+        writer.parquet(f"{self.path}/{folder}")
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))
@@ -78,65 +100,69 @@ class AppendTable(BatchTable):
 
     def append(self, rows: DataFrame, batch_name: str) -> bool:
         """Add the rows, unless that batch is there already. Returns whether they were added."""
-        return self._take(rows, _CHANGES, batch_name)
+        return self._take(rows, batch_name)
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(self._batches())
+        return self._scan(self._live())
 
     def unseen(self, rows: Sized) -> DataFrame:
         """Those of some distinct rows that the table lacks. Few rows are broadcast, sparing the table a shuffle."""
-        columns = self.schema.names
-        return rows.frame.join(rows.derive(self.read().join(rows.hinted, columns, "semi")).hinted, columns, "anti")
+        stored = self.read()
+        if rows.fits_broadcast:
+            stored = stored.join(rows.hinted, self.schema.names, "semi")
+        return rows.frame.join(stored, self.schema.names, "anti")
 
+    def _combined(self, batches: Sequence[_Batch]) -> DataFrame:
+        return self._scan(batches)
 
-class UpsertTable(BatchTable):
-    """A table with one row per key, where a later batch replaces the rows of earlier ones.
 
-    It is a snapshot plus the changes since, which are folded into a new snapshot every ``compact_after`` batches.
-    """
+class UpsertTable(BatchTable):
+    """A table with one row per key, where a later batch replaces the rows of earlier ones."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], *, compact_after: int = 16
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], *, fold_every: int = 16
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, fold_every=fold_every)
         self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def load(self, rows: DataFrame, batch_name: str) -> bool:
-        """Make ``rows`` the whole content, unless that batch is there already. Returns whether it was written."""
-        return self._take(rows, _SNAPSHOT, batch_name)
 
     def upsert(self, rows: DataFrame, batch_name: str) -> bool:
-        """Insert or replace rows with distinct, non-null keys, unless that batch is there already."""
-        taken = self._take(rows, _CHANGES, batch_name)
-        if taken and len(self._current()[1]) >= self.compact_after:
-            self._write(self.read(), _SNAPSHOT, _COMPACTED, self._batches())
-        return taken
+        """Insert or replace rows with distinct, non-null keys, unless that batch is there already.
+
+        The first batch becomes the table's snapshot. It may be huge, as it is never written again.
+        """
+        return self._take(rows, batch_name, 0 if self._batches() else _SNAPSHOT_LEVEL)
 
     def increment(self, amounts: Sized, batch_name: str) -> bool:
         """Add to the counts in all other columns, starting new keys at 0. ``amounts`` may repeat keys."""
         stored = self.rows_for(amounts.derive(amounts.frame.select(*self.keys).distinct()))
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        sums = [F.sum(name).alias(name) for name in self._values]
         return self.upsert(stored.unionByName(amounts.frame).groupBy(*self.keys).agg(*sums), batch_name)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot, changes = self._current()
-        if not changes:
-            return self._scan(snapshot)
-        versions = (self._scan([batch]).withColumn("_serial", F.lit(batch.serial)) for batch in changes)
-        values = [F.max_by(name, "_serial").alias(name) for name in self.schema.names if name not in self.keys]
-        latest = reduce(DataFrame.union, versions).groupBy(*self.keys).agg(*values)
-        untouched = self._scan(snapshot).join(self._scan(changes), self.keys, "anti")
-        return untouched.unionByName(latest).select(*self.schema.names)
+        return self._current(lambda rows: rows)
 
     def rows_for(self, keys: Sized) -> DataFrame:
         """The current rows of some distinct keys. Few keys are broadcast, which spares the table a shuffle."""
-        return self.read().join(keys.select(*self.keys).hinted, self.keys, "semi")
+        return self._current(lambda rows: rows.join(keys.select(*self.keys).hinted, self.keys, "semi"))
+
+    @property
+    def _values(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.keys]
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The snapshot with the changes laid over it, both narrowed right where they are scanned."""
+        live = self._live()
+        snapshot = narrow(self._scan(live[:1]))
+        if len(live) < 2:
+            return snapshot
+        latest = self._latest(narrow(self._versions(live[1:])))
+        return stacked(snapshot.join(latest, self.keys, "anti"), latest).select(*self.schema.names)
+
+    def _combined(self, batches: Sequence[_Batch]) -> DataFrame:
+        return self._latest(self._versions(batches))
+
+    def _versions(self, batches: Sequence[_Batch]) -> DataFrame:
+        return stacked(*(self._scan([batch]).withColumn("_serial", F.lit(batch.serial)) for batch in batches))
 
-    def _current(self) -> tuple[list[_Batch], list[_Batch]]:
-        """The latest snapshot, if any, and the changes after it."""
-        batches = self._batches()
-        last = max((index for index, batch in enumerate(batches) if batch.kind == _SNAPSHOT), default=-1)
-        return batches[max(last, 0) : last + 1], batches[last + 1 :]
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self.keys).agg(*(F.max_by(name, "_serial").alias(name) for name in self._values))

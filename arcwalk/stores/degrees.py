@@ -26,7 +26,7 @@ class DegreeStore:
         number = len(earlier)
         if not earlier:
             first = degree_table(edges).withColumns({"inserted_in": F.lit(number), "updated_in": F.lit(number)})
-            return self._table.load(first, batch_name)
+            return self._table.upsert(first, batch_name)
         added = materialize(degree_table(edges))
         stored = self._table.rows_for(added).toDF("id", "old_in", "old_out", "inserted_in", "updated_in")
         sums = added.frame.join(stored, "id", "left").selectExpr(

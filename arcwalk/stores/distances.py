@@ -9,7 +9,7 @@ from arcwalk.operators.paths import changed_distances
 from arcwalk.operators.search import Seating, search
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import fan_out, lookup
-from arcwalk.plans.scratch import Sized, Stored, materialize
+from arcwalk.plans.scratch import Sized, Stored, materialize, materialize_all
 from arcwalk.sources.tables import EDGES
 from arcwalk.stores.batch_tables import AppendTable, UpsertTable
 
@@ -33,7 +33,7 @@ class DistanceStore:
         concurrently(
             edges.sparkSession,
             lambda: self._edges.append(graph.frame, _FIRST_BATCH),
-            lambda: self._distances.load(search(graph).pairs(), _FIRST_BATCH),
+            lambda: self._distances.upsert(search(graph).pairs(), _FIRST_BATCH),
         )
 
     def add_edges(self, additions: DataFrame, batch_name: str) -> Stored:
@@ -48,11 +48,7 @@ class DistanceStore:
         added = materialize(simple_edges(offered).join(known, PAIR, "anti"))
         if not added.rows:
             return materialize(changed_distances(old, old).limit(0))
-        graph, affected = concurrently(
-            old.sparkSession,
-            lambda: materialize(known.union(added.frame)),
-            lambda: materialize(_sources_with_shortcut(old, added)),
-        )
+        graph, affected = materialize_all(known.union(added.frame), _sources_with_shortcut(old, added))
         new = search(graph, Seating.by_neighborhood(graph, affected)).pairs()
         changes = materialize(changed_distances(lookup(old, affected.select("id AS src"), ["src"], "semi"), new))
         # The edges go last: until they are stored, a repeat of this batch works it out again.

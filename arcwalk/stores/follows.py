@@ -34,7 +34,7 @@ class FollowStore:
         if earlier and SNAPSHOT_BATCH not in earlier:
             raise ValueError("the snapshot must be loaded before any events")
         rows = distinct_edges(edges).selectExpr("*", "true AS present", "NULL AS event_time", "NULL AS event_id")
-        return self._edges.load(rows, SNAPSHOT_BATCH)
+        return self._edges.upsert(rows, SNAPSHOT_BATCH)
 
     def has(self, batch_name: str) -> bool:
         """Whether that batch has been merged in full."""

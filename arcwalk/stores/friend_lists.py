@@ -33,7 +33,7 @@ class FriendListStore:
             .withColumn("neighbors", F.sort_array(F.array_distinct(F.array_compact("neighbors"))))
         )
         if not earlier:
-            return self._table.load(latest, batch_name)
+            return self._table.upsert(latest, batch_name)
         offered = materialize(latest)
         stored = self._table.rows_for(offered).select("src", F.struct("fetched_at", "fetch_id").alias("stored"))
         newer = F.col("stored").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("stored"))

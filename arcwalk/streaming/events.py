@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwalk.functions.events import FOLLOW, UNFOLLOW, is_valid_event, micros, micros_between, utc_date
+from arcwalk.functions.rows import stacked
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import fan_out
 from arcwalk.plans.scratch import Sized, Stored, materialize
@@ -27,7 +28,7 @@ class FollowerCountStream(StreamJob):
         self._follows = FollowStore(spark, folder)
         self._counts = UpsertTable(spark, f"{folder}/counts", "id BIGINT, followers BIGINT", ["id"])
         self._follows.load_snapshot(starting_edges)
-        self._counts.load(self._follows.read().groupBy("dst").count().toDF("id", "followers"), SNAPSHOT_BATCH)
+        self._counts.upsert(self._follows.read().groupBy("dst").count().toDF("id", "followers"), SNAPSHOT_BATCH)
 
     def apply(self, batch: Stored, batch_name: str) -> None:
         changes = materialize(self._follows.changes(batch.frame))
@@ -127,7 +128,7 @@ class FollowBackStream(StreamJob):
         period = f"at DIV {self._within}"
         slot = ["src", "dst", "period"]
         probes = new.frame.selectExpr("*", f"explode(sequence({period} - 1, {period} + 1)) AS period")
-        every_follow = self._follows.read().selectExpr("*", "true AS old").union(new.frame.selectExpr("*", "false"))
+        every_follow = stacked(self._follows.read().withColumn("old", F.lit(True)), new.frame).fillna({"old": False})
         opposite = every_follow.selectExpr(
             "dst AS src", "src AS dst", f"{period} AS period", "event_id AS other_id", "at AS other_at", "old"
         )

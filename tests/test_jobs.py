@@ -8,10 +8,9 @@ from pyspark.errors import PySparkException
 
 from arcwalk.cli import main
 from arcwalk.jobs.export import write_ego_networks
-from arcwalk.jobs.ingest import audit_dump, ingest_dump
+from arcwalk.jobs.ingest import ingest_dump
 from arcwalk.jobs.resumable import ResumablePaths
 from arcwalk.queries.catalog import QUERIES
-from arcwalk.sources.tables import LINES
 from tests import naive
 from tests.compare import assert_rows
 from tests.files import parts, text_of, write_edges, write_lines
@@ -60,11 +59,14 @@ def test_ingest_accounts_for_every_line(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/quarantine")), [("a.txt.gz", ""), ("a.txt.gz", "3 x")])
 
 
-def test_the_audit_counts_a_repeat_where_it_stands_later(table):
-    files = {"b": ["1 2", "01 2", "5 5", "5 5"], "a": ["#x", "1\t2", " ", "7", "x y"], "c": ["#"]}
-    lines = [(name, number, line) for name, texts in files.items() for number, line in enumerate(texts, 1)]
-    expected = [("a", 1, 1, 1, 1, 1, 0, 0, 3), ("b", 0, 0, 0, 0, 4, 2, 3, None), ("c", 1, 0, 0, 0, 0, 0, 0, None)]
-    assert_rows(audit_dump(table(lines, LINES)), expected)
+def test_the_audit_counts_a_repeat_where_it_stands_later(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "5"})
+    files = {"b.gz": ["1 2", "01 2", "5 5", "5 5"], "a": ["#x", "1\t2", " ", "7", "x y"], "c": ["#"]}
+    for name, lines in files.items():
+        write_lines(tmp_path / "dump" / name, lines)
+    assert run("audit", tmp_path / "dump", tmp_path) == 0
+    expected = [("a", 1, 1, 1, 1, 1, 0, 0, 3), ("b.gz", 0, 0, 0, 0, 4, 2, 3, None), ("c", 1, 0, 0, 0, 0, 0, 0, None)]
+    assert_rows(spark.read.parquet(str(tmp_path / "audit")), expected)
 
 
 def test_the_degree_job_and_the_report_on_its_table(spark, tmp_path):

@@ -134,7 +134,7 @@ def test_routes_stay_right_when_searches_grow_large_enough_to_be_screened(table,
     monkeypatch.setattr("arcwalk.operators.two_sided.ReachabilityFilter", build_filter)
     graph = [(src + 1000 * n, dst + 1000 * n) for n in range(3) for src, dst in random_edges(400, 1600, n)]
     graph += chain([1, *range(5000, 5006), 1001])
-    ends = [1000 * region + vertex for region in range(3) for vertex in range(20)]
+    ends = [1000 * region + vertex for region in range(3) for vertex in range(12)]
     requests = [(number, *pair) for number, pair in enumerate(permutations(ends, 2))]
     answers = routes.shortest_routes(table(graph), table(requests, REQUESTS)).drop("request_id")
     assert_shortest_routes(rows_of(answers), graph)

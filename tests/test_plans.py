@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.concurrency import concurrently
-from arcwalk.plans.joins import HotKeys, fan_out, lookup
+from arcwalk.plans.joins import HotKeys, colocate, fan_out, lookup
 from arcwalk.plans.ordering import top_per_group, with_offset
 from arcwalk.plans.scratch import materialize, scratch_scope
 from arcwalk.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -86,6 +86,13 @@ def test_a_key_is_also_hot_if_its_output_is_large(spark, configure):
     assert HotKeys.find(rows, ["via"], partners=rows).salts
 
 
+def test_colocating_splits_a_hot_group_and_keeps_the_others_whole(spark, configure):
+    configure({HOT_KEY_ROWS: "10000"})
+    rows = materialize(spark.range(300_000).selectExpr("IF(id < 100000, -1, id DIV 10) AS src", "id AS dst"))
+    placed = colocate(rows, ["src"], rows, work=10**8).select("src", F.spark_partition_id()).distinct()
+    assert_rows(placed.groupBy("src").count().where("count > 1").select("src"), [(-1,)])
+
+
 def test_spread_keeps_all_rows_and_moves_the_active_ones(table, both_plan_forms):
     graph = naive.simple(TANGLE)
     state = [(vertex, tag) for vertex in (0, 2, 51) for tag in range(20)]

@@ -1,12 +1,26 @@
 """Every ready-made query that has a SQL statement of its result gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from arcwalk.queries.catalog import QUERIES
 from tests.compare import assert_matches_sql, open_tables
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data):
+    """Start the selected comparisons side by side. That is quicker, and shows that queries can share a session."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name].run(spark, small_data), open_tables(small_data), QUERIES[name].sql)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, small_data, name):
-    query = QUERIES[name]
-    assert_matches_sql(query.run(spark, small_data), open_tables(small_data), query.sql)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from arcwalk.functions.formats import PAIR_KEYED, TARGET_KEYED
 from arcwalk.functions.parsing import LABELS, LineFormat
-from arcwalk.sources import degree_files, distance_files, edge_files, sinks
+from arcwalk.sources import degree_files, distance_files, edge_files, sinks, text_lines
 from arcwalk.sources.gexf import write_gexf
 from tests import naive
 from tests.compare import assert_rows
@@ -60,10 +60,10 @@ def test_strict_mode_passes_comments_and_empty_records_but_names_a_malformed_lin
 
 def test_file_names_come_back_as_they_are(spark, table, tmp_path):
     folder = write_lines(tmp_path / "plain" / "a b+c%41.txt.gz", ["1 2"])
-    assert_rows(edge_files.read_lines(spark, folder), [("a b+c%41.txt.gz", "1 2")])
+    assert_rows(text_lines.read_lines(spark, folder), [("a b+c%41.txt.gz", "1 2")])
     lines = [("007", "1 2"), ("007", ""), ("_hidden name=%41.txt", " x ")]
-    edge_files.unpack_lines(table(lines, LINES), str(tmp_path / "parts"), compression="gzip")
-    assert_rows(edge_files.read_lines(spark, str(tmp_path / "parts")), lines)
+    text_lines.unpack_lines(table(lines, LINES), str(tmp_path / "parts"), compression="gzip")
+    assert_rows(text_lines.read_lines(spark, str(tmp_path / "parts")), lines)
 
 
 @pytest.mark.parametrize(("layout", "line"), [(PAIR_KEYED, "((7,-4),3)\n"), (TARGET_KEYED, "(7,(-4,3))\n")])
@@ -87,7 +87,7 @@ def test_a_document_in_many_parts_and_splits_keeps_its_order(spark, table, confi
     document = text_of(tmp_path / "gexf")
     listed = [(int(edge.get("source")), int(edge.get("target"))) for edge in ElementTree.fromstring(document)[0][1]]
     assert len(parts(tmp_path / "gexf")) > 1 and listed == sorted(edges)
-    assert_rows(sinks.read_document(spark, str(tmp_path / "gexf")), enumerate(document.splitlines(), 1))
+    assert_rows(text_lines.read_document(spark, str(tmp_path / "gexf")), enumerate(document.splitlines(), 1))
 
     write_gexf(table(edges), str(tmp_path / "single"), single_file=True)
     assert [part.read_text() for part in parts(tmp_path / "single")] == [document]

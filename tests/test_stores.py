@@ -1,9 +1,12 @@
 """Stored tables that are updated batch by batch."""
 
+import os
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from arcwalk.plans.scratch import materialize
 from arcwalk.sources.tables import EDGES, EVENTS, FETCHES
 from arcwalk.stores.batch_tables import AppendTable, UpsertTable
 from arcwalk.stores.degrees import DegreeStore
@@ -25,20 +28,34 @@ def test_a_batch_is_taken_once(spark, table, tmp_path):
         log.append(table([]), "../outside")
 
 
-def test_later_rows_win_before_and_after_compaction(spark, table, tmp_path):
-    stored, expected = UpsertTable(spark, str(tmp_path), EDGES, ["src"], compact_after=3), {}
-    for number in range(5):
+def test_folding_batches_changes_neither_kind_of_table(spark, table, tmp_path):
+    latest = UpsertTable(spark, str(tmp_path / "latest"), EDGES, ["src"], fold_every=2)
+    log = AppendTable(spark, str(tmp_path / "log"), EDGES, fold_every=2)
+    written = []
+    for number in range(6):
         rows = [(number, number), (number // 2 - 1, None if number % 2 else 100)]
-        stored.upsert(table(rows), f"batch-{number}")
-        expected |= dict(rows)
-        assert_rows(stored.read(), expected.items())
-    assert len(list(tmp_path.glob("*.compacted.*"))) == 1
-    assert not stored.upsert(table([(0, -1)]), "batch-0")
+        written += rows
+        assert latest.upsert(table(rows), f"batch-{number}") and log.append(table(rows), f"batch-{number}")
+        assert_rows(latest.read(), dict(written).items())
+        assert_rows(log.read(), written)
+    assert len({os.path.dirname(name) for name in log.read().inputFiles()}) == 2
+    assert not latest.upsert(table([(0, -1)]), "batch-1")
+
+
+def test_a_small_batch_does_not_shuffle_the_snapshot(spark, table, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    stored = UpsertTable(spark, str(tmp_path), EDGES, ["src"])
+    for name in ("snapshot", "changes", "more-changes"):
+        stored.upsert(table([(1, 1), (2, 2)]), name)
+    stored.rows_for(materialize(table([(1, 0)]))).explain()
+    lines = capsys.readouterr().out.splitlines()
+    scans = [number for number, line in enumerate(lines) if "FileScan" in line and "dst" in line]
+    assert scans and all("BroadcastHashJoin" in "".join(lines[number - 3 : number]) for number in scans)
 
 
 def test_a_stopped_write_leaves_the_earlier_table_and_can_be_repeated(spark, table, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), EDGES, ["src"])
-    stored.load(table([(1, 1)]), "first")
+    stored.upsert(table([(1, 1)]), "first")
     with pytest.raises((PySparkException, Py4JJavaError)):
         stored.upsert(spark.range(8).selectExpr("id AS src", "IF(id = 7, raise_error('stop'), 0L) AS dst"), "second")
     assert_rows(stored.read(), [(1, 1)])
