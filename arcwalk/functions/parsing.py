@@ -39,7 +39,7 @@ class LineFormat:
     def ends(self, line: Column) -> tuple[Column, Column]:
         """The source and target of a line that holds an edge."""
         id_type = "string" if self.labels else "long"
-        source, target = (F.regexp_extract(line, self._pattern, group).cast(id_type) for group in (1, 2))
+        source, target = (F.regexp_extract(line, self._pattern, group).try_cast(id_type) for group in (1, 2))
         return source, target
 
     @property

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from arcwalk import filesystem
 from arcwalk.plans.concurrency import concurrently
-from arcwalk.plans.settings import may_broadcast
+from arcwalk.plans.settings import codegen_for_loops, may_broadcast
 
 _WORD = 8
 # Scratch tables are read once or twice by the application that wrote them, so write speed matters most.
@@ -79,7 +79,8 @@ def materialize(frame: DataFrame, *, read_in: SparkSession | None = None, **metr
     observation = Observation()
     measures = {"_rows": F.expr("count(*)"), "_payload": F.expr(f"sum({_payload_bytes(frame)})"), **metrics}
     observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    observed.write.options(**_WRITE_OPTIONS).parquet(path)
+    with codegen_for_loops(frame.sparkSession):
+        observed.write.options(**_WRITE_OPTIONS).parquet(path)
     measured = observation.get
 
     def discard() -> None:

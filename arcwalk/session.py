@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from arcwalk.plans.settings import CODEGEN_FOR_LOOPS
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,8 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A small shuffle block often fans out into many rows, so merge blocks less eagerly than by default.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Loops plan the same step again and again; these let every repeat reuse one compiled class.
-    "spark.sql.codegen.useIdInClassName": "false",
+    # Loops plan and compile the same step again and again; these make each repeat cheap.
+    **CODEGEN_FOR_LOOPS,
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -18,11 +18,12 @@ from arcwalk.streaming.base import StreamJob
 def delivery_number(table: DataFrame, deliveries: int, arrival: str | None = None) -> Column:
     """Deal the rows out to deliveries: equal spans of the timestamp column ``arrival``, or else at random."""
     if arrival is None:
-        return F.floor(uniform(*table.columns) * deliveries)
-    moment = F.unix_micros(arrival)
-    first, last = (bound or 0 for bound in table.agg(F.min(moment), F.max(moment)).first())
-    span = (last - first) // deliveries + 1
-    return F.coalesce(F.floor((moment - first) / span), F.lit(0))
+        progress = uniform(*table.columns)
+    else:
+        moment = F.col(arrival).cast("double")
+        first, last = table.agg(F.min(moment), F.max(moment)).first()
+        progress = F.coalesce(F.try_divide(moment - first, F.lit(last).cast("double") - first), F.lit(0.0))
+    return F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
 
 
 def replay(job: StreamJob, table: DataFrame, *, deliveries: int = 3, arrival: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import HotKeys, colocate, fan_out, lookup
 from arcwalk.plans.ordering import top_per_group, with_offset
-from arcwalk.plans.scratch import materialize, scratch_scope
-from arcwalk.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from arcwalk.plans.scratch import materialize, materialize_all, scratch_scope
+from arcwalk.plans.settings import BROADCAST_BYTES, CODEGEN_FOR_LOOPS, HOT_KEY_ROWS
 from arcwalk.queries import degrees, edges
 from tests import naive
 from tests.compare import assert_rows, rows_of
@@ -48,6 +48,14 @@ def test_a_scratch_scope_frees_its_own_tables_even_from_threads(spark, table):
     assert outside.frame.count() == len(TANGLE)
 
 
+def test_the_settings_of_the_session_are_left_as_they_were(spark, table, configure):
+    unset, chosen = CODEGEN_FOR_LOOPS
+    configure({unset: "true", chosen: "true"})
+    spark.conf.unset(unset)
+    materialize_all(*[table(TANGLE)] * 4)
+    assert (spark.conf.get(unset, None), spark.conf.get(chosen)) == (None, "true")
+
+
 def test_long_values_count_against_the_broadcast_limit(table, configure):
     configure({BROADCAST_BYTES: "1000"})
     assert materialize(table([("a", [1])], "label STRING, ids ARRAY<BIGINT>")).fits_broadcast
