@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import stacked, unfold
-from arcwalk.operators.edges import link_ends, links
+from arcwalk.operators.edges import PAIR, link_ends, links
 from arcwalk.operators.two_sided import PairSearch
 from arcwalk.operators.wedges import SPAN, first_legs, outranks, ranked_links, second_legs, spans, wedges
 from arcwalk.plans.joins import fan_out, lookup
@@ -38,6 +38,7 @@ def list_cycles(edges: DataFrame, max_length: int = 4) -> DataFrame:
     """Every cycle of up to ``max_length`` vertices: ``v1`` is its smallest id and ``v2``, ... follow its edges."""
     _check_length(max_length)
     halves = materialize(_half_cycles(ranked_links(edges), max_length))
+    # Each outward half asks for the homeward halves of the two lengths that can go with it.
     outward = halves.frame.where("outward").selectExpr(
         *SPAN, "via AS out_via", "length AS out_length", "explode(array(length, length - 1)) AS length"
     )
@@ -74,20 +75,21 @@ def triangles_closed_by(added: Sized, edges: DataFrame) -> DataFrame:
 
     Each added edge looks around its quieter end, so an edge at a hub costs no more than any other.
     """
+    # The third vertex lies ``ahead`` of the added edge's target, and behind its source.
     ends = Sized(added.frame.selectExpr(unfold(id=("dst", "src"), ahead=(True, False))).distinct(), 2 * added.rows)
     every_turn = edges.selectExpr(unfold(id=("src", "dst"), ahead=(True, False), third=("dst", "src")))
     nearby = materialize(lookup(every_turn, ends, ["id", "ahead"], "semi"))
-    counts = Sized(nearby.frame.groupBy("id", "ahead").count(), ends.rows)
+
+    counts = ends.derive(nearby.frame.groupBy("id", "ahead").count())
     measured = lookup(added.frame, counts.where("ahead").select("id AS dst", "count AS ways_on"), ["dst"])
     measured = lookup(measured, counts.where("NOT ahead").select("id AS src", "count AS ways_in"), ["src"])
-    probes = measured.selectExpr("src", "dst", "ways_on <= ways_in AS ahead").withColumn(
-        "id", F.expr("IF(ahead, dst, src)")
-    )
-    candidates = fan_out(probes, nearby, ["id", "ahead"]).selectExpr(
-        "src", "dst", "third", "IF(ahead, src, dst) AS id", "NOT ahead AS ahead"
+    at_quiet_end = measured.selectExpr(*PAIR, "ways_on <= ways_in AS ahead", "IF(ways_on <= ways_in, dst, src) AS id")
+    at_other_end = fan_out(at_quiet_end, nearby, ["id", "ahead"]).selectExpr(
+        *PAIR, "third", "IF(ahead, src, dst) AS id", "NOT ahead AS ahead"
     )
+
     rotation = "least(array(src, dst, third), array(dst, third, src), array(third, src, dst)) AS ring"
-    rings = lookup(candidates, nearby, ["id", "ahead", "third"], "semi").selectExpr(rotation)
+    rings = lookup(at_other_end, nearby, ["id", "ahead", "third"], "semi").selectExpr(rotation)
     return rings.selectExpr("ring[0] AS v1", "ring[1] AS v2", "ring[2] AS v3").distinct()
 
 
@@ -126,11 +128,11 @@ def _counts_from_halves(ranked: Sized, max_length: int) -> DataFrame:
         *(F.expr(f"count_if(NOT outward AND length = {n}) AS back_{n}") for n in range(1, longest + 1)),
     )
     sign = "IF(size(shared) % 2 = 0, 1, -1)"
-    totals = [
-        f"struct({n} AS cycle_length, coalesce(sum({sign} * out_{(n + 1) // 2} * back_{n // 2}), 0) AS cycles)"
-        for n in range(3, max_length + 1)
-    ]
-    return tallies.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr("inline(totals)")
+    lengths = range(3, max_length + 1)
+    totals = tallies.selectExpr(
+        *(f"coalesce(sum({sign} * out_{(n + 1) // 2} * back_{n // 2}), 0) AS cycles_{n}" for n in lengths)
+    )
+    return totals.selectExpr(unfold(cycle_length=lengths, cycles=totals.columns))
 
 
 def _subsets(array: str, most: int) -> Column:

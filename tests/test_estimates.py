@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from arcwalk.operators import distance_estimates, estimates
+from arcwalk.operators import brokers, distance_estimates, estimates
 from arcwalk.queries import estimates as queries
 from arcwalk.queries.common import follows
 from arcwalk.queries.cycles import SIMPLE_CYCLE_COUNTS_SQL
@@ -116,4 +116,4 @@ def test_the_main_brokers_of_the_open_network(spark, small_data, follow_rows):
 
 def test_the_main_brokers_where_few_pairs_are_joined(table):
     graph = side_by_side([*[TWO_PIECES] * 80, chain(range(7))])
-    assert_main_brokers(rows_of(distance_estimates.approx_top_betweenness(table(graph), 5)), graph, 5)
+    assert_main_brokers(rows_of(brokers.approx_top_betweenness(table(graph), 5)), graph, 5)
