@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.jobs.cycles import write_cycle_report
@@ -25,6 +26,9 @@ from arcwalk.stores.follows import FollowStore
 from arcwalk.streaming.edges import ClosedCycleStream, DegreeStream, EdgeIngestStream, ShortestPathStream
 from arcwalk.streaming.events import DailyFollowerStream, FollowBackStream, FollowerCountStream
 
+# A malformed line and a missing input deserve a message, not a stack trace.
+_INPUT_ERRORS = ("USER_RAISED_EXCEPTION", "PATH_NOT_FOUND")
+
 STREAMS_FROM_NOTHING = {
     "edge-ingest": EdgeIngestStream,
     "degrees": DegreeStream,
@@ -66,8 +70,10 @@ def run_stream(
     """Bring the tables in the output folder up to date with the files that have landed in the input folder."""
     if stream in STREAMS_FROM_A_GRAPH:
         job = STREAMS_FROM_A_GRAPH[stream](spark, output_dir, _edge_table(spark, starting_edges))
-    else:
+    elif starting_edges is None:
         job = STREAMS_FROM_NOTHING[stream](spark, output_dir)
+    else:
+        raise ValueError(f"the stream {stream} takes no starting edges")
     source = job.watch(input_path, max_files_per_batch=max_files_per_batch)
     if every is None:
         job.catch_up(source)
@@ -140,7 +146,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("arcwalk").setLevel(logging.INFO)
     try:
         COMMANDS[command](build_session(f"arcwalk {command}"), **arguments)
-    except (FileExistsError, ValueError) as error:
+    except (FileExistsError, ValueError, PySparkException) as error:
+        if isinstance(error, PySparkException) and error.getCondition() not in _INPUT_ERRORS:
+            raise
         print(f"arcwalk: {error}", file=sys.stderr)
         return 1
     return 0

@@ -40,24 +40,26 @@ def label_communities(edges: DataFrame, steps: int = 10) -> DataFrame:
     return lookup(members.frame, members.derive(sizes), ["community"]).select("id", "community", "community_size")
 
 
-def modularity_communities(edges: DataFrame, *, min_gain: float = 0.05, seed: int = 0) -> DataFrame:
+def modularity_communities(edges: DataFrame, *, min_gain: float = 0.1, seed: int = 0) -> DataFrame:
     """``id``, ``community`` (its smallest id) and ``community_size`` of every vertex, by the Louvain method.
 
     Vertices move to the neighbouring community that raises modularity most, communities are merged into single
-    vertices, and so on until a level adds less than ``min_gain`` (Blondel et al., 2008). Last, single vertices
-    may move once more. Direction is ignored, except that a mutual pair weighs twice.
+    vertices, and so on until a level adds less than the share ``min_gain`` of the modularity (Blondel et al.,
+    2008). Last, single vertices may move once more. Direction is ignored, except that a mutual pair weighs twice.
     """
     pairs = materialize(_weighted_links(edges), weight=F.sum("weight"))
     strengths = both_ways(pairs).frame.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
     finest = _Level.of(pairs.frame.where("weight > 0"), strengths, 2.0 * (pairs.metrics["weight"] or 1))
-    level, members, gain = finest, finest.nodes.select("id", "id AS community"), min_gain
-    while level.links.rows and gain >= min_gain and gain > 0:
+    level, members = finest, finest.nodes.select("id", "id AS community")
+    while level.links.rows:
         moves = level.settle(level.nodes.frame.withColumn("community", F.col("id")), _SWEEPS_PER_LEVEL, seed)
         coarser = level.coarsen(moves)
         gain = coarser.modularity - level.modularity
         if gain > 0:
             renamed = lookup(members.frame, moves.select("id AS community", "community AS next"), ["community"])
             level, members = coarser, members.derive(renamed.selectExpr("id", "next AS community"))
+        if gain <= min_gain * abs(coarser.modularity):
+            break
     members = finest.settle(members.frame.join(finest.nodes.hinted, "id"), _FINAL_SWEEPS, seed)
     names = members.frame.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("community_size"))
     named = lookup(members.frame, members.derive(names), ["community"])
@@ -122,6 +124,8 @@ class _Level:
         """
         turns = both_ways(self.links)
         offers = lookup(turns.frame, self.nodes.select("id AS dst", "strength AS receiver"), ["dst"])
+        # An option is a community that a node could join. Its ``pull`` is the weight of the node's links into it,
+        # its ``size`` the strength of its members, and it is ``home`` if the node is one of them.
         per_option = [
             F.expr("coalesce(sum(weight), 0) AS pull"),
             F.expr("max(IF(moved, receiver, strength)) AS strength"),

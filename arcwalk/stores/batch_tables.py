@@ -40,6 +40,8 @@ class BatchTable(ABC):
     """The list of batches that both kinds of table keep."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *, fold_every: int = 16) -> None:
+        if fold_every < 2:
+            raise ValueError("it takes at least two batches to fold")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
@@ -87,7 +89,8 @@ class BatchTable(ABC):
         return True
 
     def _write(self, rows: DataFrame, name: str, level: int) -> None:
-        folder = f"{len(self._batches()):08d}.{level}.{name}.{uuid.uuid4().hex[:12]}"
+        serial = max((batch.serial for batch in self._batches()), default=-1) + 1
+        folder = f"{serial:08d}.{level}.{name}.{uuid.uuid4().hex[:12]}"
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{folder}")
 

@@ -3,16 +3,17 @@
 import shutil
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from arcwalk.cli import main
 from arcwalk.jobs.export import write_ego_networks
 from arcwalk.jobs.ingest import ingest_dump
 from arcwalk.jobs.resumable import ResumablePaths
 from arcwalk.queries.catalog import QUERIES
+from arcwalk.sources.tables import EVENTS
+from arcwalk.stores.follows import FollowStore
 from tests import naive
 from tests.compare import assert_rows
+from tests.events import event
 from tests.files import parts, text_of, write_edges, write_lines
 from tests.graphs import TWO_PIECES, chain, parse
 
@@ -126,10 +127,10 @@ def test_the_export_job_with_an_inclusive_cap_and_with_swapped_degrees(tmp_path)
 
 
 @pytest.mark.parametrize("command", TEXT_COMMANDS)
-def test_a_strict_job_writes_nothing_if_a_line_is_malformed(tmp_path, command):
+def test_a_strict_job_writes_nothing_if_a_line_is_malformed(tmp_path, capsys, command):
     files = write_lines(tmp_path / "in" / "e.txt", ["1\t2", "oops"])
-    with pytest.raises((PySparkException, Py4JJavaError), match="malformed edge in e.txt: oops"):
-        run(command, files, tmp_path / "out", "--strict")
+    assert run(command, files, tmp_path / "out", "--strict") == 1
+    assert "malformed edge in e.txt: oops" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
 
 
@@ -163,6 +164,16 @@ def test_a_stopped_all_pairs_run_is_finished_by_the_next(spark, table, tmp_path)
     assert_rows(resumed.read(), [(*row, 1 if row[2] <= 3 else 2) for row in naive.distance_rows(graph)])
 
 
+def test_the_commands_on_parquet_tables(spark, table, tmp_path):
+    table(parse("1>2 2>3")).write.parquet(str(tmp_path / "edges"))
+    table([event(1, 1, 2, 0, "unfollow"), event(2, 3, 4, 0)], EVENTS).write.parquet(str(tmp_path / "events"))
+    assert run("resume-paths", tmp_path / "edges", tmp_path / "paths") == 0
+    assert_rows(ResumablePaths(spark, str(tmp_path / "paths")).read(), [(1, 2, 1, 1), (2, 3, 1, 1), (1, 3, 2, 1)])
+    snapshot = ("--starting-edges", tmp_path / "edges")
+    assert run("merge-events", tmp_path / "events", tmp_path / "follows", "day-1", *snapshot) == 0
+    assert_rows(FollowStore(spark, str(tmp_path / "follows")).read().drop("followed_at"), parse("2>3 3>4"))
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     assert run("list") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -19,7 +19,7 @@ from arcwalk.queries.common import follows
 from arcwalk.sources.tables import SCHEMAS, read_table
 from tests import naive
 from tests.compare import assert_rows, rows_of
-from tests.graphs import ODD_ROWS, TANGLE, clique, parse, side_by_side
+from tests.graphs import ODD_ROWS, TANGLE, clique, parse, random_edges, side_by_side
 
 RING_OF_CLIQUES = side_by_side([clique(6)] * 8) + [(100 * n, 100 * ((n + 1) % 8) + 1) for n in range(8)]
 
@@ -42,6 +42,17 @@ def test_planted_communities_are_found(table, both_plan_forms):
     assert_rows(communities.modularity_communities(table(graph)), [*expected, (888, 888, 1)])
 
 
+def test_large_dense_communities_are_found_though_the_first_merges_gain_little(table):
+    inside = [(src + 300 * n, dst + 300 * n) for n in range(4) for src, dst in random_edges(300, 12_000, n)]
+    graph = table(inside + random_edges(1200, 8_000, seed=9))
+    planted = table([(vertex, vertex // 300) for vertex in range(1200)], "id BIGINT, community INT")
+    found, best = (
+        communities.modularity(graph, members).first()[0]
+        for members in (communities.modularity_communities(graph), planted)
+    )
+    assert found > 0.95 * best
+
+
 def test_the_modularity_of_a_known_division(table):
     members = table([(vertex, vertex // 100) for vertex in naive.vertices(RING_OF_CLIQUES)], "id BIGINT, community INT")
     assert_rows(communities.modularity(table(RING_OF_CLIQUES), members), [(30 / 31 - 1 / 8,)])
