@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arcwalk.functions.hashing import scramble
+from arcwalk.functions.hashing import uniform
 from arcwalk.operators.degrees import by_metric, degree_table
 from arcwalk.operators.edges import valid_edges
 from arcwalk.operators.wedges import first_legs, ranked_links, second_legs, spans, wedges
@@ -17,7 +17,7 @@ PERMILLES = (250, 500, 750, 900, 990, 999)
 
 # Cycles whose far end has more neighbours than this are counted in full, as one such end can carry very many.
 _HEAVY_DEGREE = 32
-_HEAVY_COLOR = -1
+_LINKS_COUNTED_EXACTLY = 20_000
 _STANDARD_ERRORS = 4
 
 
@@ -73,45 +73,45 @@ def most_followed(edges: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def approx_cycle_counts(
-    edges: DataFrame, *, tolerance: float = 0.1, colors: int | None = None, seed: int = 0
+    edges: DataFrame, *, tolerance: float = 0.1, fraction: float | None = None, seed: int = 0
 ) -> DataFrame:
     """An ``estimate`` of the number of directed cycles of length 3 and of length 4.
 
-    Vertices get one of ``colors`` random colours, and only wedges whose two ends match are ever joined
-    (Pagh and Tsourakakis, 2012). If the sample's own error bar exceeds ``tolerance``, it is redrawn with fewer
-    colours; one colour is the exact count. By default the number of colours grows with the graph.
+    Only the wedges that end at a random ``fraction`` of the vertices are ever joined, by default a smaller share
+    the larger the graph. If the sample's own error bar exceeds ``tolerance`` it is enlarged, in the end to the
+    exact count.
     """
     ranked = ranked_links(edges)
-    colors = colors or max(1, math.isqrt(ranked.rows // 20_000))
+    fraction = fraction or min(1.0, math.sqrt(_LINKS_COUNTED_EXACTLY / max(ranked.rows, 1)))
+    excess = _STANDARD_ERRORS * F.sqrt("variance") - tolerance * F.col("estimate")
     while True:
-        margin = _STANDARD_ERRORS * F.sqrt("variance") - tolerance * F.col("estimate")
-        sample = materialize(_sample_cycles(ranked, colors, seed), margin=F.max(margin))
-        if sample.metrics["margin"] <= 0:
+        sample = materialize(_sample_cycles(ranked, fraction, seed), excess=F.max(excess))
+        if sample.metrics["excess"] <= 0:
             return sample.frame.drop("variance")
-        colors = max(1, colors // 8)
+        fraction = min(1.0, 8 * fraction)
 
 
-def _sample_cycles(ranked: Sized, colors: int, seed: int) -> DataFrame:
-    """``cycle_length``, ``estimate`` and ``variance`` from one colouring."""
+def _sample_cycles(ranked: Sized, fraction: float, seed: int) -> DataFrame:
+    """``cycle_length``, ``estimate`` and ``variance`` from one sample, by the Horvitz-Thompson formulas."""
 
-    def color(vertex: str) -> Column:
-        return F.pmod(scramble(vertex, seed), F.lit(colors))
+    def chance(vertex: str) -> Column:
+        return F.when(F.col(f"{vertex}_degree") > _HEAVY_DEGREE, 1.0).otherwise(fraction)
 
-    first = first_legs(ranked).withColumn("color", F.explode(F.array(color("anchor"), F.lit(_HEAVY_COLOR))))
-    first = first.where((F.col("color") != _HEAVY_COLOR) | (F.col("anchor_degree") > _HEAVY_DEGREE))
-    second = second_legs(ranked)
-    far_color = F.when(F.col("far_degree") > _HEAVY_DEGREE, _HEAVY_COLOR).otherwise(color("far"))
-    second = Sized(second.frame.withColumn("color", far_color), second.rows)
-    weight = F.when(F.col("color") == _HEAVY_COLOR, 1.0).otherwise(float(colors))
+    def drawn(vertex: str) -> Column:
+        return uniform(vertex, seed=seed) < chance(vertex)
 
-    def summary(length: int, cycles: str, most_per_span: int) -> Column:
-        seen = F.coalesce(F.sum(weight * (weight - 1) * F.col(cycles) ** 2), F.lit(0.0))
+    paths = wedges(first_legs(ranked), second_legs(ranked).where(drawn("far")))
+    per_far_end = spans(paths, ranked.where(drawn("low"))).withColumn("chance", chance("far")).groupBy("far", "chance")
+    scaled = per_far_end.agg(*(F.expr(f"sum({kind}) / chance AS {kind}") for kind in ("triangles", "squares")))
+
+    def summary(length: int, kind: str, most_per_span: int) -> Column:
+        # Allow for one large span that the sample happened to miss.
+        unseen = (most_per_span * (1 / fraction - 1)) ** 2
         return F.struct(
             F.lit(length).alias("cycle_length"),
-            F.coalesce(F.sum(weight * F.col(cycles)), F.lit(0.0)).alias("estimate"),
-            # The second term allows for a large span that the sample happened to miss.
-            (seen + float((colors - 1) * most_per_span) ** 2).alias("variance"),
+            F.expr(f"coalesce(sum({kind}), 0) AS estimate"),
+            F.expr(f"coalesce(sum((1 - chance) * {kind} * {kind}), 0) + {unseen}D AS variance"),
         )
 
-    both = F.array(summary(3, "triangles", _HEAVY_DEGREE), summary(4, "squares", _HEAVY_DEGREE**2))
-    return spans(wedges(first, second, "color"), ranked, "color").agg(both.alias("both")).selectExpr("inline(both)")
+    lengths = F.array(summary(3, "triangles", _HEAVY_DEGREE), summary(4, "squares", _HEAVY_DEGREE**2))
+    return scaled.agg(lengths.alias("lengths")).selectExpr("inline(lengths)")

@@ -70,27 +70,28 @@ def second_legs(ranked: Sized) -> Sized:
     return Sized(ranked.frame.selectExpr(turns), 2 * ranked.rows)
 
 
-def wedges(first: DataFrame, second: Sized, *extra_keys: str) -> DataFrame:
+def wedges(first: DataFrame, second: Sized) -> DataFrame:
     """Join the halves. ``outward`` marks a directed path from anchor to far, ``homeward`` one back."""
-    joined = fan_out(first, second, ["middle", *extra_keys]).where(outranks("anchor", "far"))
+    joined = fan_out(first, second, ["middle"]).where(outranks("anchor", "far"))
     return joined.selectExpr(
         *SPAN,
         "middle",
-        *extra_keys,
+        "far_degree",
         "first_out AND second_out AS outward",
         "second_back AND first_back AS homeward",
         "first_loop OR far_loop AS looped",
     ).where("outward OR homeward")
 
 
-def spans(paths: DataFrame, ranked: Sized, *extra_keys: str) -> DataFrame:
+def spans(paths: DataFrame, ranked: Sized) -> DataFrame:
     """Sum up the wedges between each anchor and far end.
 
     ``squares`` counts the directed 4-cycles in which the two face each other: any outward wedge with any
     homeward one through another middle. ``triangles`` counts the outward wedges that an edge closes. Neither
     needs the cycles to be listed.
     """
-    summary = paths.groupBy(*SPAN, *extra_keys).agg(
+    summary = paths.groupBy(*SPAN).agg(
+        F.max("far_degree").alias("far_degree"),
         F.count_if("outward").alias("outward_paths"),
         F.count_if("homeward").alias("homeward_paths"),
         F.expr("count_if(outward) * count_if(homeward) - count_if(outward AND homeward) AS squares"),

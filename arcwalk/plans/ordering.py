@@ -19,19 +19,21 @@ def with_offset(
     ranges before it. ``order`` must tell all rows of a group apart.
     """
     amount = F.lit(1) if weight is None else F.col(weight)
-    ranges = materialize(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranged, last=F.max("_range"))
+
     totals = ranges.frame.groupBy(*by, "_range").agg(F.sum(amount).alias("_total"))
-    earlier_ranges = Window.partitionBy(*by).orderBy("_range")
-    starts = totals.select(
-        *by, "_range", (F.sum("_total").over(earlier_ranges) - F.col("_total")).alias("_start")
-    )
-    earlier_rows = (
-        Window.partitionBy(*by, "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_range = F.sum("_total").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_total")
+    starts = materialize(totals.select(*by, "_range", before_range.alias("_start")))
+
+    so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        # Hashing the range numbers would put several ranges in one task and none in others.
+        ranges.frame.repartitionById((ranges.metrics["last"] or 0) + 1, "_range")
+        .withColumn("_in_range", F.sum(amount).over(so_far) - amount)
+        .join(starts.hinted, [*by, "_range"])
+        .select(*frame.columns, F.expr("_start + _in_range AS offset"))
     )
-    offset = F.col("_start") + F.sum(amount).over(earlier_rows) - amount
-    return ranges.frame.join(starts, [*by, "_range"]).select(*frame.columns, offset.alias("offset"))
 
 
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

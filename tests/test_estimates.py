@@ -62,12 +62,13 @@ def test_sampled_cycle_counts_are_within_the_tolerance(table):
     # Besides many cliques, two hubs share 300 mutual partners and so carry most 4-cycles between them.
     hubs = [edge for hub in (-1, -2) for partner in range(-303, -3) for edge in ((hub, partner), (partner, hub))]
     exact = {3: 20 * 3000, 4: 30 * 3000 + 300 * 299}
-    found = dict(rows_of(estimates.approx_cycle_counts(table(side_by_side([clique(5)] * 3000) + hubs), colors=3)))
+    graph = table(side_by_side([clique(5)] * 3000) + hubs)
+    found = dict(rows_of(estimates.approx_cycle_counts(graph, fraction=1 / 3)))
     assert found == pytest.approx(exact, rel=0.1) and found != exact
 
 
 def test_a_sample_too_thin_to_trust_gives_way_to_the_exact_count(table):
-    assert_rows(estimates.approx_cycle_counts(table(TWO_PIECES), colors=5), [(3, 1.0), (4, 0.0)])
+    assert_rows(estimates.approx_cycle_counts(table(TWO_PIECES), fraction=1 / 5), [(3, 1.0), (4, 0.0)])
 
 
 def test_cycle_counts_of_the_open_network(spark, small_data):

@@ -122,8 +122,10 @@ def test_large_edges_are_not_shuffled_again_in_each_step(table, large_table_plan
     assert not any("Exchange" in line or "Sort " in line for line in lines[scan - 3 : scan])
 
 
-def test_offsets_run_on_across_ranges(table, configure):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_offsets_run_on_across_ranges(table, configure, broadcast_threshold):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
     rows = [("big" if key < 250 else "small", key, key % 3 + 1) for key in range(300)]
     totals, expected = Counter(), []
     for group, key, weight in rows:
