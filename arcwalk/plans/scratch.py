@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from arcwalk import filesystem
 from arcwalk.plans.concurrency import concurrently
@@ -130,11 +130,23 @@ def _run_folder(spark: SparkSession, parent: str) -> str:
 
 
 def _payload_bytes(frame: DataFrame) -> str:
-    """SQL for a row's bytes in strings, binaries and arrays of numbers, padding and array headers included."""
-    terms = ["0L"]
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0L) + {_WORD}")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"(coalesce(array_size(`{field.name}`), 0L) + 2) * {_WORD}")
-    return " + ".join(terms)
+    """SQL for a row's bytes in strings, binaries, arrays and structs, padding and headers included."""
+    terms = (_variable_bytes(_quoted(field.name), field.dataType) for field in frame.schema)
+    return " + ".join(["0L", *filter(None, terms)])
+
+
+def _variable_bytes(value: str, kind: DataType) -> str | None:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0L) + {_WORD}"
+    if isinstance(kind, StructType):
+        inner = (_variable_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join([f"{(len(kind) + 1) * _WORD}L", *filter(None, inner)])
+    if isinstance(kind, ArrayType):
+        slots = f"(coalesce(array_size({value}), 0L) + 2) * {_WORD}"
+        each = _variable_bytes("item", kind.elementType)
+        return f"{slots} + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0L)" if each else slots
+    return None
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
