@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 import math
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,20 +10,10 @@ BROADCAST_BYTES = "spark.arcwalk.broadcastBytes"
 HOT_KEY_ROWS = "spark.arcwalk.hotKeyRows"
 GROUP_ROWS = "spark.arcwalk.groupRows"
 
-# A job that chains the same step many times should compile it once, and not reserve a memory page per step up
-# front. Neither setting has any effect on results.
-CODEGEN_FOR_LOOPS = {
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-}
-
 _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 500_000, GROUP_ROWS: 100_000}
 _FEWEST_ROWS_PER_TASK = 100_000
 _MOST_ROWS_PER_TASK = 4_000_000
 
-_borrowers: Counter[tuple[SparkSession, str]] = Counter()
-_borrowers_lock = threading.Lock()
-
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
@@ -59,22 +45,3 @@ def task_count(spark: SparkSession, rows: int) -> int:
     for_memory = min(shuffle_partitions(spark), math.ceil(rows / _MOST_ROWS_PER_TASK))
     for_speed = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
     return max(1, for_memory, for_speed)
-
-
-@contextmanager
-def codegen_for_loops(spark: SparkSession) -> Iterator[None]:
-    """Apply those of ``CODEGEN_FOR_LOOPS`` that the session leaves unset, for as long as any thread is in here."""
-    with _borrowers_lock:
-        names = [name for name in CODEGEN_FOR_LOOPS if _borrowers[spark, name] or spark.conf.get(name, None) is None]
-        for name in names:
-            _borrowers[spark, name] += 1
-            spark.conf.set(name, CODEGEN_FOR_LOOPS[name])
-    try:
-        yield
-    finally:
-        with _borrowers_lock:
-            for name in names:
-                _borrowers[spark, name] -= 1
-                if not _borrowers[spark, name]:
-                    del _borrowers[spark, name]
-                    spark.conf.unset(name)

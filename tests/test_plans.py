@@ -12,7 +12,7 @@ from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import HotKeys, colocate, fan_out, lookup
 from arcwalk.plans.ordering import top_per_group, with_offset
 from arcwalk.plans.scratch import materialize, materialize_all, scratch_scope
-from arcwalk.plans.settings import BROADCAST_BYTES, CODEGEN_FOR_LOOPS, HOT_KEY_ROWS
+from arcwalk.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from arcwalk.queries import degrees, edges
 from tests import naive
 from tests.compare import assert_rows, rows_of
@@ -48,12 +48,10 @@ def test_a_scratch_scope_frees_its_own_tables_even_from_threads(spark, table):
     assert outside.frame.count() == len(TANGLE)
 
 
-def test_the_settings_of_the_session_are_left_as_they_were(spark, table, configure):
-    unset, chosen = CODEGEN_FOR_LOOPS
-    configure({unset: "true", chosen: "true"})
-    spark.conf.unset(unset)
-    materialize_all(*[table(TANGLE)] * 4)
-    assert (spark.conf.get(unset, None), spark.conf.get(chosen)) == (None, "true")
+def test_writing_a_scratch_table_changes_no_setting(spark, table, monkeypatch):
+    frames = [table(TANGLE)] * 2
+    monkeypatch.setattr(type(spark.conf), "set", lambda _, name, value: pytest.fail(f"{name} was set"))
+    materialize_all(*frames)
 
 
 def test_long_values_count_against_the_broadcast_limit(table, configure):
@@ -61,6 +59,7 @@ def test_long_values_count_against_the_broadcast_limit(table, configure):
     assert materialize(table([("a", [1])], "label STRING, ids ARRAY<BIGINT>")).fits_broadcast
     assert not materialize(table([("a" * 1000,)], "label STRING")).fits_broadcast
     assert not materialize(table([([1] * 125,)], "ids ARRAY<BIGINT>")).fits_broadcast
+    assert not materialize(table([([("a" * 1000,)],)], "`odd``name` ARRAY<STRUCT<label STRING>>")).fits_broadcast
 
 
 def test_nothing_is_broadcast_if_the_session_forbids_it(table, configure):
