@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,7 @@ import numpy as np
 from arcwalk.llm.arrays import bounds_of, owners, ranges
 
 _BLOCK = 128
+_QUERIES_AT_ONCE = 64
 # Similarities are rounded to so many decimals, so that ties do not depend on the order of summing.
 _DECIMALS = 9
 
@@ -46,12 +49,21 @@ class BlockMaxIndex:
     posting_weights: np.ndarray
 
     @classmethod
-    def of(cls, vectors: SparseRows, terms: int) -> BlockMaxIndex:
-        """Index vectors over so many ``terms``. Those with the same heaviest term share blocks, to tighten bounds."""
-        sizes = np.diff(vectors.bounds)
-        filled = np.flatnonzero(sizes)
-        heaviest = vectors.terms[np.lexsort((-vectors.weights, owners(sizes)))[vectors.bounds[filled]]]
-        row_in_slot = filled[np.argsort(heaviest, kind="stable")]
+    def of(cls, vectors: SparseRows, terms: int, max_k: int) -> BlockMaxIndex:
+        """Index vectors over so many ``terms``, for searches of up to ``max_k`` rows.
+
+        Ties go to the earlier row, so only the first ``max_k + 1`` of equal vectors can ever be found. To tighten the
+        bounds, the vectors are laid out by their heaviest term and its weight.
+        """
+        sizes, seen, findable = np.diff(vectors.bounds), Counter(), []
+        for row in np.flatnonzero(sizes):
+            content = tuple(part.tobytes() for part in vectors.slice(row, row + 1))
+            seen[content] += 1
+            if seen[content] <= max_k + 1:
+                findable.append(row)
+        filled = np.array(findable, np.int64)
+        heaviest = np.lexsort((-vectors.weights, owners(sizes)))[vectors.bounds[filled]]
+        row_in_slot = filled[np.lexsort((vectors.weights[heaviest], vectors.terms[heaviest]))]
         entries, slots = ranges(vectors.bounds[row_in_slot], sizes[row_in_slot]), owners(sizes[row_in_slot])
         maxima = np.zeros((terms, -(-len(filled) // _BLOCK)))
         lists = vectors.terms[entries] * maxima.shape[1] + slots // _BLOCK
@@ -65,10 +77,17 @@ class BlockMaxIndex:
         Ties go to the earlier row. All queries read their blocks in waves, best bound first, and skip every block
         whose bound lies under their kth similarity so far.
         """
-        sizes, blocks = np.diff(queries.bounds), self.maxima.shape[1]
-        limits = np.zeros((len(sizes), blocks))
-        for block, largest in enumerate(self.maxima.T):
-            limits[:, block] = np.bincount(owners(sizes), queries.weights * largest[queries.terms], len(sizes))
+        count = len(queries.bounds) - 1
+        excluded = np.full(count, -1) if excluded is None else excluded
+        spans = pairwise([0, *range(_QUERIES_AT_ONCE, count, _QUERIES_AT_ONCE), count])
+        rows, similarities, read = zip(*(self._search(queries.slice(a, b), k, excluded[a:b]) for a, b in spans))
+        return Neighbors(np.concatenate(rows), np.concatenate(similarities), sum(read))
+
+    def _search(self, queries: SparseRows, k: int, excluded: np.ndarray) -> Neighbors:
+        sizes = np.diff(queries.bounds)
+        limits = np.zeros((len(sizes), self.maxima.shape[1]))
+        for query, (start, end) in enumerate(pairwise(queries.bounds)):
+            limits[query] = queries.weights[start:end] @ self.maxima[queries.terms[start:end]]
         ranked = np.argsort(-limits, axis=1)
         limits = np.take_along_axis(limits, ranked, 1)
         rows, similarities, done, read = np.zeros((len(sizes), k), np.int64), np.zeros((len(sizes), k)), 0, 0
@@ -81,7 +100,7 @@ class BlockMaxIndex:
             scores = self._score_blocks(queries, query, block)
             pair, slot = np.nonzero((scores > 0) & (scores >= similarities[query, -1:]))
             found = self.row_in_slot[block[pair] * _BLOCK + slot]
-            score = scores[pair, slot] * (True if excluded is None else found != excluded[query[pair]])
+            score = scores[pair, slot] * (found != excluded[query[pair]])
             owner = np.concatenate([owners(np.full(len(sizes), k)), query[pair]])
             found, score = np.concatenate([rows.ravel(), found]), np.concatenate([similarities.ravel(), score])
             best = np.lexsort((found, -score, owner))[bounds_of(np.bincount(owner))[:-1, None] + np.arange(k)]

@@ -1,8 +1,8 @@
 """Score toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words that would measure a text's topic, since a few insults
-hardly move it. So the vectors are taken over the words and word stems that are significantly more common in toxic
-examples. Their document frequencies are counted over the whole corpus.
+hardly move it. So the vocabulary holds the words and word stems that are significantly more common in toxic examples,
+and one background term that stands for the text at large. Document frequencies are counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -24,13 +24,12 @@ from arcwalk.llm.words import BLANKS_AND_PUNCTUATION, Words
 from arcwalk.plans.scratch import Stored, materialize
 
 _STEM_BYTES = 6
-# The value that the G statistic of an unrelated term exceeds once in a thousand times.
-_LEAST_ASSOCIATION = 10.83
-# The weight of a standing vote for the base rate. It outweighs neighbours that are all far away.
-_PRIOR_VOTE = 0.25
+# The value that the G statistic of an unrelated term exceeds once in ten thousand times.
+_LEAST_ASSOCIATION = 15.14
+# Added to each cosine distance, so that one identical example does not silence all others.
+_LEAST_DISTANCE = 0.05
 _FILTER_SLOTS = 1 << 20
 _COUNTING_SLICE_BYTES = 4 << 20
-_EXAMPLES_PER_SEARCH = 256
 _NEWTON_STEPS = 50
 _VERDICT = "STRUCT<score DOUBLE, evidence ARRAY<STRUCT<doc_id BIGINT, label INT, similarity DOUBLE>>>"
 
@@ -70,22 +69,20 @@ class ToxicityModel:
         idf = _inverse_document_frequencies(docs, vocabulary)
         ids, answers, vectors = _example_vectors(sample.frame, vocabulary, idf)
         sample.discard()
-        index, votes = BlockMaxIndex.of(vectors, len(vocabulary)), np.zeros(len(ids))
-        for start in range(0, len(ids), _EXAMPLES_PER_SEARCH):
-            own = np.arange(start, min(start + _EXAMPLES_PER_SEARCH, len(ids)))
-            votes[own] = _vote_log_odds(index.nearest(vectors.slice(start, own[-1] + 1), neighbors, own), answers)
+        index = BlockMaxIndex.of(vectors, len(idf), neighbors)
+        votes = _vote(index.nearest(vectors, neighbors, excluded=np.arange(len(ids))), answers)
         return cls(vocabulary, idf, index, ids, answers, neighbors, _calibrate(votes, answers))
 
     def score(self, docs: DataFrame, *, evidence: int = 3) -> DataFrame:
         """``doc_id``, ``score`` and ``evidence`` of each row: the chance of label 1, and the nearest examples.
 
-        A score depends on the whole text and on nothing else, so ids may be null or repeated. A text without a term
-        of the vocabulary, such as a null or empty one, has no evidence and scores as such examples were labelled.
+        A score depends on the whole text and on nothing else, so ids may be null or repeated. A null or empty text
+        has only the background term, and scores like any text without a telling word.
         """
 
         def judge(texts: pa.Array) -> pa.Array:
             nearest = self.index.nearest(_vectors(texts, self.vocabulary, self.idf), self.neighbors)
-            scores = sigmoid(np.polyval(self.calibration, _vote_log_odds(nearest, self.labels)))
+            scores = sigmoid(np.polyval(self.calibration, _vote(nearest, self.labels)))
             shown = (nearest.similarities > 0) & (np.arange(self.neighbors) < evidence)
             rows = nearest.rows[shown]
             fields = [self.example_ids[rows], self.labels[rows], nearest.similarities[shown]]
@@ -105,24 +102,33 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+    """How often each text has each term. The background term comes last, and counts all terms and the text's end."""
     hashes, text = _terms(texts)
     may_be_known = np.zeros(_FILTER_SLOTS, bool)
     may_be_known[vocabulary & (_FILTER_SLOTS - 1)] = True
     likely = np.flatnonzero(may_be_known[hashes & (_FILTER_SLOTS - 1)])
     term = np.minimum(np.searchsorted(vocabulary, hashes[likely]), len(vocabulary) - 1)
     entries, counts = np.unique_counts((text[likely] << 32 | term)[vocabulary[term] == hashes[likely]])
-    return SparseRows(np.searchsorted(entries >> 32, np.arange(len(texts) + 1)), entries & 0xFFFFFFFF, counts)
+    bounds = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
+    return SparseRows(
+        bounds + np.arange(len(bounds)),
+        np.insert(entries & 0xFFFFFFFF, bounds[1:], len(vocabulary)),
+        np.insert(counts, bounds[1:], np.bincount(text, minlength=len(texts)) + 1),
+    )
 
 
 def _vectors(texts: pa.Array, vocabulary: np.ndarray, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of ``(1 + ln count) * idf``."""
+    """Unit vectors of ``sqrt(count) * idf``."""
     bounds, terms, counts = _term_counts(texts, vocabulary)
-    weights = (1 + np.log(counts)) * idf[terms]
+    weights = np.sqrt(counts) * idf[terms]
     return SparseRows(bounds, terms, weights / np.repeat(np.sqrt(sums(weights**2, bounds)), np.diff(bounds)))
 
 
 def _telling_terms(sample: Stored, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that go with label 1 most strongly, by the G statistic (Dunning, 1993)."""
+    """The sorted hashes of the terms that go with label 1 most strongly, by the G statistic (Dunning, 1993).
+
+    In a large sample even a slight lean is significant, so a term's rate must also reach the root of the base rate.
+    """
     positives, total = sample.metrics["positives"], sample.rows
     if positives in (0, total):
         return np.zeros(0, np.int64)
@@ -144,24 +150,23 @@ def _telling_terms(sample: Stored, max_terms: int) -> np.ndarray:
     telling = (
         counts.groupBy("term")
         .agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
-        .where((hits > n * rate) & (association >= _LEAST_ASSOCIATION))
+        .where((hits >= n * rate**0.5) & (association >= _LEAST_ASSOCIATION))
     )
     return np.sort(telling.orderBy(association.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Counted as if one more term, the last, stood in every document."""
+    """The background term is in every document, so its frequency is also their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         frequencies = np.zeros(len(vocabulary) + 1, np.int64)
         for rows in (part for batch in batches for part in slices(batch)):
             frequencies += np.bincount(_term_counts(rows["text"], vocabulary).terms, minlength=len(frequencies))
-            frequencies[-1] += rows.num_rows
         yield {"term": np.flatnonzero(frequencies), "n": frequencies[frequencies > 0]}
 
     counted = map_partitions(docs.select("text"), count, "term BIGINT, n BIGINT").groupBy("term").sum("n").toArrow()
     frequencies = np.bincount(*(column.to_numpy() for column in counted.columns), len(vocabulary) + 1)
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
 def _example_vectors(
@@ -179,11 +184,12 @@ def _example_vectors(
     return ids.to_numpy(), labels.to_numpy(), vectors
 
 
-def _vote_log_odds(nearest: Neighbors, labels: np.ndarray) -> np.ndarray:
-    """Each neighbour votes for its label with the square of its similarity."""
-    rate, weights = (labels.sum() + 1) / (len(labels) + 2), nearest.similarities**2
-    for_one = (weights * labels[nearest.rows]).sum(axis=1) if len(labels) else 0.0
-    return np.log((for_one + _PRIOR_VOTE * rate) / (weights.sum(axis=1) - for_one + _PRIOR_VOTE * (1 - rate)))
+def _vote(nearest: Neighbors, labels: np.ndarray) -> np.ndarray:
+    """The share of label 1 among the neighbours, each weighted by the inverse of its distance."""
+    if not len(labels):
+        return np.zeros(len(nearest.rows))
+    weights = (nearest.similarities > 0) / (1 - nearest.similarities + _LEAST_DISTANCE)
+    return (weights * labels[nearest.rows]).sum(axis=1) / np.maximum(weights.sum(axis=1), 1)
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
