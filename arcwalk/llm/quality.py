@@ -38,18 +38,19 @@ STATISTICS = (
 _STATISTICS_SCHEMA = ", ".join(f"{name} BIGINT" for name in STATISTICS)
 
 # Each feature is a statistic, what it is divided by, and its constraint: with -1, more of it never helps a text.
+# Of two features that split the examples equally well, the trees take the earlier.
 FEATURES = (
+    ("n_symbols", "n_words", -1),
+    ("n_capitals", "word_chars", -1),
+    ("n_exclamations", "n_words", -1),
+    ("n_dup_lines", "n_lines", -1),
+    ("n_repeat_words", "n_words", -1),
     ("n_words", None, 0),
     ("word_chars", "n_words", 0),
     ("n_distinct_words", "n_words", 0),
     ("n_words", "n_lines", 0),
     ("n_stops", "n_words", 0),
     ("n_digits", "word_chars", 0),
-    ("n_symbols", "n_words", -1),
-    ("n_capitals", "word_chars", -1),
-    ("n_exclamations", "n_words", -1),
-    ("n_dup_lines", "n_lines", -1),
-    ("n_repeat_words", "n_words", -1),
 )
 
 
