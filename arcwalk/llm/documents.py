@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.plans.scratch import materialize
+from arcwalk.plans.scratch import Sized, materialize
 
 # Ids may be null or repeated, so a row is known by its id and a hash of its text. Repeated rows share a key.
 ROW_KEY = ("key_id", "key_hash")
 _HASH_RANGE = 1 << 40
+# The key filter has about 32 bits per key, in at most this many 64-bit words.
+_MOST_FILTER_WORDS = 1 << 21
 
 
 def row_key(*more: str) -> list[Column]:
@@ -23,6 +25,22 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def join_back(rows: DataFrame, findings: Sized, how: str = "inner") -> DataFrame:
+    """Join heavy rows on ``ROW_KEY`` to what was found about some of them: an inner, left, semi or anti join.
+
+    A bit filter of bounded size, made from the findings' keys, lets most rows without a finding skip the shuffle.
+    """
+    slot = F.pmod("key_hash", F.lit(64 * min(findings.rows // 2 + 1, _MOST_FILTER_WORDS)))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    words = findings.frame.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    joined = marked.where(may_match).drop(*words.columns).join(findings.frame.hint("merge"), list(ROW_KEY), how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(marked.where(~may_match).drop(*words.columns), allowMissingColumns=True)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``doc_id``, ``label`` and ``text`` of at most ``max_examples`` documents, drawn by a hash of their id.
 

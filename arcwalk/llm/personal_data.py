@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.llm.documents import ROW_KEY, row_key, whole_row
+from arcwalk.llm.documents import ROW_KEY, join_back, row_key, whole_row
 from arcwalk.llm.spans import SPANS, Intervals, Rule, Span, masked, scan
 from arcwalk.llm.tasks import Columns, map_slices
 from arcwalk.plans.adjacency import supersede
@@ -110,16 +110,14 @@ class PersonalData:
 
         Spans are ordered by start, then by kind: the ``SEED_KINDS``, which may overlap, and ``identifier``.
         """
-        return self._with_spans("doc_id").select("doc_id", "spans")
+        rows = self.docs.select(*row_key(), "doc_id").join(self.findings.hinted, list(ROW_KEY), "left")
+        return rows.select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
     def redacted(self) -> DataFrame:
         """All rows and columns, with the spans masked in ``text``. A null text stays null."""
         row = F.col("row").withField("text", masked(F.col("row.text"), F.col("spans")))
-        return self._with_spans(whole_row()).select(row.alias("row")).select("row.*")
-
-    def _with_spans(self, column: Column | str) -> DataFrame:
-        rows = lookup(self.docs.select(*row_key(), column), self.findings, ROW_KEY, "left")
-        return rows.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+        rows = join_back(self.docs.select(*row_key(), whole_row()), self.findings, "left")
+        return rows.select(row.alias("row")).select("row.*")
 
 
 def _mentions(rows: pa.RecordBatch) -> Columns:
