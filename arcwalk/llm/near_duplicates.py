@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from arcwalk.llm import hyperminhash
 from arcwalk.llm.arrays import binary_array, bounds_of, bytes_of, mix, sums
-from arcwalk.llm.documents import ROW_KEY, row_key, whole_row
+from arcwalk.llm.documents import ROW_KEY, join_back, row_key, whole_row
 from arcwalk.llm.hyperminhash import BUCKETS
 from arcwalk.llm.tasks import Columns, map_groups, map_slices, slices
 from arcwalk.operators.components import weak_components
-from arcwalk.plans.joins import fan_out, lookup
+from arcwalk.plans.joins import lookup
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
 _SET_KEY = ("set_low", "set_high")
@@ -64,9 +64,9 @@ def drop_near_duplicates(
     verdicts = rows.groupBy(*ROW_KEY).agg(stays, F.count("*").alias("copies")).where("NOT stays OR copies > 1")
     surplus = materialize(verdicts, repeated=F.count_if("stays"))
     keyed = docs.select(*row_key(), whole_row())
-    kept = lookup(keyed, surplus, ROW_KEY, "anti")
+    kept = join_back(keyed, surplus, "anti")
     if surplus.metrics["repeated"]:
-        repeated = lookup(keyed, surplus.where("stays"), ROW_KEY, "semi")
+        repeated = join_back(keyed, surplus.where("stays"), "semi")
         kept = kept.unionByName(repeated.groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")
 
@@ -158,7 +158,7 @@ class _Linker:
             return members.select("id AS src", "id AS dst")
         keys = Sized(nodes.frame.select("id", *(f"keeper.{name}" for name in ROW_KEY)), nodes.rows)
         wanted = materialize(lookup(members.frame, keys, ["id"]))
-        fetched = fan_out(texts.drop("doc_id"), wanted, ROW_KEY).drop(*ROW_KEY).dropDuplicates(["cell", "id"])
+        fetched = join_back(texts.drop("doc_id"), wanted).drop(*ROW_KEY).dropDuplicates(["cell", "id"])
         return materialize(map_groups(fetched, "cell", self._link, "src BIGINT, dst BIGINT"))
 
     def _sketch(self, rows: pa.RecordBatch) -> Columns:
