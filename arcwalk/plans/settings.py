@@ -13,6 +13,7 @@ GROUP_ROWS = "spark.arcwalk.groupRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 500_000, GROUP_ROWS: 100_000}
 _FEWEST_ROWS_PER_TASK = 100_000
 _MOST_ROWS_PER_TASK = 4_000_000
+_SPARK_BROADCAST_DEFAULT = 10 * 1024 * 1024
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -20,9 +21,9 @@ def _setting(spark: SparkSession, name: str) -> int:
 
 
 def may_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes may be broadcast. Nothing may if the session has broadcast joins off."""
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and size < _setting(spark, BROADCAST_BYTES)
+    """Whether ``size`` bytes may be broadcast. If the session has lowered Spark's own limit, that holds as well."""
+    own_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size < _setting(spark, BROADCAST_BYTES) and (own_limit >= _SPARK_BROADCAST_DEFAULT or size <= own_limit)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
