@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcwalk.llm.arrays import binary_array, bounds_of, bytes_of, owners, ranges, run_bounds, sums
-from arcwalk.llm.documents import ROW_KEY, row_key
+from arcwalk.llm.documents import ROW_KEY, join_back, row_key
 from arcwalk.llm.suffixes import gram_hashes, minimizers, tied_suffixes
 from arcwalk.llm.tasks import Columns, column_function, columns_of, map_groups, map_partitions, slices
 from arcwalk.plans.joins import lookup
@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, bucket_rows: int =
     texts = docs.select(*row_key(), "doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     found = _SuffixSort(min_bytes, bucket_rows).repeated_spans(texts.drop("doc_id"))
     spans = F.coalesce("spans", F.array().cast(found.frame.schema["spans"].dataType))
-    return lookup(texts, found, ROW_KEY, "left").select(
+    return join_back(texts, found, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -84,7 +84,7 @@ class _SuffixSort:
         wanted = materialize(self._shared(anchored).groupBy(*ROW_KEY).agg(segments))
         anchored.discard()
         schema = f"{_SEGMENTS}, bucket BIGINT, pieces BIGINT, bytes BINARY, copy BIGINT"
-        cut = map_partitions(lookup(texts, wanted, ROW_KEY), self._cut, schema)
+        cut = map_partitions(join_back(texts, wanted), self._cut, schema)
         passes, spread = [self._sort(cut.withColumn("copy", F.xxhash64("copy", F.spark_partition_id())))], self.leads
         while passes[-1].metrics["unsettled"]:
             spread = max(1, spread // _NARROWING)
