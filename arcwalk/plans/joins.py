@@ -47,10 +47,14 @@ class HotKeys:
         rows = F.count_if("_own") / fraction
         matches = F.least(F.count_if(~F.col("_own")) / fraction, F.lit(limit))
         work = rows * F.greatest(matches / _OUTPUT_DISCOUNT, F.lit(1))
+        return cls.by_work(keys.sample(fraction, seed=0).groupBy(*on).agg(work.alias("work")), on, salt=salt)
+
+    @classmethod
+    def by_work(cls, keys: DataFrame, on: Sequence[str], *, salt: str = "_salt") -> HotKeys:
+        """Choose among distinct keys whose ``work``, in rows, is known already."""
+        spark = keys.sparkSession
         hot = (
-            keys.sample(fraction, seed=0)
-            .groupBy(*on)
-            .agg(F.ceil(work / limit).alias("_pieces"))
+            keys.select(*on, F.ceil(F.col("work") / hot_key_rows(spark)).alias("_pieces"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"))
             .limit(_MOST_HOT_KEYS)
@@ -82,6 +86,10 @@ class HotKeys:
         every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         return self._with_pieces(frame).select(*frame.columns, every_piece.alias(self.salt))
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the side that has these hot keys to a table with few rows per key."""
+        return self.split(rows).join(self.replicate(table), [*self.on, *self.salts], how).drop(*self.salts)
+
     def _with_pieces(self, frame: DataFrame) -> DataFrame:
         hot = self.pieces.select(*(F.col(key).alias(f"_hot_{key}") for key in self.on), "_pieces")
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.on]
@@ -97,8 +105,7 @@ def lookup(
     """
     if table.fits_broadcast:
         return rows.join(table.hinted, list(on), how)
-    hot = HotKeys.find(rows if keys_from is None else keys_from, on)
-    return hot.split(rows).join(hot.replicate(table.frame), [*on, *hot.salts], how).drop(*hot.salts)
+    return HotKeys.find(rows if keys_from is None else keys_from, on).join(rows, table.frame, how)
 
 
 def fan_out(rows: DataFrame, table: Sized, on: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -105,6 +105,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def result_only(work: Callable[[], DataFrame]) -> Stored:
+    """Materialize the frame that ``work`` builds, and free all tables that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, work())
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in shared storage that lasts until the application ends."""
     return f"{_run_folder(spark, _shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
