@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Eighteen digits always fit a 64-bit integer.
@@ -36,11 +36,15 @@ class LineFormat:
         """Whether the line is a header or comment. Labels may start with ``#``, so their files have none."""
         return F.lit(False) if self.labels else line.startswith("#")
 
-    def ends(self, line: Column) -> tuple[Column, Column]:
-        """The source and target of a line that holds an edge."""
-        id_type = "string" if self.labels else "long"
-        source, target = (F.regexp_extract(line, self._pattern, group).try_cast(id_type) for group in (1, 2))
-        return source, target
+    def with_ends(self, lines: DataFrame) -> DataFrame:
+        """Add the ``src`` and ``dst`` of each ``line_text``; both are null if it holds no edge."""
+        # A match leaves the two fields around a line feed, which no line has. Passing that through a generator keeps
+        # the optimizer from copying the expression into every later filter.
+        matched = F.regexp_replace("line_text", f"{self._pattern}(?s:.*)", "$1\n$2")
+        fields, id_type = F.col("_fields"), "string" if self.labels else "long"
+        ends = (F.when(fields.contains("\n"), F.substring_index(fields, "\n", side).cast(id_type)) for side in (1, -1))
+        parsed = lines.withColumn("_fields", F.explode(F.array(matched)))
+        return parsed.withColumns(dict(zip(("src", "dst"), ends))).drop("_fields")
 
     @property
     def _pattern(self) -> str:

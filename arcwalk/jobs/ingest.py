@@ -59,10 +59,10 @@ def audit_dump(lines: DataFrame) -> DataFrame:
     file name and then line. ``first_bad_line`` is the first line that is neither an edge nor a comment.
     """
     kind = F.col("kind")
-    source, target = (F.when(kind == "edge", end) for end in NUMBERS.ends(F.col("line_text")))
     alike = (
-        lines.withColumn("kind", line_class(F.col("line_text")))
-        .groupBy("file_name", "kind", source.alias("src"), target.alias("dst"))
+        NUMBERS.with_ends(lines)
+        .withColumn("kind", F.when(F.isnotnull("src"), "edge").otherwise(line_class(F.col("line_text"))))
+        .groupBy("file_name", "kind", "src", "dst")
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
     )
     alike = materialize(alike).frame

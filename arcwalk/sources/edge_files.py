@@ -31,14 +31,9 @@ def sift_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     One pass over the files thus feeds both an edge table and a quarantine.
     """
     line = F.col("line_text")
-    is_edge = NUMBERS.is_edge(line)
-    source, target = NUMBERS.ends(line)
-    return lines.where(~NUMBERS.is_comment(line)).select(
-        "file_name",
-        F.when(is_edge, source).alias("src"),
-        F.when(is_edge, target).alias("dst"),
-        F.when(~is_edge, _refusal().cast("string") if strict else line).alias("line_text"),
-    )
+    malformed = F.when(F.isnull("src"), _refusal().cast("string") if strict else line)
+    parsed = NUMBERS.with_ends(lines.where(~NUMBERS.is_comment(line)))
+    return parsed.select("file_name", "src", "dst", malformed.alias("line_text"))
 
 
 def split_sifted(sifted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,12 +51,10 @@ def read_edges(
 
 
 def _parse(lines: DataFrame, line_format: LineFormat, harmless: Column, strict: bool) -> DataFrame:
-    line = F.col("line_text")
-    keep = line_format.is_edge(line)
+    keep = F.isnotnull("src")
     if strict:
         keep = F.when(keep, True).when(harmless, False).otherwise(_refusal())
-    source, target = line_format.ends(line)
-    return lines.where(keep).select("file_name", source.alias("src"), target.alias("dst"))
+    return line_format.with_ends(lines).where(keep).select("file_name", "src", "dst")
 
 
 def _refusal() -> Column:

@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 
 from arcwalk.plans.scratch import materialize
 
+# Endings of the compressed files that one task must unpack from start to end.
+_UNSPLITTABLE = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 lines of a file, folder or glob, as ``file_name`` (without folder) and ``line_text``."""
+    """The UTF-8 lines of a file, folder or glob, as ``file_name`` (without folder) and ``line_text``.
+
+    If the input lies in too few unsplittable files to keep half the cores busy, its lines are dealt out first.
+    """
     lines = spark.read.text(path)
     if "file_name" in lines.columns:
         lines = spark.read.schema("value STRING, file_name STRING").text(path)
     else:
         lines = lines.withColumn("file_name", _unescaped("_metadata.file_name"))
-    return lines.selectExpr("file_name", "value AS line_text")
+    lines = lines.selectExpr("file_name", "value AS line_text")
+    unsplittable = sum(name.endswith(_UNSPLITTABLE) for name in lines.inputFiles())
+    is_bottleneck = 0 < unsplittable <= spark.sparkContext.defaultParallelism // 2
+    return lines.hint("rebalance", "line_text") if is_bottleneck else lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
