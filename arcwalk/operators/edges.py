@@ -135,7 +135,7 @@ def prune_dead_ends(edges: DataFrame) -> DataFrame:
     """The distinct edges whose target has an out-edge. This is one pass, so it can leave new dead ends."""
     valid = valid_edges(edges)
     onward = materialize(valid.selectExpr("src AS dst").distinct())
-    return lookup(valid, onward, ["dst"], "semi").select("src", "dst").distinct()
+    return lookup(valid.distinct(), onward, ["dst"], "semi", keys_from=valid).select("src", "dst")
 
 
 def sample_subgraph(edges: DataFrame, fraction: float, seed: int = 0) -> DataFrame:

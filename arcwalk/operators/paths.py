@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from arcwalk.operators.edges import drop_self_pairs, simple_edges, valid_edges, vertices
 from arcwalk.operators.search import Reach, Seating, search
-from arcwalk.plans.adjacency import Adjacency
+from arcwalk.plans.adjacency import Adjacency, supersede
 from arcwalk.plans.joins import colocate, with_ends
 from arcwalk.plans.scratch import Sized, materialize, materialize_all
 
@@ -30,11 +30,14 @@ class AllPairs:
     def of(cls, edges: DataFrame, *, max_hops: int | None = None) -> AllPairs:
         """Search from every vertex. Text ids are swapped for numbers while the search runs."""
         graph = materialize(simple_edges(edges))
-        if not isinstance(edges.schema["src"].dataType, StringType):
-            return cls(search(graph, max_hops=max_hops), None)
-        codes = materialize(vertices(graph.frame).withColumn("code", F.monotonically_increasing_id()))
-        coded = materialize(with_ends(graph.frame, codes).selectExpr("src_code AS src", "dst_code AS dst"))
-        return cls(search(coded, max_hops=max_hops), codes.select("code AS id", "id AS label"))
+        labels = None
+        if isinstance(edges.schema["src"].dataType, StringType):
+            codes = materialize(vertices(graph.frame).withColumn("code", F.monotonically_increasing_id()))
+            graph = supersede(graph, with_ends(graph.frame, codes).selectExpr("src_code AS src", "dst_code AS dst"))
+            labels = codes.select("code AS id", "id AS label")
+        reach = search(graph, max_hops=max_hops)
+        graph.discard()
+        return cls(reach, labels)
 
     @property
     def diameter(self) -> int:
@@ -80,10 +83,15 @@ class AllPairs:
 
 def shortest_paths(edges: DataFrame, *, max_hops: int | None = None, edge_weight: int = 1) -> DataFrame:
     """The distance table of the pairs within ``max_hops``, every edge weighing ``edge_weight``."""
+    weighted = weighted_distance(edge_weight)
+    return AllPairs.of(edges, max_hops=max_hops).distances().withColumn("distance", weighted)
+
+
+def weighted_distance(edge_weight: int) -> Column:
+    """The ``distance`` in edges as a total weight, where every edge weighs the same."""
     if edge_weight < 1:
         raise ValueError("edge_weight must be positive")
-    distances = AllPairs.of(edges, max_hops=max_hops).distances()
-    return distances.withColumn("distance", F.col("distance") * edge_weight)
+    return F.col("distance") * edge_weight
 
 
 def distances_from(edges: DataFrame, sources: DataFrame, *, max_hops: int | None = None) -> DataFrame:
@@ -103,16 +111,20 @@ def min_distance(candidates: DataFrame) -> DataFrame:
 
 
 def distance_candidates(distances: DataFrame, edges: DataFrame, edge_weight: int = 1) -> DataFrame:
-    """The known pairs, each once, together with their extensions by one edge of the simple graph."""
-    graph, known = materialize_all(simple_edges(edges), min_distance(drop_self_pairs(distances)))
-    tips = colocate(known.select("src", "dst AS id", "distance"), ["src"], graph)
-    ends = Adjacency.of(graph, crowded=True).spread(tips)
-    return ends.selectExpr("src", "id AS dst", f"distance + IF(moved, {edge_weight}, 0) AS distance")
+    """Every known row, and its extension by every edge that leaves its ``dst``. Repeats and self-loops stay."""
+    return _with_extensions(*materialize_all(distances, valid_edges(edges)), edge_weight)
 
 
 def relax_distances(distances: DataFrame, edges: DataFrame, edge_weight: int = 1) -> DataFrame:
     """One relaxation: extend every known pair by an edge and keep the least distance of each pair."""
-    return min_distance(drop_self_pairs(distance_candidates(distances, edges, edge_weight)))
+    known, graph = materialize_all(min_distance(distances), simple_edges(edges))
+    return min_distance(drop_self_pairs(_with_extensions(known, graph, edge_weight)))
+
+
+def _with_extensions(known: Sized, graph: Sized, edge_weight: int) -> DataFrame:
+    tips = colocate(known.select("src", "dst AS id", "distance"), ["src"], graph)
+    ends = Adjacency.of(graph, crowded=True).spread(tips)
+    return ends.selectExpr("src", "id AS dst", f"distance + IF(moved, {edge_weight}, 0) AS distance")
 
 
 def changed_distances(old: DataFrame, new: DataFrame) -> DataFrame:

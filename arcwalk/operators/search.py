@@ -11,6 +11,7 @@ All functions here take the edges of a simple graph with 64-bit ids.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,11 +25,13 @@ from arcwalk.plans.adjacency import Adjacency, Step
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import colocate, lookup
 from arcwalk.plans.scratch import Sized, Stored, materialize
-from arcwalk.plans.settings import task_count
+from arcwalk.plans.settings import shuffle_partitions, task_count
 
 BATCH_SIZE = 64
 
 _NEIGHBORHOOD_HOPS = 5
+_MOST_LAYERS = 6
+_CELL = ["batch", "id"]
 
 
 @dataclass(frozen=True)
@@ -140,21 +143,79 @@ def waves(
     """
     state = _starting_state(seating, known, depth)
     with Adjacency.of(edges, crowded=seating.batches > 1) as graph:
-        steps = [_hop(graph, done) for done in range(graph.steps_per_job)]
+        yield from (_chained_waves if edges.fits_broadcast else _frontier_waves)(graph, seating, state, depth, max_hops)
+
+
+def _chained_waves(
+    graph: Adjacency, seating: Seating, state: Sized, depth: int, max_hops: int | None
+) -> Iterator[Reach]:
+    """The plan for broadcast edges: each job takes the whole state through several hops."""
+    steps = [_hop(graph, done) for done in range(graph.steps_per_job)]
+    while max_hops is None or depth < max_hops:
+        hops = graph.steps_per_job if max_hops is None else min(graph.steps_per_job, max_hops - depth)
+        depth += hops
+        moved = _arranged(state, seating, graph.edges)
+        for step in steps[:hops]:
+            moved = step(moved)
+        # The column new_k holds the sources that arrived k hops before the end of the job.
+        masks = {depth - age: f"new_{age}" for age in range(hops)}
+        stored = materialize(moved, **{mask: F.expr(f"sum(bit_count({mask}))") for mask in masks.values()})
+        wave = _wave(seating, stored, masks)
+        yield wave
+        if wave.exhausted:
+            return
+        state = stored.derive(_unfinished(stored, seating))
+
+
+def _frontier_waves(
+    graph: Adjacency, seating: Seating, state: Sized, depth: int, max_hops: int | None
+) -> Iterator[Reach]:
+    """The plan for large edge tables: a hop shuffles only its frontier and writes only its arrivals."""
+    frontier = state.frame.where("new_0 <> 0").selectExpr(*_CELL, "new_0 AS mask")
+    with closing(_Visits()) as visits:
+        visits.add(state.frame.selectExpr(*_CELL, "seen AS mask"))
         while max_hops is None or depth < max_hops:
-            hops = graph.steps_per_job if max_hops is None else min(graph.steps_per_job, max_hops - depth)
-            depth += hops
-            moved = _arranged(state, seating, edges)
-            for step in steps[:hops]:
-                moved = step(moved)
-            # The column new_k holds the sources that arrived k hops before the end of the job.
-            masks = {depth - age: f"new_{age}" for age in range(hops)}
-            stored = materialize(moved, **{mask: F.expr(f"sum(bit_count({mask}))") for mask in masks.values()})
-            wave = _wave(seating, stored, masks)
-            yield wave
-            if wave.exhausted:
+            depth += 1
+            offered = graph.spread(frontier).where("moved").groupBy(*_CELL).agg(F.bit_or("mask").alias("offered"))
+            new = offered.join(visits.merged(), _CELL, "left").selectExpr(*_CELL, "offered & ~nvl(mask, 0) AS mask")
+            arrivals = materialize(new.where("mask <> 0"), pairs=F.expr("sum(bit_count(mask))"))
+            pairs_at = {depth: arrivals.metrics["pairs"]} if arrivals.rows else {}
+            found = arrivals.frame.selectExpr(*_CELL, f"{depth} AS distance", "mask")
+            yield Reach(seating, found, pairs_at, exhausted=not pairs_at)
+            if not pairs_at:
                 return
-            state = stored.derive(_unfinished(stored, seating))
+            visits.fold(Sized(found.select("batch").distinct(), seating.batches))
+            frontier = visits.add(arrivals.frame)
+
+
+class _Visits:
+    """Where the sources have been: layers that are cached with one partitioning, and so merge without a shuffle."""
+
+    def __init__(self) -> None:
+        self._layers: list[DataFrame] = []
+        self._folded: Stored | None = None
+
+    def add(self, stored: DataFrame) -> DataFrame:
+        partitions = shuffle_partitions(stored.sparkSession)
+        self._layers.append(stored.repartition(partitions, *_CELL).persist())
+        return self._layers[-1]
+
+    def merged(self) -> DataFrame:
+        return reduce(DataFrame.union, self._layers).groupBy(*_CELL).agg(F.bit_or("mask").alias("mask"))
+
+    def fold(self, searching: Sized) -> None:
+        """Once there are many layers, make them one, without the batches that have finished."""
+        if len(self._layers) >= _MOST_LAYERS:
+            folded = materialize(lookup(self.merged(), searching, ["batch"], "semi"))
+            self.close()
+            self._folded = folded
+            self.add(folded.frame)
+
+    def close(self) -> None:
+        while self._layers:
+            self._layers.pop().unpersist()
+        if self._folded is not None:
+            self._folded.discard()
 
 
 def _starting_state(seating: Seating, known: DataFrame | None, depth: int) -> Sized:

@@ -132,14 +132,16 @@ def seed_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.seed_distances(follows(spark, data_dir))
 
 
-DISTANCE_CANDIDATES_SQL = f"""
-    WITH {common.simple_graph("follow_edges")}
+_WITHIN_TWO_EDGES = """
     SELECT src, dst, 1 AS distance FROM e UNION ALL SELECT a.src, b.dst, 2 FROM e a JOIN e b ON a.dst = b.src"""
 
+DISTANCE_CANDIDATES_SQL = f"WITH {common.all_edges('circle_edges')} {_WITHIN_TWO_EDGES}"
+
 
 def distance_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row for every way of one or two follows between two accounts."""
-    return paths.distance_candidates(seed_distances(spark, data_dir), follows(spark, data_dir))
+    """A row for every way of one or two edges through the circles, repeated edges and self-loops included."""
+    edges = circles(spark, data_dir)
+    return paths.distance_candidates(paths.seed_distances(edges), edges)
 
 
 MIN_DISTANCE_SQL = f"SELECT src, dst, min(distance) AS distance FROM ({DISTANCE_CANDIDATES_SQL}) GROUP BY ALL"
@@ -150,7 +152,9 @@ def min_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.min_distance(distance_candidates(spark, data_dir))
 
 
-RELAX_DISTANCES_SQL = f"SELECT * FROM ({MIN_DISTANCE_SQL}) WHERE src <> dst"
+RELAX_DISTANCES_SQL = f"""
+    WITH {common.all_edges("follow_edges")}
+    SELECT src, dst, min(distance) AS distance FROM ({_WITHIN_TWO_EDGES}) WHERE src <> dst GROUP BY ALL"""
 
 
 def relax_distances(spark: SparkSession, data_dir: str) -> DataFrame:
