@@ -12,21 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import stacked, unfold
+from arcwalk.operators.closed_walks import counts_up_to_six
 from arcwalk.operators.edges import PAIR, link_ends, links
 from arcwalk.operators.two_sided import PairSearch
-from arcwalk.operators.wedges import SPAN, first_legs, outranks, ranked_links, second_legs, spans, wedges
+from arcwalk.operators.wedges import (
+    SPAN,
+    cycles_through_edges,
+    first_legs,
+    outranks,
+    ranked_links,
+    second_legs,
+    spans,
+    wedges,
+)
 from arcwalk.plans.joins import fan_out, lookup
 from arcwalk.plans.scratch import Sized, materialize
 
 
 def cycle_counts(edges: DataFrame, max_length: int = 4) -> DataFrame:
-    """The exact number of ``cycles`` of each ``cycle_length`` from 2 to ``max_length``, without listing them."""
+    """The exact number of ``cycles`` of each ``cycle_length`` from 2 to ``max_length``, without listing them.
+
+    Beyond length 6 their halves have to be listed, which is costly where several hubs share their neighbours.
+    """
     _check_length(max_length)
     ranked = ranked_links(edges)
     counts = ranked.frame.selectExpr("2 AS cycle_length", "count_if(down AND up) AS cycles")
-    if max_length > 4:
-        return counts.union(_counts_from_halves(ranked, max_length))
-    if max_length > 2:
+    if max_length > 6:
+        counts = counts.union(_counts_from_halves(ranked, max_length))
+    elif max_length > 4:
+        counts = counts.union(counts_up_to_six(ranked))
+    elif max_length > 2:
         totals = spans(wedges(first_legs(ranked), second_legs(ranked)), ranked).selectExpr(
             "coalesce(sum(triangles), 0) AS triangles", "coalesce(sum(squares), 0) AS squares"
         )
@@ -34,6 +49,11 @@ def cycle_counts(edges: DataFrame, max_length: int = 4) -> DataFrame:
     return counts.where(F.col("cycle_length") <= max_length)
 
 
+def cycles_per_edge(edges: DataFrame) -> DataFrame:
+    """Each edge on a cycle of up to four vertices, with the ``cycles_2``, ``cycles_3`` and ``cycles_4`` through it."""
+    return cycles_through_edges(ranked_links(edges)).drop("mutual_triangles")
+
+
 def list_cycles(edges: DataFrame, max_length: int = 4) -> DataFrame:
     """Every cycle of up to ``max_length`` vertices: ``v1`` is its smallest id and ``v2``, ... follow its edges."""
     _check_length(max_length)
@@ -70,14 +90,18 @@ def shortest_cycle_per_vertex(edges: DataFrame) -> DataFrame:
     return known.frame.join(found.hinted, "id", "left").selectExpr("id", "IF(mutual, 2, distance) AS cycle_length")
 
 
-def triangles_closed_by(added: Sized, edges: DataFrame) -> DataFrame:
+def triangles_closed_by(added: Sized, edges: DataFrame, leading: DataFrame | None = None) -> DataFrame:
     """The 3-cycles ``v1``, ``v2``, ``v3`` of the simple graph ``edges`` that use one of its ``added`` edges.
 
+    If ``leading`` has the edges that end where an added one starts, ``edges`` needs only those that go on from one.
     Each added edge looks around its quieter end, so an edge at a hub costs no more than any other.
     """
     # The third vertex lies ``ahead`` of the added edge's target, and behind its source.
     ends = Sized(added.frame.selectExpr(unfold(id=("dst", "src"), ahead=(True, False))).distinct(), 2 * added.rows)
-    every_turn = edges.selectExpr(unfold(id=("src", "dst"), ahead=(True, False), third=("dst", "src")))
+    every_turn = stacked(
+        edges.selectExpr("src AS id", "true AS ahead", "dst AS third"),
+        (edges if leading is None else leading).selectExpr("dst AS id", "false AS ahead", "src AS third"),
+    )
     nearby = materialize(lookup(every_turn, ends, ["id", "ahead"], "semi"))
 
     counts = ends.derive(nearby.frame.groupBy("id", "ahead").count())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from arcwalk.functions.formats import cycle_report_text
 from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.edges import PAIR, distinct_edges, prune_dead_ends, transposed
-from arcwalk.operators.wedges import SPAN, first_legs, ranked_links, second_legs, spans, wedges
+from arcwalk.operators.wedges import SPAN, first_legs, ranked_links, second_legs, spans, wedges, wedges_of
 from arcwalk.plans.joins import colocate, fan_out, lookup
 from arcwalk.plans.scratch import Sized, materialize
 
@@ -106,7 +106,7 @@ def _short_returns(edges: DataFrame) -> DataFrame:
     open_legs = lookup(second.frame, settled.where("at_4").select("id AS middle"), ["middle"], "anti")
     squares = closing.where("square").select(*SPAN, "outward_paths", "homeward_paths")
     middles = (
-        lookup(wedges(first_legs(ranked), second.derive(open_legs)), squares, SPAN)
+        wedges_of(squares, ranked, second.derive(open_legs))
         .where("(outward AND homeward_paths > int(homeward)) OR (homeward AND outward_paths > int(outward))")
         .selectExpr("middle AS id", "true AS at_4")
     )

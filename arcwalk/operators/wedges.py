@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.functions.rows import unfold
-from arcwalk.operators.edges import link_ends, links
-from arcwalk.plans.joins import colocate, fan_out, with_ends
+from arcwalk.functions.rows import stacked, unfold
+from arcwalk.operators.edges import PAIR, link_ends, links
+from arcwalk.plans.joins import HotKeys, colocate, fan_out, lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
 SPAN = ["anchor", "far"]
@@ -27,7 +27,8 @@ def ranked_links(edges: DataFrame) -> Stored:
     """One row per pair of joined vertices that both have in- and out-edges, so might lie on a cycle.
 
     The columns are ``high`` and ``low`` by rank, their ``_degree`` and their ``_loop`` (has a self-loop), and
-    ``down`` and ``up`` for the edge from high to low and the edge back.
+    ``down`` and ``up`` for the edge from high to low and the edge back. Its metric ``typical_degree`` is the mean
+    degree of the low ends.
     """
     pairs = materialize(links(edges)).frame
     facts = [F.expr("count(*) AS degree"), F.expr("bool_or(id = other) AS loop")]
@@ -40,7 +41,8 @@ def ranked_links(edges: DataFrame) -> Stored:
             *(f"IF(upright, dst{fact}, src{fact}) AS low{fact}" for fact in ("", "_degree", "_loop")),
             "IF(upright, forward, backward) AS down",
             "IF(upright, backward, forward) AS up",
-        )
+        ),
+        typical_degree=F.avg("low_degree"),
     )
 
 
@@ -101,3 +103,42 @@ def spans(paths: DataFrame, ranked: Sized) -> DataFrame:
     direct = ranked.select("high AS anchor", "low AS far", "down", "up")
     closed = summary.join(direct.hinted, SPAN, "left").fillna(False, ["down", "up"])
     return closed.withColumn("triangles", F.expr("IF(up, outward_paths, 0)"))
+
+
+def wedges_of(chosen: Sized, ranked: Sized, second: Sized) -> DataFrame:
+    """The wedges of some :func:`spans`, each with its span's columns. Only their anchors are joined again."""
+    anchors = chosen.derive(chosen.frame.selectExpr("anchor AS high").distinct())
+    paths = wedges(first_legs(ranked.derive(lookup(ranked.frame, anchors, ["high"], "semi"))), second)
+    if chosen.fits_broadcast:
+        return paths.join(chosen.hinted, SPAN)
+    sizes = chosen.frame.withColumn("work", F.expr("outward_paths + homeward_paths"))
+    return HotKeys.by_work(sizes, SPAN).join(paths, chosen.frame)
+
+
+def cycles_through_edges(ranked: Sized) -> DataFrame:
+    """Each edge on a short cycle, with how many use it: ``cycles_2``, ``cycles_3`` and ``cycles_4``.
+
+    ``mutual_triangles`` counts those of its 3-cycles whose three edges are all mutual.
+    """
+    second = second_legs(ranked)
+    closing = spans(wedges(first_legs(ranked), second), ranked).where("squares > 0 OR triangles > 0")
+    chosen = materialize(closing.select(*SPAN, "outward_paths", "homeward_paths", "down", "up"))
+    counted = wedges_of(chosen, ranked, second).selectExpr(
+        *SPAN,
+        "middle",
+        "int(outward AND up) AS closed",
+        "int(outward AND homeward AND down AND up) AS mutual",
+        "IF(outward, homeward_paths - int(homeward), 0) AS ways_home",
+        "IF(homeward, outward_paths - int(outward), 0) AS ways_out",
+    )
+    credits = unfold(
+        src=("anchor", "middle", "far", "far", "middle"),
+        dst=("middle", "far", "anchor", "middle", "anchor"),
+        cycles_3=("closed", "closed", "closed", 0, 0),
+        cycles_4=("ways_home", "ways_home", "0L", "ways_out", "ways_out"),
+        mutual_triangles=("mutual", "mutual", "mutual", 0, 0),
+    )
+    turns = unfold(src=("high", "low"), dst=("low", "high"))
+    pairs = ranked.frame.where("down AND up").selectExpr(turns, "1 AS cycles_2")
+    every = stacked(pairs, counted.selectExpr(credits).where("cycles_3 + cycles_4 > 0")).fillna(0)
+    return every.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in every.columns if name not in PAIR))
