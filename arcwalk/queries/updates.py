@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.plans.scratch import scratch_path
 from arcwalk.queries import common
-from arcwalk.queries.common import ALL_CIRCLE_EDGES, circles, follows
+from arcwalk.queries.common import ALL_CIRCLE_EDGES, circles, follows, landmark_ids
 from arcwalk.sources.tables import read_table
 from arcwalk.stores.degrees import DegreeStore
 from arcwalk.stores.distances import DistanceStore
 from arcwalk.stores.follows import FollowStore
 from arcwalk.stores.friend_lists import FriendListStore
+from arcwalk.stores.landmarks import LandmarkStore
 from arcwalk.streaming.edges import ClosedCycleStream, DegreeStream, EdgeIngestStream, ShortestPathStream
 from arcwalk.streaming.events import DailyFollowerStream, FollowBackStream, FollowerCountStream
 from arcwalk.streaming.replay import delivery_number, replay
@@ -62,6 +61,24 @@ def merge_follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+_FROM_LANDMARKS = "WHERE src IN (SELECT account_id FROM landmarks)"
+
+REPAIR_DISTANCES_SQL = f"""
+    WITH RECURSIVE before AS (SELECT DISTINCT src, dst FROM follow_edges WHERE src <> dst),
+    after AS (SELECT src, dst FROM ({MERGE_FOLLOW_EVENTS_SQL}) WHERE src <> dst),
+    {common.distances("old", "before", f"before {_FROM_LANDMARKS}")},
+    {common.distances("new", "after", f"after {_FROM_LANDMARKS}")}
+    SELECT src AS landmark, dst AS id, old.distance AS old_distance, new.distance AS new_distance
+    FROM old FULL JOIN new USING (src, dst) WHERE old.distance IS DISTINCT FROM new.distance"""
+
+
+def repair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the distances from the landmarks, repair them after the event log, and return those that changed."""
+    store = LandmarkStore(spark, scratch_path(spark, "landmark-store"))
+    store.load_snapshot(follows(spark, data_dir), landmark_ids(spark, data_dir))
+    return store.merge(read_table(spark, data_dir, "follow_events"), "log").frame
+
+
 UPSERT_DEGREE_TABLE_SQL = f"""
     WITH {common.all_edges(ALL_CIRCLE_EDGES)}, {common.DEGREES},
     old AS (SELECT unnest([src, dst]) FROM circle_edges WHERE src IS NOT NULL AND dst IS NOT NULL),
@@ -128,8 +145,8 @@ STREAM_DAILY_FOLLOWERS_SQL = f"""
 
 
 def stream_daily_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the event log in order of receipt, and return each account's follows and unfollows per day."""
-    job = DailyFollowerStream(spark, scratch_path(spark, "daily-followers"), log_disorder=timedelta(days=1))
+    """Stream the event log, and return each account's follows and unfollows per day."""
+    job = DailyFollowerStream(spark, scratch_path(spark, "daily-followers"))
     return replay(job, read_table(spark, data_dir, "follow_events"), arrival="received_at")
 
 

@@ -4,7 +4,8 @@ A batch is one folder, ``<serial>.<level>.<name>.<attempt>``, and counts from th
 in it. Folders are never changed or removed. So a stopped write leaves the table as it was, readers are never
 disturbed, and a batch costs a write of its own rows and not of the table. A table has one writer.
 
-To keep the folders that a reader needs few, every 16 of one level are folded into one of the next.
+To keep the folders that a reader needs few, every 16 of one level are folded into one of the next. Every file is
+sorted by the table's leading key and has small pages, so a small batch finds its keys without scanning the table.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,10 @@ from arcwalk.plans.scratch import Sized
 _SNAPSHOT_LEVEL = 99
 _FOLDED = "folded"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": 2_000}
+# The keys of a batch with up to so many rows are fetched, and covered with so many ranges for Parquet to skip by.
+_MOST_LISTED_KEYS = 100_000
+_KEY_RANGES = 64
 
 
 class _Batch(NamedTuple):
@@ -39,12 +46,15 @@ class _Batch(NamedTuple):
 class BatchTable(ABC):
     """The list of batches that both kinds of table keep."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *, fold_every: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, *, sort_key: str | None = None, fold_every: int = 16
+    ) -> None:
         if fold_every < 2:
             raise ValueError("it takes at least two batches to fold")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.sort_key = sort_key or self.schema.names[0]
         self._fold_every = fold_every
 
     @abstractmethod
@@ -85,18 +95,28 @@ class BatchTable(ABC):
         self._write(rows, name, level)
         while len(peers := [batch for batch in self._live() if batch.level == level]) >= self._fold_every:
             level += 1
-            self._write(self._combined(peers), _FOLDED, level)
+            self._write(self._combined(peers).repartitionByRange(self.sort_key, *self.schema.names), _FOLDED, level)
         return True
 
     def _write(self, rows: DataFrame, name: str, level: int) -> None:
         serial = max((batch.serial for batch in self._batches()), default=-1) + 1
         folder = f"{serial:08d}.{level}.{name}.{uuid.uuid4().hex[:12]}"
-        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.to(self.schema).sortWithinPartitions(self.sort_key).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self.path}/{folder}")
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(batch.path for batch in batches))
 
+    def _around(self, keys: Sized) -> Column:
+        """A filter that passes every row with one of these sort keys, and skips the widest gaps between them."""
+        if keys.rows > _MOST_LISTED_KEYS:
+            return F.lit(True)
+        values = sorted(keys.frame.select(self.sort_key).dropna().toArrow()[0].unique().to_pylist())
+        gaps = sorted(range(1, len(values)), key=lambda place: values[place - 1] - values[place])[: _KEY_RANGES - 1]
+        cuts = pairwise(sorted({0, *gaps, len(values)}))
+        covered = (F.col(self.sort_key).between(values[start], values[end - 1]) for start, end in cuts)
+        return reduce(lambda either, other: either | other, covered, F.lit(False))
+
 
 class AppendTable(BatchTable):
     """A table that only grows."""
@@ -108,9 +128,13 @@ class AppendTable(BatchTable):
     def read(self) -> DataFrame:
         return self._scan(self._live())
 
+    def near(self, keys: Sized) -> DataFrame:
+        """Part of the table, with at least the rows whose sort key is among ``keys``."""
+        return self.read().where(self._around(keys))
+
     def unseen(self, rows: Sized) -> DataFrame:
         """Those of some distinct rows that the table lacks. Few rows are broadcast, sparing the table a shuffle."""
-        stored = self.read()
+        stored = self.near(rows)
         if rows.fits_broadcast:
             stored = stored.join(rows.hinted, self.schema.names, "semi")
         return rows.frame.join(stored, self.schema.names, "anti")
@@ -125,7 +149,7 @@ class UpsertTable(BatchTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], *, fold_every: int = 16
     ) -> None:
-        super().__init__(spark, path, schema, fold_every=fold_every)
+        super().__init__(spark, path, schema, sort_key=keys[0], fold_every=fold_every)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_name: str) -> bool:
@@ -145,8 +169,9 @@ class UpsertTable(BatchTable):
         return self._current(lambda rows: rows)
 
     def rows_for(self, keys: Sized) -> DataFrame:
-        """The current rows of some distinct keys. Few keys are broadcast, which spares the table a shuffle."""
-        return self._current(lambda rows: rows.join(keys.select(*self.keys).hinted, self.keys, "semi"))
+        """The current rows of some distinct keys, or leading parts of keys. Few are broadcast, sparing a shuffle."""
+        on, nearby = [name for name in self.keys if name in keys.frame.columns], self._around(keys)
+        return self._current(lambda rows: rows.where(nearby).join(keys.select(*on).hinted, on, "semi"))
 
     @property
     def _values(self) -> list[str]:
@@ -157,7 +182,7 @@ class UpsertTable(BatchTable):
         live = self._live()
         snapshot = narrow(self._scan(live[:1]))
         if len(live) < 2:
-            return snapshot
+            return snapshot.select(*self.schema.names)
         latest = self._latest(narrow(self._versions(live[1:])))
         return stacked(snapshot.join(latest, self.keys, "anti"), latest).select(*self.schema.names)
 

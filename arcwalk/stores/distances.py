@@ -3,56 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arcwalk.functions.rows import stacked
 from arcwalk.operators.edges import PAIR, simple_edges
 from arcwalk.operators.paths import changed_distances
 from arcwalk.operators.search import Seating, search
+from arcwalk.plans.adjacency import supersede
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import fan_out, lookup
-from arcwalk.plans.scratch import Sized, Stored, materialize, materialize_all
+from arcwalk.plans.scratch import Sized, Stored, materialize, result_only, scratch_scope
 from arcwalk.sources.tables import EDGES
 from arcwalk.stores.batch_tables import AppendTable, UpsertTable
 
 _FIRST_BATCH = "graph"
+_DISTANCES = f"{EDGES}, distance INT"
 
 
 class DistanceStore:
-    """A simple graph and its distance table. No stored distance ever grows."""
+    """A simple graph and its distance table, kept in order of source and of target. No distance ever grows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._edges = AppendTable(spark, f"{path}/edges", EDGES)
-        self._distances = UpsertTable(spark, f"{path}/distances", f"{EDGES}, distance INT", PAIR)
+        self._distances = UpsertTable(spark, f"{path}/distances", _DISTANCES, PAIR)
+        self._by_target = UpsertTable(spark, f"{path}/distances-by-target", _DISTANCES, PAIR[::-1])
 
     def load_graph(self, edges: DataFrame) -> None:
         """Store the starting graph and its distances, unless that was done before."""
-        if self._edges.has(_FIRST_BATCH) and self._distances.has(_FIRST_BATCH):
+        if all(table.has(_FIRST_BATCH) for table in (self._edges, self._distances, self._by_target)):
             return
         if set(self._distances.batch_names()) - {_FIRST_BATCH}:
             raise ValueError("the starting graph must be loaded before any additions")
-        graph = materialize(simple_edges(edges))
-        concurrently(
-            edges.sparkSession,
-            lambda: self._edges.append(graph.frame, _FIRST_BATCH),
-            lambda: self._distances.upsert(search(graph).pairs(), _FIRST_BATCH),
-        )
+        with scratch_scope():
+            graph = materialize(simple_edges(edges))
+            distances = search(graph).pairs()
+            concurrently(
+                edges.sparkSession,
+                lambda: self._edges.append(graph.frame, _FIRST_BATCH),
+                lambda: self._distances.upsert(distances, _FIRST_BATCH),
+                lambda: self._by_target.upsert(distances, _FIRST_BATCH),
+            )
 
     def add_edges(self, additions: DataFrame, batch_name: str) -> Stored:
         """Add edges and upsert the pairs that are new or got closer.
 
-        Only the sources for which some new edge is a shortcut are searched again. Returns the changed pairs with
-        ``old_distance`` and ``new_distance``; their number is its ``rows``. Edges that are stored already, like
-        a batch that comes twice, change nothing.
+        Only the sources for which some new edge is a shortcut are searched again, on the edges that they can reach.
+        Returns the changed pairs with ``old_distance`` and ``new_distance``; their number is its ``rows``. Edges that
+        are stored already, like a batch that comes twice, change nothing.
         """
-        known, old = self._edges.read(), self.read()
-        offered = additions.limit(0) if self._edges.has(batch_name) else additions
-        added = materialize(simple_edges(offered).join(known, PAIR, "anti"))
+        offered = materialize(simple_edges(additions.limit(0) if self._edges.has(batch_name) else additions))
+        added = supersede(offered, self._edges.unseen(offered))
         if not added.rows:
-            return materialize(changed_distances(old, old).limit(0))
-        graph, affected = materialize_all(known.union(added.frame), _sources_with_shortcut(old, added))
-        new = search(graph, Seating.by_neighborhood(graph, affected)).pairs()
-        changes = materialize(changed_distances(lookup(old, affected.select("id AS src"), ["src"], "semi"), new))
-        # The edges go last: until they are stored, a repeat of this batch works it out again.
-        self._distances.upsert(changes.frame.withColumnRenamed("new_distance", "distance"), batch_name)
+            return materialize(changed_distances(self.read(), self.read()).limit(0))
+        changes = result_only(lambda: self._changes(added))
+        # In this order, a repeat after a stop works out the same changes for every table that lacks them.
+        for table in (self._by_target, self._distances):
+            table.upsert(changes.frame.withColumnRenamed("new_distance", "distance"), batch_name)
         self._edges.append(added.frame, batch_name)
         return changes
 
@@ -60,17 +66,28 @@ class DistanceStore:
         """The current distance table."""
         return self._distances.read()
 
+    def _changes(self, added: Sized) -> DataFrame:
+        ends = Sized(added.frame.selectExpr("explode(array(src, dst)) AS dst").distinct(), 2 * added.rows)
+        affected = materialize(_sources_with_shortcut(materialize(self._by_target.rows_for(ends)).frame, added))
+        starts = stacked(affected.frame.selectExpr("id AS src"), added.frame.selectExpr("dst AS src")).distinct()
+        old = materialize(self._distances.rows_for(Sized(starts, affected.rows + added.rows))).frame
+        region = materialize(starts.union(old.select("dst")).distinct())
+        graph = materialize(stacked(lookup(self._edges.near(region), region, ["src"], "semi"), added.frame))
+        return changed_distances(old, search(graph, Seating.of(affected.frame, "via")).pairs())
 
-def _sources_with_shortcut(distances: DataFrame, added: Sized) -> DataFrame:
-    """The ``id`` of each source that reaches the target of an added edge sooner over that edge than before."""
-    over_new_edge = fan_out(distances.toDF("src", "via", "lead"), added.select("src AS via", "dst"), ["via"])
-    targets = Sized(added.frame.select("dst").distinct(), added.rows)
-    sooner = (
+
+def _sources_with_shortcut(arriving: DataFrame, added: Sized) -> DataFrame:
+    """Each ``id`` that reaches the target of an added edge no later over that edge, and such a target ``via``.
+
+    ``arriving`` has the distances to the ends of the added edges. Ties count, as it may have the changes already.
+    """
+    leads = arriving.selectExpr("src", "dst AS middle", "distance AS lead")
+    over_new_edge = fan_out(leads, added.select("src AS middle", "dst"), ["middle"])
+    no_later = (
         over_new_edge.where("src <> dst")
         .groupBy(*PAIR)
-        .min("lead")
-        .toDF(*PAIR, "lead")
-        .join(lookup(distances, targets, ["dst"], "semi"), PAIR, "left")
-        .where("distance IS NULL OR lead + 1 < distance")
+        .agg(F.min("lead").alias("lead"))
+        .join(arriving, PAIR, "left")
+        .where("distance IS NULL OR lead < distance")
     )
-    return sooner.select("src").union(added.frame.select("src")).distinct().toDF("id")
+    return no_later.select(*PAIR).union(added.frame).groupBy("src").agg(F.min("dst")).toDF("id", "via")

@@ -1,7 +1,7 @@
 """Streaming jobs on a graph that only gains edges.
 
-A repeat may come at any distance in time, so no watermark could bound the state. It lives in stored tables, which
-each batch scans but does not shuffle as long as the batch is small enough to broadcast.
+A repeat may come at any distance in time, so no watermark could bound the state. It lives in sorted tables, of which
+a small batch reads only the pages around its own keys.
 """
 
 from __future__ import annotations
@@ -93,12 +93,17 @@ class ClosedCycleStream(StreamJob):
         super().__init__(spark, folder)
         self._cycles = AppendTable(spark, f"{folder}/cycles", "v1 BIGINT, v2 BIGINT, v3 BIGINT")
         self._edges = AppendTable(spark, f"{folder}/edges", EDGES)
+        self._by_target = AppendTable(spark, f"{folder}/edges-by-target", EDGES, sort_key="dst")
         self._edges.append(simple_edges(starting_edges), "graph")
+        self._by_target.append(self._edges.read(), "graph")
 
     def apply(self, batch: Stored, batch_name: str) -> None:
         added = materialize(self._edges.unseen(batch.derive(simple_edges(batch.frame))))
         if added.rows:
-            self._cycles.append(triangles_closed_by(added, self._edges.read().union(added.frame)), batch_name)
+            onward = self._edges.near(added.select("dst AS src")).union(added.frame)
+            leading = self._by_target.near(added.select("src AS dst")).union(added.frame)
+            self._cycles.append(triangles_closed_by(added, onward, leading), batch_name)
+            self._by_target.append(added.frame, batch_name)
             self._edges.append(added.frame, batch_name)
 
     def result(self) -> DataFrame:

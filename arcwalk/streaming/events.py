@@ -44,33 +44,20 @@ class DailyFollowerStream(StreamJob):
     """Counts follows and unfollows per UTC date and ``dst``.
 
     An event received more than ``late_after`` after it happened goes to a side table instead. Repeats are
-    dropped by ``event_id``. Ids are remembered for good, unless ``log_disorder`` promises how far the stream can
-    lag behind its greatest ``received_at``; then a watermark bounds the state.
+    dropped by ``event_id``. The log may come in any order, so ids are remembered for good and no watermark is set.
     """
 
     input_schema = EVENTS
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        *,
-        late_after: timedelta = timedelta(hours=24),
-        log_disorder: timedelta | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, *, late_after: timedelta = timedelta(hours=24)) -> None:
         super().__init__(spark, folder)
         self._late_after = late_after
-        self._log_disorder = log_disorder
         self._late = AppendTable(spark, f"{folder}/late", EVENTS)
         schema = "event_date DATE, dst BIGINT, n_follows BIGINT, n_unfollows BIGINT"
         self._counts = UpsertTable(spark, f"{folder}/counts", schema, ["event_date", "dst"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = stream.where(is_valid_event())
-        if self._log_disorder is None:
-            return valid.dropDuplicates(["event_id"])
-        delay = f"{micros(self._log_disorder)} microseconds"
-        return valid.withWatermark("received_at", delay).dropDuplicates(["event_id", "received_at"])
+        return stream.where(is_valid_event()).dropDuplicates(["event_id"])
 
     def apply(self, batch: Stored, batch_name: str) -> None:
         is_late = micros_between("event_time", "received_at") > micros(self._late_after)
@@ -106,7 +93,7 @@ class FollowBackStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, *, within: timedelta = timedelta(days=7)) -> None:
         super().__init__(spark, folder)
         self._within = micros(within)
-        self._follows = AppendTable(spark, f"{folder}/follows", "event_id BIGINT, src BIGINT, dst BIGINT, at BIGINT")
+        self._follows = AppendTable(spark, f"{folder}/follows", "src BIGINT, dst BIGINT, event_id BIGINT, at BIGINT")
         schema = "event_id BIGINT, back_event_id BIGINT, src BIGINT, dst BIGINT, delay_seconds BIGINT"
         self._matches = AppendTable(spark, f"{folder}/matches", schema)
 
@@ -128,7 +115,8 @@ class FollowBackStream(StreamJob):
         period = f"at DIV {self._within}"
         slot = ["src", "dst", "period"]
         probes = new.frame.selectExpr("*", f"explode(sequence({period} - 1, {period} + 1)) AS period")
-        every_follow = stacked(self._follows.read().withColumn("old", F.lit(True)), new.frame).fillna({"old": False})
+        earlier = self._follows.near(new.select("dst AS src")).withColumn("old", F.lit(True))
+        every_follow = stacked(earlier, new.frame).fillna({"old": False})
         opposite = every_follow.selectExpr(
             "dst AS src", "src AS dst", f"{period} AS period", "event_id AS other_id", "at AS other_at", "old"
         )

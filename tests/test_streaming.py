@@ -1,6 +1,6 @@
 """Streaming jobs, stopped in the middle of a batch and restarted."""
 
-from datetime import date, timedelta
+from datetime import date
 from itertools import count
 
 import pytest
@@ -80,16 +80,28 @@ def test_follower_counts(run_with_crashes, table):
     assert_rows(job.result(), [(4, 1), (6, 1), (9, 1)])
 
 
-@pytest.mark.parametrize("log_disorder", [None, timedelta(hours=1)])
-def test_daily_followers_use_utc_dates_in_any_session(run_with_crashes, configure, log_disorder):
+def test_daily_followers_use_utc_dates_in_any_session(run_with_crashes, configure):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
     first = [event(1, 1, 2, 0), event(2, 3, 2, 23.9, "unfollow"), event(3, 1, 2, None)]
     second = [*first, event(4, 2, 2, 24), event(5, 4, 2, 1, delay=24), event(6, 5, 2, 1, delay=24.001)]
-    job = run_with_crashes(DailyFollowerStream, [first, second], log_disorder=log_disorder)
+    job = run_with_crashes(DailyFollowerStream, [first, second])
     assert_rows(job.result(), [(date(2025, 3, 1), 2, 2, 1), (date(2025, 3, 2), 2, 1, 0)])
     assert_rows(job.late_events().select("event_id"), [(6,)])
 
 
+def test_daily_followers_count_a_log_that_comes_newest_first(spark, table, tmp_path):
+    days = [[event(day, 1, 2, 24 * day), event(100 + day, 3, 2, 24 * day, delay=30)] for day in (20, 10, 0)]
+    landing, by_file = str(tmp_path / "landing"), DailyFollowerStream(spark, str(tmp_path / "by-file"))
+    for number, rows in enumerate([*days, days[1]]):
+        table(rows, by_file.input_schema).write.parquet(f"{landing}/{number}")
+        by_file.catch_up(by_file.watch(landing))
+    at_once = DailyFollowerStream(spark, str(tmp_path / "at-once"))
+    at_once.catch_up(at_once.watch(landing))
+    for job in (by_file, at_once):
+        assert_rows(job.result(), [(date(2025, 3, day), 2, 1, 0) for day in (1, 11, 21)])
+        assert_rows(job.late_events().select("event_id"), [(100,), (110,), (120,)])
+
+
 def test_follow_backs_in_any_order_of_arrival(run_with_crashes, both_plan_forms):
     first = [event(2, 2, 1, 168), event(10, 3, 4, 0), event(20, 5, 6, 0), event(21, 6, 5, 1 / 2400), event(30, 7, 7, 0)]
     second = [
