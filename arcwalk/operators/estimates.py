@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +9,10 @@ from arcwalk.functions.hashing import uniform
 from arcwalk.operators.degrees import by_metric, degree_table
 from arcwalk.operators.edges import valid_edges
 from arcwalk.operators.wedges import first_legs, ranked_links, second_legs, spans, wedges
-from arcwalk.plans.scratch import Sized, materialize
+from arcwalk.plans.scratch import Stored, materialize
 
 PERMILLES = (250, 500, 750, 900, 990, 999)
 
-# Cycles whose far end has more neighbours than this are counted in full, as one such end can carry very many.
-_HEAVY_DEGREE = 32
-_LINKS_COUNTED_EXACTLY = 20_000
 _STANDARD_ERRORS = 4
 
 
@@ -73,29 +68,33 @@ def most_followed(edges: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def approx_cycle_counts(
-    edges: DataFrame, *, tolerance: float = 0.1, fraction: float | None = None, seed: int = 0
+    edges: DataFrame, *, tolerance: float = 0.1, fraction: float = 1 / 16, seed: int = 0
 ) -> DataFrame:
     """An ``estimate`` of the number of directed cycles of length 3 and of length 4.
 
-    Only the wedges that end at a random ``fraction`` of the vertices are ever joined, by default a smaller share
-    the larger the graph. If the sample's own error bar exceeds ``tolerance`` it is enlarged, in the end to the
-    exact count.
+    Only the wedges that end at drawn vertices are ever joined. A vertex of up to typical degree is drawn with the
+    chance ``fraction``, and a busier one more often, by the square of its degree. If the sample's own error bar
+    exceeds ``tolerance``, the sample is enlarged.
     """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
     ranked = ranked_links(edges)
-    fraction = fraction or min(1.0, math.sqrt(_LINKS_COUNTED_EXACTLY / max(ranked.rows, 1)))
-    excess = _STANDARD_ERRORS * F.sqrt("variance") - tolerance * F.col("estimate")
+    excess = _STANDARD_ERRORS**2 * F.col("variance") / F.greatest(tolerance * F.col("estimate"), F.lit(1)) ** 2
     while True:
         sample = materialize(_sample_cycles(ranked, fraction, seed), excess=F.max(excess))
-        if sample.metrics["excess"] <= 0:
+        if sample.metrics["excess"] <= 1:
             return sample.frame.drop("variance")
-        fraction = min(1.0, 8 * fraction)
+        # Variance goes with the odds against being drawn; aim at half of what is allowed.
+        odds = (1 / fraction - 1) / (2 * sample.metrics["excess"])
+        fraction = 1 / (1 + odds) if odds > 0.5 else 1.0
 
 
-def _sample_cycles(ranked: Sized, fraction: float, seed: int) -> DataFrame:
+def _sample_cycles(ranked: Stored, fraction: float, seed: int) -> DataFrame:
     """``cycle_length``, ``estimate`` and ``variance`` from one sample, by the Horvitz-Thompson formulas."""
+    typical = ranked.metrics["typical_degree"] or 1.0
 
     def chance(vertex: str) -> Column:
-        return F.when(F.col(f"{vertex}_degree") > _HEAVY_DEGREE, 1.0).otherwise(fraction)
+        return F.least(fraction * F.greatest(F.col(f"{vertex}_degree") / typical, F.lit(1)) ** 2, F.lit(1))
 
     def drawn(vertex: str) -> Column:
         return uniform(vertex, seed=seed) < chance(vertex)
@@ -104,7 +103,7 @@ def _sample_cycles(ranked: Sized, fraction: float, seed: int) -> DataFrame:
     per_far_end = spans(paths, ranked.where(drawn("low"))).withColumn("chance", chance("far")).groupBy("far", "chance")
     scaled = per_far_end.agg(*(F.expr(f"sum({kind}) / chance AS {kind}") for kind in ("triangles", "squares")))
 
-    def summary(length: int, kind: str, most_per_span: int) -> Column:
+    def summary(length: int, kind: str, most_per_span: float) -> Column:
         # Allow for one large span that the sample happened to miss.
         unseen = (most_per_span * (1 / fraction - 1)) ** 2
         return F.struct(
@@ -113,5 +112,5 @@ def _sample_cycles(ranked: Sized, fraction: float, seed: int) -> DataFrame:
             F.expr(f"coalesce(sum((1 - chance) * {kind} * {kind}), 0) + {unseen}D AS variance"),
         )
 
-    lengths = F.array(summary(3, "triangles", _HEAVY_DEGREE), summary(4, "squares", _HEAVY_DEGREE**2))
+    lengths = F.array(summary(3, "triangles", typical), summary(4, "squares", typical**2))
     return scaled.agg(lengths.alias("lengths")).selectExpr("inline(lengths)")

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from arcwalk.plans.settings import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_ROWS
+from arcwalk.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from arcwalk.session import build_session
 from arcwalk.sources.tables import EDGES, table_path
 
 pytest.register_assert_rewrite("tests.compare")
 
 # Limits so low that tiny tables take the plans meant for huge, skewed ones.
-LARGE_TABLE_SETTINGS = {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "6", GROUP_ROWS: "0"}
+LARGE_TABLE_SETTINGS = {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "6"}
 
 
 @pytest.fixture(scope="session")

@@ -118,3 +118,11 @@ def test_the_main_brokers_of_the_open_network(spark, small_data, follow_rows):
 def test_the_main_brokers_where_few_pairs_are_joined(table):
     graph = side_by_side([*[TWO_PIECES] * 80, chain(range(7))])
     assert_main_brokers(rows_of(brokers.approx_top_betweenness(table(graph), 5)), graph, 5)
+
+
+def test_a_sample_of_sources_ranks_the_brokers_of_many_small_pieces(table):
+    stars = [[edge for leaf in range(1, size) for edge in ((0, leaf), (leaf, 0))] for size in (150, 120, 20, 15)]
+    graph = side_by_side([*[TWO_PIECES] * 200, *stars])
+    found, exact = rows_of(brokers.approx_top_betweenness(table(graph), 2)), naive.betweenness(graph)
+    assert_main_brokers(found, graph, 2)
+    assert all(share != pytest.approx(exact[vertex] / (len(exact) * (len(exact) - 1))) for vertex, share in found)
