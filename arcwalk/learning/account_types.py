@@ -28,7 +28,7 @@ def degree_clusters(degrees: DataFrame, k: int = 5, *, restarts: int = 3, seed:
         centers = [tuple(row["point"]) for row in points.frame.take(k)] or [(0.0, 0.0)]
     else:
         centers = _fit(points, k, restarts, seed)
-    return table.select("*", _nearest(sorted(centers)).alias("nearest")).select(
+    return table.select("*", _nearest(_point(), sorted(centers)).alias("nearest")).select(
         *table.columns, "nearest.cluster_id", "nearest.center_in", "nearest.center_out"
     )
 
@@ -38,24 +38,22 @@ def _point() -> Column:
 
 
 def _fit(points: Sized, k: int, restarts: int, seed: int) -> list[Point]:
-    """The centres of the best of several runs. Runs that end with an empty cluster are drawn again."""
+    """The centres of the best of several runs. One that attracts no point moves to the point that is worst off."""
     features = points.frame.select(array_to_vector("point").alias("features"), "count")
 
-    def run(run_seed: int) -> KMeansModel | None:
-        model = KMeans(k=k, weightCol="count", maxIter=200, tol=1e-6, seed=run_seed).fit(features)
-        return model if sum(size > 0 for size in model.summary.clusterSizes) == k else None
+    def run(run_seed: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="count", maxIter=200, tol=1e-6, seed=run_seed).fit(features)
 
-    models: list[KMeansModel] = []
-    while not models:
-        runs = (partial(run, seed + attempt) for attempt in range(restarts))
-        models = [model for model in concurrently(features.sparkSession, *runs) if model is not None]
-        seed += restarts
+    models = concurrently(features.sparkSession, *(partial(run, seed + attempt) for attempt in range(restarts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return [(float(center[0]), float(center[1])) for center in best.clusterCenters()]
+    centers = [tuple(center.tolist()) for center, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    while len(centers) < k:
+        worst_off = points.frame.orderBy(_nearest(F.col("point"), centers)["distance"].desc(), "point").first()
+        centers.append(tuple(worst_off["point"]))
+    return centers
 
 
-def _nearest(centers: list[Point]) -> Column:
-    point = _point()
+def _nearest(point: Column, centers: list[Point]) -> Column:
     options = [
         F.struct(
             F.hypot(point[0] - center_in, point[1] - center_out).alias("distance"),

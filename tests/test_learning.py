@@ -136,3 +136,10 @@ def test_embeddings_predict_the_distance_of_random_pairs(table, follow_rows):
     assert fitted.vectors.count() == len(everyone) and fitted.held_out_error < 1
     assert np.abs(guess - truth).mean() < 0.3 * np.abs(np.median(truth) - truth).mean()
     assert np.abs(guess - truth)[joined].mean() < np.abs(np.median(truth[joined]) - truth[joined]).mean()
+
+    by_distance = defaultdict(list)
+    near = [pair for hops in range(1, 5) for pair in draw.sample([p for p in known if known[p] == hops], 400)]
+    for src, dst, hops in rows_of(fitted.predict(table(near))):
+        by_distance[known[src, dst]].append(hops)
+    assert np.diff([np.mean(by_distance[hops]) for hops in range(1, 5)]).min() > 0.3
+    assert all(np.abs(np.array(guesses) - hops).mean() < 1.3 for hops, guesses in by_distance.items())
