@@ -16,12 +16,11 @@ from arcwalk.plans.ordering import top_per_group, with_offset
 from arcwalk.plans.scratch import Sized, materialize
 
 _TOTALS = (
-    "count(*) AS n",
-    "avg(degree) AS mean",
-    "stddev_samp(degree) AS std_dev",
+    "sum(vertices) AS n",
+    "sum(double(degree) * vertices) / sum(vertices) AS mean",
     "min(degree) AS min_value",
     "max(degree) AS max_value",
-    "sum(IF(metric = 'id', NULL, degree)) AS degree_sum",
+    "sum(IF(metric = 'id', NULL, degree) * vertices) AS degree_sum",
 )
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _DEGREES_PER_BLOCK = 1024
@@ -34,12 +33,14 @@ def degree_profile(degrees: DataFrame) -> DataFrame:
     would gather every id in one task.
     """
     metrics = ("id", *SIDES)
-    totals = by_metric(degrees, *metrics).groupBy("metric").agg(*map(F.expr, _TOTALS))
-    runs = with_offset(_vertices_per_degree(degrees, *metrics), ["degree"], by=["metric"], weight="vertices")
+    runs = materialize(_vertices_per_degree(degrees, *metrics)).frame
+    totals = runs.groupBy("metric").agg(*map(F.expr, _TOTALS))
+    deviation = F.expr("sqrt(try_divide(sum(vertices * pow(degree - mean, 2)), n - 1)) AS std_dev")
     profile = (
-        runs.join(Sized(totals, len(metrics)).hinted, "metric")
+        with_offset(runs, ["degree"], by=["metric"], weight="vertices")
+        .join(Sized(totals, len(metrics)).hinted, "metric")
         .groupBy(*totals.columns)
-        .agg(*(_quantile_of_runs(share).alias(name) for name, share in _QUARTILES.items()))
+        .agg(deviation, *(_quantile_of_runs(share).alias(name) for name, share in _QUARTILES.items()))
         .select("metric", "n", "mean", "std_dev", "min_value", *_QUARTILES, "max_value", "degree_sum")
     )
     every_metric = degrees.sparkSession.tvf.explode(F.lit(list(metrics))).toDF("metric")

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 
 from arcwalk.operators import degree_statistics, degrees
+from arcwalk.queries import degrees as queries
 from tests import naive
 from tests.compare import assert_rows, rows_of
-from tests.graphs import TANGLE, TWO_PIECES, clique, random_edges
+from tests.graphs import TANGLE, TWO_PIECES, clique, parse, random_edges
 
 DEGREES = "id BIGINT, in_degree BIGINT, out_degree BIGINT"
 
@@ -100,3 +101,9 @@ def test_top_vertices_break_ties_by_id(table):
 def test_tail_shares_start_at_one(table):
     shares = degree_statistics.degree_distribution(degrees.degree_table(table(TWO_PIECES))).where("degree = 0")
     assert all(math.isclose(row.tail_share, 1) for row in shares.collect())
+
+
+def test_degrees_come_in_numeric_or_in_text_order(spark, table, tmp_path):
+    table(parse("10>2 2>100 9>10")).write.parquet(f"{tmp_path}/follow_edges.parquet")
+    assert [row.id for row in queries.degrees_by_id(spark, str(tmp_path)).collect()] == [2, 9, 10, 100]
+    assert [row.id for row in queries.degrees_by_label(spark, str(tmp_path)).collect()] == [10, 100, 2, 9]
