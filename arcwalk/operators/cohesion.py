@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import permutations, product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.edges import link_ends, links
 from arcwalk.operators.wedges import outranks
 from arcwalk.plans.joins import colocate, fan_out, with_ends
-from arcwalk.plans.scratch import materialize
+from arcwalk.plans.scratch import Sized, materialize
+
+# The thirteen connected triads by their usual names, each with its edges among a, b and c.
+TRIADS = {
+    "021D": "ab ac",
+    "021U": "ba ca",
+    "021C": "ab bc",
+    "111D": "ab ba cb",
+    "111U": "ab ba bc",
+    "201": "ab ba ac ca",
+    "030T": "ab bc ac",
+    "030C": "ab bc ca",
+    "120D": "ab ba ca cb",
+    "120U": "ab ba ac bc",
+    "120C": "ab ba bc ca",
+    "210": "ab ba bc cb ac",
+    "300": "ab ba ac ca bc cb",
+}
 
 
 def reciprocity(edges: DataFrame) -> DataFrame:
@@ -24,19 +45,11 @@ def reciprocity(edges: DataFrame) -> DataFrame:
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
     """Each vertex's neighbours (``degree``), its ``triangles`` and the share of neighbour pairs that are joined.
 
-    Direction is ignored. Each triangle is found once, walking from its best-connected corner downwards, so the
-    neighbours of a hub are never paired up.
+    Direction is ignored.
     """
     pairs = materialize(links(edges)).frame
     degrees = materialize(link_ends(pairs).groupBy("id").agg(F.expr("count_if(id <> other) AS degree")))
-    downhill = F.when(outranks("src", "dst"), F.array("src", "dst")).otherwise(F.array("dst", "src"))
-    ranked = materialize(
-        with_ends(pairs.where("src <> dst"), degrees).select(downhill[0].alias("high"), downhill[1].alias("low"))
-    )
-    first = colocate(ranked.select("high AS top", "low AS middle"), ["middle"], ranked)
-    paths = fan_out(first, ranked.select("high AS middle", "low AS bottom"), ["middle"])
-    # No key is hot here: every middle outranks the bottom, and at most sqrt(2m) of its neighbours can.
-    triangles = paths.join(ranked.select("high AS top", "low AS bottom").hinted, ["top", "bottom"], "semi")
+    triangles = _triangles(pairs, degrees)
     corners = triangles.selectExpr("explode(array(top, middle, bottom)) AS id").groupBy("id").count()
     return degrees.frame.join(corners, "id", "left").selectExpr(
         "id",
@@ -44,3 +57,54 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
         "coalesce(count, 0) AS triangles",
         "coalesce(2 * count / (double(degree) * (degree - 1)), 0) AS coefficient",
     )
+
+
+def triad_census(edges: DataFrame) -> DataFrame:
+    """The number of ``triads`` of each ``triad_type`` in ``TRIADS``.
+
+    Open triads are counted from each vertex's degrees, less the corners of triangles, so only triangles are listed.
+    """
+    pairs = materialize(links(edges).where("src <> dst")).frame
+    ties = {"outgoing": "NOT enters", "incoming": "NOT leaves", "mutual": "leaves AND enters", "degree": "true"}
+    counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in ties.items())
+    degrees = materialize(link_ends(pairs).groupBy("id").agg(*counts))
+    kinds = list(enumerate(("outgoing", "incoming", "mutual"), 1))
+    corners = {
+        repr(_triad_type(way, other_way, 0)): f"{one} * ({one} - 1) DIV 2" if one == other else f"{one} * {other}"
+        for (way, one), (other_way, other) in product(kinds, repeat=2)
+    }
+
+    effects = Counter()
+    for ab, ac, bc in product((1, 2, 3), repeat=3):
+        effects[ab, ac, bc, _triad_type(ab, ac, bc)] += 1
+        for corner in ((ab, ac, 0), (ab, 0, bc), (0, ac, bc)):
+            effects[ab, ac, bc, _triad_type(*corner)] -= 1
+    sides = ["top_middle", "top_bottom", "middle_bottom"]
+    rules = edges.sparkSession.createDataFrame([(*key, n) for key, n in effects.items()], [*sides, "triad_type", "n"])
+    closed = rules.join(_triangles(pairs, degrees).groupBy(*sides).count(), sides, "left")
+    terms = stacked(
+        degrees.frame.selectExpr(unfold(triad_type=list(corners), triads=list(corners.values()))),
+        closed.selectExpr("triad_type", "n * nvl(count, 0) AS triads"),
+    )
+    return terms.groupBy("triad_type").agg(F.sum("triads").alias("triads"))
+
+
+def _triad_type(*ways: int) -> str:
+    """The name of the triad whose links ab, ac and bc run these ways: 0 not at all, 1 forwards, 2 back, 3 both."""
+    arcs = {link[::step] for link, way in zip(("ab", "ac", "bc"), ways) for bit, step in ((1, 1), (2, -1)) if way & bit}
+    namings = [str.maketrans("abc", "".join(order)) for order in permutations("abc")]
+    return next(name for name, own in TRIADS.items() for naming in namings if {*own.translate(naming).split()} == arcs)
+
+
+def _triangles(pairs: DataFrame, degrees: Sized) -> DataFrame:
+    """Each triangle ``top``, ``middle``, ``bottom``, with the way of each side as in :func:`_triad_type`.
+
+    It is found once, walking from its best-connected corner downwards, so the neighbours of a hub are never paired up.
+    """
+    ends = with_ends(pairs.where("src <> dst"), degrees).withColumn("upright", outranks("src", "dst"))
+    way = "IF(upright, int(forward) + 2 * int(backward), int(backward) + 2 * int(forward)) AS way"
+    ranked = materialize(ends.selectExpr("IF(upright, src, dst) AS high", "IF(upright, dst, src) AS low", way))
+    first = colocate(ranked.select("high AS top", "low AS middle", "way AS top_middle"), ["middle"], ranked)
+    paths = fan_out(first, ranked.select("high AS middle", "low AS bottom", "way AS middle_bottom"), ["middle"])
+    # No key is hot here: every middle outranks the bottom, and at most sqrt(2m) of its neighbours can.
+    return paths.join(ranked.select("high AS top", "low AS bottom", "way AS top_bottom").hinted, ["top", "bottom"])

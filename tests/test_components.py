@@ -2,7 +2,7 @@
 
 import pytest
 
-from arcwalk.operators import components
+from arcwalk.operators import components, cuts
 from arcwalk.queries import structure
 from tests import naive
 from tests.compare import assert_rows
@@ -66,3 +66,20 @@ def test_bow_tie_finds_the_right_core(table, graph):
 
 def test_bow_tie_of_the_open_network(spark, small_data, follow_rows):
     assert_rows(structure.bow_tie(spark, small_data), naive.bow_tie(follow_rows).items())
+
+
+def test_cut_vertices(table):
+    graph = side_by_side([*(random_edges(25, 22 + seed, seed) for seed in range(12)), [*chain(range(9)), (8, 0)]])
+    around, expected = naive.successors(naive.simple(naive.undirected(graph))), []
+    for vertex in naive.vertices(graph):
+        seen, sizes = {vertex}, []
+        for start in around[vertex]:
+            frontier, before = {start} - seen, len(seen)
+            while frontier:
+                seen |= frontier
+                frontier = set().union(*(around[member] for member in frontier)) - seen
+            sizes += [len(seen) - before] * (len(seen) > before)
+        if len(sizes) > 1:
+            expected.append((vertex, len(sizes), sum(sizes) - max(sizes)))
+    assert_rows(cuts.cut_vertices(table(graph)), expected)
+    assert_rows(cuts.cut_vertices(table([(1, 1), (None, 2)])), [])

@@ -1,7 +1,8 @@
 """Operators that look one or two hops around each vertex."""
 
+import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -21,31 +22,58 @@ THREE_HUBS = [
 NO_HUBS = random_edges(60, 200, seed=6) + ODD_ROWS
 
 
-@pytest.mark.parametrize("graph", [THREE_HUBS, NO_HUBS], ids=["hubs", "no_hubs"])
-def test_two_hop_audience(table, both_plan_forms, graph):
+def audiences(graph):
     fans = naive.followers(graph)
-    expected = [
-        (vertex, len(fans[vertex]), len(fans[vertex].union(*(fans[fan] for fan in fans[vertex])) - {vertex}))
-        for vertex in naive.vertices(graph)
-    ]
-    assert_rows(two_hop.two_hop_audience(table(graph)), expected)
+    for vertex in naive.vertices(graph):
+        yield vertex, len(fans[vertex]), len(fans[vertex].union(*(fans[fan] for fan in fans[vertex])) - {vertex})
 
 
-@pytest.mark.parametrize("graph", [THREE_HUBS, NO_HUBS], ids=["hubs", "no_hubs"])
-def test_follow_suggestions(table, both_plan_forms, graph):
-    onward, expected = naive.successors(naive.simple(graph)), []
+def best_three(graph):
+    onward = naive.successors(naive.simple(graph))
     for src in naive.vertices(graph):
         ways = Counter(dst for via in onward[src] for dst in onward[via] - onward[src] - {src})
         best = sorted(ways.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
-        expected += [(src, place, *entry) for place, entry in enumerate(best, 1)]
-    assert_rows(two_hop.follow_suggestions(table(graph), 3), expected)
+        yield from ((src, place, *entry) for place, entry in enumerate(best, 1))
+
+
+@pytest.mark.parametrize("graph", [THREE_HUBS, NO_HUBS], ids=["hubs", "no_hubs"])
+def test_two_hop_audience(table, both_plan_forms, graph):
+    assert_rows(two_hop.two_hop_audience(table(graph)), audiences(graph))
+
+
+@pytest.mark.parametrize("graph", [THREE_HUBS, NO_HUBS], ids=["hubs", "no_hubs"])
+def test_follow_suggestions(table, both_plan_forms, graph):
+    assert_rows(two_hop.follow_suggestions(table(graph), 3), best_three(graph))
+
+
+@pytest.mark.parametrize("hubs", [20, 100])
+def test_many_overlapping_hubs_over_several_blocks_of_targets(table, monkeypatch, hubs):
+    monkeypatch.setattr(two_hop, "_BLOCK_BITS", 256)
+    draw, size = random.Random(hubs), 2 * hubs + 20
+    graph = [(fan, -hub) for hub in range(1, hubs + 1) for fan in draw.sample(range(300), size)]
+    graph += [(-hub, target) for hub in range(1, hubs + 1) for target in draw.sample(range(280, 700), size)]
+    assert_rows(two_hop.two_hop_audience(table(graph)), audiences(graph))
+    assert_rows(two_hop.follow_suggestions(table(graph), 3), best_three(graph))
+
+
+def test_triad_census(table, both_plan_forms):
+    graph = random_edges(14, 110, seed=3) + ODD_ROWS
+    arcs, expected = naive.simple(graph), dict.fromkeys(cohesion.TRIADS, 0)
+    names = {frozenset(edges.split()): name for name, edges in cohesion.TRIADS.items()}
+    for three in combinations(naive.vertices(graph), 3):
+        namings = (dict(zip(order, "abc")) for order in permutations(three))
+        shapes = {frozenset(as_[a] + as_[b] for a, b in permutations(three, 2) if (a, b) in arcs) for as_ in namings}
+        for shape in shapes & names.keys():
+            expected[names[shape]] += 1
+    assert all(expected.values())
+    assert_rows(cohesion.triad_census(table(graph)), expected.items())
 
 
 def test_a_hub_that_joins_billions_of_pairs_is_no_burden(spark):
     fans = spark.range(1, 60_001)
     star = fans.selectExpr("id AS src", "0L AS dst").union(fans.selectExpr("0", "id"))
-    audiences = two_hop.two_hop_audience(star).groupBy("followers", "audience").count()
-    assert_rows(audiences, [(1, 60_000, 60_000), (60_000, 60_000, 1)])
+    sizes = two_hop.two_hop_audience(star).groupBy("followers", "audience").count()
+    assert_rows(sizes, [(1, 60_000, 60_000), (60_000, 60_000, 1)])
     suggestions = two_hop.follow_suggestions(star, 2).groupBy("dst").count()
     assert_rows(suggestions, [(1, 59_999), (2, 59_999), (3, 2)])
     assert cohesion.clustering_coefficients(star).where("triangles > 0").isEmpty()
