@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.jobs.cycles import write_cycle_report
 from arcwalk.jobs.degrees import write_degree_report, write_graph_stats
-from arcwalk.jobs.export import write_gexf_edges, write_gexf_graph
+from arcwalk.jobs.export import write_cycle_edges, write_gexf_edges, write_gexf_graph
 from arcwalk.jobs.ingest import ingest_dump, write_audit
-from arcwalk.jobs.paths import write_diameter_pair, write_labelled_paths, write_shortest_paths
+from arcwalk.jobs.paths import write_diameter_pair, write_labelled_paths, write_shortest_paths, write_weighted_paths
 from arcwalk.jobs.resumable import ResumablePaths
+from arcwalk.plans.scratch import scratch_scope
 from arcwalk.queries.catalog import QUERIES
 from arcwalk.session import build_session
 from arcwalk.sources.sinks import refuse_existing, write_parquet
 from arcwalk.sources.tables import EDGES, EVENTS
 from arcwalk.stores.follows import FollowStore
+from arcwalk.stores.landmarks import LandmarkStore
 from arcwalk.streaming.edges import ClosedCycleStream, DegreeStream, EdgeIngestStream, ShortestPathStream
 from arcwalk.streaming.events import DailyFollowerStream, FollowBackStream, FollowerCountStream
 
@@ -57,6 +59,22 @@ def merge_events(
     store.merge(spark.read.schema(EVENTS).parquet(input_path), batch_name)
 
 
+def repair_distances(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    batch_name: str,
+    *,
+    starting_edges: str | None = None,
+    landmarks: Sequence[int] = (),
+) -> None:
+    """Repair the distances from landmarks that are stored in the output folder, after a Parquet log of events."""
+    store = LandmarkStore(spark, output_dir)
+    store.load_snapshot(_edge_table(spark, starting_edges), spark.createDataFrame(zip(landmarks), "id BIGINT"))
+    changes = store.merge(spark.read.schema(EVENTS).parquet(input_path), batch_name)
+    logging.getLogger("arcwalk").info("%d distances changed", changes.rows)
+
+
 def run_stream(
     spark: SparkSession,
     stream: str,
@@ -98,13 +116,16 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "graph-stats": write_graph_stats,
     "degree-report": write_degree_report,
     "shortest-paths": write_shortest_paths,
+    "weighted-paths": write_weighted_paths,
     "labelled-paths": write_labelled_paths,
     "diameter-pair": write_diameter_pair,
     "resume-paths": resume_paths,
     "cycle-report": write_cycle_report,
+    "cycle-edges": write_cycle_edges,
     "gexf": write_gexf_graph,
     "gexf-edges": write_gexf_edges,
     "merge-events": merge_events,
+    "repair-distances": repair_distances,
     "stream": run_stream,
     "query": run_query,
 }
@@ -123,6 +144,10 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "separator": {"help": "the literal text between the ids of a line (default: spaces and tabs)"},
     "pair_keyed": {"help": "write ((dst,src),distance) instead of (dst,(src,distance))"},
     "swap_degrees": {"help": "put out-degrees under in_edges and in-degrees under out_edges"},
+    "edge_weight": {"type": int, "help": "the weight of every edge"},
+    "mutual_weight": {"type": int, "help": "the weight of an edge whose reverse is an edge too"},
+    "one_way_weight": {"type": int, "help": "the weight of any other edge"},
+    "landmarks": {"type": int, "nargs": "+", "help": "the ids to measure from; needed in the first run only"},
     "id_cap": {"type": int, "help": "use only ids below this"},
     "max_id": {"type": int, "help": "use only ids up to and including this"},
     "cycle_length": {"type": int, "help": "the longest walk to look for"},
@@ -145,7 +170,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("arcwalk").setLevel(logging.INFO)
     try:
-        COMMANDS[command](build_session(f"arcwalk {command}"), **arguments)
+        with scratch_scope():
+            COMMANDS[command](build_session(f"arcwalk {command}"), **arguments)
     except (FileExistsError, ValueError, PySparkException) as error:
         if isinstance(error, PySparkException) and error.getCondition() not in _INPUT_ERRORS:
             raise

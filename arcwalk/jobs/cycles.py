@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arcwalk.functions.parsing import LineFormat
 from arcwalk.operators.edges import subgraph_below
 from arcwalk.operators.walks import cycle_summary, returning_vertices
-from arcwalk.plans.scratch import materialize
+from arcwalk.plans.scratch import result_only
 from arcwalk.sources.edge_files import read_edges
 from arcwalk.sources.sinks import refuse_existing, write_text
 
@@ -18,6 +19,7 @@ def write_cycle_report(
     *,
     cycle_length: int = 4,
     id_cap: int | None = None,
+    separator: str | None = None,
     strict: bool = True,
     overwrite: bool = False,
 ) -> DataFrame:
@@ -27,7 +29,7 @@ def write_cycle_report(
     why the reported total is not a count of true cycles.
     """
     refuse_existing(spark, output_dir, overwrite=overwrite)
-    edges = subgraph_below(read_edges(spark, input_path, strict=strict), id_cap)
-    summary = materialize(cycle_summary(returning_vertices(edges, cycle_length), cycle_length)).frame
+    edges = subgraph_below(read_edges(spark, input_path, LineFormat(separator=separator), strict=strict), id_cap)
+    summary = result_only(lambda: cycle_summary(returning_vertices(edges, cycle_length), cycle_length)).frame
     write_text(summary.select("report"), output_dir, single_file=True, overwrite=overwrite)
     return summary

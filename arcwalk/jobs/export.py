@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arcwalk.functions.parsing import LineFormat
+from arcwalk.operators.cycles import cycles_per_edge
 from arcwalk.operators.degrees import degree_table
 from arcwalk.operators.edges import adjacency_to_edges, ego_networks, subgraph_up_to
-from arcwalk.plans.scratch import materialize
+from arcwalk.plans.scratch import materialize, scratch_scope
 from arcwalk.sources.edge_files import read_edges
 from arcwalk.sources.gexf import write_gexf
 from arcwalk.sources.sinks import refuse_existing, write_parquet
@@ -21,6 +23,7 @@ def write_gexf_graph(
     *,
     max_id: int | None = None,
     swap_degrees: bool = False,
+    separator: str | None = None,
     strict: bool = True,
     single_file: bool = False,
     overwrite: bool = False,
@@ -32,7 +35,8 @@ def write_gexf_graph(
     """
     path = f"{output_dir}/gexf"
     refuse_existing(spark, path, overwrite=overwrite)
-    edges = materialize(subgraph_up_to(read_edges(spark, input_path, strict=strict), max_id))
+    parsed = read_edges(spark, input_path, LineFormat(separator=separator), strict=strict)
+    edges = materialize(subgraph_up_to(parsed, max_id))
     degrees = degree_table(edges.frame)
     if swap_degrees:
         degrees = degrees.toDF("id", "out_degree", "in_degree")
@@ -49,11 +53,35 @@ def write_gexf_edges(
     Returns the numbered lines as written.
     """
     path = f"{output_dir}/gexf"
+    refuse_existing(spark, path, overwrite=overwrite)
     lists = spark.read.schema("src BIGINT, neighbors ARRAY<BIGINT>").parquet(input_path)
     write_gexf(adjacency_to_edges(lists), path, single_file=single_file, overwrite=overwrite)
     return read_document(spark, path)
 
 
+def write_cycle_edges(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    *,
+    separator: str | None = None,
+    strict: bool = True,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Write the edges that lie on cycles of up to four vertices, as the table ``edges`` and the document ``gexf``.
+
+    The table has the number of cycles of each length through each edge. Returns it as written.
+    """
+    table_path, document_path = f"{output_dir}/edges", f"{output_dir}/gexf"
+    refuse_existing(spark, table_path, document_path, overwrite=overwrite)
+    with scratch_scope():
+        edges = read_edges(spark, input_path, LineFormat(separator=separator), strict=strict)
+        write_parquet(cycles_per_edge(edges), table_path, overwrite=overwrite)
+    counted = spark.read.parquet(table_path)
+    write_gexf(counted, document_path, degrees=degree_table(counted), overwrite=overwrite)
+    return counted
+
+
 def write_ego_networks(edges: DataFrame, landmarks: DataFrame, path: str, *, overwrite: bool = False) -> DataFrame:
     """Write the neighbourhood of each ``id`` in ``landmarks`` to the Parquet folder ``landmark=<id>``.
 

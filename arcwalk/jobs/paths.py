@@ -1,4 +1,4 @@
-"""The all-pairs jobs."""
+"""The all-pairs jobs. A distance is a total weight: by default, the number of edges times ``edge_weight``."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from arcwalk.functions.formats import PAIR_KEYED, TARGET_KEYED, distance_line
 from arcwalk.functions.parsing import LineFormat
 from arcwalk.operators.edges import subgraph_below
-from arcwalk.operators.paths import AllPairs
+from arcwalk.operators.paths import AllPairs, weighted_distance
+from arcwalk.operators.weighted_paths import lightest_paths, weigh_ties
 from arcwalk.plans.concurrency import concurrently
-from arcwalk.plans.scratch import materialize
+from arcwalk.plans.scratch import result_only
 from arcwalk.sources.distance_files import write_distances
 from arcwalk.sources.edge_files import read_edges
 from arcwalk.sources.sinks import refuse_existing, write_number, write_text
@@ -21,6 +22,7 @@ def write_shortest_paths(
     output_dir: str,
     *,
     id_cap: int | None = None,
+    edge_weight: int = 1,
     separator: str | None = None,
     pair_keyed: bool = False,
     strict: bool = True,
@@ -34,22 +36,51 @@ def write_shortest_paths(
     distances_path, diameter_path = f"{output_dir}/convergedDistances", f"{output_dir}/diameter"
     refuse_existing(spark, distances_path, diameter_path, overwrite=overwrite)
     edges = read_edges(spark, input_path, LineFormat(separator=separator), strict=strict)
+    weighted = weighted_distance(edge_weight)
     paths = AllPairs.of(subgraph_below(edges, id_cap))
-    distances = paths.distances()
+    distances = paths.distances().withColumn("distance", weighted)
     layout = PAIR_KEYED if pair_keyed else TARGET_KEYED
     concurrently(
         spark,
         lambda: write_distances(distances, distances_path, layout, overwrite=overwrite),
-        lambda: write_number(spark, paths.diameter, diameter_path, overwrite=overwrite),
+        lambda: write_number(spark, paths.diameter * edge_weight, diameter_path, overwrite=overwrite),
     )
     return distances
 
 
+def write_weighted_paths(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    *,
+    mutual_weight: int = 1,
+    one_way_weight: int = 3,
+    edge_weight: int | None = None,
+    separator: str | None = None,
+    strict: bool = True,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Write the lightest path of every pair to ``convergedDistances``, and the heaviest of them to ``diameter``.
+
+    An edge weighs ``mutual_weight`` if its reverse is an edge too, and else ``one_way_weight``; ``edge_weight`` sets
+    both. A line is ``(dst,(src,distance))``. Returns the distance table.
+    """
+    distances_path, diameter_path = f"{output_dir}/convergedDistances", f"{output_dir}/diameter"
+    refuse_existing(spark, distances_path, diameter_path, overwrite=overwrite)
+    edges = read_edges(spark, input_path, LineFormat(separator=separator), strict=strict)
+    weights = (mutual_weight, one_way_weight) if edge_weight is None else (edge_weight, edge_weight)
+    distances = lightest_paths(weigh_ties(edges, *weights))
+    write_distances(distances, distances_path, TARGET_KEYED, overwrite=overwrite)
+    write_number(spark, distances.selectExpr("nvl(max(distance), 0)").first()[0], diameter_path, overwrite=overwrite)
+    return distances
+
+
 def write_labelled_paths(
     spark: SparkSession,
     input_path: str,
     output_dir: str,
     *,
+    edge_weight: int = 1,
     separator: str | None = None,
     strict: bool = True,
     single_file: bool = True,
@@ -61,7 +92,8 @@ def write_labelled_paths(
     """
     path = f"{output_dir}/distances"
     refuse_existing(spark, path, overwrite=overwrite)
-    distances = _search_labels(spark, input_path, separator, strict).distances()
+    weighted = weighted_distance(edge_weight)
+    distances = _search_labels(spark, input_path, separator, strict).distances().withColumn("distance", weighted)
     write_distances(distances, path, PAIR_KEYED, single_file=single_file, overwrite=overwrite)
     return distances.withColumn("line_text", distance_line(PAIR_KEYED))
 
@@ -71,6 +103,7 @@ def write_diameter_pair(
     input_path: str,
     output_dir: str,
     *,
+    edge_weight: int = 1,
     separator: str | None = None,
     strict: bool = True,
     overwrite: bool = False,
@@ -81,8 +114,9 @@ def write_diameter_pair(
     """
     path = f"{output_dir}/diameter"
     refuse_existing(spark, path, overwrite=overwrite)
-    farthest = _search_labels(spark, input_path, separator, strict).farthest(1).drop("place")
-    pair = materialize(farthest.withColumn("line_text", distance_line(PAIR_KEYED))).frame
+    weighted = weighted_distance(edge_weight)
+    farthest = result_only(lambda: _search_labels(spark, input_path, separator, strict).farthest(1).drop("place"))
+    pair = farthest.frame.withColumn("distance", weighted).withColumn("line_text", distance_line(PAIR_KEYED))
     write_text(pair.select("line_text"), path, single_file=True, overwrite=overwrite)
     return pair
 

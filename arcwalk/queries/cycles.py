@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.jobs.cycles import write_cycle_report
+from arcwalk.jobs.export import write_cycle_edges
 from arcwalk.operators import cycles, walks
 from arcwalk.plans.scratch import scratch_path
 from arcwalk.queries import common
@@ -120,3 +121,21 @@ SHORTEST_CYCLE_PER_VERTEX_SQL = f"""
 def shortest_cycle_per_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the shortest cycle through each account of the circles."""
     return cycles.shortest_cycle_per_vertex(circles(spark, data_dir))
+
+
+_TAB_SEPARATED = f"""(
+    WITH tokens AS (SELECT file_name, string_split(line_text, chr(9)) AS token FROM dump_lines), {common.PARSED}
+    FROM parsed)"""
+
+EXPORT_CYCLE_EDGES_SQL = f"""
+    {_rings(_TAB_SEPARATED, 4)}
+    SELECT src, dst, count(*) FILTER (size = 2) AS cycles_2, count(*) FILTER (size = 3) AS cycles_3,
+        count(*) FILTER (size = 4) AS cycles_4
+    FROM (SELECT len(ring) AS size, unnest(ring) AS src, unnest(ring[2:] || [ring[1]]) AS dst FROM rings)
+    GROUP BY ALL"""
+
+
+def export_cycle_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ring export on the tab-separated dump, and return each follow on a short cycle with its counts."""
+    files = text_files(spark, data_dir, "dump_lines")
+    return write_cycle_edges(spark, files, scratch_path(spark, "cycle-edges"), separator="\t", strict=False)

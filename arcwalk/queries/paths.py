@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.functions.formats import PAIR_KEYED
-from arcwalk.jobs.paths import write_diameter_pair, write_labelled_paths, write_shortest_paths
+from arcwalk.jobs.paths import write_diameter_pair, write_labelled_paths, write_shortest_paths, write_weighted_paths
 from arcwalk.jobs.resumable import ResumablePaths
 from arcwalk.operators import paths, routes
 from arcwalk.operators.paths import AllPairs
@@ -31,6 +31,27 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_shortest_paths(spark, files, scratch_path(spark, "paths"), strict=False)
 
 
+WEIGHTED_SHORTEST_PATHS_SQL = f"""
+    WITH RECURSIVE {common.tokens("circle_lines")}, {common.PARSED}, {common.simple_graph("parsed")},
+    ties AS (
+        SELECT e.*, IF(back.src IS NULL, 3, 1) AS weight
+        FROM e LEFT JOIN e back ON back.src = e.dst AND back.dst = e.src),
+    d(src, dst, distance) USING KEY (src, dst) AS (
+        FROM ties
+        UNION ALL
+        SELECT p.src, step.dst, min(p.distance + weight)
+        FROM d p JOIN ties step ON p.dst = step.src
+        LEFT JOIN recurring.d known ON known.src = p.src AND known.dst = step.dst
+        WHERE p.src <> step.dst AND coalesce(p.distance + weight < known.distance, true) GROUP BY 1, 2)
+    SELECT * FROM d"""
+
+
+def weighted_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weighted all-pairs job on the circle edge files: a mutual tie weighs 1 and a one-way tie 3."""
+    files, output = text_files(spark, data_dir, "circle_lines"), scratch_path(spark, "weighted-paths")
+    return write_weighted_paths(spark, files, output, mutual_weight=1, one_way_weight=3, strict=False)
+
+
 LABELLED_SHORTEST_PATHS_SQL = f"""
     WITH RECURSIVE {common.tokens("handle_lines")},
     {common.simple_graph("(SELECT token[1] AS src, token[2] AS dst FROM tokens)")}, {common.distances()}

@@ -91,3 +91,22 @@ def test_triangles_closed_by_new_edges(table, both_plan_forms):
     added, old = graph[::2], graph[1::2]
     expected = {ring for ring in naive.cycles(graph, 3) if len(ring) == 3} - set(naive.cycles(old, 3))
     assert_rows(cycles.triangles_closed_by(materialize(table(added)), table(graph)), expected)
+
+
+def test_two_hubs_with_many_shared_partners_are_no_burden(spark):
+    count = 50_000
+    spokes = spark.range(2, count + 2).selectExpr("id AS src", "explode(array(0L, 1L)) AS dst")
+    # Besides the hubs' mutual spokes, each even partner follows the next one.
+    rungs = spark.range(2, count + 2, 2).selectExpr("id", "id + 1")
+    graph, steps = spokes.union(spokes.select("dst", "src")).union(rungs), count // 2
+    expected = [2 * count, 2 * steps, count * (count - 1), 2 * steps * (count - 2), steps * (steps - 1)]
+    assert_rows(cycles.cycle_counts(graph, 6), enumerate(expected, 2))
+
+
+def test_cycles_of_a_dense_graph_in_all_and_per_edge(table, both_plan_forms):
+    graph = random_edges(11, 70, seed=8)
+    rings = list(naive.cycles(graph, 6))
+    assert_rows(cycles.cycle_counts(table(graph), 6), Counter(map(len, rings)).items())
+    uses = Counter((ring[i - 1], ring[i], len(ring)) for ring in rings if len(ring) <= 4 for i in range(len(ring)))
+    expected = {(src, dst, *(uses[src, dst, n] for n in (2, 3, 4))) for src, dst, _ in uses}
+    assert_rows(cycles.cycles_per_edge(table(graph)), expected)

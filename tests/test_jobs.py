@@ -46,6 +46,8 @@ TEXT_COMMANDS = {
     "diameter-pair": "diameter",
     "cycle-report": ".",
     "gexf": "gexf",
+    "cycle-edges": "gexf",
+    "weighted-paths": "diameter",
 }
 
 
@@ -134,7 +136,7 @@ def test_a_strict_job_writes_nothing_if_a_line_is_malformed(tmp_path, capsys, co
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize(("command", "folder"), TEXT_COMMANDS.items())
+@pytest.mark.parametrize(("command", "folder"), [*TEXT_COMMANDS.items(), ("gexf-edges", "gexf")])
 def test_a_job_refuses_existing_output_before_it_reads_anything(tmp_path, capsys, command, folder):
     (tmp_path / "out" / folder).mkdir(parents=True)
     assert run(command, tmp_path / "missing-input", tmp_path / "out") == 1
@@ -179,3 +181,37 @@ def test_queries_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys)
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert run("query", "top_accounts", small_data, "--output", tmp_path / "top") == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 300
+
+
+def test_the_edge_export_reads_adjacency_lists(table, tmp_path):
+    table([(10, [3]), (2, [10, 3])], "src BIGINT, neighbors ARRAY<BIGINT>").write.parquet(f"{tmp_path}/lists")
+    assert run("gexf-edges", tmp_path / "lists", tmp_path) == 0
+    assert text_of(tmp_path / "gexf") == "".join(line for line in GEXF.splitlines(True) if "<node " not in line)
+
+
+def test_the_exports_and_the_cycle_job_take_a_separator(spark, tmp_path):
+    files = write_edges(tmp_path / "in" / "edges.csv", parse("2>10 2>3 10>3"), ",")
+    assert run("gexf", files, tmp_path, "--separator", ",") == 0 and text_of(tmp_path / "gexf") == GEXF
+    write_edges(tmp_path / "in" / "more.csv", parse("3>2 3>4"), ",")
+    assert run("cycle-report", files, tmp_path / "report", "--separator", ",") == 0
+    assert text_of(tmp_path / "report").endswith("Max Cycle Size is: 3\n")
+    assert run("cycle-edges", files, tmp_path / "rings", "--separator", ",") == 0
+    expected = [(2, 3, 1, 0, 0), (3, 2, 1, 1, 0), (2, 10, 0, 1, 0), (10, 3, 0, 1, 0)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/rings/edges"), expected)
+    assert [text_of(tmp_path / "rings" / "gexf").count(tag) for tag in ("<node ", "<edge ")] == [3, 4]
+
+
+@pytest.mark.parametrize(
+    ("command", "folder", "line"),
+    [
+        ("shortest-paths", "diameter", "10"),
+        ("weighted-paths", "convergedDistances", "(3,(1,10))"),
+        ("labelled-paths", "distances", "((3,1),10)"),
+        ("diameter-pair", "diameter", "((3,1),10)"),
+    ],
+)
+def test_a_path_job_takes_an_edge_weight_and_leaves_no_scratch_table(configure, tmp_path, command, folder, line):
+    scratch = tmp_path / "scratch"
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(scratch)})
+    assert run(command, write_edges(tmp_path / "in" / "edges", parse("1>2 2>3")), tmp_path, "--edge-weight", 5) == 0
+    assert line in text_of(tmp_path / folder).splitlines() and not list(scratch.rglob("*.parquet"))

@@ -12,8 +12,9 @@ from arcwalk.operators.betweenness import betweenness_centrality
 from arcwalk.operators.closeness import closeness_centrality
 from arcwalk.operators.paths import AllPairs
 from arcwalk.operators.reachability import ReachabilityFilter
+from arcwalk.operators.search import Seating, search
+from arcwalk.operators.weighted_paths import lightest_paths, weigh_ties
 from arcwalk.plans.scratch import materialize
-from arcwalk.plans.settings import GROUP_ROWS
 from arcwalk.queries import paths as path_queries
 from arcwalk.sources.tables import table_path
 from tests import naive
@@ -184,8 +185,7 @@ def test_betweenness(table, both_plan_forms):
     assert_rows(betweenness_centrality(table(TANGLE)), naive.betweenness(TANGLE).items())
 
 
-def test_betweenness_when_only_some_batches_fit_in_a_task(table, configure):
-    configure({GROUP_ROWS: "250"})
+def test_betweenness_with_many_batches_of_sources(table):
     graph = side_by_side([random_edges(70, 500, seed=5), *[TWO_PIECES] * 40])
     assert_rows(betweenness_centrality(table(graph)), naive.betweenness(graph).items())
 
@@ -194,3 +194,28 @@ def test_betweenness_when_only_some_batches_fit_in_a_task(table, configure):
 def test_senseless_options_are_refused(table, options):
     with pytest.raises(ValueError):
         paths.shortest_paths(table(TWO_PIECES), **options)
+
+
+def test_candidates_are_a_bag_with_repeats_and_self_loops(table, both_plan_forms):
+    edges = table(parse("1>1 1>2 1>2 2>3"))
+    candidates = paths.distance_candidates(paths.seed_distances(edges), edges)
+    one_edge, two_edges = parse("1>1 1>2 1>2 2>3"), parse("1>1 1>2 1>2 1>3 1>3")
+    assert_rows(candidates, [(*pair, 1) for pair in one_edge] + [(*pair, 2) for pair in two_edges])
+    assert_rows(paths.min_distance(candidates), [(1, 1, 1), (1, 2, 1), (2, 3, 1), (1, 3, 2)])
+
+
+def test_a_large_search_keeps_only_its_arrivals(spark, table, configure, large_table_plans, tmp_path):
+    graph, seating = materialize(table(chain(range(10)))), Seating.of(spark.range(1))
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    assert_rows(search(graph, seating).pairs(), [(0, n, n) for n in range(1, 10)])
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("part-*.parquet")) == 9
+
+
+def test_lightest_paths(table, both_plan_forms):
+    graph = random_edges(14, 45, seed=2) + chain(range(13, 17))
+    arcs = naive.simple(graph)
+    best = {(a, b): 2 if (b, a) in arcs else 7 for a, b in arcs}
+    for via, a, b in product(naive.vertices(graph), repeat=3):
+        if a != b and (a, via) in best and (via, b) in best:
+            best[a, b] = min(best.get((a, b), 999), best[a, via] + best[via, b])
+    assert_rows(lightest_paths(weigh_ties(table(graph), 2, 7)), [(*pair, total) for pair, total in best.items()])

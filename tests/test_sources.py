@@ -109,3 +109,16 @@ def test_a_failed_overwrite_leaves_the_old_output_in_place(spark, tmp_path):
     with pytest.raises(SPARK_ERRORS):
         sinks.write_text(failing, str(tmp_path / "number"), overwrite=True)
     assert text_of(tmp_path / "number") == "1\n"
+
+
+def test_one_gzip_file_is_parsed_by_several_tasks_and_each_line_once(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", "spark.sql.adaptive.enabled": "true"})
+    lines = [f"{number}\t{number + 1}" if number % 50 else "bad" for number in range(5000)]
+    folders = (write_lines(tmp_path / name / name, lines) for name in ("edges.gz", "edges.txt"))
+    packed, plain = (text_lines.read_lines(spark, folder) for folder in folders)
+    sifted = edge_files.sift_lines(packed).selectExpr("src", "dst", "line_text", "spark_partition_id()").collect()
+    assert len({row[-1] for row in sifted}) > 1
+    assert_rows(edge_files.sift_lines(plain).drop("file_name"), [row[:-1] for row in sifted])
+    edge_files.parse_edges(plain).where("src <> dst").explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("regexp_") + plan.count("RLIKE") == 1

@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from arcwalk.cli import main
 from arcwalk.plans.scratch import materialize
 from arcwalk.sources.tables import EDGES, EVENTS, FETCHES
 from arcwalk.stores.batch_tables import AppendTable, UpsertTable
@@ -13,6 +14,7 @@ from arcwalk.stores.degrees import DegreeStore
 from arcwalk.stores.distances import DistanceStore
 from arcwalk.stores.follows import FollowStore
 from arcwalk.stores.friend_lists import FriendListStore
+from arcwalk.stores.landmarks import LandmarkStore
 from tests import naive
 from tests.compare import assert_rows
 from tests.events import at, event
@@ -104,3 +106,33 @@ def test_added_edges_change_exactly_the_pairs_that_got_closer(spark, table, both
     assert_rows(changes.frame, [(*pair, old.get(pair), hops) for pair, hops in new.items() if old.get(pair) != hops])
     assert [store.add_edges(table(additions), name).rows for name in ("first", "second")] == [0, 0]
     assert_rows(store.read(), naive.distance_rows(TWO_PIECES + additions))
+
+
+def rows_scanned(frame) -> int:
+    """Run a frame that is planned without adaptive execution, and count the rows that its scans decode."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, table, configure, tmp_path):
+    rows = spark.range(600_000, numPartitions=2).selectExpr("id * 7919 % 600000 AS src", "1L AS dst")
+    log, latest = AppendTable(spark, f"{tmp_path}/log", EDGES), UpsertTable(spark, f"{tmp_path}/latest", EDGES, ["src"])
+    assert log.append(rows, "all") and latest.upsert(rows, "all")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    batch = materialize(table([(5, 1), (300_000, 2), (599_999, 1), (700_000, 1)]))
+    assert_rows(log.unseen(batch), [(300_000, 2), (700_000, 1)])
+    assert_rows(latest.rows_for(batch), [(5, 1), (300_000, 1), (599_999, 1)])
+    assert max(rows_scanned(log.unseen(batch)), rows_scanned(latest.rows_for(batch))) < 20_000
+
+
+def test_landmark_distances_are_repaired_once(spark, table, tmp_path):
+    events = [event(1, 0, 2, 1, "unfollow"), event(2, 3, 4, 1), event(3, 5, 6, 1, "unfollow"), event(4, 9, 7, 1)]
+    table(events, EVENTS).write.parquet(f"{tmp_path}/log")
+    table(TWO_PIECES).write.parquet(f"{tmp_path}/graph")
+    start = ["--starting-edges", f"{tmp_path}/graph", "--landmarks", "0", "4", "9"]
+    assert main(["repair-distances", f"{tmp_path}/log", f"{tmp_path}/store", "log", *start]) == 0
+    store = LandmarkStore(spark, f"{tmp_path}/store")
+    assert store.merge(table(events, EVENTS), "again").rows == 0
+    graph = {*TWO_PIECES, (3, 4), (9, 7)} - {(0, 2), (5, 6)}
+    assert_rows(store.read(), [row for row in naive.distance_rows(graph) if row[0] in (0, 4, 9)])
