@@ -15,7 +15,8 @@ from arcwalk.llm.templates import Stretch, Template
 from tests.compare import assert_rows, rows_of
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-TRICKY = st.lists(st.sampled_from([*chat.CONTROL_STRINGS, "\\", "[", "<", "INST]", "s>", "\n", "é", "{{"])).map("".join)
+FRAGMENTS = [*chat.CONTROL_STRINGS, "\\", "[", "<", "INST]", "s>", "\n", "é", "{{"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.mark.parametrize(
