@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwalk.llm.arrays import owners, ranges
+from arcwalk.llm.arrays import ranges
 from arcwalk.llm.cover_tree import NO_SCORE, DualTreeSearch, lengths, net, score_bounds
 from arcwalk.llm.tasks import Columns, columns_of, map_groups, map_partitions, map_slices
 from arcwalk.plans.joins import lookup
