@@ -113,9 +113,16 @@ class PersonalData:
         rows = self.docs.select(*row_key(), "doc_id").join(self.findings.hinted, list(ROW_KEY), "left")
         return rows.select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
-    def redacted(self) -> DataFrame:
-        """All rows and columns, with the spans masked in ``text``. A null text stays null."""
-        row = F.col("row").withField("text", masked(F.col("row.text"), F.col("spans")))
+    def redacted(self, *, length_column: str = "n_chars") -> DataFrame:
+        """All rows and columns, with the spans masked in ``text``. Rows without a span stay exactly as they are.
+
+        If the corpus has the ``length_column``, it gets the new number of characters of each changed text.
+        """
+        text = masked(F.col("row.text"), F.col("spans"))
+        row = F.col("row").withField("text", text)
+        if length_column in self.docs.columns:
+            length = F.when(F.isnull("spans"), F.col("row")[length_column]).otherwise(F.length(text))
+            row = row.withField(length_column, length)
         rows = join_back(self.docs.select(*row_key(), whole_row()), self.findings, "left")
         return rows.select(row.alias("row")).select("row.*")
 

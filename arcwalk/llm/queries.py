@@ -26,12 +26,11 @@ from arcwalk.llm.quality import assess_quality, fit_quality_model
 from arcwalk.llm.repeats import remove_repeats
 from arcwalk.llm.spans import listed, of_kinds
 from arcwalk.llm.tasks import Columns, map_partitions, slices
+from arcwalk.llm.tokens import token_count
 from arcwalk.llm.toxicity import ToxicityModel
 from arcwalk.llm.vector_search import quantize, top_inner_products
 from arcwalk.sources.tables import table_path
 
-TARGET_ENTROPY = 0.999
-MAX_EPOCHS = 2.0
 END_OF_DOCUMENT = 2
 _DIGESTS_PER_BATCH = 1024
 
@@ -46,6 +45,11 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def even_mixture(docs: DataFrame) -> Mixture:
+    """A draw of as many tokens as the corpus has, with the sources made nearly even and none read more than twice."""
+    return Mixture.plan(docs, target_entropy=0.999, max_epochs=2.0, tokens=token_count(vocabulary_path()))
+
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT row_number() OVER () AS place, vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
@@ -130,9 +134,8 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A schedule of as many tokens as the corpus has, with the sources made nearly even and none read over twice."""
-    docs = read(spark, data_dir, "documents")
-    return Mixture.plan(docs, target_entropy=TARGET_ENTROPY, max_epochs=MAX_EPOCHS).schedule()
+    """The training schedule of :func:`even_mixture`: a row for each time that a document is drawn."""
+    return even_mixture(read(spark, data_dir, "documents")).schedule()
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

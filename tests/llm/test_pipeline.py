@@ -35,8 +35,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, table, tmp_pa
 
     assert sorted(row.doc_id for row in good) == sorted([*range(80), 2, 200, 201, 204])
     assert sorted(row.doc_id for row in distinct) == [*range(80), 204]
-    changed = {row.text for row in redacted} - {row.text for row in distinct}
-    assert changed == {prose(204, 150) + "[EMAIL]"} and all(row.n_chars == len(row.text) for row in redacted)
+    [changed] = set(redacted) - set(distinct)
+    assert len(redacted) == len(distinct)
+    assert (changed.text, changed.n_chars) == (prose(204, 150) + "[EMAIL]", len(changed.text))
     assert 0.45 < np.mean([row.source == "big" for row in mixed]) < 0.56
     tokenizer = Tokenizer.from_file(vocabulary_path())
     assert sum(row.length for row in packed) == sum(len(tokenizer.encode(row.text).ids) + 1 for row in mixed)
