@@ -7,14 +7,12 @@ last return the columns that they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from arcwalk.llm.mixing import Mixture
 from arcwalk.llm.near_duplicates import drop_near_duplicates
 from arcwalk.llm.packing import pack
 from arcwalk.llm.personal_data import PersonalData
 from arcwalk.llm.quality import fit_quality_model, keep_good
-from arcwalk.llm.queries import END_OF_DOCUMENT, MAX_EPOCHS, TARGET_ENTROPY, read, vocabulary_path
+from arcwalk.llm.queries import END_OF_DOCUMENT, even_mixture, read, vocabulary_path
 from arcwalk.plans.adjacency import supersede
 
 
@@ -30,8 +28,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data in ``text`` and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
-    redacted = PersonalData.find(docs).redacted()
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    return PersonalData.find(docs).redacted(length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, and a null or empty text counts as one token.
     """
-    return Mixture.plan(docs, target_entropy=TARGET_ENTROPY, max_epochs=MAX_EPOCHS).documents()
+    return even_mixture(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
