@@ -62,8 +62,9 @@ def test_long_values_count_against_the_broadcast_limit(table, configure):
     assert not materialize(table([([("a" * 1000,)],)], "`odd``name` ARRAY<STRUCT<label STRING>>")).fits_broadcast
 
 
-def test_nothing_is_broadcast_if_the_session_forbids_it(table, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("limit", ["-1", "10b"])
+def test_nothing_is_broadcast_if_the_session_forbids_it(table, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     assert not materialize(table([(1, 2)])).fits_broadcast
 
 

@@ -45,7 +45,8 @@ def test_folding_batches_changes_neither_kind_of_table(spark, table, tmp_path):
 
 
 def test_a_small_batch_does_not_shuffle_the_snapshot(spark, table, configure, tmp_path, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    # Spark takes every file for huge, and so broadcasts nothing of its own accord.
+    configure({"spark.sql.sources.fileCompressionFactor": "1e9"})
     stored = UpsertTable(spark, str(tmp_path), EDGES, ["src"])
     for name in ("snapshot", "changes", "more-changes"):
         stored.upsert(table([(1, 1), (2, 2)]), name)
