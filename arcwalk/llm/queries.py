@@ -52,9 +52,10 @@ def even_mixture(docs: DataFrame) -> Mixture:
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT row_number() OVER () AS place, vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT row_number() OVER () AS place, vec_id,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.place, q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.place <> c.place
@@ -74,11 +75,11 @@ DOCUMENT_QUALITY_SQL = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS place, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT place, unnest(range(1, len(words) - 3)) AS first,
-           unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' '))) AS phrase
+           unnest(list_transform(range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' '))) AS phrase
     FROM texts
 ), repeats AS (
     SELECT place, count(DISTINCT first + step) AS covered
@@ -105,9 +106,9 @@ LEAKED_SECRETS_SQL = r"""
 SELECT doc_id,
        len(list_filter(
            regexp_extract_all(body, '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([\w+/.=-]+)', 1),
-           value -> length(value) >= 8)) AS n_assign,
-       len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), found -> length(found) >= 16)) AS n_access,
-       len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), found -> length(found) >= 32)) AS n_hex
+           lambda value: length(value) >= 8)) AS n_assign,
+       len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 16)) AS n_access,
+       len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), lambda found: length(found) >= 32)) AS n_hex
 FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
 """
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
 from hashlib import sha256
 
 import duckdb
 import pytest
 
 from arcwalk.llm import queries
+from arcwalk.llm.chat import read_turns
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -34,7 +36,15 @@ def test_a_span_report_counts_and_digests_the_spans_that_it_lists(spark, medium_
     assert any(row.n_email for row in report)
 
 
-def test_toxicity_is_accurate_on_held_out_labels(spark, medium_data):
-    scored = queries.toxicity_scores(spark, medium_data).join(queries.read(spark, medium_data, "labels"), "doc_id")
+def test_toxicity_is_accurate_on_held_out_labels(spark):
+    # The smaller tables hold out too few toxic documents to measure a rate.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = queries.toxicity_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
     outcomes = rows_of(scored.where("held_out").select("toxic", "predicted"))
-    assert outcomes.count((1, 1)) >= 2 * outcomes.count((1, 0)) and outcomes.count((0, 1)) <= 0.02 * len(outcomes)
+    assert outcomes.count((1, 1)) >= 9 * outcomes.count((1, 0)) and outcomes.count((0, 1)) <= 0.01 * len(outcomes)
+
+
+def test_formatted_conversations_hold_every_turn(spark, small_data):
+    formatted = queries.formatted_conversations(spark, small_data).collect()
+    turns = queries.read(spark, small_data, "conversations").orderBy("conv_id", "turn").drop("turn")
+    assert [(row.conv_id, *turn) for row in sorted(formatted) for turn in read_turns(row.text)] == rows_of(turns)
