@@ -6,14 +6,18 @@ last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwalk.llm.near_duplicates import drop_near_duplicates
-from arcwalk.llm.packing import pack
+from arcwalk.llm.packing import pack, write_buckets
 from arcwalk.llm.personal_data import PersonalData
 from arcwalk.llm.quality import fit_quality_model, keep_good
 from arcwalk.llm.queries import END_OF_DOCUMENT, even_mixture, read, vocabulary_path
 from arcwalk.plans.adjacency import supersede
+from arcwalk.session import build_session
+from arcwalk.sources.sinks import refuse_existing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stored = supersede(stored, stage(spark, docs, sf_dir))
         docs = stored.frame
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn the documents of a data folder into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences, with a subfolder for each length")
+    arguments, spark = parser.parse_args(), build_session("corpus pipeline")
+    refuse_existing(spark, arguments.output_dir)
+    write_buckets(run(spark, arguments.data_dir), arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
