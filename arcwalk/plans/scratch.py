@@ -105,11 +105,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def result_only(work: Callable[[], DataFrame]) -> Stored:
+def result_only(work: Callable[[], DataFrame], **metrics: Column) -> Stored:
     """Materialize the frame that ``work`` builds, and free all tables that it materialized on the way."""
     outside = copy_context()
     with scratch_scope():
-        return outside.run(materialize, work())
+        return outside.run(materialize, work(), **metrics)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
