@@ -26,7 +26,7 @@ from arcwalk.llm.hyperminhash import BUCKETS
 from arcwalk.llm.tasks import Columns, map_groups, map_slices, slices
 from arcwalk.operators.components import weak_components
 from arcwalk.plans.joins import lookup
-from arcwalk.plans.scratch import Sized, Stored, materialize
+from arcwalk.plans.scratch import Sized, Stored, materialize, result_only
 
 _SET_KEY = ("set_low", "set_high")
 # A node takes up one more place in a cell for every so many shingles, which bounds the text in a cell.
@@ -59,10 +59,13 @@ def drop_near_duplicates(
 
     Rows with the same id and text count as one even if the text has no words.
     """
-    rows = _Linker(shingle_words, threshold, cell_rows).rows_with_keepers(docs)
-    stays = F.expr("bool_and(key_id = keeper.key_id AND key_hash = keeper.key_hash) AS stays")
-    verdicts = rows.groupBy(*ROW_KEY).agg(stays, F.count("*").alias("copies")).where("NOT stays OR copies > 1")
-    surplus = materialize(verdicts, repeated=F.count_if("stays"))
+
+    def find_surplus() -> DataFrame:
+        rows = _Linker(shingle_words, threshold, cell_rows).rows_with_keepers(docs)
+        stays = F.expr("bool_and(key_id = keeper.key_id AND key_hash = keeper.key_hash) AS stays")
+        return rows.groupBy(*ROW_KEY).agg(stays, F.count("*").alias("copies")).where("NOT stays OR copies > 1")
+
+    surplus = result_only(find_surplus, repeated=F.count_if("stays"))
     keyed = docs.select(*row_key(), whole_row())
     kept = join_back(keyed, surplus, "anti")
     if surplus.metrics["repeated"]:
