@@ -7,6 +7,7 @@ last return the columns that they were given.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from arcwalk.llm.packing import pack, write_buckets
 from arcwalk.llm.personal_data import PersonalData
 from arcwalk.llm.quality import fit_quality_model, keep_good
 from arcwalk.llm.queries import END_OF_DOCUMENT, even_mixture, read, vocabulary_path
-from arcwalk.plans.adjacency import supersede
+from arcwalk.plans.scratch import result_only
 from arcwalk.session import build_session
 from arcwalk.sources.sinks import refuse_existing
 
@@ -59,11 +60,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of the folder's ``documents``. Each stage reads what the one before wrote as Parquet."""
-    docs, stored = read(spark, sf_dir, "documents"), None
+    docs, previous = read(spark, sf_dir, "documents"), None
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        stored = supersede(stored, stage(spark, docs, sf_dir))
-        docs = stored.frame
+        stored = result_only(partial(stage, spark, docs, sf_dir))
+        if previous is not None:
+            previous.discard()
+        docs, previous = stored.frame, stored
     return last(spark, docs, sf_dir)
 
 
