@@ -3,9 +3,11 @@
 Documents with the same shingle set become one node. Nodes that share a band are then compared in cells of bounded
 size, first by their sketches and then on their full sets; a cell gives only links that join something new.
 
-1. Each node meets the first node of all its buckets. That settles a group of copies with linear work.
-2. Buckets that still span several components are cut into tiles, so that every pair from different components meets
-   once. Tiles hold sketches only; just the nodes with a promising partner go on to a cell.
+1. Each node meets the most central node of all its buckets. That settles a group of copies with linear work.
+2. In buckets that are still crowded, a count of shingles finds the loners: nodes with so much text of their own that
+   no two of them can be linked. That settles texts which share boilerplate, again with linear work.
+3. What is left of a bucket is cut into tiles, so that every pair which may still be linked meets. Tiles hold sketches
+   only; just the nodes with a promising partner go on to a cell.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcwalk.llm import hyperminhash
-from arcwalk.llm.arrays import binary_array, bounds_of, bytes_of, mix, sums
+from arcwalk.llm.arrays import binary_array, bounds_of, bytes_of, mix, owners, sums
 from arcwalk.llm.documents import ROW_KEY, join_back, row_key, whole_row
 from arcwalk.llm.hyperminhash import BUCKETS
 from arcwalk.llm.tasks import Columns, map_groups, map_slices, slices
@@ -31,6 +33,8 @@ from arcwalk.plans.scratch import Sized, Stored, materialize, result_only
 _SET_KEY = ("set_low", "set_high")
 # A node takes up one more place in a cell for every so many shingles, which bounds the text in a cell.
 _SHINGLES_PER_PLACE = 8192
+# The party of all loners without a link. Any other node's party is its component, which is never negative.
+_LONERS = -1
 
 
 def group_near_duplicates(
@@ -84,6 +88,10 @@ class _Linker:
         if self.shingle_words < 1 or not 0.1 <= self.threshold <= 1:
             raise ValueError("shingle_words must be positive and threshold between 0.1 and 1")
 
+    @property
+    def _exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     def rows_with_keepers(self, docs: DataFrame) -> DataFrame:
         """The key, ``doc_id`` and ``n_shingles`` of each row, and as ``keeper`` the first row of its group."""
         schema = "key_id BIGINT, key_hash BIGINT, doc_id BIGINT, n_shingles BIGINT, set_low BIGINT, set_high BIGINT"
@@ -107,12 +115,19 @@ class _Linker:
     def _components(self, nodes: Stored, texts: DataFrame) -> Stored:
         sketches = nodes.select("id", "n_shingles", "registers")
         bands = materialize(map_slices(sketches.frame, self._band, "bucket BIGINT, id BIGINT, load INT"))
-        buckets = bands.frame.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
+        buckets = bands.frame.groupBy("bucket").agg(F.count("*").alias("members"))
         shared = materialize(lookup(bands.frame, materialize(buckets.where("members > 1")), ["bucket"]))
         bands.discard()
         links = self._verify(self._cells_around_leaders(shared.frame), nodes, texts)
         components = materialize(weak_components(links.frame).select("id", "component"))
-        tiles = lookup(self._tiles(_with_component(shared.frame, components)), sketches, ["id"])
+        members = _with_component(shared.frame.drop("members"), components).withColumn("party", F.col("component"))
+        unsettled = self._unsettled(members)
+        if unsettled.metrics["crowded"]:
+            found = self._loners(unsettled.frame.where("outer > 1"), nodes, texts)
+            loners = materialize(found.join(components.hinted, "id", "anti"))
+            marked = unsettled.frame.join(loners.hinted, "id", "left").withColumn("party", F.coalesce("loner", "party"))
+            unsettled = self._unsettled(marked.select(*members.columns))
+        tiles = lookup(_tiles(unsettled.frame), sketches, ["id"])
         promising = map_groups(tiles, "cell", self._screen, "cell BIGINT, id BIGINT, component BIGINT")
         more = self._verify(promising, nodes, texts)
         if more.rows:
@@ -121,37 +136,54 @@ class _Linker:
         return components
 
     def _cells_around_leaders(self, shared: DataFrame) -> DataFrame:
-        followers = materialize(shared.where("id <> leader").groupBy("id", "load").agg(F.min("leader").alias("leader")))
+        """A node is the more central the fuller its buckets are, as an original is among its altered copies."""
+        ranked = shared.withColumn("pull", F.sum("members").over(Window.partitionBy("id")))
+        leaders = materialize(ranked.groupBy("bucket").agg(F.max(F.struct("pull", "id")).alias("best")))
+        led = lookup(shared, leaders, ["bucket"]).groupBy("id", "load").agg(F.max("best")["id"].alias("leader"))
+        followers = materialize(led.where("id <> leader"))
         pieces = followers.frame.groupBy("leader").agg(F.ceil(F.sum("load") / self.cell_rows).alias("pieces"))
         cell = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("pieces"))).alias("cell")
         pairs = lookup(followers.frame, followers.derive(pieces), ["leader"])
         members = pairs.select(cell, F.explode(F.array("id", "leader")).alias("id")).distinct()
         return members.withColumn("component", F.col("id"))
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Copy the members of each bucket with several components to one ``cell`` for each pair of blocks.
+    def _unsettled(self, members: DataFrame) -> Stored:
+        """The members of buckets with several parties. A party's nodes need not meet each other.
 
-        The bucket's largest component fills the last blocks, which need not meet each other.
+        A bucket has ``blocks`` blocks. Its ``largest`` party fills the last ones, and all others the first ``outer``.
         """
-        loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+        loads = members.groupBy("bucket", "party").agg(F.sum("load").alias("load"))
         outer = F.ceil((F.sum("load") - F.max("load")) / self.cell_rows)
         buckets = loads.groupBy("bucket").agg(
-            F.max(F.struct("load", "component"))["component"].alias("largest"),
+            F.max(F.struct("load", "party"))["party"].alias("largest"),
             outer.alias("outer"),
             (outer + F.ceil(F.max("load") / self.cell_rows)).alias("blocks"),
         )
-        block = "IF(component = largest, outer + pmod(xxhash64(id), blocks - outer), pmod(xxhash64(id), outer))"
+        divided = lookup(members, materialize(buckets.where("outer > 0")), ["bucket"])
+        return materialize(divided, crowded=F.count_if(F.col("outer") > 1))
+
+    def _loners(self, crowd: DataFrame, nodes: Stored, texts: DataFrame) -> DataFrame:
+        """The nodes that share under ``2t / (1 + t)`` of their shingles with the crowd, for the threshold ``t``.
+
+        The smaller of two linked sets shares at least that much with the other one alone.
+        """
+
+        def shingle(rows: pa.RecordBatch) -> Columns:
+            hashes, sizes = hyperminhash.shingle_sets(rows["text"], self.shingle_words)
+            node = owners(sizes)
+            return {"shingle": hashes.view(np.int64), "id": rows["id"].take(node), "size": sizes[node]}
+
+        fetched = _with_text(crowd.select("id").distinct(), nodes, texts)
+        above, below = self._exact_threshold.as_integer_ratio()
         return (
-            lookup(members, materialize(buckets.where("outer > 0")), ["bucket"])
-            .withColumn("block", F.expr(block))
-            .withColumn("other", F.expr("explode(sequence(0, IF(block < outer, blocks, outer) - 1))"))
-            .where("other <> block")
-            .selectExpr(
-                "xxhash64(bucket, least(block, other), greatest(block, other)) AS cell",
-                f"int(pmod(bucket, {BUCKETS})) AS band",
-                "id",
-                "component",
-            )
+            map_slices(fetched, shingle, "shingle BIGINT, id BIGINT, size BIGINT")
+            .groupBy("shingle")
+            .agg(F.count("*").alias("nodes"), F.min("id").alias("id"), F.min("size").alias("size"))
+            .where("nodes = 1")
+            .groupBy("id", "size")
+            .count()
+            .where(f"(size - count) * {below + above} < size * {2 * above}")
+            .select("id", F.lit(_LONERS).alias("loner"))
         )
 
     def _verify(self, cells: DataFrame, nodes: Stored, texts: DataFrame) -> Sized:
@@ -159,9 +191,7 @@ class _Linker:
         members = materialize(cells)
         if not members.rows:
             return members.select("id AS src", "id AS dst")
-        keys = Sized(nodes.frame.select("id", *(f"keeper.{name}" for name in ROW_KEY)), nodes.rows)
-        wanted = materialize(lookup(members.frame, keys, ["id"]))
-        fetched = join_back(texts.drop("doc_id"), wanted).drop(*ROW_KEY).dropDuplicates(["cell", "id"])
+        fetched = _with_text(members.frame, nodes, texts)
         return materialize(map_groups(fetched, "cell", self._link, "src BIGINT, dst BIGINT"))
 
     def _sketch(self, rows: pa.RecordBatch) -> Columns:
@@ -188,13 +218,13 @@ class _Linker:
     def _screen(self, rows: pa.RecordBatch, bounds: np.ndarray) -> Columns:
         """The members of each tile that have a promising partner there, and have not met it in an earlier band."""
         registers = _registers(rows)
-        sizes, components, band = (rows[name].to_numpy() for name in ("n_shingles", "component", "band"))
+        sizes, parties, band = (rows[name].to_numpy() for name in ("n_shingles", "party", "band"))
         keys, involved = self._band_keys(registers), np.zeros(rows.num_rows, bool)
         for start, end in pairwise(bounds):
-            labels = np.unique_all(components[start:end])
+            labels = np.unique_all(parties[start:end])
             waiting = start + np.lexsort((labels.inverse_indices, labels.counts[labels.inverse_indices]))
             for place, one in enumerate(waiting[: -labels.counts.max()], 1):
-                others = waiting[place:][components[waiting[place:]] != components[one]]
+                others = waiting[place:][parties[waiting[place:]] != parties[one]]
                 others = others[(keys[others, : band[one]] != keys[one, : band[one]]).all(axis=1)]
                 if len(partners := self._promising(registers, sizes, one, others)):
                     involved[one] = involved[partners] = True
@@ -205,7 +235,7 @@ class _Linker:
         registers = np.concatenate([hyperminhash.sketch(*part) for part in parts])
         sets = [each for hashes, sizes in parts for each in np.split(hashes, np.cumsum(sizes)[:-1])]
         sizes, components = np.array([len(each) for each in sets]), rows["component"].to_numpy().copy()
-        least, ids, links = Fraction(self.threshold).limit_denominator(10_000), rows["id"].to_numpy(), []
+        least, ids, links = self._exact_threshold, rows["id"].to_numpy(), []
         for start, end in pairwise(bounds):
             labels = components[start:end]
             for one in range(start, end - 1):
@@ -229,6 +259,30 @@ class _Linker:
         return others[estimates >= hyperminhash.least_estimate(self.threshold)]
 
 
+def _tiles(unsettled: DataFrame) -> DataFrame:
+    """Copy the members of each bucket to one ``cell`` for each pair of blocks of which at least one is outer."""
+    block = "IF(party = largest, outer + pmod(xxhash64(id), blocks - outer), pmod(xxhash64(id), outer))"
+    return (
+        unsettled.withColumn("block", F.expr(block))
+        .withColumn("other", F.expr("explode(sequence(0, IF(block < outer, blocks, outer) - 1))"))
+        .where("other <> block")
+        .selectExpr(
+            "xxhash64(bucket, least(block, other), greatest(block, other)) AS cell",
+            f"int(pmod(bucket, {BUCKETS})) AS band",
+            "id",
+            "party",
+            "component",
+        )
+    )
+
+
+def _with_text(members: DataFrame, nodes: Sized, texts: DataFrame) -> DataFrame:
+    """Give distinct rows the ``text`` of their node ``id``, once however often the corpus repeats it."""
+    keys = Sized(nodes.frame.select("id", *(f"keeper.{name}" for name in ROW_KEY)), nodes.rows)
+    wanted = materialize(lookup(members, keys, ["id"]))
+    return join_back(texts.drop("doc_id"), wanted).drop(*ROW_KEY).dropDuplicates(members.columns)
+
+
 def _registers(rows: pa.RecordBatch) -> np.ndarray:
     return bytes_of(rows["registers"])[0].view(np.uint16).reshape(-1, BUCKETS)
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from arcwalk.llm import hyperminhash
+from arcwalk.llm import hyperminhash, near_duplicates
 from arcwalk.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import CLASHING, CLASHING_VALUES, DOCS, ODD_ROWS, edited, prose, words_of
@@ -48,6 +48,16 @@ def test_one_row_of_each_group_stays(table):
     assert_rows(drop_near_duplicates(docs), [(*row, *CLASHING_VALUES) for row in staying])
 
 
+def test_crowded_buckets_of_unlinked_texts_are_settled_without_tiles(table, monkeypatch):
+    boilerplate, original, tiles, tiled = prose(1, 150), prose(2, 200), near_duplicates._tiles, []
+    rows = [(i, boilerplate + " ".join(f"own{i}x{word}" for word in range(30))) for i in range(1500)]
+    rows += [(2000 + i, edited(original, i, 8)) for i in range(1500)] + [(5000, original)]
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members: tiled.append(members.count()) or tiles(members))
+    groups = group_near_duplicates(table(rows, DOCS), shingle_words=2, cell_rows=64).select("doc_id", "component_id")
+    assert_rows(groups, [(doc_id, min(doc_id, 2000)) for doc_id, _ in rows])
+    assert sum(tiled) < 100
+
+
 def test_an_empty_table(table):
     assert rows_of(group_near_duplicates(table([], DOCS))) == []
 
