@@ -68,7 +68,8 @@ def format_conversations(turns: DataFrame, template: Template, *, turns_per_part
     may only loop over ``messages`` once, and ask for its length. Spans count code points within their part.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows all stay. A null role or text is
-    empty, and the rows with a null ``conv_id`` form one conversation.
+    empty, and the rows with a null ``conv_id`` form one conversation. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
     message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("message")

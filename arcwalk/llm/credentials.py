@@ -86,7 +86,8 @@ def find_secrets(docs: DataFrame, *, reach: int = 300) -> DataFrame:
     The ``STRONG_KINDS`` are always reported. An ``account``, ``password``, ``random`` or ``endpoint`` is reported if
     fewer than ``reach`` characters part it from a complement in its scope, unless a strong span overlaps it.
 
-    Rows are scanned one by one and in full, whatever their id. A null or empty text has no spans.
+    Rows are scanned one by one and in full, whatever their id. A null or empty text has no spans. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _secret_spans(reach).alias("spans"))
 

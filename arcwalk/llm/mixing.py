@@ -81,9 +81,10 @@ class Mixture:
     ) -> Mixture:
         """Weigh the sources as :func:`choose_exponent` says, for a ``budget`` that is by default the corpus's size.
 
-        A document counts ``tokens``, by default its words, plus one for its end; so a null or empty text counts 1.
-        Each source's draw is within half a document of its part of the budget. A null source is a source of its own,
-        and rows with the same id, text and source are drawn together, like one document.
+        A document counts ``tokens``, by default its words, plus one for its end; so a null or empty text counts 1. Each
+        source's draw is within half a document of its part of the budget. A null source is a source of its own, and
+        rows with the same id, text and source are drawn together, like one document. No document is cut, however long.
+        Other columns play no part, and an empty table gives an empty draw.
         """
         if tokens is None:
             tokens = column_function(lambda texts: Words.of(texts).counts, "BIGINT", "text")
@@ -120,7 +121,7 @@ class Mixture:
         Positions run from 0 to about 1. In their order the sources are evenly interleaved, each block by block.
         """
         place = _place(F.col("epoch"), self.seed)
-        within = F.pmod(place["draw"], F.lit(_FRACTIONS)) / _FRACTIONS
+        within = place["draw"] / _FRACTIONS
         position = (F.col("epoch") + (place["rank"] + within) / F.col("blocks")) * F.col("size") / F.col("quota")
         return self._drawn(self.counted).select(
             "doc_id", _source(), "tokens", "weight", "epoch", position.alias("position")

@@ -48,7 +48,8 @@ def group_near_duplicates(
     threshold is missed about once in 100,000 times at most. ``cell_rows`` changes the plan, not the result.
 
     A null or wordless text is linked with nothing. Each of several rows with one id gets its own answer. A row with a
-    null id links others, and is kept only if its component has no id at all.
+    null id links others, and is kept only if its component has no id at all. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = _Linker(shingle_words, threshold, cell_rows).rows_with_keepers(docs)
     component_id = F.col("keeper.doc_id")
@@ -61,7 +62,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of :func:`group_near_duplicates`: that of the least id.
 
-    Rows with the same id and text count as one even if the text has no words.
+    Rows with the same id and text count as one even if the text has no words. Between different texts with the least
+    id, a hash of the text decides.
     """
 
     def find_surplus() -> DataFrame:

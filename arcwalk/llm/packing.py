@@ -36,7 +36,8 @@ def pack(
     counted from 0 without gaps. Each ``batch`` of a bucket but the last has exactly ``batch_tokens`` tokens.
 
     Every row is packed, so a repeated row is packed again and a null id is carried along. A null or empty text gives
-    one sequence that holds only ``end_id``. The tokens are stored once and are not shuffled to be numbered.
+    one sequence that holds only ``end_id``. The tokens are stored once and are not shuffled to be numbered. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")

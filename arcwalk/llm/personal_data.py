@@ -108,7 +108,8 @@ class PersonalData:
     def spans(self) -> DataFrame:
         """``doc_id`` and ``spans`` of each row, null and repeated ids included. A null or empty text has none.
 
-        Spans are ordered by start, then by kind: the ``SEED_KINDS``, which may overlap, and ``identifier``.
+        Spans are ordered by start, then by kind: the ``SEED_KINDS``, which may overlap, and ``identifier``. Other
+        columns are ignored, and an empty table gives no rows.
         """
         rows = self.docs.select(*row_key(), "doc_id").join(self.findings.hinted, list(ROW_KEY), "left")
         return rows.select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))

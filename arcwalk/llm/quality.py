@@ -81,7 +81,8 @@ def assess_quality(docs: DataFrame, model: Forest, *, min_score: float = 0.5) ->
     ``n_repeat_words`` the words in five-word windows that occur twice in the text. A text fails the base rules if it
     has under ten words or over 20% of them are repeats; it is kept if it passes them and scores ``min_score``.
 
-    Rows are judged one by one, whatever their id. A null or empty text has all statistics 0 and is not kept.
+    Rows are judged one by one, whatever their id. A null or empty text has all statistics 0 and is not kept. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _assessment(model, min_score).alias("found")).select("doc_id", "found.*")
 

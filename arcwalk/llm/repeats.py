@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, bucket_rows: int =
     ``kept`` is binary because a cut may fall inside a character. A task sorts about ``bucket_rows`` segments of a
     bucket at most; that changes the plan, not the result.
 
-    A null text is empty. Rows count one by one, whatever their id, so repeated rows remove each other.
+    A null text is empty. Rows count one by one, whatever their id, so repeated rows remove each other. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 1 or bucket_rows < 4:
         raise ValueError("min_bytes must be positive and bucket_rows at least 4")

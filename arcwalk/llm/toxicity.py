@@ -76,8 +76,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, *, evidence: int = 3) -> DataFrame:
         """``doc_id``, ``score`` and ``evidence`` of each row: the chance of label 1, and the nearest examples.
 
-        A score depends on the whole text and on nothing else, so ids may be null or repeated. A null or empty text
-        has only the background term, and scores like any text without a telling word.
+        A score depends on the whole text and on nothing else, so ids may be null or repeated. A null or empty text has
+        only the background term, and scores like any text without a telling word. Of equally near examples the earlier
+        one votes. Other columns are ignored, and an empty table gives no rows.
         """
 
         def judge(texts: pa.Array) -> pa.Array:

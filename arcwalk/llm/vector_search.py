@@ -45,8 +45,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, *, block_ro
     ``vectors`` has ``vec_id`` and an integer array ``vector``. Ties go to the smaller id, and a query with fewer than
     ``k`` candidates gets them all. A task holds about ``block_rows`` queries and as many candidates at a time.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length does not fit 63 bits.
-    A short vector counts as padded with zeros. Rows with one id are separate queries, and candidates for each other.
+    A row takes no part if its id, its vector or a component is null, or if its squared length does not fit 63 bits. A
+    short vector counts as padded with zeros. Rows with one id are separate queries, and candidates for each other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
