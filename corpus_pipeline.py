@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, redact, mix and pack.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables. All but the
-last return the columns that they were given.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables. All but the last
+return the columns that they were given. Extra columns may have any names, every column may hold nulls, texts of any
+length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
