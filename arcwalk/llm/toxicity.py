@@ -23,7 +23,9 @@ from arcwalk.llm.tasks import Columns, column_function, map_partitions, map_slic
 from arcwalk.llm.words import BLANKS_AND_PUNCTUATION, Words
 from arcwalk.plans.scratch import Stored, materialize
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
+# Term weights are summed as whole multiples of this, so that no sum depends on the order of its terms.
+_WEIGHT_UNIT = 1 / 16
 # The value that the G statistic of an unrelated term exceeds once in a thousand times.
 _LEAST_ASSOCIATION = 10.83
 # Added to each cosine distance, so that one identical example does not silence all others.
@@ -95,11 +97,12 @@ class ToxicityModel:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and of every long word's stem, and the text that each comes from."""
+    """The hash of every word and of its stems, and the text that each comes from."""
     words = Words.of(texts, separators=BLANKS_AND_PUNCTUATION, lower=True)
-    text, long = owners(words.counts), words.lengths > _STEM_BYTES
-    hashes = np.concatenate([words.hashes(), mix(words.hashes(_STEM_BYTES)[long])])
-    return hashes.view(np.int64), np.concatenate([text, text[long]])
+    text, longer = owners(words.counts), [words.lengths > size for size in _STEM_BYTES]
+    stems = [mix(words.hashes(size)[long]) for size, long in zip(_STEM_BYTES, longer)]
+    hashes = np.concatenate([words.hashes(), *stems])
+    return hashes.view(np.int64), np.concatenate([text, *(text[long] for long in longer)])
 
 
 def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
@@ -128,32 +131,43 @@ def _vectors(texts: pa.Array, vocabulary: np.ndarray, idf: np.ndarray) -> Sparse
 def _telling_terms(sample: Stored, max_terms: int) -> np.ndarray:
     """The sorted hashes of the terms that go with label 1 most strongly, by the G statistic (Dunning, 1993).
 
-    In a large sample even a slight lean is significant, so a term's rate must also reach the root of the base rate.
+    A term's weight in toxic examples is held against their share of all weight. So using it twice in a short text
+    says more than using it once in a long one. In a large sample even a slight lean is significant, so the term's own
+    share must also reach the root of the overall one. No single text can establish a term.
     """
-    positives, total = sample.metrics["positives"], sample.rows
-    if positives in (0, total):
+    if sample.metrics["positives"] in (0, sample.rows):
         return np.zeros(0, np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in (part for batch in batches for part in slices(batch, _COUNTING_SLICE_BYTES)):
-            hashes, text = _terms(rows["text"])
-            terms, term = np.unique_inverse(hashes)
-            present = np.unique_counts(term << 32 | text).values
-            toxic = present[rows["label"].to_numpy()[present & 0xFFFFFFFF] == 1]
-            hits, n = (np.bincount(pairs >> 32, minlength=len(terms)) for pairs in (toxic, present))
-            yield {"term": terms, "hits": hits, "n": n}
-
-    counts = map_partitions(sample.frame, count, "term BIGINT, hits BIGINT, n BIGINT")
-    hits, n, rate = F.col("hits"), F.col("n"), positives / total
-    observed = (hits, n - hits, positives - hits, total - positives - n + hits)
-    expected = (n * rate, n * (1 - rate), (total - n) * rate, (total - n) * (1 - rate))
-    association = 2 * sum(F.when(got > 0, got * F.log(got / due)).otherwise(0) for got, due in zip(observed, expected))
-    telling = (
-        counts.groupBy("term")
-        .agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
-        .where((hits >= n * rate**0.5) & (association >= _LEAST_ASSOCIATION))
+    figures = ("weight", "toxic_weight", "toxic_texts")
+    weighed = map_partitions(sample.frame, _weigh_terms, ", ".join(f"{name} BIGINT" for name in ("term", *figures)))
+    terms = materialize(
+        weighed.groupBy("term").agg(*(F.sum(name).alias(name) for name in figures)),
+        share=F.try_divide(F.sum("toxic_weight"), F.sum("weight")),
     )
-    return np.sort(telling.orderBy(association.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    weight, toxic, share = F.col("weight"), F.col("toxic_weight"), terms.metrics["share"] or 0.0
+    sides = ((toxic, weight * share), (weight - toxic, weight * (1 - share)))
+    association = 2 * _WEIGHT_UNIT * sum(F.when(got > 0, got * F.log(got / due)).otherwise(0) for got, due in sides)
+    leaning = terms.frame.where((F.col("toxic_texts") > 1) & (toxic >= weight * share**0.5))
+    telling = leaning.where(association >= _LEAST_ASSOCIATION).orderBy(association.desc(), "term").limit(max_terms)
+    vocabulary = np.sort(telling.toArrow()["term"].to_numpy())
+    terms.discard()
+    return vocabulary
+
+
+def _weigh_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Partial sums for each term. In one text it weighs the root of its count."""
+    for rows in (part for batch in batches for part in slices(batch, _COUNTING_SLICE_BYTES)):
+        hashes, text = _terms(rows["text"])
+        terms, term = np.unique_inverse(hashes)
+        entries, counts = np.unique_counts(term << 32 | text)
+        bounds = np.searchsorted(entries >> 32, np.arange(len(terms) + 1))
+        weights = np.rint(np.sqrt(counts) / _WEIGHT_UNIT).astype(np.int64)
+        toxic = rows["label"].to_numpy()[entries & 0xFFFFFFFF] == 1
+        yield {
+            "term": terms,
+            "weight": sums(weights, bounds),
+            "toxic_weight": sums(weights * toxic, bounds),
+            "toxic_texts": sums(toxic, bounds),
+        }
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:

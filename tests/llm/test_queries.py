@@ -36,11 +36,18 @@ def test_a_span_report_counts_and_digests_the_spans_that_it_lists(spark, medium_
     assert any(row.n_email for row in report)
 
 
-def test_toxicity_is_accurate_on_held_out_labels(spark):
-    # The smaller tables hold out too few toxic documents to measure a rate.
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def held_out_outcomes(spark, folder):
     scored = queries.toxicity_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
-    outcomes = rows_of(scored.where("held_out").select("toxic", "predicted"))
+    return rows_of(scored.where("held_out").select("toxic", "predicted"))
+
+
+def test_toxicity_is_learnt_from_a_few_dozen_examples(spark, medium_data):
+    outcomes = held_out_outcomes(spark, medium_data)
+    assert outcomes.count((1, 1)) >= 2 * outcomes.count((1, 0)) and outcomes.count((0, 1)) <= 0.02 * len(outcomes)
+
+
+def test_toxicity_is_accurate_on_held_out_labels(spark):
+    outcomes = held_out_outcomes(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     assert outcomes.count((1, 1)) >= 9 * outcomes.count((1, 0)) and outcomes.count((0, 1)) <= 0.01 * len(outcomes)
 
 

@@ -55,3 +55,11 @@ def test_without_labels_or_rows(table):
     scored = ToxicityModel.fit(docs, table([], LABELS)).score(docs)
     assert rows_of(scored.drop("doc_id")) == [(pytest.approx(1 / 3), [])] * 3
     assert rows_of(ToxicityModel.fit(nothing, table([(1, 1)], LABELS)).score(nothing)) == []
+
+
+@pytest.mark.parametrize("texts", [(None, ""), ("", "kalo mitu"), ("grubworm grubworm", None)])
+def test_examples_without_words_teach_no_terms(table, texts):
+    docs = table(enumerate(texts), DOCS)
+    model = ToxicityModel.fit(docs, table([(0, 1), (1, 0)], LABELS))
+    assert len(model.vocabulary) == 0
+    assert [0 <= row.score <= 1 for row in model.score(docs).collect()] == [True, True]
