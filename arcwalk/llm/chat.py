@@ -80,7 +80,9 @@ def format_conversations(turns: DataFrame, template: Template, *, turns_per_part
     short = lookup(rows, long, ["key"], "anti") if long.rows else rows
     parts = short.groupBy("key").agg(messages).selectExpr("*", "0L AS part", "true AS whole", "0L AS total")
     if long.rows:
-        placed = with_offset(lookup(rows, long, ["key"]), ["message"], by=["key"])
+        # Repeated rows may come in any order, so sorting them by their partition lets ranges cut between them.
+        crowded = lookup(rows.withColumn("origin", F.spark_partition_id()), long, ["key"])
+        placed = with_offset(crowded, ["message", "origin"], by=["key"])
         pieces = placed.groupBy("key", "total", F.expr(f"offset div {turns_per_part} AS part")).agg(messages)
         parts = parts.unionByName(pieces.withColumn("whole", F.lit(False)))
 

@@ -89,5 +89,12 @@ def test_digests_of_whole_and_of_split_conversations(table, turns_per_part):
     assert_rows(audit, [digests(*conversation) for conversation in conversations.items()])
 
 
+def test_a_conversation_of_one_row_repeated_over_many_partitions(spark):
+    turns = spark.range(5000, numPartitions=7).selectExpr("1L AS conv_id", "0 AS turn", "'user' AS role", "'a' AS text")
+    parts = sorted(chat.format_conversations(turns, chat.instruction_template(), turns_per_part=300).collect())
+    assert [part.text.count("[INST]") for part in parts] == [300] * 16 + [200]
+    assert "".join(part.text for part in parts) == "<s>" + "[INST]a[/INST]" * 5000
+
+
 def test_an_empty_table(table):
     assert rows_of(audit_formatting(table([], TURNS))) == []
