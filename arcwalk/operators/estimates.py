@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import uniform
+from arcwalk.functions.rows import unfold
 from arcwalk.operators.degrees import by_metric, degree_table
-from arcwalk.operators.edges import valid_edges
-from arcwalk.operators.wedges import first_legs, ranked_links, second_legs, spans, wedges
-from arcwalk.plans.scratch import Stored, materialize
+from arcwalk.operators.edges import drop_self_pairs, valid_edges
+from arcwalk.operators.wedges import outranks, spans, wedges
+from arcwalk.plans.joins import lookup
+from arcwalk.plans.scratch import Sized, Stored, materialize, result_only
 
 PERMILLES = (250, 500, 750, 900, 990, 999)
 
@@ -68,20 +72,24 @@ def most_followed(edges: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def approx_cycle_counts(
-    edges: DataFrame, *, tolerance: float = 0.1, fraction: float = 1 / 16, seed: int = 0
+    edges: DataFrame, *, tolerance: float = 0.1, fraction: float = 1 / 8, far_ends: int = 8192, seed: int = 0
 ) -> DataFrame:
     """An ``estimate`` of the number of directed cycles of length 3 and of length 4.
 
-    Only the wedges that end at drawn vertices are ever joined. A vertex of up to typical degree is drawn with the
-    chance ``fraction``, and a busier one more often, by the square of its degree. If the sample's own error bar
-    exceeds ``tolerance``, the sample is enlarged.
+    Only the edges of wedges that end at drawn vertices are made distinct, stored and joined. A vertex of up to mean
+    degree is drawn with the chance ``fraction``, or less if that gives about ``far_ends`` of them; a busier one is
+    drawn more often, by the square of its degree. The sample grows until its own error bar is within ``tolerance``.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be above 0 and at most 1")
-    ranked = ranked_links(edges)
+    if not 0 < fraction <= 1 or far_ends < 1:
+        raise ValueError("fraction must be above 0 and at most 1, and far_ends positive")
+    ends = drop_self_pairs(edges).selectExpr(unfold(id=("src", "dst"), other=("dst", "src"), leaves=(True, False)))
+    # Any ranking finds each cycle once, so repeated edges may count towards the degrees.
+    counted = ends.groupBy("id").agg(F.count("*").alias("degree"), F.count_if("leaves").alias("leaving"))
+    passable = materialize(counted.where("leaving NOT IN (0, degree)").drop("leaving"), typical=F.avg("degree"))
+    fraction = min(fraction, far_ends / max(passable.rows, 1))
     excess = _STANDARD_ERRORS**2 * F.col("variance") / F.greatest(tolerance * F.col("estimate"), F.lit(1)) ** 2
     while True:
-        sample = materialize(_sample_cycles(ranked, fraction, seed), excess=F.max(excess))
+        sample = result_only(partial(_sample_cycles, ends, passable, fraction, seed), excess=F.max(excess))
         if sample.metrics["excess"] <= 1:
             return sample.frame.drop("variance")
         # Variance goes with the odds against being drawn; aim at half of what is allowed.
@@ -89,28 +97,43 @@ def approx_cycle_counts(
         fraction = 1 / (1 + odds) if odds > 0.5 else 1.0
 
 
-def _sample_cycles(ranked: Stored, fraction: float, seed: int) -> DataFrame:
+def _sample_cycles(ends: DataFrame, passable: Stored, fraction: float, seed: int) -> DataFrame:
     """``cycle_length``, ``estimate`` and ``variance`` from one sample, by the Horvitz-Thompson formulas."""
-    typical = ranked.metrics["typical_degree"] or 1.0
-
-    def chance(vertex: str) -> Column:
-        return F.least(fraction * F.greatest(F.col(f"{vertex}_degree") / typical, F.lit(1)) ** 2, F.lit(1))
-
-    def drawn(vertex: str) -> Column:
-        return uniform(vertex, seed=seed) < chance(vertex)
-
-    paths = wedges(first_legs(ranked), second_legs(ranked).where(drawn("far")))
-    per_far_end = spans(paths, ranked.where(drawn("low"))).withColumn("chance", chance("far")).groupBy("far", "chance")
+    typical = passable.metrics["typical"] or 1.0
+    chance = F.least(fraction * F.greatest(F.col("far_degree") / typical, F.lit(1)) ** 2, F.lit(1))
+    drawn = passable.select("id AS far", "degree AS far_degree").where(uniform("far", seed=seed) < chance)
+    found = _spans_ending_at(drawn if drawn.fits_broadcast else materialize(drawn.frame), ends, passable)
+    per_far_end = found.withColumn("chance", chance).groupBy("far", "chance")
     scaled = per_far_end.agg(*(F.expr(f"sum({kind}) / chance AS {kind}") for kind in ("triangles", "squares")))
 
     def summary(length: int, kind: str, most_per_span: float) -> Column:
-        # Allow for one large span that the sample happened to miss.
+        # Allow for one large span that the sample happened to miss. Decimals sum alike in any order.
         unseen = (most_per_span * (1 / fraction - 1)) ** 2
         return F.struct(
             F.lit(length).alias("cycle_length"),
-            F.expr(f"coalesce(sum({kind}), 0) AS estimate"),
+            F.expr(f"double(coalesce(sum(CAST({kind} AS DECIMAL(38, 6))), 0)) AS estimate"),
             F.expr(f"coalesce(sum((1 - chance) * {kind} * {kind}), 0) + {unseen}D AS variance"),
         )
 
     lengths = F.array(summary(3, "triangles", typical), summary(4, "squares", typical**2))
     return scaled.agg(lengths.alias("lengths")).selectExpr("inline(lengths)")
+
+
+def _spans_ending_at(drawn: Sized, ends: DataFrame, passable: Sized) -> DataFrame:
+    """The :func:`spans` of some far ends, found by stepping back from them twice."""
+    arriving = lookup(ends.selectExpr("id AS far", "other AS middle", "leaves"), drawn, ["far"])
+    ways = F.expr("bool_or(NOT leaves) AS second_out"), F.expr("bool_or(leaves) AS second_back")
+    second = materialize(arriving.groupBy("middle", "far", "far_degree").agg(*ways))
+
+    middles = second.derive(second.frame.groupBy("middle").agg(F.min("far_degree").alias("to_beat")))
+    touching = ends.selectExpr("id AS middle", "other AS anchor", "leaves")
+    legs = near = lookup(touching, middles, ["middle"])
+    for end in ("anchor", "middle"):
+        legs = lookup(legs, passable.select(f"id AS {end}", f"degree AS {end}_degree"), [end], keys_from=near)
+    first = (
+        legs.where((F.col("anchor_degree") >= F.col("to_beat")) & outranks("anchor", "middle"))
+        .groupBy("anchor", "anchor_degree", "middle")
+        .agg(F.expr("bool_or(NOT leaves) AS first_out"), F.expr("bool_or(leaves) AS first_back"))
+    )
+    paths = wedges(first.withColumn("first_loop", F.lit(False)), second.select("*", "false AS far_loop"))
+    return spans(paths, second.select("middle AS high", "far AS low", "second_out AS down", "second_back AS up"))

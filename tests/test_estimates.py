@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from arcwalk.operators import brokers, distance_estimates, estimates
+from arcwalk.operators import brokers, cycles, distance_estimates, estimates
 from arcwalk.queries import estimates as queries
 from arcwalk.queries.common import follows
 from arcwalk.queries.cycles import SIMPLE_CYCLE_COUNTS_SQL
@@ -71,6 +71,20 @@ def test_a_sample_too_thin_to_trust_gives_way_to_the_exact_count(table):
     assert_rows(estimates.approx_cycle_counts(table(TWO_PIECES), fraction=1 / 5), [(3, 1.0), (4, 0.0)])
 
 
+def test_a_full_sample_counts_each_cycle_once_despite_repeated_edges(table, both_plan_forms):
+    graph = table([*TANGLE, *TANGLE[::3] * 4, (1, 1), (None, 2)])
+    exact = rows_of(cycles.cycle_counts(graph).where("cycle_length > 2"))
+    assert all(count for _, count in exact)
+    assert dict(rows_of(estimates.approx_cycle_counts(graph, fraction=1))) == dict(exact)
+
+
+def test_a_sample_of_few_far_ends_grows_and_ignores_the_order_of_rows(table):
+    graph = table(side_by_side([clique(5)] * 3000))
+    found = dict(rows_of(estimates.approx_cycle_counts(graph, far_ends=500)))
+    assert found == pytest.approx({3: 20 * 3000, 4: 30 * 3000}, rel=0.1)
+    assert dict(rows_of(estimates.approx_cycle_counts(graph.repartition(5), far_ends=500))) == found
+
+
 def test_cycle_counts_of_the_open_network(spark, small_data):
     exact = dict(open_tables(small_data).sql(f"{SIMPLE_CYCLE_COUNTS_SQL} WHERE cycle_length > 2").fetchall())
     assert dict(rows_of(queries.approx_cycle_counts(spark, small_data))) == pytest.approx(exact, rel=0.1)
