@@ -75,7 +75,9 @@ def betweenness(edges: list[tuple]) -> dict[int, float]:
         hops[index[src], index[dst]], paths[index[src], index[dst]] = found
     scores = {}
     for vertex, via in index.items():
-        starts, ends = np.nonzero(hops[:, via, None] + hops[via] == hops)
+        before, after = np.flatnonzero(np.isfinite(hops[:, via])), np.flatnonzero(np.isfinite(hops[via]))
+        rows, columns = np.nonzero(hops[before, via, None] + hops[via, after] == hops[np.ix_(before, after)])
+        starts, ends = before[rows], after[columns]
         scores[vertex] = float(np.sum(paths[starts, via] * paths[via, ends] / paths[starts, ends]))
     return scores
 
