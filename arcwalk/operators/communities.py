@@ -15,7 +15,7 @@ from arcwalk.operators.edges import both_ways, links
 from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import lookup, with_ends
-from arcwalk.plans.scratch import Sized, Stored, materialize
+from arcwalk.plans.scratch import Sized, Stored, materialize, result_only
 
 _SWEEPS_PER_LEVEL = 4
 _FINAL_SWEEPS = 2
@@ -146,12 +146,14 @@ class _Level:
         with Adjacency.of(turns.derive(offers)) as graph:
 
             def sweep(state: DataFrame) -> DataFrame:
-                sized = graph.with_totals(state, ["community"], size=F.sum("strength"))
+                members = materialize(state)
+                sizes = members.frame.groupBy("community").agg(F.sum("strength").alias("size"))
+                sized = lookup(members.frame, members.derive(sizes), ["community"])
                 options = graph.spread(sized).groupBy("id", "community").agg(*per_option)
                 return options.groupBy("id").agg(*per_node).select("id", "strength", community, "sweep")
 
-            settled = graph.repeat(start.withColumn("sweep", F.lit(0)), sweep, sweeps)
-            return materialize(settled.select("id", "community"))
+            unsettled = start.withColumn("sweep", F.lit(0))
+            return result_only(lambda: graph.advance(unsettled, sweep, sweeps).select("id", "community"))
 
     def coarsen(self, moves: Sized) -> _Level:
         """The next level, with one node per community."""
