@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import regex
@@ -78,6 +78,7 @@ _COMPLEMENTS = {
     "random": _IDENTIFIERS,
     "endpoint": ("assign", "hex", "password", "access"),
 }
+_ROLES = {"identifiers": _IDENTIFIERS, "secrets": _SECRETS, "endpoints": ("endpoint",)}
 
 
 def find_secrets(docs: DataFrame, *, reach: int = 300) -> DataFrame:
@@ -92,6 +93,26 @@ def find_secrets(docs: DataFrame, *, reach: int = 300) -> DataFrame:
     return docs.select("doc_id", _secret_spans(reach).alias("spans"))
 
 
+def find_credentials(docs: DataFrame, *, reach: int = 300) -> DataFrame:
+    """A row per multipart credential: ``doc_id``, and the spans of its ``identifiers``, ``secrets`` and ``endpoints``.
+
+    This tells which account or host a leaked secret opens. The spans of :func:`find_secrets` belong together as long as
+    fewer than ``reach`` characters and no end of a scope lie between them. A credential has at least two of the three
+    roles, so a lone secret gives no row, and neither does a null or empty text. Repeated rows each give their own.
+    """
+
+    def find(texts: pa.Array) -> list[Sequence[dict]]:
+        found = {
+            row: list(_assemble(text, _link(text, parts, reach), reach))
+            for row, text, parts in scan(texts, STRONG_RULES + WEAK_RULES)
+        }
+        return [found.get(row, ()) for row in range(len(texts))]
+
+    fields = ", ".join(f"{role} {SPANS}" for role in _ROLES)
+    found = docs.select("doc_id", column_function(find, f"ARRAY<STRUCT<{fields}>>", "text").alias("credentials"))
+    return found.select("doc_id", F.inline("credentials"))
+
+
 def mask_secrets(docs: DataFrame, *, reach: int = 300) -> DataFrame:
     """All rows and columns, with what :func:`find_secrets` reports masked in ``text``. A null text stays null."""
     return docs.withColumn("text", masked(F.col("text"), _secret_spans(reach)))
@@ -119,3 +140,19 @@ def _link(text: str, parts: list[Span], reach: int) -> list[Span]:
         return sides[part.kind].overlap(*before) or sides[part.kind].overlap(*after)
 
     return [part for part in parts if part.kind in STRONG_KINDS or is_linked(part)]
+
+
+def _assemble(text: str, parts: list[Span], reach: int) -> Iterator[dict[str, list[Span]]]:
+    """The parts by role of each chain of nearby parts that has several roles."""
+    breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
+    chains: list[list[Span]] = []
+    scope, end = None, 0
+    for part in parts:
+        if bisect_right(breaks, part.start) != scope or part.start - end >= reach:
+            chains.append([])
+        chains[-1].append(part)
+        scope, end = bisect_right(breaks, part.start), max(end, part.end)
+    for chain in chains:
+        by_role = {role: [part for part in chain if part.kind in kinds] for role, kinds in _ROLES.items()}
+        if sum(map(bool, by_role.values())) > 1:
+            yield by_role
