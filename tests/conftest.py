@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from arcwalk.session import build_session
 from arcwalk.sources.tables import EDGES, table_path
@@ -97,3 +98,9 @@ def medium_data() -> str:
 def follow_rows(small_data: str) -> list[tuple]:
     """The small open network as plain tuples."""
     return list(zip(*pq.read_table(table_path(small_data, "follow_edges")).to_pydict().values()))
+
+
+@pytest.fixture
+def no_row_per_edge(monkeypatch) -> None:
+    """Fail if a loop moves rows along the edges, rather than packed blocks."""
+    monkeypatch.setattr(Adjacency, "of", lambda *_, **__: pytest.fail("rows were moved along the edges"))
