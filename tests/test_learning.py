@@ -143,3 +143,10 @@ def test_embeddings_predict_the_distance_of_random_pairs(table, follow_rows):
         by_distance[known[src, dst]].append(hops)
     assert np.diff([np.mean(by_distance[hops]) for hops in range(1, 5)]).min() > 0.3
     assert all(np.abs(np.array(guesses) - hops).mean() < 1.3 for hops, guesses in by_distance.items())
+
+
+def test_embeddings_of_a_large_graph_place_vertices_without_a_row_per_edge(table, large_table_plans, no_row_per_edge):
+    fitted = distance_embeddings(table(parse("1>0 2>0 0>3 0>4 4>5")), landmarks=1)
+    places = {row.id: row.target_vector[:3] for row in fitted.vectors.collect()}
+    assert fitted.horizon == 4
+    assert places == {0: [1, 1, 0], 1: [1, 0, 0], 2: [1, 0, 0], 3: [1, 1, 0.25], 4: [1, 1, 0.25], 5: [1, 1, 0.5]}
