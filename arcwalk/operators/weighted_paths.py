@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import stacked
 from arcwalk.operators.edges import link_ends, links
+from arcwalk.operators.pieces import Bundle, Pieces
 from arcwalk.plans.adjacency import Adjacency, supersede
 from arcwalk.plans.joins import colocate, lookup
-from arcwalk.plans.scratch import materialize
+from arcwalk.plans.scratch import Sized, materialize
 
 
 def weigh_ties(edges: DataFrame, mutual_weight: int, one_way_weight: int) -> DataFrame:
@@ -26,7 +30,31 @@ def lightest_paths(weighted: DataFrame) -> DataFrame:
     Only the pairs that got lighter in one step are extended in the next. A source without such a pair is finished,
     and its pairs take no part in later steps.
     """
-    graph = materialize(weighted.select("src", "dst", "weight"))
+    pieces = Pieces.of(materialize(weighted.select("src", "dst", "weight")))
+    if not pieces.small.rows:
+        return _relax_by_joins(pieces.large)
+    small = materialize(pieces.map(_relax_bundle, "src", "dst", "weight AS distance")).frame
+    return stacked(small, _relax_by_joins(pieces.large)) if pieces.large.rows else small
+
+
+def _relax_bundle(bundle: Bundle) -> Iterator[tuple[np.ndarray, ...]]:
+    weights = bundle.edges["weight"].to_numpy()
+    for cells in bundle.slices(bundle.senders):
+        distance, lighter = np.zeros(cells.count, np.result_type(weights, np.int64)), cells.home
+        unseen = cells.source != cells.vertex
+        while len(lighter):
+            origin, reached, edge = cells.onward(lighter)
+            offered = distance[origin] + weights[edge]
+            better = unseen[reached] | (offered < distance[reached])
+            reached, offered = reached[better], offered[better]
+            distance[reached], unseen[reached] = offered, False
+            np.minimum.at(distance, reached, offered)
+            lighter = cells.distinct(reached)
+        found = np.flatnonzero(distance)
+        yield *cells.pairs(found), distance[found]
+
+
+def _relax_by_joins(graph: Sized) -> DataFrame:
     state = graph.select("src AS source", "dst AS id", "weight AS distance", "true AS lighter")
     best, known = "min(IF(moved, distance + weight, distance))", "min(IF(moved, NULL, distance))"
     merged = F.expr(f"{best} AS distance"), F.expr(f"NOT {best} <=> {known} AS lighter")
