@@ -5,23 +5,27 @@ the same way as the restart, and the scores sum to 1.
 
 The iteration is ``score = base + damping * inflow``, with ``base`` a multiple of the restart weights. Whatever the
 multiple, the fixed point is a multiple of the true scores, so a step needs no sum over all vertices. Steps run in
-blocks, and only between blocks is the error measured and ``base`` readjusted.
+laps, and only between laps is the error measured and ``base`` readjusted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import unfold
 from arcwalk.operators.edges import distinct_edges
-from arcwalk.plans.adjacency import Adjacency, supersede
+from arcwalk.plans.adjacency import supersede
+from arcwalk.plans.blocks import Arrays, BlockGraph, Flow, figure
 from arcwalk.plans.scratch import Sized, materialize
 
-# A multiple of 2 and 3, so that score circling in short closed loops is in the same phase after every block.
-_BLOCK = 6
+# A multiple of 2 and 3, so that score circling in short closed loops is in the same phase after every lap.
+_LAP = 6
 
 
 def pagerank(edges: DataFrame, *, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -52,41 +56,60 @@ def _out_degrees(graph: Sized) -> DataFrame:
 def _iterate(graph: Sized, start: DataFrame, damping: float, tolerance: float, per_vertex: bool) -> DataFrame:
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    shrink = damping**_BLOCK
-    totals = {"mass": F.sum("score"), "stuck": F.expr("sum(IF(out_degree = 0, score, 0))"), "seeds": F.sum("restart")}
-    # A block that moves no score by more than a share of what one block makes from nothing (``first``) started
-    # within that share of the fixed point, at every vertex.
-    changes = {
-        "change": F.expr("sum(abs(score - before))"),
-        "worst": F.expr("max(try_divide(abs(score - before), base * first))"),
-    }
-    merge = [F.expr(f"max(IF(moved, NULL, {name})) AS {name}") for name in ("out_degree", "base")]
-    merge.append(F.expr(f"sum(IF(moved, {damping}D * score / out_degree, base)) AS score"))
-
-    with Adjacency.of(graph.where("src <> dst")) as links:
-
-        def flow(state: DataFrame) -> DataFrame:
-            return links.spread(state, "score > 0").groupBy("id").agg(*merge)
-
-        opening = links.repeat(start.selectExpr("*", "restart AS base", "restart AS score"), flow, _BLOCK - 1)
-        stored = materialize(opening.selectExpr("*", "base AS restart", "score AS first"), **totals)
-        if not stored.metrics["seeds"]:
-            return stored.frame.select("id", "score").limit(0)
-        for blocks_done in count(1):
-            mass, stuck, seeds = (stored.metrics[name] for name in totals)
-            base = F.col("restart") * (((1 - damping) * mass + damping * stuck) / seeds)
-            score = F.col("score")
-            if blocks_done == 2:
-                # Cancel the slowest part of the error, which is known to shrink by exactly ``shrink`` per block
-                # (power extrapolation, Haveliwala et al., 2003).
-                score = F.greatest((score - shrink * F.col("before")) / (1 - shrink), F.lit(0.0))
-            state = stored.frame.withColumns({"base": base, "score": score})
-            after = links.repeat(state, flow, _BLOCK).join(
-                state.selectExpr("id", "restart", "first", "score AS before"), "id"
-            )
-            stored = supersede(stored, after, **totals, **changes)
+    shrink = damping**_LAP
+    everyone = materialize(start, seeds=F.sum("restart"))
+    if not (seeds := everyone.metrics["seeds"]):
+        return everyone.frame.selectExpr("id", "restart AS score").limit(0)
+    figures = {name: F.sum(figure(name)) for name in ("mass", "stuck", "change")} | {"worst": F.max(figure("worst"))}
+
+    def shares(state: Arrays) -> np.ndarray:
+        return damping * state["flowing"] / np.maximum(state["out_degree"], 1)
+
+    lap = [Flow(shares, np.add, _take_inflow)] * (_LAP - 1) + [Flow(shares, np.add, _end_lap)]
+    with BlockGraph(graph.where("src <> dst"), everyone, width=48) as links:
+        stored = materialize(links.advance(links.start, lap[1:], partial(_begin_lap, base=1.0)), **figures)
+        for laps_done in count(1):
+            base = ((1 - damping) * stored.metrics["mass"] + damping * stored.metrics["stuck"]) / seeds
+            # Once, cancel the slowest part of the error, which is known to shrink by exactly ``shrink`` per lap
+            # (power extrapolation, Haveliwala et al., 2003).
+            begin = partial(_begin_lap, base=base, cancel=shrink if laps_done == 2 else 0.0)
+            lap[-1] = Flow(shares, np.add, partial(_end_lap, begin=begin))
+            stored = supersede(stored, links.advance(stored.frame, lap, begin, finally_with=stored.frame), **figures)
             # All later changes form a geometric series, and rescaling to a sum of 1 can double the error.
             error = 2 * stored.metrics["change"] / stored.metrics["mass"] * shrink / (1 - shrink)
             if error + (stored.metrics["worst"] if per_vertex else 0) <= tolerance:
                 break
-    return stored.frame.select("id", (F.col("score") / stored.metrics["mass"]).alias("score"))
+    scores = links.rows(stored.frame.union(links.start), f"id {dict(start.dtypes)['id']}, score DOUBLE")
+    return scores.select("id", (F.col("score") / stored.metrics["mass"]).alias("score"))
+
+
+def _begin_lap(state: Arrays, base: float, cancel: float = 0.0) -> Arrays:
+    """Just what the steps of a lap need, with the scores as ``flowing``."""
+    score = state.get("score", state["restart"])
+    if cancel:
+        score = np.maximum((score - cancel * state["before"]) / (1 - cancel), 0)
+    return {"out_degree": state["out_degree"], "restart": state["restart"], "base": base, "flowing": score}
+
+
+def _take_inflow(state: Arrays, inflow: np.ndarray) -> Arrays:
+    return state | {"flowing": state["base"] * state["restart"] + inflow}
+
+
+def _end_lap(state: Arrays, inflow: np.ndarray, begin: Callable[[Arrays], Arrays] | None = None) -> Arrays:
+    """Take the last inflow, and compare the scores with those that ``begin`` had set flowing."""
+    score = _take_inflow(state, inflow)["flowing"]
+    before, first = (score, score) if begin is None else (begin(state)["flowing"], state["first"])
+    # A lap that moves no score by more than a share of what one lap makes from nothing (``first``) started within
+    # that share of the fixed point, at every vertex.
+    change, scale = np.abs(score - before), state["base"] * state["restart"] * first
+    return {
+        "out_degree": state["out_degree"],
+        "restart": state["restart"],
+        "score": score,
+        "before": before,
+        "first": first,
+        "mass": score.sum(),
+        "stuck": score[state["out_degree"] == 0].sum(),
+        "change": change.sum(),
+        "worst": (change[scale > 0] / scale[scale > 0]).max(initial=0),
+    }

@@ -36,3 +36,8 @@ def test_personalized_pagerank_of_the_open_network(spark, small_data, follow_row
 
 def test_without_a_seed_among_the_vertices_there_are_no_scores(table):
     assert ranking.personalized_pagerank(table(TANGLE), table([(777,), (None,)], "id BIGINT")).isEmpty()
+
+
+def test_scores_flow_as_packed_blocks(table, no_row_per_edge):
+    graph = chain([1, 2, 3, 1, 4])
+    assert dict(rows_of(ranking.pagerank(table(graph)))) == pytest.approx(naive.pagerank(graph), rel=0.01)
