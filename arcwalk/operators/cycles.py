@@ -8,12 +8,16 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.closed_walks import counts_up_to_six
-from arcwalk.operators.edges import PAIR, link_ends, links
+from arcwalk.operators.edges import PAIR, link_ends, links, simple_edges, vertices
+from arcwalk.operators.pieces import Bundle, Pieces
 from arcwalk.operators.two_sided import PairSearch
 from arcwalk.operators.wedges import (
     SPAN,
@@ -79,15 +83,39 @@ def list_cycles(edges: DataFrame, max_length: int = 4) -> DataFrame:
 def shortest_cycle_per_vertex(edges: DataFrame) -> DataFrame:
     """The ``cycle_length`` of the shortest cycle through each vertex, at any length; null if there is none.
 
-    A vertex in a mutual pair is settled at once. The others search outwards and inwards until the two meet.
+    A vertex in a mutual pair is settled at once. The others search outwards and inwards until the two meet, or
+    only outwards if their piece of the graph is small.
     """
+    pieces = Pieces.of(materialize(simple_edges(edges)))
+    lengths = [vertices(edges).selectExpr("id", "int(NULL) AS hops")]
+    if pieces.small.rows:
+        lengths.append(pieces.map(_close_cycles_in_bundle, "src AS id", "0 AS hops"))
+    if pieces.large.rows:
+        lengths.append(_close_cycles_by_joins(pieces.large.frame))
+    return stacked(*lengths).groupBy("id").agg(F.min("hops").alias("cycle_length"))
+
+
+def _close_cycles_in_bundle(bundle: Bundle) -> Iterator[tuple[np.ndarray, ...]]:
+    length = np.zeros(len(bundle.ids), np.int32)
+    for cells in bundle.slices(bundle.senders):
+        seen, frontier, hops = np.zeros(cells.count, bool), cells.home, 0
+        while len(frontier):
+            reached, hops = cells.onward(frontier)[1], hops + 1
+            source = cells.source[reached]
+            length[source[source == cells.vertex[reached]]] = hops
+            frontier = cells.distinct(reached[~seen[reached] & (length[source] == 0)])
+            seen[frontier] = True
+    yield bundle.ids[length > 0], length[length > 0]
+
+
+def _close_cycles_by_joins(edges: DataFrame) -> DataFrame:
     pairs = materialize(links(edges))
     ends = link_ends(pairs.frame)
     known = materialize(ends.groupBy("id").agg(F.expr("bool_or(leaves AND enters) AS mutual")))
     graph = Sized(ends.where("leaves").selectExpr("id AS src", "other AS dst"), 2 * pairs.rows)
     first_edges = lookup(graph.frame, known.where("NOT mutual").select("id AS src"), ["src"], "semi")
     found = PairSearch(graph).close_cycles(first_edges).select("src AS id", "distance")
-    return known.frame.join(found.hinted, "id", "left").selectExpr("id", "IF(mutual, 2, distance) AS cycle_length")
+    return known.frame.join(found.hinted, "id", "left").selectExpr("id", "IF(mutual, 2, distance) AS hops")
 
 
 def triangles_closed_by(added: Sized, edges: DataFrame, leading: DataFrame | None = None) -> DataFrame:

@@ -42,3 +42,13 @@ def test_lightest_paths_need_no_shuffle_per_hop(table, forbid):
                 pending.append((src, dst))
     weighted = table([(*pair, weight) for pair, weight in weights.items()], "src BIGINT, dst BIGINT, weight INT")
     assert_rows(lightest_paths(weighted), [(*pair, total) for pair, total in best.items()])
+
+
+def test_shortest_cycles_need_no_shuffle_per_hop(table, forbid):
+    forbid("cycles.PairSearch")
+    known, onward = naive.distances(CIRCLES), naive.successors(naive.simple(CIRCLES))
+    expected = [
+        (vertex, min((1 + known[via, vertex] for via in onward[vertex] if (via, vertex) in known), default=None))
+        for vertex in naive.vertices(CIRCLES)
+    ]
+    assert_rows(shortest_cycle_per_vertex(table(CIRCLES)), expected)
