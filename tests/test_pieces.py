@@ -52,3 +52,8 @@ def test_shortest_cycles_need_no_shuffle_per_hop(table, forbid):
         for vertex in naive.vertices(CIRCLES)
     ]
     assert_rows(shortest_cycle_per_vertex(table(CIRCLES)), expected)
+
+
+def test_betweenness_needs_no_shuffle_per_level(table, forbid):
+    forbid("betweenness.dependencies")
+    assert_rows(betweenness_centrality(table(CIRCLES)), naive.betweenness(CIRCLES).items())
