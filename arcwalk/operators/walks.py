@@ -7,15 +7,21 @@ not, and a walk may open with a self-loop.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.formats import cycle_report_text
 from arcwalk.functions.rows import stacked, unfold
 from arcwalk.operators.edges import PAIR, distinct_edges, prune_dead_ends, transposed
+from arcwalk.operators.pieces import Bundle, Pieces
 from arcwalk.operators.wedges import SPAN, first_legs, ranked_links, second_legs, spans, wedges, wedges_of
 from arcwalk.plans.joins import colocate, fan_out, lookup
-from arcwalk.plans.scratch import Sized, materialize
+from arcwalk.plans.scratch import Sized, materialize, materialize_all
 
 
 def k_hop_pairs(edges: DataFrame, k: int) -> DataFrame:
@@ -23,12 +29,15 @@ def k_hop_pairs(edges: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     graph = materialize(distinct_edges(edges))
-    ends = colocate(graph, ["src"], graph, work=graph.rows * 3**k)
-    for taken in range(1, k):
-        ends = _extend(ends, graph, taken)
-        if not graph.fits_broadcast:
-            ends = materialize(ends).frame
-    return ends
+    if k == 1 or not (pieces := Pieces.of(graph.where("src <> dst"))).small.rows:
+        return _walk_by_joins(graph, graph, k)
+    loops = materialize(graph.frame.where("src = dst"))
+    members = pieces.small.frame.selectExpr("piece", "explode(array(src, dst)) AS id")
+    looped = lookup(members, loops.select("src AS id"), ["id"], "semi").distinct()
+    # A dead end is no source in any piece, so the walks that open with its self-loop are left to the joins.
+    other_loops = loops.frame.join(pieces.small.frame.select("src").distinct(), "src", "anti")
+    first, rest = materialize_all(stacked(pieces.large.frame, other_loops), stacked(pieces.large.frame, loops.frame))
+    return stacked(pieces.map(partial(_walk_bundle, k=k), *PAIR, rows=looped), _walk_by_joins(first, rest, k))
 
 
 def returning_vertices(edges: DataFrame, max_length: int = 4) -> DataFrame:
@@ -56,6 +65,26 @@ def cycle_summary(returning: DataFrame, cycle_length: int = 4) -> DataFrame:
     return summary.withColumn("report", cycle_report_text())
 
 
+def _walk_bundle(bundle: Bundle, looped: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    has_loop = np.zeros(len(bundle.ids), bool)
+    has_loop[bundle.number(looped["piece"].to_numpy(), looped["id"].to_numpy())] = True
+    for cells in bundle.slices(bundle.senders):
+        ends = cells.home
+        for taken in range(k):
+            going_on = ends if taken < 2 else ends[cells.source[ends] != cells.vertex[ends]]
+            ends = cells.distinct(np.r_[cells.onward(going_on)[1], going_on[has_loop[cells.vertex[going_on]]]])
+        yield cells.pairs(np.sort(ends))
+
+
+def _walk_by_joins(first_edges: Sized, graph: Sized, k: int) -> DataFrame:
+    ends = colocate(first_edges, ["src"], graph, work=graph.rows * 3**k)
+    for taken in range(1, k):
+        ends = _extend(ends, graph, taken)
+        if not graph.fits_broadcast:
+            ends = materialize(ends).frame
+    return ends
+
+
 def _extend(ends: DataFrame, graph: Sized, taken: int) -> DataFrame:
     """Lengthen walks of ``taken`` edges by one."""
     going_on = ends if taken < 2 else ends.where("src <> dst")

@@ -57,3 +57,14 @@ def test_shortest_cycles_need_no_shuffle_per_hop(table, forbid):
 def test_betweenness_needs_no_shuffle_per_level(table, forbid):
     forbid("betweenness.dependencies")
     assert_rows(betweenness_centrality(table(CIRCLES)), naive.betweenness(CIRCLES).items())
+
+
+def test_walks_are_taken_inside_tasks_and_may_loop_at_a_shared_dead_end(table, capsys):
+    graph = {*CIRCLES, (-1, -1), (100, 100), (999, 999)}
+    ends, onward = graph, naive.successors(graph)
+    for taken in range(1, 4):
+        ends = {(src, dst) for src, via in ends if taken < 2 or src != via for dst in onward[via]}
+    found = k_hop_pairs(table(graph), 4)
+    assert_rows(found, ends)
+    found.explain()
+    assert "MapInArrow" in capsys.readouterr().out
