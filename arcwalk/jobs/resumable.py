@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwalk.operators.edges import simple_edges
-from arcwalk.operators.search import Seating, waves
+from arcwalk.operators.piece_search import all_waves
 from arcwalk.plans.scratch import materialize
 from arcwalk.stores.batch_tables import AppendTable
 
@@ -39,7 +39,7 @@ class ResumablePaths:
             return
         run, depth = (int(saved["run"]) + 1, int(saved["depth"])) if saved else (1, 0)
         known = self.read() if saved else None
-        for wave in waves(graph, Seating.by_neighborhood(graph), max_hops=stop_after, known=known, depth=depth):
+        for wave in all_waves(graph, max_hops=stop_after, known=known, depth=depth):
             reached = "complete" if wave.exhausted else f"upto-{wave.depth}"
             self._table.append(wave.pairs().withColumn("run_no", F.lit(run)), f"graph-{digest}-run-{run}-{reached}")
 

@@ -68,3 +68,15 @@ def test_walks_are_taken_inside_tasks_and_may_loop_at_a_shared_dead_end(table, c
     assert_rows(found, ends)
     found.explain()
     assert "MapInArrow" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("most_edges", [100, 1000])
+def test_a_run_resumes_with_small_and_large_pieces(spark, table, configure, forbid, tmp_path, most_edges):
+    configure({HOT_KEY_ROWS: str(most_edges)})
+    forbid("search._frontier_waves" if most_edges > len(CIRCLES) else "search._chained_waves")
+    job = ResumablePaths(spark, str(tmp_path))
+    job.run(table(CIRCLES), stop_after=3)
+    assert not job.is_complete
+    job.run(table(CIRCLES))
+    assert job.is_complete
+    assert_rows(job.read(), [(*row, 1 if row[2] <= 3 else 2) for row in naive.distance_rows(CIRCLES)])
