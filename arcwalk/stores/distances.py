@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arcwalk.functions.rows import stacked
 from arcwalk.operators.edges import PAIR, simple_edges
 from arcwalk.operators.paths import changed_distances
-from arcwalk.operators.search import Seating, search
+from arcwalk.operators.piece_search import search_all, search_many
 from arcwalk.plans.adjacency import supersede
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import fan_out, lookup
@@ -36,7 +36,7 @@ class DistanceStore:
             raise ValueError("the starting graph must be loaded before any additions")
         with scratch_scope():
             graph = materialize(simple_edges(edges))
-            distances = search(graph).pairs()
+            distances = search_all(graph).pairs()
             concurrently(
                 edges.sparkSession,
                 lambda: self._edges.append(graph.frame, _FIRST_BATCH),
@@ -73,7 +73,7 @@ class DistanceStore:
         old = materialize(self._distances.rows_for(Sized(starts, affected.rows + added.rows))).frame
         region = materialize(starts.union(old.select("dst")).distinct())
         graph = materialize(stacked(lookup(self._edges.near(region), region, ["src"], "semi"), added.frame))
-        return changed_distances(old, search(graph, Seating.of(affected.frame, "via")).pairs())
+        return changed_distances(old, search_many(graph, affected.frame, "via").pairs())
 
 
 def _sources_with_shortcut(arriving: DataFrame, added: Sized) -> DataFrame:

@@ -80,3 +80,13 @@ def test_a_run_resumes_with_small_and_large_pieces(spark, table, configure, forb
     job.run(table(CIRCLES))
     assert job.is_complete
     assert_rows(job.read(), [(*row, 1 if row[2] <= 3 else 2) for row in naive.distance_rows(CIRCLES)])
+
+
+def test_stored_distances_follow_edges_that_join_pieces(spark, table, forbid, tmp_path):
+    forbid("search._frontier_waves")
+    added, store = [(103, 5), (207, 104)], DistanceStore(spark, str(tmp_path))
+    store.load_graph(table(CIRCLES))
+    old, new = naive.distances(CIRCLES), naive.distances(CIRCLES + added)
+    expected = [(*pair, old.get(pair), hops) for pair, hops in new.items() if old.get(pair) != hops]
+    assert_rows(store.add_edges(table(added), "added").frame, expected)
+    assert_rows(store.read(), naive.distance_rows(CIRCLES + added))
