@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import stacked
-from arcwalk.operators.edges import simple_edges, transposed, vertices
-from arcwalk.operators.search import search
+from arcwalk.operators.edges import simple_edges, vertices
+from arcwalk.operators.piece_search import search_all
 from arcwalk.plans.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def closeness_centrality(edges: DataFrame) -> DataFrame:
     distance and ``harmonic`` the sum of inverse distances.
     """
     # Searching against the edges turns "whom do I reach" into "who arrives here", a count of bits.
-    reach = search(transposed(materialize(simple_edges(edges))))
+    reach = search_all(materialize(simple_edges(edges)), backward=True)
     counts = reach.arrivals.selectExpr("id", "distance", "bigint(bit_count(mask)) AS targets")
     return (
         stacked(counts, vertices(edges).selectExpr("id", "0 AS distance", "0 AS targets"))

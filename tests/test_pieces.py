@@ -90,3 +90,12 @@ def test_stored_distances_follow_edges_that_join_pieces(spark, table, forbid, tm
     expected = [(*pair, old.get(pair), hops) for pair, hops in new.items() if old.get(pair) != hops]
     assert_rows(store.add_edges(table(added), "added").frame, expected)
     assert_rows(store.read(), naive.distance_rows(CIRCLES + added))
+
+
+def test_closeness_counts_a_shared_dead_end_once(table, forbid):
+    forbid("search.waves")
+    known, expected = naive.distances(CIRCLES), []
+    for vertex in naive.vertices(CIRCLES):
+        hops = [distance for (src, _), distance in known.items() if src == vertex]
+        expected.append((vertex, len(hops), max(hops, default=0), sum(1 / distance for distance in hops)))
+    assert_rows(closeness_centrality(table(CIRCLES)).drop("closeness"), expected)
