@@ -99,3 +99,10 @@ def test_closeness_counts_a_shared_dead_end_once(table, forbid):
         hops = [distance for (src, _), distance in known.items() if src == vertex]
         expected.append((vertex, len(hops), max(hops, default=0), sum(1 / distance for distance in hops)))
     assert_rows(closeness_centrality(table(CIRCLES)).drop("closeness"), expected)
+
+
+def test_distances_need_no_shuffle_per_hop(table, forbid):
+    forbid("search.waves")
+    found = AllPairs.of(table(CIRCLES))
+    assert_rows(found.distances(), naive.distance_rows(CIRCLES))
+    assert found.reach.pairs_at == Counter(naive.distances(CIRCLES).values())
