@@ -106,3 +106,4 @@ def test_distances_need_no_shuffle_per_hop(table, forbid):
     found = AllPairs.of(table(CIRCLES))
     assert_rows(found.distances(), naive.distance_rows(CIRCLES))
     assert found.reach.pairs_at == Counter(naive.distances(CIRCLES).values())
+    assert found.width().first().diameter == found.diameter == 14
