@@ -107,3 +107,4 @@ def test_distances_need_no_shuffle_per_hop(table, forbid):
     assert_rows(found.distances(), naive.distance_rows(CIRCLES))
     assert found.reach.pairs_at == Counter(naive.distances(CIRCLES).values())
     assert found.width().first().diameter == found.diameter == 14
+    assert_rows(found.farthest(2), [(1, 200, -1, 14), (2, 200, 213, 13)])
