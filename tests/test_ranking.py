@@ -41,3 +41,15 @@ def test_without_a_seed_among_the_vertices_there_are_no_scores(table):
 def test_scores_flow_as_packed_blocks(table, no_row_per_edge):
     graph = chain([1, 2, 3, 1, 4])
     assert dict(rows_of(ranking.pagerank(table(graph)))) == pytest.approx(naive.pagerank(graph), rel=0.01)
+
+
+def test_personalized_scores_flow_as_packed_blocks(table, no_row_per_edge):
+    graph = chain([0, 1, 2, 3, 1, 4])
+    scores = dict(rows_of(ranking.personalized_pagerank(table(graph), table([(2,)], "id BIGINT"))))
+    assert scores == pytest.approx(naive.pagerank(graph, {2}), abs=0.001) and scores[0] == 0
+
+
+def test_vertices_may_be_text_labels(table):
+    graph = chain("abcaé")
+    scores = dict(rows_of(ranking.pagerank(table(graph, "src STRING, dst STRING"))))
+    assert scores == pytest.approx(naive.pagerank(graph), rel=0.01)
