@@ -122,3 +122,22 @@ def test_one_gzip_file_is_parsed_by_several_tasks_and_each_line_once(spark, conf
     edge_files.parse_edges(plain).where("src <> dst").explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("regexp_") + plan.count("RLIKE") == 1
+
+
+def test_the_writer_of_a_single_file_gets_under_a_byte_per_pair(spark, monkeypatch, tmp_path):
+    pairs = spark.range(0, 40_000, numPartitions=2).selectExpr(
+        "'å,%s(' || (id % 200) AS src", "'to ' || (id DIV 200) AS dst", "int(id % 7) AS distance"
+    )
+    gathered, repartition = [], type(pairs).repartition
+    monkeypatch.setattr(type(pairs), "repartition", lambda rows, n: gathered.append(rows) or repartition(rows, n))
+    distance_files.write_distances(pairs, str(tmp_path / "out"), PAIR_KEYED, single_file=True)
+    expected = [f"((to {n // 200},å,%s({n % 200}),{n % 7})\n" for n in range(40_000)]
+    assert len(parts(tmp_path / "out")) == 1
+    assert sorted(text_of(tmp_path / "out").splitlines(keepends=True)) == sorted(expected)
+    assert 0 < sum(len(row[0]) for rows in gathered for row in rows.collect()) < 40_000
+
+
+def test_a_single_file_without_pairs_is_empty(table, tmp_path):
+    nothing = table([], "src BIGINT, dst BIGINT, distance INT")
+    distance_files.write_distances(nothing, str(tmp_path / "out"), single_file=True)
+    assert len(parts(tmp_path / "out")) == 1 and text_of(tmp_path / "out") == ""
