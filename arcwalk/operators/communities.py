@@ -6,8 +6,9 @@ Votes are counted per label before they are compared, so that a hub's many neigh
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcwalk.functions.hashing import uniform
@@ -16,6 +17,7 @@ from arcwalk.plans.adjacency import Adjacency
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize, result_only
+from arcwalk.plans.settings import hot_key_rows
 
 _SWEEPS_PER_LEVEL = 4
 _FINAL_SWEEPS = 2
@@ -87,6 +89,20 @@ def _weighted_links(edges: DataFrame) -> DataFrame:
     return links(edges).selectExpr("src", "dst", "bigint(forward) + bigint(backward) AS weight")
 
 
+def _options(offers: DataFrame) -> DataFrame:
+    """A row for each community that a node could join.
+
+    Its ``pull`` is the weight of the node's links into it, its ``size`` the strength of its members, and it is ``home``
+    if the node is one of them.
+    """
+    return offers.groupBy("id", "community").agg(
+        F.expr("coalesce(sum(weight), 0) AS pull"),
+        F.max("strength").alias("strength"),
+        F.expr("bool_or(weight IS NULL) AS home"),
+        F.max("size").alias("size"),
+    )
+
+
 @dataclass(frozen=True)
 class _Level:
     """A graph whose vertices stand for communities.
@@ -104,10 +120,11 @@ class _Level:
     @classmethod
     def of(cls, weighted: DataFrame, nodes: DataFrame, volume: float) -> _Level:
         """Store both tables, measuring what :attr:`modularity` needs."""
+        strength = F.col("strength")
         stored = concurrently(
             nodes.sparkSession,
             lambda: materialize(weighted, cut=F.sum(2 * F.col("weight") / volume)),
-            lambda: materialize(nodes, by_chance=F.sum((F.col("strength") / volume) ** 2)),
+            lambda: materialize(nodes, by_chance=F.sum((strength / volume) ** 2), strongest=F.max(strength)),
         )
         return cls(*stored, volume)
 
@@ -120,40 +137,44 @@ class _Level:
         """Let all nodes move ``sweeps`` times, and return the ``community`` of each ``id``.
 
         All move at once, so two could swap places for ever. Hence a move into a smaller community is only taken
-        half of the time.
+        half of the time. The offers to a node are shuffled once, straight to that node; only those to a hub are
+        summed per community on the way.
         """
         turns = both_ways(self.links)
-        offers = lookup(turns.frame, self.nodes.select("id AS dst", "strength AS receiver"), ["dst"])
-        # An option is a community that a node could join. Its ``pull`` is the weight of the node's links into it,
-        # its ``size`` the strength of its members, and it is ``home`` if the node is one of them.
-        per_option = [
-            F.expr("coalesce(sum(weight), 0) AS pull"),
-            F.expr("max(IF(moved, receiver, strength)) AS strength"),
-            F.expr("NOT bool_and(moved) AS home"),
-            F.max("size").alias("size"),
-            F.max("sweep").alias("sweep"),
-        ]
+        most = hot_key_rows(turns.frame.sparkSession)
+        hubs = Sized(self.nodes.frame.where(F.col("strength") > most), int(self.volume // most))
+        has_hubs = (self.nodes.metrics["strongest"] or 0) > most
+        if has_hubs:
+            turns = turns.derive(lookup(turns.frame, hubs.select("id AS dst", "strength AS hub"), ["dst"], "left"))
+        numbers = count(1)
+        with Adjacency.of(turns) as graph:
+
+            def sweep(state: DataFrame) -> DataFrame:
+                members = materialize(state)
+                sizes = members.frame.groupBy("community").agg(F.sum("strength").alias("size"))
+                offers = graph.spread(lookup(members.frame, members.derive(sizes), ["community"]))
+                receiver = F.expr(f"IF(moved, {'hub' if has_hubs else 'NULL'}, strength) AS strength")
+                offers = offers.select("id", "community", "size", "weight", receiver)
+                direct = _options(offers.where(f"nvl(strength, 0) <= {most}").repartition("id"))
+                chosen = self._best(direct.withColumn("strength", F.max("strength").over(Window.partitionBy("id"))))
+                if has_hubs:
+                    chosen = chosen.union(self._best(_options(offers.where(F.col("strength") > most))))
+                lucky = uniform("id", F.lit(next(numbers)), "strength", seed=seed) < 0.5
+                goes = (F.col("best.size") > F.col("size")) | lucky
+                community = F.when(goes, F.col("best.community")).otherwise(F.col("community"))
+                return chosen.select("id", "strength", community.alias("community"))
+
+            return result_only(lambda: graph.advance(start, sweep, sweeps).select("id", "community"))
+
+    def _best(self, options: DataFrame) -> DataFrame:
+        """Each node's ``best`` option, beside its present ``community`` and the ``size`` of that."""
         gain = f"pull - strength / {self.volume}D * (size - IF(home, strength, 0))"
-        per_node = [
+        return options.groupBy("id").agg(
             F.expr(f"max(struct({gain}, home, community, size)) AS best"),
             F.expr("max(IF(home, community, NULL)) AS community"),
             F.expr("max(IF(home, size, NULL)) AS size"),
             F.max("strength").alias("strength"),
-            (F.max("sweep") + 1).alias("sweep"),
-        ]
-        goes = (F.col("best.size") > F.col("size")) | (uniform("id", "sweep", "strength", seed=seed) < 0.5)
-        community = F.when(goes, F.col("best.community")).otherwise(F.col("community")).alias("community")
-        with Adjacency.of(turns.derive(offers)) as graph:
-
-            def sweep(state: DataFrame) -> DataFrame:
-                members = materialize(state)
-                sizes = members.frame.groupBy("community").agg(F.sum("strength").alias("size"))
-                sized = lookup(members.frame, members.derive(sizes), ["community"])
-                options = graph.spread(sized).groupBy("id", "community").agg(*per_option)
-                return options.groupBy("id").agg(*per_node).select("id", "strength", community, "sweep")
-
-            unsettled = start.withColumn("sweep", F.lit(0))
-            return result_only(lambda: graph.advance(unsettled, sweep, sweeps).select("id", "community"))
+        )
 
     def coarsen(self, moves: Sized) -> _Level:
         """The next level, with one node per community."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from arcwalk.learning.link_prediction import pair_features, predict_links
 from arcwalk.operators import communities
 from arcwalk.operators.degrees import degree_table
 from arcwalk.operators.layout import graph_layout
+from arcwalk.plans.settings import HOT_KEY_ROWS
 from arcwalk.queries import estimates, structure
 from arcwalk.queries.common import follows
 from arcwalk.sources.tables import SCHEMAS, read_table
@@ -53,6 +55,17 @@ def test_large_dense_communities_are_found_though_the_first_merges_gain_little(t
     assert found > 0.95 * best
 
 
+def test_only_offers_to_hubs_are_shuffled_twice_and_the_communities_are_the_same(table, configure, monkeypatch, capsys):
+    store = communities.materialize
+    monkeypatch.setattr(communities, "materialize", lambda frame, **metrics: frame.explain() or store(frame, **metrics))
+    by_option = re.compile(r"hashpartitioning\(id#\w+, community#")
+    without_hubs = rows_of(communities.modularity_communities(table(TANGLE), min_gain=9))
+    assert not by_option.search(capsys.readouterr().out)
+    configure({HOT_KEY_ROWS: "8"})
+    assert_rows(communities.modularity_communities(table(TANGLE), min_gain=9), without_hubs)
+    assert by_option.search(capsys.readouterr().out)
+
+
 def test_the_modularity_of_a_known_division(table):
     members = table([(vertex, vertex // 100) for vertex in naive.vertices(RING_OF_CLIQUES)], "id BIGINT, community INT")
     assert_rows(communities.modularity(table(RING_OF_CLIQUES), members), [(30 / 31 - 1 / 8,)])
