@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,10 +101,14 @@ def approx_cycle_counts(
 def _sample_cycles(ends: DataFrame, passable: Stored, fraction: float, seed: int) -> DataFrame:
     """``cycle_length``, ``estimate`` and ``variance`` from one sample, by the Horvitz-Thompson formulas."""
     typical = passable.metrics["typical"] or 1.0
-    chance = F.least(fraction * F.greatest(F.col("far_degree") / typical, F.lit(1)) ** 2, F.lit(1))
-    drawn = passable.select("id AS far", "degree AS far_degree").where(uniform("far", seed=seed) < chance)
-    found = _spans_ending_at(drawn if drawn.fits_broadcast else materialize(drawn.frame), ends, passable)
-    per_far_end = found.withColumn("chance", chance).groupBy("far", "chance")
+
+    def chance(vertex: str) -> Column:
+        return F.least(fraction * F.greatest(F.col(f"{vertex}_degree") / typical, F.lit(1)) ** 2, F.lit(1))
+
+    drawn = passable.select("id AS far", "degree AS far_degree").where(uniform("far", seed=seed) < chance("far"))
+    drawn = drawn if drawn.fits_broadcast else materialize(drawn.frame)
+    found = _spans_ending_at(drawn, lambda vertex: chance(vertex) == 1, ends, passable)
+    per_far_end = found.withColumn("chance", chance("far")).groupBy("far", "chance")
     scaled = per_far_end.agg(*(F.expr(f"sum({kind}) / chance AS {kind}") for kind in ("triangles", "squares")))
 
     def summary(length: int, kind: str, most_per_span: float) -> Column:
@@ -119,21 +124,37 @@ def _sample_cycles(ends: DataFrame, passable: Stored, fraction: float, seed: int
     return scaled.agg(lengths.alias("lengths")).selectExpr("inline(lengths)")
 
 
-def _spans_ending_at(drawn: Sized, ends: DataFrame, passable: Sized) -> DataFrame:
-    """The :func:`spans` of some far ends, found by stepping back from them twice."""
+def _spans_ending_at(drawn: Sized, is_hub: Callable[[str], Column], ends: DataFrame, passable: Sized) -> DataFrame:
+    """The :func:`spans` of some far ends, found by stepping back from them twice.
+
+    Hubs are always drawn, and only another hub outranks one. So the first step finds both edges of every wedge that
+    ends at a hub, and the second need not start from the many neighbours of hubs.
+    """
     arriving = lookup(ends.selectExpr("id AS far", "other AS middle", "leaves"), drawn, ["far"])
     ways = F.expr("bool_or(NOT leaves) AS second_out"), F.expr("bool_or(leaves) AS second_back")
     second = materialize(arriving.groupBy("middle", "far", "far_degree").agg(*ways))
-
-    middles = second.derive(second.frame.groupBy("middle").agg(F.min("far_degree").alias("to_beat")))
-    touching = ends.selectExpr("id AS middle", "other AS anchor", "leaves")
-    legs = near = lookup(touching, middles, ["middle"])
-    for end in ("anchor", "middle"):
-        legs = lookup(legs, passable.select(f"id AS {end}", f"degree AS {end}_degree"), [end], keys_from=near)
-    first = (
-        legs.where((F.col("anchor_degree") >= F.col("to_beat")) & outranks("anchor", "middle"))
+    around = second.frame.groupBy("middle").agg(F.min("far_degree").alias("far_degree"), F.count("*").alias("drawn"))
+    # A vertex whose only drawn neighbour is a hub is the middle of no wedge.
+    useful = around.where((F.col("drawn") > 1) | ~is_hub("far")).drop("drawn")
+    middles = materialize(useful.join(passable.select("id AS middle", "degree AS middle_degree").hinted, "middle"))
+    legs = materialize(lookup(second.frame, middles.select("middle", "middle_degree"), ["middle"]))
+
+    from_hubs = legs.frame.where(is_hub("far")).withColumnsRenamed(
+        {"far": "anchor", "far_degree": "anchor_degree", "second_back": "first_out", "second_out": "first_back"}
+    )
+    quiet = materialize(middles.frame.where(~is_hub("far") & ~is_hub("middle")))
+    near = materialize(lookup(ends.selectExpr("id AS middle", "other AS anchor", "leaves"), quiet, ["middle"]))
+    from_others = (
+        lookup(near.frame, passable.select("id AS anchor", "degree AS anchor_degree"), ["anchor"])
+        .where((F.col("anchor_degree") >= F.col("far_degree")) & outranks("anchor", "middle") & ~is_hub("anchor"))
         .groupBy("anchor", "anchor_degree", "middle")
         .agg(F.expr("bool_or(NOT leaves) AS first_out"), F.expr("bool_or(leaves) AS first_back"))
     )
-    paths = wedges(first.withColumn("first_loop", F.lit(False)), second.select("*", "false AS far_loop"))
-    return spans(paths, second.select("middle AS high", "far AS low", "second_out AS down", "second_back AS up"))
+    first = from_others.unionByName(from_hubs.where(outranks("anchor", "middle")).drop("middle_degree"))
+    last = legs.select("* EXCEPT (middle_degree)", "false AS far_loop")
+    paths = wedges(first.withColumn("first_loop", F.lit(False)), last)
+    # The edge that closes a wedge comes from its anchor, so if it ends at a hub, it begins at one.
+    hubs = drawn.where(is_hub("far")).select("far AS middle")
+    among_hubs = lookup(second.frame.where(is_hub("far")), hubs, ["middle"], "semi")
+    closing = materialize(second.frame.where(~is_hub("far")).unionByName(among_hubs))
+    return spans(paths, closing.select("middle AS high", "far AS low", "second_out AS down", "second_back AS up"))

@@ -85,6 +85,14 @@ def test_a_sample_of_few_far_ends_grows_and_ignores_the_order_of_rows(table):
     assert dict(rows_of(estimates.approx_cycle_counts(graph.repartition(5), far_ends=500))) == found
 
 
+def test_a_sample_does_not_go_on_from_the_many_followers_of_a_hub(table, monkeypatch):
+    legs, join = [], estimates.wedges
+    monkeypatch.setattr(estimates, "wedges", lambda first, second: legs.append(second.rows) or join(first, second))
+    star = [edge for follower in range(10, 3010) for edge in ((0, follower), (follower, 0))]
+    assert_rows(estimates.approx_cycle_counts(table(star + clique(5)), far_ends=30), [(3, 20.0), (4, 30.0)])
+    assert legs[0] < 300
+
+
 def test_cycle_counts_of_the_open_network(spark, small_data):
     exact = dict(open_tables(small_data).sql(f"{SIMPLE_CYCLE_COUNTS_SQL} WHERE cycle_length > 2").fetchall())
     assert dict(rows_of(queries.approx_cycle_counts(spark, small_data))) == pytest.approx(exact, rel=0.1)
