@@ -7,18 +7,24 @@ each block that it touches.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwalk.functions.rows import stacked
 from arcwalk.operators.components import weak_components
-from arcwalk.operators.edges import both_ways, undirected_edges
+from arcwalk.operators.edges import both_ways, drop_self_pairs, undirected_edges, vertices
 from arcwalk.operators.search import Seating, search
-from arcwalk.plans.adjacency import Adjacency
+from arcwalk.plans.adjacency import Adjacency, supersede
+from arcwalk.plans.blocks import Arrays, BlockGraph, Flow, figure
 from arcwalk.plans.concurrency import concurrently
 from arcwalk.plans.joins import lookup, with_ends
 from arcwalk.plans.scratch import Sized, Stored, materialize
 
+_HOPS_PER_JOB = 3
+# Contraction takes over from the search after so many hops, as it needs fewer steps on long chains.
+_HOPS_BEFORE_CONTRACTION = 9
+
 
 def cut_vertices(edges: DataFrame) -> DataFrame:
     """Each ``id`` without which the rest of its component falls into several ``pieces``, ignoring direction.
@@ -26,10 +32,14 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     ``cut_off`` is the number of vertices in all those pieces but the largest.
     """
     graph = materialize(undirected_edges(edges))
-    forest = materialize(_forest(graph))
-    sizes, blocks = concurrently(edges.sparkSession, lambda: _subtree_sizes(forest), lambda: _blocks(graph, forest))
-    described = forest.frame.join(sizes.select("id", "size").hinted, "id").join(blocks.hinted, "id", "left")
-    tree = materialize(described.withColumn("block", F.coalesce("block", "id")))
+    forest, crossing = _forest(graph)
+    sizes, (groups, blocks) = concurrently(
+        edges.sparkSession, lambda: _subtree_sizes(forest), lambda: _blocks(crossing, forest)
+    )
+    described = forest.frame.join(sizes.select("id", "size").hinted, "id", "left").join(groups.hinted, "id", "left")
+    grouped = materialize(described.fillna({"size": 1}).withColumn("group", F.coalesce("group", "id")))
+    blocked = lookup(grouped.frame, blocks, ["group"], "left").withColumn("block", F.coalesce("block", "group"))
+    tree = supersede(grouped, blocked.drop("group"))
 
     parents = tree.select("id AS parent", "block AS upper_block", "depth > 0 AS has_upper")
     lower_pieces = (
@@ -44,38 +54,137 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     return splits.where("pieces > 1").selectExpr("parent AS id", "pieces", "cut_off")
 
 
-def _forest(graph: Sized) -> DataFrame:
-    """``id``, ``component_size``, ``depth`` and ``parent``, with a root for each component."""
-    members, turns = materialize(weak_components(graph.frame)), both_ways(graph)
-    reach = search(turns, Seating.sharing_bits(members.frame.where("id = component")))
+def _forest(graph: Sized) -> tuple[Stored, Stored]:
+    """``id``, ``component_size``, ``depth`` and ``parent``, with a root for each component, and all other edges.
+
+    A large graph is first searched from its busiest vertex, so that only what is left must be split into components.
+    """
+    levels, sloped = [], []
+    if graph.rows and not graph.fits_broadcast:
+        around, _ = _around_busiest(graph)
+        reached = around.where("depth IS NOT NULL")
+        placed = materialize(_sloped(graph, around), others=F.count_if(F.isnull("rises")))
+        levels.append(reached.frame.selectExpr("*", f"{around.metrics['reached']}L AS component_size"))
+        sloped.append(placed.frame.where("rises IS NOT NULL"))
+        others = placed.frame.where("rises IS NULL").selectExpr("id AS src", "other AS dst")
+        graph = Sized(others, placed.metrics["others"])
+    if graph.rows or not levels:
+        rest = materialize(_levels(graph))
+        levels.append(rest.frame)
+        sloped.append(materialize(_sloped(graph, rest)).frame)
+    edges = stacked(*sloped)
+    parents = edges.where("rises").groupBy("id").agg(F.min("other").alias("parent"))
+    forest = materialize(stacked(*levels).join(parents, "id", "left"))
+    rising = lookup(edges.where("rises").drop("rises"), forest.select("id", "parent"), ["id"]).where("other <> parent")
+    return forest, materialize(stacked(rising, edges.where("NOT rises")).selectExpr("id AS src", "other AS dst"))
+
+
+def _levels(graph: Sized) -> DataFrame:
+    """``id``, ``component_size`` and the ``depth`` below the least id of the component."""
+    members = materialize(weak_components(graph.frame))
+    reach = search(both_ways(graph), Seating.sharing_bits(members.frame.where("id = component")))
     facts = F.expr("max(component_size) AS component_size"), F.expr("nvl(max(distance), 0) AS depth")
-    levels = materialize(stacked(members.frame, reach.arrivals).groupBy("id").agg(*facts))
-    upward = with_ends(turns.frame, levels.select("id", "depth")).where("dst_depth < src_depth")
-    parents = upward.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("parent"))
-    return levels.frame.join(parents, "id", "left")
+    return stacked(members.frame, reach.arrivals).groupBy("id").agg(*facts)
+
+
+def _sloped(graph: Sized, levels: Sized) -> DataFrame:
+    """Each edge from its deeper end ``id`` to the ``other``, and whether it ``rises``; null if they have no depth."""
+    return with_ends(graph.frame, levels.select("id", "depth")).selectExpr(
+        "IF(src_depth < dst_depth, dst, src) AS id",
+        "IF(src_depth < dst_depth, src, dst) AS other",
+        "src_depth <> dst_depth AS rises",
+    )
+
+
+def _around_busiest(graph: Sized, max_hops: int | None = None) -> tuple[Stored, object]:
+    """Each ``id`` with its ``depth`` below the vertex with most edges, null if not reached, and that vertex."""
+    ends = graph.frame.selectExpr("explode(array(src, dst)) AS id")
+    degrees = materialize(ends.groupBy("id").count(), busiest=F.max_by("id", F.struct("count", "id")))
+    busiest = degrees.metrics["busiest"]
+    start = degrees.frame.select("id", F.when(F.col("id") == F.lit(busiest), 0).otherwise(-1).alias("depth"))
+    hop = [
+        Flow(_frontier, np.maximum, lambda state, met: state | {"met": met}),
+        Flow(_frontier, np.maximum, _deepen, backward=True),
+    ]
+    with BlockGraph(graph, degrees.derive(start), width=16) as blocks:
+        stored, state, hops = None, blocks.start, 0
+        while stored is None or (stored.metrics["found"] and (max_hops is None or hops < max_hops)):
+            deeper = blocks.advance(state, hop * _HOPS_PER_JOB, _without_ids)
+            stored = supersede(stored, deeper, found=F.sum(figure("found")))
+            state, hops = stored.frame, hops + _HOPS_PER_JOB
+    depths = blocks.rows(state.union(blocks.load(degrees.frame.select("id"))), start.schema.toNullable().toDDL())
+    return supersede(stored, depths.selectExpr("id", "nullif(depth, -1) AS depth"), reached=F.count("depth")), busiest
+
+
+def _without_ids(state: Arrays) -> Arrays:
+    return {"depth": state["depth"], "hops": state.get("hops", 0)}
+
+
+def _frontier(state: Arrays) -> np.ndarray:
+    return (state["depth"] == state["hops"]).astype(np.uint8)
+
+
+def _deepen(state: Arrays, met: np.ndarray) -> Arrays:
+    found, hops = ((met | state["met"]) > 0) & (state["depth"] < 0), int(state["hops"]) + 1
+    return {"depth": np.where(found, hops, state["depth"]), "hops": hops, "found": found.sum()}
 
 
 def _subtree_sizes(forest: Sized) -> Stored:
-    with Adjacency.of(forest.where("depth > 0").select("id AS src", "parent AS dst")) as upward:
+    """The ``size`` of the subtree of each ``id`` that has children."""
+    upward = forest.where("depth > 0").select("id AS src", "parent AS dst")
+    parents = materialize(upward.frame.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("rising")))
+    with Adjacency.of(materialize(upward.frame.join(parents.select("id AS src").hinted, "src", "semi"))) as inner:
 
         def lift(state: DataFrame) -> DataFrame:
             sums = F.expr("sum(IF(moved, rising, size)) AS size"), F.expr("sum(IF(moved, rising, 0)) AS rising")
-            return upward.spread(state, "rising > 0").groupBy("id").agg(*sums)
+            return inner.spread(state, "rising > 0").groupBy("id").agg(*sums)
 
-        return upward.converge(forest.frame.selectExpr("id", "1L AS size", "1L AS rising"), lift, "rising > 0")
+        return inner.converge(parents.frame.selectExpr("id", "1 + rising AS size", "rising"), lift, "rising > 0")
 
 
-def _blocks(graph: Sized, forest: Sized) -> Stored:
-    """The ``block`` of each tree edge on a cycle. The two ends of each other edge climb until they are siblings."""
-    tree = forest.select("id", "depth", "parent")
-    climbing = materialize(with_ends(graph.frame, tree).where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
-    joined = [climbing.frame.select("src", "dst")]
-    while climbing.rows:
-        steps = climbing.frame.where("src_parent <> dst_parent").selectExpr(
+def _groups(crossing: Sized) -> DataFrame:
+    """Each ``id`` at the end of an edge outside the forest, with a member of the ``group`` that such edges join."""
+    if crossing.fits_broadcast or not crossing.rows:
+        return weak_components(crossing.frame).selectExpr("id", "component AS group")
+    around, busiest = _around_busiest(crossing, _HOPS_BEFORE_CONTRACTION)
+    far = Sized(around.frame.where("depth IS NULL"), around.rows - around.metrics["reached"])
+    ends = (F.when(F.col(f"{end}_far"), F.col(end)).otherwise(F.lit(busiest)).alias(end) for end in ("src", "dst"))
+    contracted = with_ends(crossing.frame, far.select("id", "true AS far"), "left").select(*ends)
+    members = weak_components(materialize(drop_self_pairs(contracted)).frame).selectExpr("id", "component AS group")
+    named = materialize(members, name=F.max(F.when(F.col("id") == F.lit(busiest), F.col("group"))))
+    name = busiest if named.metrics["name"] is None else named.metrics["name"]
+    near = around.frame.where("depth IS NOT NULL").select("id", F.lit(name).alias("group"))
+    return named.frame.where(F.col("id") != F.lit(busiest)).union(near)
+
+
+def _blocks(crossing: Sized, forest: Sized) -> tuple[Stored, Stored]:
+    """The ``group`` of tree edges by ``id``, and the ``block`` of groups. What is not listed stands for itself.
+
+    The tree edges of a group lie in one block, and so do the tree paths between them. Only members whose parent is
+    outside the group can add to it. Each climbs together with the highest of them until the two are siblings.
+    """
+    tree, groups = forest.select("id", "depth", "parent"), materialize(_groups(crossing))
+    above = groups.select("id AS parent", "group AS upper_group")
+    members = lookup(tree.frame.join(groups.hinted, "id"), above, ["parent"], "left", keys_from=tree.frame)
+    siblings = members.where("NOT group <=> upper_group").groupBy("group", "depth", "parent")
+    tops = materialize(siblings.agg(F.min("id").alias("src")))
+    highest = tops.frame.groupBy("group").agg(F.expr("min(struct(depth, src)).src AS dst"))
+    pairs = materialize(undirected_edges(lookup(tops.frame, tops.derive(highest), ["group"])))
+    joined = [pairs.frame]
+    while pairs.rows:
+        steps = with_ends(pairs.frame, tree).where("src_parent <> dst_parent").selectExpr(
             "src AS start",
             "IF(src_depth < dst_depth, src, src_parent) AS src",
             "IF(dst_depth < src_depth, dst, dst_parent) AS dst",
         )
-        climbing = materialize(with_ends(materialize(undirected_edges(steps)).frame, tree))
-        joined += [steps.selectExpr("start AS dst", "src"), climbing.frame.select("src", "dst")]
-    return materialize(weak_components(materialize(stacked(*joined)).frame).selectExpr("id", "component AS block"))
+        climbed = materialize(steps).frame
+        pairs = materialize(undirected_edges(climbed))
+        if len(joined) == 1:
+            # Further steps only reach vertices that have children, so most of the forest can be left behind.
+            ahead = vertices(pairs.frame).union(tree.frame.select("parent")).distinct()
+            tree = materialize(tree.frame.join(ahead, "id", "semi"))
+        joined += [climbed.selectExpr("start AS dst", "src"), pairs.frame]
+    links = materialize(stacked(*joined)).frame
+    to_groups = groups.frame.join(vertices(links), "id", "semi").toDF("src", "dst")
+    blocks = weak_components(materialize(stacked(links, to_groups)).frame)
+    return groups, materialize(blocks.selectExpr("id AS group", "component AS block"))
