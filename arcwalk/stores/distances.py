@@ -81,6 +81,8 @@ def _sources_with_shortcut(arriving: DataFrame, added: Sized) -> DataFrame:
 
     ``arriving`` has the distances to the ends of the added edges. Ties count, as it may have the changes already.
     """
+    # Stored pairs compress so well that Spark would otherwise broadcast millions of them.
+    arriving = arriving.hint("merge")
     leads = arriving.selectExpr("src", "dst AS middle", "distance AS lead")
     over_new_edge = fan_out(leads, added.select("src AS middle", "dst"), ["middle"])
     no_later = (

@@ -219,3 +219,14 @@ def test_lightest_paths(table, both_plan_forms):
         if a != b and (a, via) in best and (via, b) in best:
             best[a, b] = min(best.get((a, b), 999), best[a, via] + best[via, b])
     assert_rows(lightest_paths(weigh_ties(table(graph), 2, 7)), [(*pair, total) for pair, total in best.items()])
+
+
+def test_stored_pairs_are_not_broadcast_however_small_their_files(spark, tmp_path, capsys):
+    spark.range(100_000).selectExpr("id DIV 300 AS src", "id % 300 AS dst", "2 AS distance").write.parquet(
+        str(tmp_path / "old")
+    )
+    new = spark.range(1_000_000).selectExpr("id DIV 300 AS src", "id % 300 AS dst", "IF(id = 7, 1, 2) AS distance")
+    changes = paths.changed_distances(spark.read.parquet(str(tmp_path / "old")), new)
+    changes.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert changes.count() == 900_001
