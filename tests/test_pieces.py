@@ -9,8 +9,10 @@ from arcwalk.operators.betweenness import betweenness_centrality
 from arcwalk.operators.closeness import closeness_centrality
 from arcwalk.operators.cycles import shortest_cycle_per_vertex
 from arcwalk.operators.paths import AllPairs
+from arcwalk.operators.pieces import Pieces
 from arcwalk.operators.walks import k_hop_pairs
 from arcwalk.operators.weighted_paths import lightest_paths
+from arcwalk.plans.scratch import materialize
 from arcwalk.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from arcwalk.stores.distances import DistanceStore
 from tests import naive
@@ -31,6 +33,12 @@ def forbid(monkeypatch):
     return lambda name: monkeypatch.setattr(f"arcwalk.operators.{name}", lambda *_, **__: pytest.fail(f"{name} ran"))
 
 
+@pytest.fixture
+def no_shuffled_hops(monkeypatch):
+    """Fail if a loop, even the one that finds the pieces, runs on edges that are too many to broadcast."""
+    monkeypatch.setattr("arcwalk.plans.adjacency._PartitionedAdjacency", lambda *_: pytest.fail("a hop was shuffled"))
+
+
 def test_lightest_paths_need_no_shuffle_per_hop(table, forbid):
     forbid("weighted_paths.colocate")
     weights = {(src, dst): 1 + (src + 3 * dst) % 5 for src, dst in naive.simple(CIRCLES)}
@@ -108,3 +116,22 @@ def test_distances_need_no_shuffle_per_hop(table, forbid):
     assert found.reach.pairs_at == Counter(naive.distances(CIRCLES).values())
     assert found.width().first().diameter == found.diameter == 14
     assert_rows(found.farthest(2), [(1, 200, -1, 14), (2, 200, 213, 13)])
+
+
+def test_the_width_needs_neither_shuffled_hops_nor_shuffled_sources(table, forbid, no_shuffled_hops):
+    forbid("piece_search.starting_state")
+    hops = sorted(naive.distances(CIRCLES).values())
+    effective = next(distance for covered, distance in enumerate(hops, 1) if 10 * covered >= 9 * len(hops))
+    assert_rows(AllPairs.of(table(CIRCLES)).width(), [(len(hops), hops[-1], effective, sum(hops) / len(hops))])
+
+
+def test_pieces_are_whole_and_not_joined_by_a_dead_end(table, configure):
+    configure({BROADCAST_BYTES: "0", HOT_KEY_ROWS: "12"})
+    small = [chain([*range(12), -1]), chain([*range(30, 20, -1), -1]), [(41, 43), (42, 43), (43, 40)]]
+    small += [[(reader, -1)] for reader in range(50, 70)]
+    large = chain([*range(100, 113), -1])
+    pieces = Pieces.of(materialize(table([edge for piece in [*small, large] for edge in piece])))
+    rows = pieces.small.frame.collect()
+    found = {frozenset((row.src, row.dst) for row in rows if row.piece == other.piece) for other in rows}
+    assert found == set(map(frozenset, small)) and len(rows) == pieces.small.rows == sum(map(len, small))
+    assert_rows(pieces.large.frame, large)
