@@ -1,6 +1,7 @@
 """Work on all pairs of a graph that is too large to broadcast but falls into small pieces."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,8 +13,11 @@ from arcwalk.operators.paths import AllPairs
 from arcwalk.operators.pieces import Pieces
 from arcwalk.operators.walks import k_hop_pairs
 from arcwalk.operators.weighted_paths import lightest_paths
+from arcwalk.plans.joins import lookup
 from arcwalk.plans.scratch import materialize
 from arcwalk.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from arcwalk.queries import paths as path_queries
+from arcwalk.sources.tables import table_path
 from arcwalk.stores.distances import DistanceStore
 from tests import naive
 from tests.compare import assert_rows
@@ -135,3 +139,15 @@ def test_pieces_are_whole_and_not_joined_by_a_dead_end(table, configure):
     found = {frozenset((row.src, row.dst) for row in rows if row.piece == other.piece) for other in rows}
     assert found == set(map(frozenset, small)) and len(rows) == pieces.small.rows == sum(map(len, small))
     assert_rows(pieces.large.frame, large)
+
+
+def test_saving_the_farthest_pairs_lists_only_the_sources_that_got_far(
+    spark, table, no_shuffled_hops, monkeypatch, tmp_path
+):
+    joins = Mock(wraps=lookup)
+    monkeypatch.setattr("arcwalk.operators.search.lookup", joins)
+    graph = side_by_side([chain(range(30)), *[TWO_PIECES] * 40])
+    table(graph).write.parquet(table_path(str(tmp_path), "circle_edges"))
+    expected = sorted(naive.distance_rows(graph), key=lambda row: (-row[2], row))[: path_queries.FARTHEST_PAIRS]
+    assert_rows(path_queries.saved_farthest_pairs(spark, str(tmp_path)), expected)
+    assert [row.roster for row in joins.call_args.args[1].frame.collect()] == [list(range(29))]
