@@ -151,3 +151,10 @@ def test_saving_the_farthest_pairs_lists_only_the_sources_that_got_far(
     expected = sorted(naive.distance_rows(graph), key=lambda row: (-row[2], row))[: path_queries.FARTHEST_PAIRS]
     assert_rows(path_queries.saved_farthest_pairs(spark, str(tmp_path)), expected)
     assert [row.roster for row in joins.call_args.args[1].frame.collect()] == [list(range(29))]
+
+
+def test_farthest_pairs_of_small_and_large_pieces_share_one_ranking(table, configure, no_shuffled_hops):
+    configure({HOT_KEY_ROWS: "12"})
+    graph = side_by_side([chain(range(12)), chain(range(14)), chain(range(12, -1, -1)), *[TWO_PIECES] * 40])
+    ranked = sorted(naive.distance_rows(graph), key=lambda row: (-row[2], row))[:20]
+    assert_rows(AllPairs.of(table(graph)).farthest(20), [(place, *row) for place, row in enumerate(ranked, 1)])
