@@ -11,6 +11,7 @@ from arcwalk.operators.closeness import closeness_centrality
 from arcwalk.operators.cycles import shortest_cycle_per_vertex
 from arcwalk.operators.paths import AllPairs
 from arcwalk.operators.pieces import Pieces
+from arcwalk.operators.tails import FEWEST_FOLLOWERS_OF_A_HUB, MOST_EDGES_OF_A_TAIL
 from arcwalk.operators.walks import k_hop_pairs
 from arcwalk.operators.weighted_paths import lightest_paths
 from arcwalk.plans.joins import lookup
@@ -21,7 +22,7 @@ from arcwalk.sources.tables import table_path
 from arcwalk.stores.distances import DistanceStore
 from tests import naive
 from tests.compare import assert_rows
-from tests.graphs import TWO_PIECES, chain, random_edges, side_by_side
+from tests.graphs import TWO_PIECES, chain, parse, random_edges, side_by_side
 
 # One piece has more sources than a batch holds, and all lead to the same dead end.
 CIRCLES = side_by_side([random_edges(90, 400, seed=3), TWO_PIECES, chain(range(14))]) + [(0, -1), (101, -1), (213, -1)]
@@ -158,3 +159,51 @@ def test_farthest_pairs_of_small_and_large_pieces_share_one_ranking(table, confi
     graph = side_by_side([chain(range(12)), chain(range(14)), chain(range(12, -1, -1)), *[TWO_PIECES] * 40])
     ranked = sorted(naive.distance_rows(graph), key=lambda row: (-row[2], row))[:20]
     assert_rows(AllPairs.of(table(graph)).farthest(20), [(place, *row) for place, row in enumerate(ranked, 1)])
+
+
+def followers(hub, first):
+    return [(first + place, hub) for place in range(FEWEST_FOLLOWERS_OF_A_HUB)]
+
+
+def test_farthest_pairs_need_no_shuffled_hops_when_a_hub_follows_someone(
+    spark, table, configure, no_shuffled_hops, tmp_path
+):
+    configure({HOT_KEY_ROWS: str(len(CIRCLES))})
+    graph = [*CIRCLES, *followers(-1, 1000), *parse("-1>-2 -2>-3 -3>-1 -3>-4")]
+    table(graph).write.parquet(table_path(str(tmp_path), "circle_edges"))
+    ranked = sorted(naive.distance_rows(graph), key=lambda row: (-row[2], row))[: path_queries.FARTHEST_PAIRS]
+    expected = [(place, *row) for place, row in enumerate(ranked, 1)]
+    assert_rows(path_queries.farthest_pairs(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "max_hops"), [(8000, 3), (0, None)])
+def test_paths_into_overlapping_tails_are_found_once(table, configure, broadcast_bytes, max_hops):
+    configure({BROADCAST_BYTES: str(broadcast_bytes), HOT_KEY_ROWS: "40"})
+    tails = parse("1>3 2>3 3>4 4>3 4>5")
+    small = [*followers(1, 1000), *followers(2, 1200), *parse("10>11 11>4 20>21 21>1 20>5")]
+    large = [*((reader, 30) for reader in range(100, 150)), (30, 2)]
+    graph = [*tails, *small, *large]
+    expected = [row for row in naive.distance_rows(graph) if max_hops is None or row[2] <= max_hops]
+    found = AllPairs.of(table(graph), max_hops=max_hops)
+    assert_rows(found.distances(), expected)
+    assert found.reach.pairs_at == Counter(row[2] for row in expected)
+
+
+def test_only_whole_short_tails_are_copied(table):
+    def star(center, size):
+        return [(center, -place) for place in range(1, size + 1)]
+
+    short = [(1, 11), *star(11, MOST_EDGES_OF_A_TAIL - 1)]
+    too_long = [(2, 12), *star(12, MOST_EDGES_OF_A_TAIL), (3, 13), *star(13, MOST_EDGES_OF_A_TAIL + 1)]
+    readers = [*followers(1, 1000), *followers(2, 2000), *followers(3, 3000), *chain(range(1000, 1250))]
+    pieces = Pieces.of(materialize(table([*short, *too_long, *readers])), copy_tails=True)
+    assert_rows(pieces.large.frame, short)
+    assert_rows(pieces.small.frame.where("copied").select("src", "dst"), short * 7)
+    assert_rows(pieces.small.frame.where("copied IS NULL").select("src", "dst"), [*too_long, *readers])
+
+
+def test_a_tail_is_not_copied_if_that_multiplies_the_graph(table):
+    graph = [*followers(0, 1000), *followers(0, 2000), *((0, end) for end in range(1, 21))]
+    pieces = Pieces.of(materialize(table(graph)), copy_tails=True)
+    assert_rows(pieces.small.frame.select("src", "dst"), graph)
+    assert pieces.large.rows == 0
